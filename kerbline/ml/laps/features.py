@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbline.functions.expressions import derive, literal, named
+from kerbline.functions.expressions import derive, literal, named, record
 from kerbline.functions.texts import seconds_between
 from kerbline.lake.layout import CAR_KEY, LAP_KEY
 from kerbline.operators.sequences import Neighbours, Running, Sequences
@@ -49,23 +49,24 @@ def summarize_laps(silver: DataFrame) -> DataFrame:
     A lap whose events share one instant counts a second per event. A time that is still not positive
     would poison every model, so it stops the job.
     """
-    events = derive(silver, {name: literal(value) for name, value in DEFAULT_MEASURES.items() if name not in silver.columns})
     order = "struct(event_ts, event_id)"
-    whole = [
-        f"max_by({measure}, {order}) AS {feature}" if how == "last" else f"{how}({measure}) AS {feature}"
-        for feature, (how, measure) in PRE_LAP_SUMMARIES.items()
-    ]
-    first = [f"{measure} AS {feature}" for feature, (_, measure) in PRE_LAP_SUMMARIES.items()]
+    whole, first = {}, {}
+    for feature, (how, measure) in PRE_LAP_SUMMARIES.items():
+        if measure in DEFAULT_MEASURES and measure not in silver.columns:
+            whole[feature] = first[feature] = literal(DEFAULT_MEASURES[measure])
+        else:
+            whole[feature] = f"max_by({measure}, {order})" if how == "last" else f"{how}({measure})"
+            first[feature] = measure
     totals = {
         "driver_id": f"min_by(driver_id, {order})",
         "lap_start_ts": "min(event_ts)",
         "lap_end_ts": "max(event_ts)",
         "events": "count(*)",
-        "summary": f"struct({', '.join(whole)})",
-        "opening": f"min_by(struct({', '.join(first)}), {order})",
+        "summary": record(whole),
+        "opening": f"min_by({record(first)}, {order})",
     }
     return derive(
-        events.groupBy(*LAP_KEY).agg(*named(totals)),
+        silver.groupBy(*LAP_KEY).agg(*named(totals)),
         {
             "lap_id": "format_string('%s_%s_L%02d', session_id, car_id, lap_number)",
             TARGET: f"if(lap_start_ts = lap_end_ts, events, {seconds_between('lap_start_ts', 'lap_end_ts')})",

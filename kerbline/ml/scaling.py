@@ -11,6 +11,8 @@ from kerbline.functions.expressions import literal, named
 from kerbline.functions.numbers import finite_or
 from kerbline.operators.percentiles import exact_percentiles
 
+ROUNDING_NOISE = 1e-11
+
 
 class Scaler(NamedTuple):
     """The constants of one feature. `std` is the population's, and exactly 0 for a constant feature."""
@@ -22,7 +24,8 @@ class Scaler(NamedTuple):
 
     @property
     def scale(self) -> float:
-        return self.std or 1.0
+        """1 for a constant feature, also if it is a mean of equal values that rounding has blurred."""
+        return self.std if self.std > ROUNDING_NOISE * abs(self.mean) else 1.0
 
     def scaled(self) -> str:
         """The standardized feature as an expression. A constant feature is only shifted."""
