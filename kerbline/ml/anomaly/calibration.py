@@ -34,8 +34,9 @@ class Calibration:
     def fit(cls, scored: DataFrame, raw: str) -> Calibration:
         """The label's limit comes from train rows, the rest from validation rows, or from train without any."""
         fractions = {"label_above": 1 - CONTAMINATION, "lowest": 0, "highest": 1, **SEVERITY_PERCENTILES}
-        values = scored.where("split != 'test'").selectExpr("split", f"{raw} AS value")
-        found = {row["split"]: row for row in exact_percentiles(values, "split", fractions).collect()}
+        values = scored.selectExpr("split", f"{raw} AS value")
+        percentiles = exact_percentiles(values, "split", ["train", "validation"], fractions)
+        found = {row["split"]: row for row in percentiles.collect()}
         train = found.get("train", dict.fromkeys(fractions, 0.0))
         rows = found.get("validation", train)
         return cls(train["label_above"], rows["lowest"], rows["highest"], {name: rows[name] for name in SEVERITY_PERCENTILES})

@@ -33,7 +33,7 @@ def live_features(batch: Batch) -> DataFrame:
     events = silver.enrich(accepted).selectExpr("*", "event_ts AS known_start")
     sessions = Sequences.of(batch.rows, ["session_id"], FEED_ORDER)
     features = with_features(union_all([events, batch.recall(RECENT_EVENTS)]), sessions, session_start="known_start")
-    features = batch.cache(features.where(f"batch_id = {batch.id}"))
+    features = batch.cache(batch.only_new(features))
     batch.remember(RECENT_EVENTS, features.selectExpr(*_REMEMBERED, "session_start AS known_start"))
     return features
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -10,17 +10,20 @@ from kerbline.functions.expressions import derive, literal
 from kerbline.lake.layout import LAP_KEY
 from kerbline.ml.evaluation import Comparison, compare
 from kerbline.ml.laps.features import FEATURES, TARGET, lap_table, summarize_laps
-from kerbline.ml.regression import MODEL_VERSION, Baseline, Ensemble, fit_ensembles, importance_table, predicted
+from kerbline.ml.regression import (
+    MODEL_VERSION,
+    TREE_SETTINGS,
+    Baseline,
+    Ensemble,
+    fit_ensembles,
+    importance_table,
+    predicted,
+)
 from kerbline.ml.scaling import fit_median_scalers
 from kerbline.ml.split import DEFAULT_SHARES, Shares, split_summary, train_rows, with_split
 from kerbline.operators.reshape import fan_out
 from kerbline.sources.folders import materialize, publish_all
 
-TREE_SETTINGS = {
-    "random_forest": {"maxDepth": 8, "maxBins": 64, "minInstancesPerNode": 3},
-    "gradient_boosting": {"maxBins": 64},
-}
-
 
 def prepare_laps(silver: DataFrame, shares: Shares = DEFAULT_SHARES) -> DataFrame:
     """The lap table, split in order of session, car and lap."""
@@ -45,14 +48,13 @@ def fit_baselines(laps: DataFrame) -> list[Baseline]:
     return [Baseline("mean_baseline", mean, {}), Baseline("previous_lap_baseline", mean, {TARGET: "previous_lap_time_sec"})]
 
 
-def fit_trees(laps: DataFrame, kinds: Sequence[str] = tuple(TREE_SETTINGS)) -> list[Ensemble]:
+def fit_trees(laps: DataFrame, settings: Mapping[str, Mapping] = TREE_SETTINGS) -> list[Ensemble]:
     train = train_rows(laps)
-    settings = {kind: TREE_SETTINGS[kind] for kind in kinds}
     return fit_ensembles(train, LAP_KEY, fit_median_scalers(train, FEATURES), [TARGET], settings)
 
 
-def compare_models(laps: DataFrame) -> Comparison:
-    return compare(laps, [*fit_baselines(laps), *fit_trees(laps)], [TARGET])
+def compare_models(laps: DataFrame, settings: Mapping[str, Mapping] = TREE_SETTINGS) -> Comparison:
+    return compare(laps, [*fit_baselines(laps), *fit_trees(laps, settings)], [TARGET])
 
 
 def predict_laps(laps: DataFrame, model: Baseline | Ensemble) -> DataFrame:
@@ -64,10 +66,12 @@ def predict_laps(laps: DataFrame, model: Baseline | Ensemble) -> DataFrame:
     )
 
 
-def run_lap_models(silver: DataFrame, folder: str, shares: Shares = DEFAULT_SHARES) -> dict[str, DataFrame]:
+def run_lap_models(
+    silver: DataFrame, folder: str, shares: Shares = DEFAULT_SHARES, settings: Mapping[str, Mapping] = TREE_SETTINGS
+) -> dict[str, DataFrame]:
     """Save the best model, and replace and return `predictions`, `metrics`, `importances` and `splits`."""
     laps = prepare_laps(silver, shares)
-    comparison = compare_models(laps)
+    comparison = compare_models(laps, settings)
     stamp = {"model_version": literal(MODEL_VERSION), "predicted_at": "current_timestamp()"}
     tables = {
         "predictions": derive(predict_laps(laps, comparison.best), stamp),

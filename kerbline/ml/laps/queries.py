@@ -9,7 +9,7 @@ from kerbline.lake.silver import silver_rows
 from kerbline.ml.evaluation import measure
 from kerbline.ml.laps import features, models
 from kerbline.ml.laps.features import TARGET
-from kerbline.ml.regression import importance_table, load_model, predicted
+from kerbline.ml.regression import TREE_SETTINGS, importance_table, load_model, predicted
 from kerbline.sources.folders import materialize, scratch_folder
 from kerbline.sources.tables import read_table
 
@@ -65,7 +65,7 @@ def lap_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def lap_saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the test laps with a fitted forest, and again after saving and loading it."""
     laps, folder = _prepared(spark, data_dir), scratch_folder(spark, "model")
-    (forest,) = models.fit_trees(laps, ["random_forest"])
+    (forest,) = models.fit_trees(laps, {"random_forest": TREE_SETTINGS["random_forest"]})
     forest.save(spark, folder)
     before = forest.predict(laps.where("split = 'test'")).withColumnRenamed(predicted(TARGET), "predicted_before_save")
     after = load_model(spark, folder).predict(before).withColumnRenamed(predicted(TARGET), "predicted_after_load")

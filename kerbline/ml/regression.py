@@ -20,12 +20,14 @@ from kerbline.session import concurrently
 from kerbline.sources.folders import read_settings, write_settings
 
 MODEL_VERSION = "1.0.0"
-SEED = 42
 
-# Kind of ensemble: its estimator, its model, and the settings that all jobs share.
-ENSEMBLES = {
-    "random_forest": (RandomForestRegressor, RandomForestRegressionModel, {"numTrees": 100}),
-    "gradient_boosting": (GBTRegressor, GBTRegressionModel, {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1}),
+ESTIMATORS = {"random_forest": RandomForestRegressor, "gradient_boosting": GBTRegressor}
+MODELS = {"random_forest": RandomForestRegressionModel, "gradient_boosting": GBTRegressionModel}
+
+# The parameters of each estimator. Both minimize the squared error.
+TREE_SETTINGS = {
+    "random_forest": {"numTrees": 100, "maxDepth": 6, "seed": 42},
+    "gradient_boosting": {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1, "seed": 42},
 }
 
 # Trees take hundreds of passes, so small tables are better off in few tasks.
@@ -91,10 +93,9 @@ class Ensemble:
 def load_model(spark: SparkSession, folder: str) -> Baseline | Ensemble:
     """Restore a saved model from its files alone. Raises FileNotFoundError if there is none."""
     saved = read_settings(spark, folder, "model")
-    if saved["name"] not in ENSEMBLES:
+    if saved["name"] not in MODELS:
         return Baseline(saved["name"], saved["constants"], saved["columns"])
-    _, model_class, _ = ENSEMBLES[saved["name"]]
-    models = {target: model_class.load(f"{folder}/model_trees/{target}") for target in saved["targets"]}
+    models = {target: MODELS[saved["name"]].load(f"{folder}/model_trees/{target}") for target in saved["targets"]}
     return Ensemble(saved["name"], saved["settings"], [Scaler(*scaler) for scaler in saved["scalers"]], models)
 
 
@@ -121,17 +122,18 @@ def fit_ensembles(
     laid_out = train.repartition(tasks, *key).sortWithinPartitions(*key)
     examples = _with_feature_vector(laid_out, scalers).select("features", *targets).persist()
 
-    settings = {name: {**ENSEMBLES[name][2], "seed": SEED, **own} for name, own in settings.items()}
-    fits = {
-        (name, target): partial(ENSEMBLES[name][0](labelCol=target, predictionCol=predicted(target), **own).fit, examples)
-        for name, own in settings.items()
-        for target in targets
-    }
+    def fit(name: str, target: str) -> Model:
+        return ESTIMATORS[name](labelCol=target, predictionCol=predicted(target), **settings[name]).fit(examples)
+
+    fits = {(name, target): partial(fit, name, target) for name in settings for target in targets}
     try:
         models = concurrently(train.sparkSession, fits)
     finally:
         examples.unpersist()
-    return [Ensemble(name, own, scalers, {target: models[name, target] for target in targets}) for name, own in settings.items()]
+    return [
+        Ensemble(name, own, scalers, {target: models[name, target] for target in targets})
+        for name, own in settings.items()
+    ]
 
 
 def importance_table(spark: SparkSession, ensembles: Sequence[Ensemble]) -> DataFrame:

@@ -56,4 +56,5 @@ def fit_scalers(train: DataFrame, features: Sequence[str], fills: Mapping[str, f
 def fit_median_scalers(train: DataFrame, features: Sequence[str]) -> list[Scaler]:
     """Scalers that fill missing values with the exact median of the finite train values."""
     values = _as_rows(train, {feature: finite_or(f"double({feature})", None) for feature in features})
-    return fit_scalers(train, features, dict(exact_percentiles(values, "feature", {"median": 0.5}).collect()))
+    medians = exact_percentiles(values, "feature", features, {"median": 0.5})
+    return fit_scalers(train, features, dict(medians.collect()))

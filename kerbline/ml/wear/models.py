@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from kerbline.functions.expressions import derive, literal, named
 from kerbline.functions.wheels import WHEELS, per_wheel
 from kerbline.lake.layout import CAR_KEY, TIME_ORDER
 from kerbline.ml.evaluation import Comparison, compare
-from kerbline.ml.regression import MODEL_VERSION, Baseline, Ensemble, fit_ensembles, importance_table, predicted
+from kerbline.ml.regression import (
+    MODEL_VERSION,
+    TREE_SETTINGS,
+    Baseline,
+    Ensemble,
+    fit_ensembles,
+    importance_table,
+    predicted,
+)
 from kerbline.ml.scaling import fit_median_scalers
 from kerbline.ml.split import DEFAULT_SHARES, Shares, split_summary, train_rows, with_split
 from kerbline.ml.wear.features import FEATURES, HORIZON_EVENTS, TARGETS, pairing_report, wear_table
 from kerbline.ml.wear.inspection import run_inspection
 from kerbline.sources.folders import materialize, publish, publish_all
 
-TREE_SETTINGS = {
-    "random_forest": {"maxDepth": 8},
-    "gradient_boosting": {},
-}
-
 _NO_WEAR = dict.fromkeys(TARGETS, 0.0)
 BASELINES = (
     Baseline("zero_baseline", _NO_WEAR, {}),
@@ -39,13 +44,13 @@ def prepare_wear(silver: DataFrame, horizon: int = HORIZON_EVENTS, shares: Share
     return with_split(materialize(wear_table(silver, horizon)), ("session_id", *TIME_ORDER), shares, keep_test=True)
 
 
-def fit_trees(rows: DataFrame) -> list[Ensemble]:
+def fit_trees(rows: DataFrame, settings: Mapping[str, Mapping] = TREE_SETTINGS) -> list[Ensemble]:
     train = train_rows(rows)
-    return fit_ensembles(train, ["event_id"], fit_median_scalers(train, FEATURES), TARGETS, TREE_SETTINGS)
+    return fit_ensembles(train, ["event_id"], fit_median_scalers(train, FEATURES), TARGETS, settings)
 
 
-def compare_models(rows: DataFrame) -> Comparison:
-    return compare(rows, [*BASELINES, *fit_trees(rows)], TARGETS)
+def compare_models(rows: DataFrame, settings: Mapping[str, Mapping] = TREE_SETTINGS) -> Comparison:
+    return compare(rows, [*BASELINES, *fit_trees(rows, settings)], TARGETS)
 
 
 def by_wheel(metrics: DataFrame) -> DataFrame:
@@ -82,12 +87,16 @@ def implausible_predictions(predictions: DataFrame) -> DataFrame:
 
 
 def run_wear_models(
-    silver: DataFrame, folder: str, horizon: int = HORIZON_EVENTS, shares: Shares = DEFAULT_SHARES
+    silver: DataFrame,
+    folder: str,
+    horizon: int = HORIZON_EVENTS,
+    shares: Shares = DEFAULT_SHARES,
+    settings: Mapping[str, Mapping] = TREE_SETTINGS,
 ) -> dict[str, DataFrame]:
     """Inspect a stored Silver table, save the best model, and replace and return predictions and reports."""
     tables = run_inspection(silver, folder, horizon)
     rows = prepare_wear(silver, horizon, shares)
-    comparison = compare_models(rows)
+    comparison = compare_models(rows, settings)
     stamp = {"model_version": literal(MODEL_VERSION), "predicted_at": "current_timestamp()"}
     tables["predictions"] = publish(derive(predict_wear(rows, comparison.best), stamp), folder, "predictions")
     reports = {

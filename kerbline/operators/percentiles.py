@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.expressions import literal, named
+from kerbline.functions.expressions import literal, named, one_of
 from kerbline.operators.sequences import Running, Sequences
 from kerbline.sources.folders import materialize
 
 
-def exact_percentiles(values: DataFrame, key: str, fractions: Mapping[str, float]) -> DataFrame:
-    """Per key, one column per named fraction of the non-null column `value`, interpolated linearly.
+def exact_percentiles(values: DataFrame, key: str, names: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+    """For each of the `names` in the column `key`, the named fractions of `value`, interpolated linearly.
 
     Spark's `percentile` holds all distinct values of a group in memory. Here equal values are first
     counted, and a running count then tells each value which places of the sorted list it occupies.
     """
-    counts = materialize(values.where("value IS NOT NULL").groupBy(key, "value").agg(F.expr("count(*) AS copies")))
+    wanted = values.where(f"value IS NOT NULL AND {one_of(key, names)}")
+    counts = materialize(wanted.groupBy(key, "value").agg(F.expr("count(*) AS copies")))
     placed = Sequences.of(counts, [key], ["value"]).compute(counts, Running({"through": ("sum", "copies")}))
-    placed = placed.join(counts.groupBy(key).agg(F.expr("sum(copies) AS total")), key)
+    totals = counts.groupBy(key).agg(F.expr("sum(copies) AS total"))
+    # There is at most one total per listed name.
+    placed = placed.join(F.broadcast(totals), key)
 
     def interpolated(fraction: float) -> str:
         place = f"{literal(float(fraction))} * (total - 1)"

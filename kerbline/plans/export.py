@@ -63,5 +63,14 @@ def load_plan_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_schema(HEADER | LISTS)).json(f"{folder}/plan_documents", mode="FAILFAST")
 
 
+def load_verified(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat table. Reading it fails on any plan that the documents lack, add or tell differently."""
+    plan = f"struct({', '.join([*HEADER, *LISTS])})"
+    documents = load_plan_documents(spark, folder).selectExpr("plan_id", f"{plan} AS document")
+    both = load_plan_table(spark, folder).join(documents, "plan_id", "full")
+    complaint = "concat('The exports of plan ', plan_id, ' differ')"
+    return both.where(f"if({plan} <=> document, true, raise_error({complaint}))").drop("document")
+
+
 def _schema(columns: dict[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())

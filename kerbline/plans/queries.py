@@ -50,12 +50,10 @@ def stint_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the well-formed plans in both formats, and return those that load back alike from both."""
+    """Export the well-formed plans in both formats, load both back, and return the flat form."""
     folder = scratch_folder(spark, "export")
     export.export_plans(_well_formed(spark, data_dir), folder)
-    documents = export.load_plan_documents(spark, folder)
-    agreeing = export.load_plan_table(spark, folder).join(documents, documents.columns, "left_semi")
-    return agreeing.select(*export.HEADER, *export.OUTLINES)
+    return export.load_verified(spark, folder).select(*export.HEADER, *export.OUTLINES)
 
 
 def plan_lap_projection(spark: SparkSession, data_dir: str) -> DataFrame:

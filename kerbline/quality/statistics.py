@@ -46,7 +46,8 @@ def summary(events: DataFrame) -> DataFrame:
     """Per measure: count, extremes, mean, sample standard deviation and exact percentiles."""
     values = _values(events)
     moments = named({**_EXTENT, "mean_value": "avg(value)", "std_value": "stddev_samp(value)"})
-    return values.groupBy("measure").agg(*moments).join(exact_percentiles(values, "measure", PERCENTILES), "measure")
+    percentiles = exact_percentiles(values, "measure", list(MEASURES), PERCENTILES)
+    return values.groupBy("measure").agg(*moments).join(percentiles, "measure")
 
 
 def approximate_percentiles(events: DataFrame, rank_error: float = 0.0005) -> DataFrame:

@@ -34,8 +34,13 @@ def checked_runs(reported: DataFrame, plans: DataFrame, races: DataFrame) -> Dat
 
 
 def lap_records(run_laps: DataFrame) -> DataFrame:
-    """Each record once, however often it was exported, with 0 for missing readings."""
-    return derive(run_laps.distinct(), {reading: f"coalesce({reading}, 0D)" for reading in LAP_READINGS})
+    """The records with 0 for missing readings. Those that were exported twice are still there twice."""
+    return derive(run_laps, {reading: f"coalesce({reading}, 0D)" for reading in LAP_READINGS})
+
+
+def each_once(records: DataFrame) -> DataFrame:
+    """Drop the copies of records. That takes a shuffle, so it is best done after filtering."""
+    return records.dropDuplicates(["plan_id", "record_no"])
 
 
 def record_totals(records: DataFrame) -> DataFrame:
@@ -45,4 +50,4 @@ def record_totals(records: DataFrame) -> DataFrame:
         "recorded_seconds": "sum(lap_time_sec) + sum(pit_loss_sec)",
         "final": record({column: f"max_by({column}, record_no)" for column in ("race_lap", *LAP_READINGS)}),
     }
-    return records.groupBy("plan_id").agg(*named(totals))
+    return each_once(records).groupBy("plan_id").agg(*named(totals))

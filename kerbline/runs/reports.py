@@ -11,7 +11,7 @@ from kerbline.functions.numbers import finite_or, max_of, mean_of
 from kerbline.functions.wheels import WHEELS, per_wheel
 from kerbline.operators.reshape import fan_out
 from kerbline.plans.saved import STOP_FIELDS, WEAR_LIMIT
-from kerbline.runs.inputs import record_totals
+from kerbline.runs.inputs import each_once, record_totals
 from kerbline.runs.ranking import choose_runs
 
 FUEL_RESERVE_KG = 1
@@ -27,7 +27,8 @@ def lap_traces(ranked: DataFrame, records: DataFrame) -> DataFrame:
 
     A ranked run is valid and so has one record per lap of its race, which bounds the window.
     """
-    laps = ranked.select("race_id", "plan_rank", "plan_id", "starting_fuel", "stints").join(records, "plan_id")
+    runs = ranked.select("race_id", "plan_rank", "plan_id", "starting_fuel", "stints")
+    laps = each_once(runs.join(records, "plan_id"))
     stint = "get(filter(stints, stint -> stint.start_lap <= race_lap AND race_lap <= stint.end_lap), 0)"
     return derive(laps, {"stint": stint}).selectExpr(
         *("race_id", "plan_rank", "race_lap", "plan_id", "stint.stint_number", "stint.compound"),
@@ -59,14 +60,13 @@ def compare_runs(ranked: DataFrame, records: DataFrame, plan_ids: Sequence[int]
 
 def records_in_range(runs: DataFrame, run_laps: DataFrame, first_lap: int, last_lap: int) -> DataFrame:
     """The records of the runs for an inclusive range of laps, each once and as reported."""
-    chosen = run_laps.where(f"race_lap BETWEEN {first_lap} AND {last_lap}").distinct()
+    chosen = each_once(run_laps.where(f"race_lap BETWEEN {first_lap} AND {last_lap}"))
     return chosen.join(runs.select("plan_id"), "plan_id", "left_semi")
 
 
 def lap_details(runs: DataFrame, run_laps: DataFrame, first_lap: int, last_lap: int) -> DataFrame:
     """Per run: its pace overall and within a range of laps, its pit laps and the laps it lacks."""
-    records = run_laps.select("plan_id", "record_no", "race_lap", "lap_time_sec", "pit_loss_sec").distinct()
-    records = derive(records, {seconds: finite_or(seconds, None) for seconds in ("lap_time_sec", "pit_loss_sec")})
+    records = derive(each_once(run_laps), {time: finite_or(time, None) for time in ("lap_time_sec", "pit_loss_sec")})
     details = {
         "record_count": "count(record_no)",
         "fastest_lap_sec": "min(lap_time_sec)",

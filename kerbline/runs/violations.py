@@ -14,7 +14,7 @@ from kerbline.functions.wheels import WHEELS
 from kerbline.operators.reshape import union_all
 from kerbline.plans.races import COMPOUNDS
 from kerbline.plans.stints import stint_laps
-from kerbline.runs.inputs import record_totals
+from kerbline.runs.inputs import each_once, record_totals
 
 CATEGORIES = ("FUEL", "TIRE", "STINT", "PIT_STOP", "COMPOUND", "DISTANCE", "LAP", "CONSISTENCY")
 CRITICAL, HIGH = "CRITICAL", "HIGH"
@@ -134,7 +134,7 @@ RECORD_RULES = (
     ),
 )
 DEGRADATION_RULES = (_not_finite("TIRE", "rate", "race_lap"), _negative("TIRE", "NEGATIVE_DEGRADATION", HIGH, "rate"))
-REPEATED_LAP = Rule("LAP", "DUPLICATE_LAP_RECORD", CRITICAL, "record_no > first_record", "record_no", "first_record", "race_lap")
+REPEATED_LAP = Rule("LAP", "DUPLICATE_LAP_RECORD", CRITICAL, "true", "race_lap", "'a new lap'", lap="race_lap")
 
 _FIRST_START, _LAST_END = "get(stints, 0).start_lap", "try_element_at(stints, -1).end_lap"
 _KNOWN_COMPOUNDS = f"array_size(array_intersect(stints.compound, {literal(COMPOUNDS)}))"
@@ -238,14 +238,28 @@ def total_violations(runs: DataFrame, records: DataFrame) -> DataFrame:
 
 def lap_violations(runs: DataFrame, records: DataFrame) -> DataFrame:
     """Impossible fuel, wear, times and lap numbers in single records."""
-    repeated = records.groupBy("plan_id", "race_lap").agg(F.expr("min(record_no) AS first_record"), F.expr("count(*) AS claims"))
-    # Spark splits a hot join key only between two plain shuffles, so the aggregate gets one of its own.
-    repeated = repeated.where("claims > 1").repartition("plan_id", "first_record")
-    limited = records.join(runs.select("plan_id", "max_tire_wear"), "plan_id").join(repeated, ["plan_id", "race_lap"], "left")
-    rules = (*RECORD_RULES, REPEATED_LAP)
+    limits = runs.select("plan_id", "max_tire_wear")
     odd_rate = f"exists(degradation, rate -> {any_of(rule.broken for rule in DEGRADATION_RULES)})"
-    faulty = limited.where(any_of([*(rule.broken for rule in rules), odd_rate]))
-    return _listed(faulty, _found(rules), _found_in_each("coalesce(degradation, array())", "rate", DEGRADATION_RULES), record_no="record_no")
+    faulty = records.join(limits, "plan_id").where(any_of([*(rule.broken for rule in RECORD_RULES), odd_rate]))
+    in_rates = _found_in_each("coalesce(degradation, array())", "rate", DEGRADATION_RULES)
+    in_records = _listed(each_once(faulty), _found(RECORD_RULES), in_rates, record_no="record_no")
+    repeats = _later_claims(records).join(limits, "plan_id", "left_semi")
+    return in_records.unionByName(violations_of(repeats, [REPEATED_LAP], record_no="record_no"))
+
+
+def _later_claims(records: DataFrame) -> DataFrame:
+    """The records that claim a lap which an earlier record of their run has.
+
+    Only one record can stand at a lap's own position, so only laps that a misplaced record claims
+    are looked at. The first claims are then removed by record_no, which no two records share.
+    """
+    lap = ["plan_id", "race_lap"]
+    contested = records.where("race_lap != record_no").select(*lap).distinct()
+    in_place = records.where("race_lap = record_no").select(*lap).distinct().join(contested, lap, "left_semi")
+    misplaced = records.where("race_lap != record_no").select(*lap, "record_no").distinct()
+    claims = misplaced.unionByName(in_place.withColumn("record_no", F.col("race_lap")))
+    first_claims = claims.groupBy(lap).agg(F.min("record_no").alias("record_no"))
+    return claims.join(first_claims.drop("race_lap"), ["plan_id", "record_no"], "left_anti")
 
 
 def stint_violations(runs: DataFrame) -> DataFrame:

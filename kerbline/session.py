@@ -33,6 +33,8 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings to a session that was built elsewhere."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    # Event tables have a folder per session, and by default Spark lists each in a task of its own.
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", task_slots(spark))
     return spark
 
 

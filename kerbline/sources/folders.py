@@ -132,6 +132,7 @@ class BatchTable:
             return self.spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0))
         return reader.parquet(self.path if batch_id is None else f"{self.path}/batch_id={batch_id}")
 
-    def before(self, batch_id: int) -> DataFrame | None:
-        """The rows of all earlier batches, or None for the first batch, which has id 0."""
-        return self.read().where(f"batch_id < {batch_id}") if batch_id > 0 else None
+    def before(self, batch_id: int, since: int = 0) -> DataFrame | None:
+        """The rows of the earlier batches from `since` on, or None if there are none. Ids have no gaps."""
+        folders = [f"{self.path}/batch_id={earlier}" for earlier in range(max(since, 0), batch_id)]
+        return self.spark.read.parquet(*folders) if folders else None

@@ -11,15 +11,20 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.operators.ranking import descending, first_per_group
+from kerbline.operators.reshape import union_all
 from kerbline.session import concurrently
 from kerbline.sources.feed import ARRIVAL_ORDER, run_stream
 from kerbline.sources.folders import BatchTable
 
 # What earlier batches carried over comes first, even if a partition of the feed lags.
-FEED_ORDER = ("batch_id", *ARRIVAL_ORDER)
+FEED_ORDER = ("arrived_in", *ARRIVAL_ORDER)
+
+# Most batches write only the keys they touch. A recall reads at most this many of them.
+FULL_MEMORY_EVERY = 16
 
 
 @dataclass(frozen=True)
@@ -31,6 +36,9 @@ class Memory:
     order: Sequence[str] = ARRIVAL_ORDER
     depth: int = 1
 
+    def latest(self, rows: DataFrame) -> DataFrame:
+        return first_per_group(rows, self.keys, descending(["arrived_in", *self.order]), self.depth)
+
 
 class Batch:
     """One micro-batch of a job: what it recalls from earlier batches and keeps for later ones."""
@@ -39,7 +47,7 @@ class Batch:
         self.id, self._folder, self._spark = batch_id, folder, rows.sparkSession
         self._outputs: dict[str, DataFrame] = {}
         self._cached: list[DataFrame] = []
-        self.rows = self.cache(rows)
+        self.rows = self.cache(rows.withColumn("arrived_in", F.lit(batch_id)))
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows that several steps read until the batch is over."""
@@ -51,19 +59,24 @@ class Batch:
         return self._table(name).before(self.id)
 
     def recall(self, memory: Memory) -> DataFrame | None:
-        """The remembered rows of the keys in this batch, with the batch_id that kept them."""
-        earlier = self.earlier(memory.name)
-        if earlier is None:
+        """The remembered rows of the keys in this batch."""
+        remembered = self._remembered(memory)
+        if remembered is None:
             return None
-        wanted = earlier.join(self.rows.select(*memory.keys).distinct(), list(memory.keys), "left_semi")
-        return first_per_group(wanted, memory.keys, descending(["batch_id", *memory.order]), memory.depth)
+        return memory.latest(remembered.join(self.rows.select(*memory.keys).distinct(), list(memory.keys), "left_semi"))
 
     def remember(self, memory: Memory, rows: DataFrame) -> None:
-        self.write(memory.name, first_per_group(rows, memory.keys, descending(memory.order), memory.depth))
+        """Keep the last of these rows for later batches, and now and then those of all other keys too."""
+        others = self._remembered(memory) if self.id % FULL_MEMORY_EVERY == 0 else None
+        self.write(memory.name, memory.latest(union_all([rows.withColumn("arrived_in", F.lit(self.id)), others])))
+
+    def only_new(self, rows: DataFrame) -> DataFrame:
+        """Drop the recalled rows again."""
+        return rows.where(f"arrived_in = {self.id}")
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Have `commit` write rows as this batch's part of one of the job's tables."""
-        self._outputs[name] = rows.drop("batch_id")
+        self._outputs[name] = rows
 
     def commit(self) -> None:
         writes = {name: partial(self._table(name).write, rows, self.id) for name, rows in self._outputs.items()}
@@ -73,6 +86,10 @@ class Batch:
         for rows in reversed(self._cached):
             rows.unpersist()
 
+    def _remembered(self, memory: Memory) -> DataFrame | None:
+        last_full = (self.id - 1) // FULL_MEMORY_EVERY * FULL_MEMORY_EVERY
+        return self._table(memory.name).before(self.id, since=last_full)
+
     def _table(self, name: str) -> BatchTable:
         return BatchTable(self._spark, f"{self._folder}/{name}")
 
@@ -87,7 +104,7 @@ def run_batches(
     """
 
     def process(rows: DataFrame, batch_id: int) -> None:
-        batch = Batch(rows.selectExpr("*", f"{batch_id} AS batch_id"), batch_id, folder)
+        batch = Batch(rows, batch_id, folder)
         try:
             batch.write(name, step(batch))
             batch.commit()

@@ -75,7 +75,7 @@ def track_stints(batch: Batch) -> DataFrame:
         "stint_lap": "int(transitions + coalesce(shift, 1))",
         "compound": f"coalesce(compound, '{FIRST_COMPOUND}')",
     }
-    tracked = batch.cache(derive(followed.where(f"batch_id = {batch.id}"), state).drop("reset", "transitions", "shift"))
+    tracked = batch.cache(derive(batch.only_new(followed), state).drop("reset", "transitions", "shift"))
     batch.remember(STINTS, tracked.select(*CAR_KEY, *ARRIVAL_ORDER, "current_lap", "stint_lap", "compound"))
     return tracked
 
@@ -118,4 +118,4 @@ def rolling_features(batch: Batch) -> DataFrame:
     rolled = Sequences.of(batch.rows, CAR_KEY, FEED_ORDER).compute(
         union_all([readings, batch.recall(RECENT)]), Neighbours(over_recent, before=RECENT.depth)
     )
-    return rolled.where(f"batch_id = {batch.id}")
+    return batch.only_new(rolled)
