@@ -47,8 +47,8 @@ def as_text(value: str) -> str:
 
 
 def as_number(value: str) -> str:
-    """A JSON number within the range of a double. The JSON text of no other type reads as one."""
-    return f"try_cast(to_json({value}) AS double)"
+    """A JSON number. Apart from strings, the text of no other JSON type reads as one."""
+    return f"if(try_cast({value} AS binary) IS NULL, try_cast({as_text(value)} AS double), NULL)"
 
 
 def as_integer(value: str) -> str:

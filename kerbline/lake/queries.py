@@ -78,7 +78,7 @@ def silver_incremental(spark: SparkSession, data_dir: str, loads: int = 3) -> Da
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver rows without their acceleration, for jobs that need no session timeline."""
-    return silver.enrich(silver.accepted_events(read_table(spark, data_dir, "bronze_events")))
+    return silver.accepted_events(read_table(spark, data_dir, "bronze_events"))
 
 
 def _published(name: str, table: DataFrame) -> DataFrame:

@@ -81,8 +81,11 @@ SILVER_COLUMNS = f"""{BRONZE_COLUMNS}, event_ts timestamp, speed_kmh double, spe
 
 
 def accepted_events(bronze: DataFrame, arrival: Sequence[str] = STORAGE_ORDER) -> DataFrame:
-    """The first copy of each event among the rows that pass every rule, so invalid rows claim no id."""
-    return first_per_group(bronze.where(f"{first_match(REJECTION_RULES)} IS NULL"), ["event_id"], arrival)
+    """The first copy of each event among the rows that pass every rule, enriched. Invalid rows claim no id.
+
+    Enriching comes first, so that a job reads and shuffles the few readings it uses, not whole structs.
+    """
+    return first_per_group(enrich(bronze.where(f"{first_match(REJECTION_RULES)} IS NULL")), ["event_id"], arrival)
 
 
 def rejected_events(bronze: DataFrame, accepted: DataFrame, arrival: Sequence[str] = STORAGE_ORDER) -> DataFrame:
@@ -109,14 +112,14 @@ def counting_duplicates(rejected: DataFrame) -> tuple[DataFrame, Observation]:
     return rejected.observe(observation, F.expr("count_if(reason = 'duplicate') AS duplicates")), observation
 
 
-def enrich(accepted: DataFrame) -> DataFrame:
+def enrich(valid: DataFrame) -> DataFrame:
     """Add the measures that depend on one event only. Flat legacy readings stand in for an absent object."""
     readings = {
         column: finite_or(f"if({nested} IS NULL, {name}, {nested}.{name})", default)
         for column, (nested, name, default) in READINGS.items()
     }
     return derive(
-        accepted,
+        valid,
         {
             **readings,
             "event_ts": instant("event_time"),
@@ -148,8 +151,7 @@ def session_timelines(bronze: DataFrame) -> Sequences:
 
 def silver_rows(bronze: DataFrame, arrival: Sequence[str] = STORAGE_ORDER) -> DataFrame:
     """Validate, deduplicate and enrich Bronze events."""
-    events = enrich(accepted_events(bronze, arrival))
-    return session_timelines(bronze).compute(events, Neighbours(acceleration, before=1))
+    return session_timelines(bronze).compute(accepted_events(bronze, arrival), Neighbours(acceleration, before=1))
 
 
 def build_silver(bronze: DataFrame, lake: str, arrival: Sequence[str] = STORAGE_ORDER) -> dict[str, int]:

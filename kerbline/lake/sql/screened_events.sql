@@ -10,7 +10,8 @@ WITH landed AS (
                '^(\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):\d\d:\d\d(?:\.\d{1,6})?)(?:Z|([+-])(\d\d):([0-5]\d))?$',
                ['clock', 'sign', 'hours', 'minutes']) AS parts,
            try_cast(parts['clock'] AS TIMESTAMP) - to_minutes(coalesce(
-               try_cast(parts['sign'] || parts['hours'] AS INT) * 60 + try_cast(parts['sign'] || parts['minutes'] AS INT), 0))
+               try_cast(parts['sign'] || parts['hours'] AS INT) * 60 + try_cast(parts['sign'] || parts['minutes']
+                      AS INT), 0))
                AS event_ts
     FROM landed
 ), checked AS (

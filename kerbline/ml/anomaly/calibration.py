@@ -39,7 +39,9 @@ class Calibration:
         found = {row["split"]: row for row in percentiles.collect()}
         train = found.get("train", dict.fromkeys(fractions, 0.0))
         rows = found.get("validation", train)
-        return cls(train["label_above"], rows["lowest"], rows["highest"], {name: rows[name] for name in SEVERITY_PERCENTILES})
+        return cls(
+            train["label_above"], rows["lowest"], rows["highest"], {name: rows[name] for name in SEVERITY_PERCENTILES}
+        )
 
     def grade(self, scored: DataFrame, raw: str) -> DataFrame:
         """Add anomaly_score, anomaly_label and anomaly_severity."""

@@ -31,7 +31,11 @@ class Detector:
         return self.calibration.grade(_with_evidence(features, self.scalers, self.forest), "isolation_score")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        parts = {"scalers": self.scalers, "trees": self.forest.trees.to_pylist(), "calibration": asdict(self.calibration)}
+        parts = {
+            "scalers": self.scalers,
+            "trees": self.forest.trees.to_pylist(),
+            "calibration": asdict(self.calibration),
+        }
         write_settings(spark, {"version": MODEL_VERSION, **parts}, folder, "detector")
 
     @classmethod
@@ -65,7 +69,10 @@ def summarize(scored: DataFrame) -> DataFrame:
         "baseline_anomalies": "sum(baseline_label)",
         "anomaly_count": "sum(anomaly_label)",
         "anomaly_rate": "avg(anomaly_label)",
-        **{f"{name.lower()}_count": f"count_if(anomaly_severity = '{name}')" for name in ("NORMAL", "LOW", "MEDIUM", "HIGH")},
+        **{
+            f"{name.lower()}_count": f"count_if(anomaly_severity = '{name}')"
+            for name in ("NORMAL", "LOW", "MEDIUM", "HIGH")
+        },
     }
     return scored.groupBy("split").agg(*named(counts))
 

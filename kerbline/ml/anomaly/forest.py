@@ -57,14 +57,17 @@ class IsolationForest:
         def grow(sample: pa.Table) -> pa.Table:
             tree = sample["tree"][0].as_py()
             nodes = _grow_tree(_as_matrix(sample["point"].combine_chunks()), np.random.default_rng([seed, tree]))
-            return pa.table({"tree": pa.array([tree], pa.int32()), **{name: [values] for name, values in nodes.items()}})
+            return pa.table(
+                {"tree": pa.array([tree], pa.int32()), **{name: [values] for name, values in nodes.items()}}
+            )
 
         return cls(samples.groupBy("tree").applyInArrow(grow, TREE_COLUMNS).toArrow().sort_by("tree"))
 
     def score(self, point: str) -> Column:
         """The anomaly score of a list column: about 0.5 or less for usual points, and towards 1 for odd ones."""
         trees = [
-            tuple(np.array(tree[part]) for part in ("feature", "threshold", "path_length")) for tree in self.trees.to_pylist()
+            tuple(np.array(tree[part]) for part in ("feature", "threshold", "path_length"))
+            for tree in self.trees.to_pylist()
         ]
 
         @F.arrow_udf("double")
@@ -110,11 +113,15 @@ def _grow_tree(sample: np.ndarray, random: np.random.Generator) -> dict[str, np.
 
     path_length = np.zeros(inner_nodes + 1)
     for node, points, cuts in level:
-        path_length[node - inner_nodes] = (cuts + _mean_path_length(len(points))) / (_mean_path_length(len(sample)) or 1)
+        path_length[node - inner_nodes] = (cuts + _mean_path_length(len(points))) / (
+            _mean_path_length(len(sample)) or 1
+        )
     return {"feature": feature, "threshold": threshold, "path_length": path_length}
 
 
-def _path_lengths(points: np.ndarray, feature: np.ndarray, threshold: np.ndarray, path_length: np.ndarray) -> np.ndarray:
+def _path_lengths(
+    points: np.ndarray, feature: np.ndarray, threshold: np.ndarray, path_length: np.ndarray
+) -> np.ndarray:
     """Walk all points down one tree together."""
     count, width = points.shape
     if width == 0:

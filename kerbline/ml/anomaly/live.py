@@ -30,7 +30,7 @@ def live_features(batch: Batch) -> DataFrame:
     scored = batch.earlier(SCORES_TABLE)
     if scored is not None:
         accepted = accepted.join(scored.select("event_id"), "event_id", "left_anti")
-    events = silver.enrich(accepted).selectExpr("*", "event_ts AS known_start")
+    events = accepted.selectExpr("*", "event_ts AS known_start")
     sessions = Sequences.of(batch.rows, ["session_id"], FEED_ORDER)
     features = with_features(union_all([events, batch.recall(RECENT_EVENTS)]), sessions, session_start="known_start")
     features = batch.cache(batch.only_new(features))

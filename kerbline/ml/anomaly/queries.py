@@ -41,7 +41,9 @@ def zscore_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_top_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three features of every event that deviate most from the train rows."""
     signals = _deviations(spark, data_dir).selectExpr("event_id", "posexplode_outer(top_signals) AS (place, signal)")
-    return signals.where("place >= 0").selectExpr("event_id", "place + 1 AS signal_rank", "signal.feature", "signal.abs_z")
+    return signals.where("place >= 0").selectExpr(
+        "event_id", "place + 1 AS signal_rank", "signal.feature", "signal.abs_z"
+    )
 
 
 def anomaly_severity_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

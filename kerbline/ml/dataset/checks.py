@@ -53,7 +53,9 @@ class DatasetCheck:
         return not self.errors
 
     def tables(self) -> dict[str, DataFrame]:
-        verdict = small_table(self.features.sparkSession, [(self.passed, self.errors)], "passed boolean, errors array<string>")
+        verdict = small_table(
+            self.features.sparkSession, [(self.passed, self.errors)], "passed boolean, errors array<string>"
+        )
         return {"feature_checks": self.features, "verdict": verdict}
 
 

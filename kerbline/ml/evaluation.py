@@ -28,7 +28,12 @@ def measure(rows: DataFrame, models: Sequence[Baseline | Ensemble], targets: Seq
         columns = {predicted(target): f"{model.name}_{target}" for target in targets}
         rows = model.predict(rows).withColumnsRenamed(columns)
         outcomes += [
-            {"model_name": literal(model.name), "target": literal(target), "actual": target, "error": f"{column} - {target}"}
+            {
+                "model_name": literal(model.name),
+                "target": literal(target),
+                "actual": target,
+                "error": f"{column} - {target}",
+            }
             for target, column in zip(targets, columns.values(), strict=True)
         ]
     return fan_out(rows, ["split"], outcomes).groupBy("model_name", "split", "target").agg(*named(METRICS))

@@ -39,7 +39,12 @@ PRE_LAP_SUMMARIES = {
 DEFAULT_MEASURES = {"tire_wear_rate": 0.1, "estimated_power_kw": 600.0}
 
 HISTORY_LAPS = 3
-HISTORY_FEATURES = ("previous_lap_time_sec", "rolling_lap_time_mean", "rolling_lap_time_std", "elapsed_session_time_sec")
+HISTORY_FEATURES = (
+    "previous_lap_time_sec",
+    "rolling_lap_time_mean",
+    "rolling_lap_time_std",
+    "elapsed_session_time_sec",
+)
 FEATURES = (*PRE_LAP_SUMMARIES, *HISTORY_FEATURES, "lap_number")
 
 

@@ -35,7 +35,12 @@ def scaled_features(laps: DataFrame) -> DataFrame:
     """One row per lap and feature, filled and scaled by the train laps."""
     scalers = fit_median_scalers(train_rows(laps), FEATURES)
     features = [
-        {"feature": literal(scaler.feature), "split": "split", "train_median": literal(scaler.fill), "scaled_value": scaler.scaled()}
+        {
+            "feature": literal(scaler.feature),
+            "split": "split",
+            "train_median": literal(scaler.fill),
+            "scaled_value": scaler.scaled(),
+        }
         for scaler in scalers
     ]
     no_features = {"feature": "''", "split": "split", "train_median": "0D", "scaled_value": "0D"}
@@ -45,7 +50,10 @@ def scaled_features(laps: DataFrame) -> DataFrame:
 def fit_baselines(laps: DataFrame) -> list[Baseline]:
     """What a model has to beat: the mean of the train laps, and the car's previous lap."""
     mean = {TARGET: train_rows(laps).selectExpr(f"coalesce(avg({TARGET}), 0D)").first()[0]}
-    return [Baseline("mean_baseline", mean, {}), Baseline("previous_lap_baseline", mean, {TARGET: "previous_lap_time_sec"})]
+    return [
+        Baseline("mean_baseline", mean, {}),
+        Baseline("previous_lap_baseline", mean, {TARGET: "previous_lap_time_sec"}),
+    ]
 
 
 def fit_trees(laps: DataFrame, settings: Mapping[str, Mapping] = TREE_SETTINGS) -> list[Ensemble]:
@@ -62,7 +70,11 @@ def predict_laps(laps: DataFrame, model: Baseline | Ensemble) -> DataFrame:
     error = f"{predicted(TARGET)} - {TARGET}"
     return model.predict(laps).selectExpr(
         *(*LAP_KEY, "lap_id", "split", f"{TARGET} AS actual_lap_time_sec", predicted(TARGET)),
-        *(f"{error} AS prediction_error_sec", f"abs({error}) AS absolute_error_sec", f"{literal(model.name)} AS model_name"),
+        *(
+            f"{error} AS prediction_error_sec",
+            f"abs({error}) AS absolute_error_sec",
+            f"{literal(model.name)} AS model_name",
+        ),
     )
 
 

@@ -69,7 +69,9 @@ def lap_saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     forest.save(spark, folder)
     before = forest.predict(laps.where("split = 'test'")).withColumnRenamed(predicted(TARGET), "predicted_before_save")
     after = load_model(spark, folder).predict(before).withColumnRenamed(predicted(TARGET), "predicted_after_load")
-    return after.selectExpr(*LAP_KEY, f"{TARGET} AS actual_lap_time_sec", "predicted_before_save", "predicted_after_load")
+    return after.selectExpr(
+        *LAP_KEY, f"{TARGET} AS actual_lap_time_sec", "predicted_before_save", "predicted_after_load"
+    )
 
 
 def lap_time_model_run(spark: SparkSession, data_dir: str) -> DataFrame:

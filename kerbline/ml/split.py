@@ -60,7 +60,9 @@ def with_split(
 
 def split_summary(rows: DataFrame, time: str = "event_ts") -> DataFrame:
     """The size and time range of each set."""
-    return rows.groupBy("split").agg(*named({"row_count": "count(*)", "first_time": f"min({time})", "last_time": f"max({time})"}))
+    return rows.groupBy("split").agg(
+        *named({"row_count": "count(*)", "first_time": f"min({time})", "last_time": f"max({time})"})
+    )
 
 
 def train_rows(rows: DataFrame) -> DataFrame:

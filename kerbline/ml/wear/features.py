@@ -54,7 +54,9 @@ def horizon_pairs(silver: DataFrame, horizon: int = HORIZON_EVENTS) -> DataFrame
         sources = {"future_ts": "event_ts", **{f"future_wear_{wheel}": f"tire_wear_{wheel}" for wheel in WHEELS}}
         return {name: F.lead(source, horizon).over(car) for name, source in sources.items()}
 
-    paired = Sequences.of(silver, CAR_KEY, TIME_ORDER).compute(derive(silver, wheels), Neighbours(at_horizon, after=horizon))
+    paired = Sequences.of(silver, CAR_KEY, TIME_ORDER).compute(
+        derive(silver, wheels), Neighbours(at_horizon, after=horizon)
+    )
     deltas = {f"future_wear_delta_{wheel}": f"round(future_wear_{wheel} - tire_wear_{wheel}, 4)" for wheel in WHEELS}
     return derive(paired.where("future_ts IS NOT NULL"), deltas)
 

@@ -20,7 +20,10 @@ def inspect_sessions(silver: DataFrame, horizon: int) -> DataFrame:
     rows = silver.selectExpr("session_id", *TIME_ORDER, "coalesce(get(tires.tire_wear, 0), 0D) AS wear")
     previous = Neighbours(lambda session: {"previous_wear": F.lag("wear").over(session)}, before=1)
     steps = Sequences.of(rows, ["session_id"], TIME_ORDER).compute(rows, previous)
-    counts = {"record_count": "count(*)", "negative_wear_steps": f"count_if(previous_wear - wear > {literal(WEAR_NOISE)})"}
+    counts = {
+        "record_count": "count(*)",
+        "negative_wear_steps": f"count_if(previous_wear - wear > {literal(WEAR_NOISE)})",
+    }
     verdicts = {"is_monotonic": "negative_wear_steps = 0", "horizon_achievable": f"record_count > {horizon}"}
     return derive(steps.groupBy("session_id").agg(*named(counts)), verdicts)
 

@@ -77,7 +77,10 @@ def predict_wear(rows: DataFrame, model: Baseline | Ensemble) -> DataFrame:
     }
     columns = {f"{name}_{wheel}": source.format(wheel=wheel) for name, source in sources.items() for wheel in WHEELS}
     predictions = model.predict(rows).select("event_id", *CAR_KEY, "split", *named(columns))
-    return derive(predictions, {"out_of_bounds_count": _count_wheels(list(IMPLAUSIBLE.values())), "model_name": literal(model.name)})
+    return derive(
+        predictions,
+        {"out_of_bounds_count": _count_wheels(list(IMPLAUSIBLE.values())), "model_name": literal(model.name)},
+    )
 
 
 def implausible_predictions(predictions: DataFrame) -> DataFrame:
@@ -107,5 +110,7 @@ def run_wear_models(
         "splits": split_summary(rows),
     }
     tables |= publish_all(reports, folder)
-    comparison.best.save(rows.sparkSession, folder, {"horizon": horizon, "splits": tables["splits"].toArrow().to_pylist()})
+    comparison.best.save(
+        rows.sparkSession, folder, {"horizon": horizon, "splits": tables["splits"].toArrow().to_pylist()}
+    )
     return tables

@@ -19,5 +19,7 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
     old = stored.select(*keys, F.struct(*fields).alias("old"))
     new = incoming.select(*keys, F.struct(*fields).alias("new"))
     action = first_match({"kept": "new IS NULL", "inserted": "old IS NULL"}, otherwise="updated")
-    merged = old.join(new, list(keys), "full").selectExpr(*keys, "coalesce(new, old) AS row", f"{action} AS merge_action")
+    merged = old.join(new, list(keys), "full").selectExpr(
+        *keys, "coalesce(new, old) AS row", f"{action} AS merge_action"
+    )
     return merged.select(*keys, "row.*", "merge_action")

@@ -145,7 +145,9 @@ class Running:
     def apply(self, rows: DataFrame, sequences: Sequences) -> DataFrame:
         folds = {name: (_FOLDS[kind], F.expr(value)) for name, (kind, value) in self.columns.items()}
         frame = sequences.window.rowsBetween(Window.unboundedPreceding, 0 if self.inclusive else -1)
-        within_piece = rows.withColumns({name: fold.over_frame(value).over(frame) for name, (fold, value) in folds.items()})
+        within_piece = rows.withColumns(
+            {name: fold.over_frame(value).over(frame) for name, (fold, value) in folds.items()}
+        )
         if sequences.piece is None:
             return within_piece
 

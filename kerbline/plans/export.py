@@ -55,7 +55,9 @@ def export_plans(well_formed: DataFrame, folder: str) -> None:
 def load_plan_table(spark: SparkSession, folder: str) -> DataFrame:
     """The flat table with its stints and stops restored."""
     texts = [f"{name}_json" for name in LISTS]
-    flat = spark.read.schema(_schema(HEADER | dict.fromkeys([*OUTLINES, *texts], "string"))).parquet(f"{folder}/plan_table")
+    flat = spark.read.schema(_schema(HEADER | dict.fromkeys([*OUTLINES, *texts], "string"))).parquet(
+        f"{folder}/plan_table"
+    )
     return derive(flat, {name: f"from_json({name}_json, {literal(kind)})" for name, kind in LISTS.items()}).drop(*texts)
 
 

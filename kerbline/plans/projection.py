@@ -67,7 +67,9 @@ def projected_totals(laps: DataFrame) -> DataFrame:
         "peak_wheel_wear": f"max({max_of(per_wheel('tire_wear'))})",
         "first_infeasible_lap": "min(if(fuel_remaining_kg < 0 OR avg_tire_wear_pct > max_tire_wear, race_lap, NULL))",
     }
-    return derive(laps.groupBy("plan_id", "race_id").agg(*named(totals)), {"is_feasible": "first_infeasible_lap IS NULL"})
+    return derive(
+        laps.groupBy("plan_id", "race_id").agg(*named(totals)), {"is_feasible": "first_infeasible_lap IS NULL"}
+    )
 
 
 def as_telemetry(laps: DataFrame) -> DataFrame:

@@ -76,7 +76,9 @@ def well_formed_plans(plans: DataFrame, races: DataFrame) -> DataFrame:
     """The well-formed plans, with stints in driving order, upper-case compounds and a list of stops."""
 
     def upper_cased(items: str, fields: tuple[str, ...]) -> str:
-        values = {field: f"upper(item.{field})" if field.startswith("compound") else f"item.{field}" for field in fields}
+        values = {
+            field: f"upper(item.{field})" if field.startswith("compound") else f"item.{field}" for field in fields
+        }
         return f"transform({items}, item -> {record(values)})"
 
     tidy = {

@@ -18,7 +18,8 @@ WITH faults AS (
     SELECT plan_id, CASE
         WHEN compound_before || compound_after IS NULL
              OR list_count([pit_lap, duration_sec, stint_before, stint_after]) < 4 THEN 8
-        WHEN NOT list_has_all(['SOFT', 'MEDIUM', 'HARD', 'INTERMEDIATE', 'WET'], [compound_before, compound_after]) THEN 9
+        WHEN NOT list_has_all(['SOFT', 'MEDIUM', 'HARD', 'INTERMEDIATE', 'WET'], [compound_before,
+               compound_after]) THEN 9
         WHEN pit_lap < 1 THEN 10
         WHEN NOT (isfinite(duration_sec) AND duration_sec >= 1) THEN 11
         WHEN stint_before < 1 OR stint_after != stint_before + 1 THEN 12 END

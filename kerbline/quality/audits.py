@@ -60,7 +60,9 @@ def completeness(events: DataFrame) -> DataFrame:
     missing |= {path: f"coalesce(array_size({path}), 0) = 0" for path in KEY_LISTS}
     counts = {path.rpartition(".")[2]: f"count_if({condition})" for path, condition in missing.items()}
     totals = events.agg(*named({"total_events": "count(*)", **counts}))
-    fields = fan_out(totals, ["total_events"], ({"field_name": literal(name), "missing_count": name} for name in counts))
+    fields = fan_out(
+        totals, ["total_events"], ({"field_name": literal(name), "missing_count": name} for name in counts)
+    )
     return fields.selectExpr(
         "field_name", "missing_count", "total_events", f"{percent('missing_count', 'total_events')} AS missing_pct"
     )
@@ -94,7 +96,11 @@ def boundaries(events: DataFrame) -> DataFrame:
 
 def monotonicity(events: DataFrame) -> DataFrame:
     """Steps of a session, in arrival order, where time stands or falls, fuel rises or wear falls."""
-    readings = {"clock": "event_time", "fuel": "coalesce(fuel_level, 0D)", "wear": "coalesce(get(tires.tire_wear, 0), 0D)"}
+    readings = {
+        "clock": "event_time",
+        "fuel": "coalesce(fuel_level, 0D)",
+        "wear": "coalesce(get(tires.tire_wear, 0), 0D)",
+    }
     rows = events.select("session_id", *STORAGE_ORDER, *named(readings))
     previous = Neighbours(lambda session: {"previous": F.lag(F.struct(*readings)).over(session)}, before=1)
     steps = Sequences.of(rows, ["session_id"], STORAGE_ORDER).compute(rows, previous)
@@ -105,7 +111,9 @@ def monotonicity(events: DataFrame) -> DataFrame:
         "wear_violations": "count_if(wear < previous.wear AND NOT isnan(previous.wear))",
     }
     passed = "3 * total_checks - timestamp_violations - fuel_violations - wear_violations"
-    return derive(steps.agg(*named(counts)), {"monotonicity_compliance_pct": percent(passed, "3 * total_checks", 100.0)})
+    return derive(
+        steps.agg(*named(counts)), {"monotonicity_compliance_pct": percent(passed, "3 * total_checks", 100.0)}
+    )
 
 
 def anomaly_rate(events: DataFrame) -> DataFrame:
@@ -116,7 +124,9 @@ def anomaly_rate(events: DataFrame) -> DataFrame:
 
 def anomaly_types(events: DataFrame) -> DataFrame:
     """The anomalies of flagged events per type, each with the overall rate."""
-    types = reported_anomalies(events.where("anomaly_flag")).groupBy("anomaly_type").agg(F.expr("count(*) AS anomaly_count"))
+    types = reported_anomalies(events.where("anomaly_flag")).groupBy("anomaly_type").agg(
+        F.expr("count(*) AS anomaly_count")
+    )
     rate = anomaly_rate(events).select(F.struct("*")).scalar()
     return types.withColumn("rate", rate).select("anomaly_type", "anomaly_count", "rate.*")
 

@@ -12,6 +12,7 @@ SELECT count(*) AS total_checks,
        count(*) FILTER (event_time <= time_before) AS timestamp_violations,
        count(*) FILTER (NOT isnan(fuel) AND NOT isnan(fuel_before) AND fuel > fuel_before) AS fuel_violations,
        count(*) FILTER (NOT isnan(wear) AND NOT isnan(wear_before) AND wear < wear_before) AS wear_violations,
-       coalesce(100 * (1 - (timestamp_violations + fuel_violations + wear_violations) / nullif(3 * total_checks, 0)), 100)
+       coalesce(100 * (1 - (timestamp_violations + fuel_violations + wear_violations) / nullif(3 * total_checks, 0)),
+              100)
            AS monotonicity_compliance_pct
 FROM steps

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.functions.expressions import derive, named, record
 from kerbline.functions.wheels import per_wheel
+from kerbline.plans.races import usable_races
 from kerbline.plans.saved import STINT_FIELDS, STOP_FIELDS
 from kerbline.plans.stints import in_driving_order
+from kerbline.sources.tables import read_table
 
 LAP_READINGS = ("fuel_remaining_kg", *per_wheel("tire_wear"), "lap_time_sec", "pit_loss_sec")
 
@@ -29,7 +31,10 @@ def checked_runs(reported: DataFrame, plans: DataFrame, races: DataFrame) -> Dat
     `total_laps` is the race's; the run's own claim is `reported_laps`. Stints are in driving order.
     """
     runs = reported.withColumnRenamed("total_laps", "reported_laps").join(plans, "plan_id").join(races, "race_id")
-    lists = {"stints": in_driving_order(_filled("stints", STINT_FIELDS)), "pit_stops": _filled("pit_stops", STOP_FIELDS)}
+    lists = {
+        "stints": in_driving_order(_filled("stints", STINT_FIELDS)),
+        "pit_stops": _filled("pit_stops", STOP_FIELDS),
+    }
     return derive(runs, lists)
 
 
@@ -38,6 +43,16 @@ def lap_records(run_laps: DataFrame) -> DataFrame:
     return derive(run_laps, {reading: f"coalesce({reading}, 0D)" for reading in LAP_READINGS})
 
 
+def read_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checked runs of a folder of input tables."""
+    races = usable_races(read_table(spark, data_dir, "race_configs"))
+    return checked_runs(read_table(spark, data_dir, "plan_runs"), read_table(spark, data_dir, "race_plans"), races)
+
+
+def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lap_records(read_table(spark, data_dir, "run_laps"))
+
+
 def each_once(records: DataFrame) -> DataFrame:
     """Drop the copies of records. That takes a shuffle, so it is best done after filtering."""
     return records.dropDuplicates(["plan_id", "record_no"])

@@ -6,9 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.plans.races import usable_races
 from kerbline.runs import ranking, reports, verdicts, violations
-from kerbline.runs.inputs import checked_runs, lap_records
+from kerbline.runs.inputs import read_records, read_runs
 from kerbline.runs.ranking import LeaderboardFilter
 from kerbline.sources.folders import materialize, publish, publish_all, scratch_folder, write_table
 from kerbline.sources.tables import read_table
@@ -24,61 +23,52 @@ STANDARD_VIEWS = {
 }
 
 
-def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    reported, plans, configs = (read_table(spark, data_dir, name) for name in ("plan_runs", "race_plans", "race_configs"))
-    return checked_runs(reported, plans, usable_races(configs))
-
-
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lap_records(read_table(spark, data_dir, "run_laps"))
-
-
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return verdicts.judge_runs(materialize(_runs(spark, data_dir)), _records(spark, data_dir))
+    return verdicts.judge_runs(materialize(read_runs(spark, data_dir)), read_records(spark, data_dir))
 
 
 def run_total_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported totals that break the race's limits or disagree with the lap records."""
-    found = violations.total_violations(_runs(spark, data_dir), _records(spark, data_dir))
+    found = violations.total_violations(read_runs(spark, data_dir), read_records(spark, data_dir))
     return found.select("plan_id", *_FINDING, "wheel")
 
 
 def run_lap_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lap records with impossible fuel, wear, times or lap numbers."""
-    found = violations.lap_violations(_runs(spark, data_dir), _records(spark, data_dir))
+    found = violations.lap_violations(read_runs(spark, data_dir), read_records(spark, data_dir))
     return found.select("plan_id", "record_no", *_FINDING)
 
 
 def run_stint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, overlaps, short stints and illegal compounds in the plan of each run."""
-    return violations.stint_violations(_runs(spark, data_dir)).select("plan_id", *_FINDING)
+    return violations.stint_violations(read_runs(spark, data_dir)).select("plan_id", *_FINDING)
 
 
 def run_pit_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stops that do not fit the stints, the race or the reported totals."""
-    return violations.pit_violations(_runs(spark, data_dir)).select("plan_id", *_FINDING)
+    return violations.pit_violations(read_runs(spark, data_dir)).select("plan_id", *_FINDING)
 
 
 def run_transition_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tire changes to or from an unknown compound."""
-    return violations.transition_violations(_runs(spark, data_dir)).select("plan_id", *_FINDING, "actual")
+    return violations.transition_violations(read_runs(spark, data_dir)).select("plan_id", *_FINDING, "actual")
 
 
 def run_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit every run, write its violations and warnings, and return the verdicts."""
-    runs = materialize(_runs(spark, data_dir))
-    return verdicts.audit_runs(runs, _records(spark, data_dir), scratch_folder(spark, "audit"))["verdicts"]
+    runs, records = read_runs(spark, data_dir), read_records(spark, data_dir)
+    return verdicts.audit_runs(runs, records, scratch_folder(spark, "audit"))["verdicts"]
 
 
 def run_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every warning of every run: low fuel, high wear, long stints and the pace model's own."""
-    return verdicts.run_warnings(_runs(spark, data_dir), _records(spark, data_dir))
+    return verdicts.run_warnings(read_runs(spark, data_dir), read_records(spark, data_dir))
 
 
 def run_violation_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's violations counted in the eight rule categories."""
-    runs = materialize(_runs(spark, data_dir))
-    return verdicts.violations_by_category(runs, violations.rule_violations(runs, _records(spark, data_dir)))
+    runs = materialize(read_runs(spark, data_dir))
+    return verdicts.violations_by_category(runs, violations.rule_violations(runs, read_records(spark, data_dir)))
 
 
 def run_ranking(spark: SparkSession, data_dir: str, keep: int = 10) -> DataFrame:
@@ -103,7 +93,7 @@ def leaderboard_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaderboard_lap_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stint, fuel, wear and running time on every lap of every ranked run."""
-    return reports.lap_traces(ranking.rank_runs(_judged(spark, data_dir)), _records(spark, data_dir))
+    return reports.lap_traces(ranking.rank_runs(_judged(spark, data_dir)), read_records(spark, data_dir))
 
 
 def leaderboard_pit_stops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,13 +104,13 @@ def leaderboard_pit_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 def strategy_comparison(spark: SparkSession, data_dir: str, plan_ids: Sequence[int] | None = None) -> DataFrame:
     """The four best runs of every race lap by lap, or the given ranked plans with their `position`."""
     ranked = materialize(ranking.rank_runs(_judged(spark, data_dir)))
-    compared = reports.compare_runs(ranked, _records(spark, data_dir), plan_ids)
+    compared = reports.compare_runs(ranked, read_records(spark, data_dir), plan_ids)
     return compared.drop("position") if plan_ids is None else compared.orderBy("position", "race_lap")
 
 
 def run_lap_details(spark: SparkSession, data_dir: str, first_lap: int = 10, last_lap: int = 20) -> DataFrame:
     """Write the records of a range of laps, and return each run's pace, pit laps and missing laps."""
-    runs, laps = _runs(spark, data_dir), read_table(spark, data_dir, "run_laps")
+    runs, laps = read_runs(spark, data_dir), read_table(spark, data_dir, "run_laps")
     write_table(reports.records_in_range(runs, laps, first_lap, last_lap), scratch_folder(spark, "laps"), "lap_range")
     return reports.lap_details(runs, laps, first_lap, last_lap)
 
@@ -129,6 +119,6 @@ def run_fuel_wear_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the alerts of every valid run, and return its fuel margin, worst wheel and wear balance."""
     folder = scratch_folder(spark, "analytics")
     valid = _judged(spark, data_dir).where("valid")
-    analytics = publish(reports.fuel_and_wear(valid, _records(spark, data_dir)), folder, "fuel_and_wear")
+    analytics = publish(reports.fuel_and_wear(valid, read_records(spark, data_dir)), folder, "fuel_and_wear")
     write_table(reports.alerts(analytics), folder, "alerts")
     return analytics

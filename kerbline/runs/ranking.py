@@ -91,4 +91,6 @@ def choose_runs(ranked: DataFrame, plan_ids: Sequence[int] | None = None) -> Dat
     unranked = set(wanted) - {row.plan_id for row in chosen.select("plan_id").collect()}
     if unranked:
         raise ValueError(f"These plans are not ranked: {sorted(unranked)}")
-    return chosen.withColumn("position", F.array_position(F.lit(wanted).cast("array<bigint>"), F.col("plan_id")).cast("int"))
+    return chosen.withColumn(
+        "position", F.array_position(F.lit(wanted).cast("array<bigint>"), F.col("plan_id")).cast("int")
+    )

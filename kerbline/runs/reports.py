@@ -43,7 +43,9 @@ def lap_traces(ranked: DataFrame, records: DataFrame) -> DataFrame:
 def pit_stop_table(ranked: DataFrame) -> DataFrame:
     """The stops of the ranked runs, numbered in list order."""
     stops = ranked.selectExpr("race_id", "plan_rank", "plan_id", "posexplode(pit_stops) AS (place, stop)")
-    return stops.selectExpr("race_id", "plan_rank", "plan_id", "place + 1 AS stop_number", *(f"stop.{field}" for field in STOP_FIELDS))
+    return stops.selectExpr(
+        "race_id", "plan_rank", "plan_id", "place + 1 AS stop_number", *(f"stop.{field}" for field in STOP_FIELDS)
+    )
 
 
 def compare_runs(ranked: DataFrame, records: DataFrame, plan_ids: Sequence[int] | None = None) -> DataFrame:
@@ -94,7 +96,11 @@ def fuel_and_wear(valid_runs: DataFrame, records: DataFrame) -> DataFrame:
         balances[f"{name}_ratio"] = f"if({one} = 0 AND {other} = 0, 1D, try_divide({one}, {other}))"
     measured = derive(
         valid_runs.join(record_totals(records), "plan_id"),
-        {"fuel_margin_kg": f"final_fuel_kg - {FUEL_RESERVE_KG}", "max_wheel_wear": max_of(list(wear.values())), **balances},
+        {
+            "fuel_margin_kg": f"final_fuel_kg - {FUEL_RESERVE_KG}",
+            "max_wheel_wear": max_of(list(wear.values())),
+            **balances,
+        },
     )
     wear_alerts = {"CRITICAL": f"max_wheel_wear >= {WEAR_LIMIT}", "WARNING": f"max_wheel_wear >= {WEAR_WARNING_PCT}"}
     columns = {

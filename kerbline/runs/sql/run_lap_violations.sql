@@ -2,7 +2,8 @@
 -- uses: checked_records
 WITH listed AS (
     SELECT plan_id, record_no, race_lap, list_concat(
-        [CASE WHEN NOT isfinite(fuel) THEN 'FUEL NUMERICAL_ANOMALY_NAN' WHEN fuel < 0 THEN 'FUEL FUEL_DEPLETED_ON_LAP' END,
+        [CASE WHEN NOT isfinite(fuel) THEN 'FUEL NUMERICAL_ANOMALY_NAN'
+               WHEN fuel < 0 THEN 'FUEL FUEL_DEPLETED_ON_LAP' END,
          CASE WHEN NOT isfinite(lap_sec) THEN 'LAP NUMERICAL_ANOMALY_NAN' WHEN lap_sec = 0 THEN 'LAP ZERO_LAP_TIME'
               WHEN lap_sec < 0 THEN 'LAP NEGATIVE_LAP_TIME' END,
          CASE WHEN record_no > min(record_no) OVER (PARTITION BY plan_id, race_lap) THEN 'LAP DUPLICATE_LAP_RECORD' END,

@@ -14,7 +14,8 @@ WITH runs AS (
     UNION ALL SELECT plan_id, 'TIRE', 'NUMERICAL_ANOMALY_NAN', NULL, wheel FROM wheels WHERE NOT isfinite(reported)
     UNION ALL SELECT plan_id, 'TIRE', 'TIRE_WEAR_EXCEEDED', NULL, wheel FROM wheels
               WHERE isfinite(reported) AND reported > max_tire_wear
-    UNION ALL SELECT plan_id, 'DISTANCE', 'RACE_DISTANCE_MISMATCH', NULL, NULL FROM runs WHERE reported_laps != total_laps
+    UNION ALL SELECT plan_id, 'DISTANCE', 'RACE_DISTANCE_MISMATCH', NULL, NULL FROM runs
+           WHERE reported_laps != total_laps
     UNION ALL SELECT plan_id, 'DISTANCE', 'LAP_RECORDS_COUNT_MISMATCH', NULL, NULL FROM runs
               WHERE records IS DISTINCT FROM total_laps
     UNION ALL SELECT plan_id, 'CONSISTENCY', 'RACE_TIME_MISMATCH', NULL, NULL FROM runs

@@ -65,7 +65,9 @@ def with_verdicts(runs: DataFrame, by_rule: DataFrame, warnings: DataFrame) -> D
         },
         {
             "valid": "violation_count = 0",
-            "severity": first_match({"CRITICAL_VIOLATION": "violation_count > 0", "WARNING": "warning_count > 0"}, "NONE"),
+            "severity": first_match(
+                {"CRITICAL_VIOLATION": "violation_count > 0", "WARNING": "warning_count > 0"}, "NONE"
+            ),
         },
     ).drop(*tallies)
 
@@ -77,8 +79,11 @@ def judge_runs(runs: DataFrame, records: DataFrame) -> DataFrame:
 
 def audit_runs(runs: DataFrame, records: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Write and return `verdicts`, `warnings`, and `violations` in order of run, lap, category and rule."""
+    runs = materialize(runs)
     by_rule, warnings = materialize(rule_violations(runs, records)), run_warnings(runs, records)
-    ordered = derive(all_violations(runs, by_rule), {"position": record(VIOLATION_ORDER)}).orderBy("plan_id", "position", "record_no")
+    ordered = derive(all_violations(runs, by_rule), {"position": record(VIOLATION_ORDER)}).orderBy(
+        "plan_id", "position", "record_no"
+    )
     verdicts = with_verdicts(runs, by_rule, warnings).select(
         "plan_id", "race_id", "valid", "severity", "violation_count", "warning_count", "first_constraint_id"
     )

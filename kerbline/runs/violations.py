@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.expressions import any_of, derive, literal, one_of, record
+from kerbline.functions.expressions import any_of, literal, one_of, record
 from kerbline.functions.numbers import differs, is_finite
 from kerbline.functions.wheels import WHEELS
 from kerbline.operators.reshape import union_all
@@ -77,7 +77,9 @@ def _not_finite(category: str, value: str, lap: str = "NULL", wheel: str | None
 
 
 def _negative(category: str, constraint_id: str, severity: str, value: str, wheel: str | None = None) -> Rule:
-    return Rule(category, constraint_id, severity, f"{value} < 0 AND {is_finite(value)}", value, "'>= 0'", "race_lap", wheel)
+    return Rule(
+        category, constraint_id, severity, f"{value} < 0 AND {is_finite(value)}", value, "'>= 0'", "race_lap", wheel
+    )
 
 
 def _worn_out(constraint_id: str, value: str, lap: str, wheel: str) -> Rule:
@@ -100,7 +102,9 @@ TOTAL_RULES = (
     _unequal("DISTANCE", "RACE_DISTANCE_MISMATCH", "reported_laps", "total_laps"),
     _unequal("DISTANCE", "LAP_RECORDS_COUNT_MISMATCH", "coalesce(record_count, 0)", "total_laps"),
     _inconsistent("RACE_TIME_MISMATCH", "total_race_time_sec", "recorded_seconds", RACE_TIME_TOLERANCE_SEC),
-    _inconsistent("FINAL_FUEL_MISMATCH", "final_fuel_kg", "final.fuel_remaining_kg", FUEL_TOLERANCE_KG, lap="final.race_lap"),
+    _inconsistent(
+        "FINAL_FUEL_MISMATCH", "final_fuel_kg", "final.fuel_remaining_kg", FUEL_TOLERANCE_KG, lap="final.race_lap"
+    ),
     *(
         _inconsistent(
             "FINAL_TIRE_WEAR_MISMATCH",
@@ -279,5 +283,10 @@ def transition_violations(runs: DataFrame) -> DataFrame:
 
 def rule_violations(runs: DataFrame, records: DataFrame) -> DataFrame:
     """The violations of all the rule groups that a verdict rests on."""
-    groups = (total_violations(runs, records), lap_violations(runs, records), stint_violations(runs), pit_violations(runs))
+    groups = (
+        total_violations(runs, records),
+        lap_violations(runs, records),
+        stint_violations(runs),
+        pit_violations(runs),
+    )
     return union_all(groups)

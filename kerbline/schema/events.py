@@ -27,7 +27,10 @@ EVENT_LAYOUT = {
         "gear": "int",
         **dict.fromkeys(("torque", "g_force", "pos_x", "pos_z", "engine_temperature", "engine_load"), "double"),
     },
-    "aerodynamics": {**dict.fromkeys(("wind_speed", "drag_coefficient", "downforce"), "double"), "drs_active": "boolean"},
+    "aerodynamics": {
+        **dict.fromkeys(("wind_speed", "drag_coefficient", "downforce"), "double"),
+        "drs_active": "boolean",
+    },
     "tires": {
         **dict.fromkeys(("tire_temp", "tire_wear", "tire_pressure"), "array<double>"),
         "compound": "string",

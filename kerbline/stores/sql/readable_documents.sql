@@ -11,5 +11,6 @@ WITH texts AS (
 )
 SELECT doc_id, event_id, car_id, tire_wear, numbers[1] AS speed, numbers[2] AS g_force, numbers[3] AS torque,
        try_cast(parts['clock'] AS TIMESTAMP) - to_minutes(coalesce(
-           try_cast(parts['sign'] || parts['hours'] AS INT) * 60 + try_cast(parts['sign'] || parts['minutes'] AS INT), 0)) AS event_ts
+           try_cast(parts['sign'] || parts['hours'] AS INT) * 60 + try_cast(parts['sign'] || parts['minutes'] AS INT),
+                  0)) AS event_ts
 FROM texts

@@ -10,7 +10,8 @@ WITH recent AS (
     WINDOW car AS (PARTITION BY car_id)
     QUALIFY row_number() OVER (PARTITION BY car_id ORDER BY event_ts DESC NULLS LAST, doc_id DESC) = 1
 )
-SELECT car_id, doc_id AS latest_doc_id, speed, g_force, torque, list_avg(wear) AS avg_wear, top_speed, max_torque, max_g,
+SELECT car_id, doc_id AS latest_doc_id, speed, g_force, torque, list_avg(wear) AS avg_wear,
+       top_speed, max_torque, max_g,
        least(100, g_force / 3.2 * 100) AS agility,
        least(100, top_speed / 350 * 100) AS speed_index,
        least(100, max_torque / 900 * 100) AS power_index,

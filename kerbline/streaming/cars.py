@@ -62,7 +62,9 @@ def track_stints(batch: Batch) -> DataFrame:
     """
     remembered = batch.recall(STINTS)
     if remembered is not None:
-        remembered = remembered.withColumnsRenamed({"current_lap": "lap_number", "stint_lap": "reset", "compound": "fitted"})
+        remembered = remembered.withColumnsRenamed(
+            {"current_lap": "lap_number", "stint_lap": "reset", "compound": "fitted"}
+        )
     followed = Sequences.of(batch.rows, CAR_KEY, FEED_ORDER).compute(
         union_all([derive(batch.rows, {"reset": "if(in_pit, 0, NULL)"}), remembered]),
         Running({"previous_lap": ("max", "lap_number")}, inclusive=False),

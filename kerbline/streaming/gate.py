@@ -25,7 +25,9 @@ DOCUMENT_COLUMNS = "msg_partition int, msg_offset bigint, event_id string, is_pi
 
 def with_outcome(messages: DataFrame) -> DataFrame:
     """Add `document`, `errors` and `outcome`: malformed, ping, invalid or accepted."""
-    return derive(with_schema_errors(parse_messages(messages)), {"outcome": first_match(REFUSALS, otherwise="accepted")})
+    return derive(
+        with_schema_errors(parse_messages(messages)), {"outcome": first_match(REFUSALS, otherwise="accepted")}
+    )
 
 
 def run_gate(feed: DataFrame, folder: str, live: bool = False) -> StreamingQuery:
@@ -57,7 +59,9 @@ def accepted_feed(spark: SparkSession, folder: str) -> DataFrame:
 def append_documents(feed: DataFrame, folder: str, live: bool = False) -> StreamingQuery:
     """Append every message that is a JSON object to the table `documents`, as the text it came in."""
     objects = parse_messages(feed).where("document IS NOT NULL")
-    documents = objects.selectExpr(*MESSAGE_KEY, f"{EVENT_ID} AS event_id", f"{IS_PING} AS is_ping", "payload_text AS document")
+    documents = objects.selectExpr(
+        *MESSAGE_KEY, f"{EVENT_ID} AS event_id", f"{IS_PING} AS is_ping", "payload_text AS document"
+    )
     return append_to_table(documents, folder, "documents", live=live)
 
 

@@ -31,7 +31,9 @@ def ingest_gate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate the feed, and return the outcome of every message."""
     folder = scratch_folder(spark, "gate")
     gate.run_gate(_feed(spark, data_dir), folder)
-    return gate.read_gate(spark, folder).selectExpr(*MESSAGE_KEY, "outcome", "array_size(errors) AS error_count", "event_id")
+    return gate.read_gate(spark, folder).selectExpr(
+        *MESSAGE_KEY, "outcome", "array_size(errors) AS error_count", "event_id"
+    )
 
 
 def stream_store_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +62,9 @@ def live_session_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed and tire temperature over each car's last five accepted messages."""
     features = ("rolling_count", "rolling_speed_avg", "rolling_speed_delta", "rolling_temp_avg", "rolling_temp_rate")
-    return _follow_cars(spark, data_dir, "rolling", lambda batch: cars.rolling_features(batch).select(*_TICK, *features))
+    return _follow_cars(
+        spark, data_dir, "rolling", lambda batch: cars.rolling_features(batch).select(*_TICK, *features)
+    )
 
 
 def live_wear_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +72,9 @@ def live_wear_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def horizons(batch: Batch) -> DataFrame:
         projected = signals.with_wear_horizon(cars.track_stints(batch))
-        return projected.select(*_TICK, "stint_lap", "wear_rate_per_lap", "remaining_life_laps", *per_wheel("projected_wear"))
+        return projected.select(
+            *_TICK, "stint_lap", "wear_rate_per_lap", "remaining_life_laps", *per_wheel("projected_wear")
+        )
 
     return _follow_cars(spark, data_dir, "wear_horizons", horizons)
 
@@ -89,4 +95,6 @@ def live_lap_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_signal_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish anomaly, tire and lap-time signals as JSON envelopes, and return what they say."""
-    return signals.open_envelopes(_follow_cars(spark, data_dir, "signals", signals.batch_signals))
+    folder = scratch_folder(spark, "signals")
+    signals.publish_signals(_feed(spark, data_dir), folder)
+    return signals.open_envelopes(signals.read_signals(spark, folder))

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.functions.expressions import all_matches, derive, first_match, literal, record
 from kerbline.functions.numbers import clamp, max_of
 from kerbline.functions.wheels import WHEELS, per_wheel, wheel_values
 from kerbline.operators.reshape import fan_out
-from kerbline.sources.feed import MESSAGE_KEY
-from kerbline.streaming.batches import Batch
-from kerbline.streaming.cars import finished_laps, track_stints
+from kerbline.sources.feed import MESSAGE_KEY, send_to_kafka
+from kerbline.sources.folders import BatchTable
+from kerbline.streaming.batches import Batch, run_batches
+from kerbline.streaming.cars import finished_laps, ticks, track_stints
 
 MODEL_VERSION = "1.0.0"
 ENVELOPE_VERSION = "1.0"
@@ -40,17 +42,20 @@ ENVELOPE_TYPE = """schema_version string, signal_type string, session_id string,
     lap_time_prediction struct<predicted_lap_time_sec: double, baseline_lap_time_sec: double>"""
 
 
-def with_anomaly_score(ticks: DataFrame) -> DataFrame:
+def with_anomaly_score(readings: DataFrame) -> DataFrame:
     """Score each tick for hot tires, worn tires and implausible speed."""
     severities = {severity: f"anomaly_score >= {start}D" for severity, start in SEVERITY_FROM.items()}
     return derive(
-        ticks,
+        readings,
         {"anomaly_score": clamp(max_of(list(ANOMALY_TERMS.values())), 0, 1)},
         {
             "is_anomaly": f"anomaly_score >= {ANOMALY_FROM}D",
             "severity": first_match(severities, otherwise="LOW"),
             "contributing_signals": all_matches(
-                {**{name: f"{term} > 0" for name, term in ANOMALY_TERMS.items()}, "nominal_telemetry": "anomaly_score = 0"}
+                {
+                    **{name: f"{term} > 0" for name, term in ANOMALY_TERMS.items()},
+                    "nominal_telemetry": "anomaly_score = 0",
+                }
             ),
         },
     )
@@ -117,6 +122,7 @@ LAP_SIGNAL = _signal(
     },
 )
 SIGNAL_POSITION = (*MESSAGE_KEY, "session_id")
+SIGNAL_COLUMNS = "msg_partition int, msg_offset bigint, session_id string, signal_type string, envelope string"
 
 
 def batch_signals(batch: Batch) -> DataFrame:
@@ -127,6 +133,26 @@ def batch_signals(batch: Batch) -> DataFrame:
     return per_tick.unionByName(per_lap)
 
 
+def publish_signals(feed: DataFrame, folder: str, live: bool = False) -> StreamingQuery:
+    """Append the signals of the feed's new messages to the table `signals`."""
+    return run_batches(ticks(feed), batch_signals, folder, "signals", live)
+
+
+def read_signals(spark: SparkSession, folder: str) -> DataFrame:
+    return BatchTable(spark, f"{folder}/signals").read(SIGNAL_COLUMNS).drop("batch_id")
+
+
+def publish_signals_to_kafka(feed: DataFrame, folder: str, servers: str, topic: str) -> StreamingQuery:
+    """Keep publishing to the table `signals`, and send each envelope to a topic too, keyed by session."""
+
+    def sent_signals(batch: Batch) -> DataFrame:
+        signals = batch.cache(batch_signals(batch))
+        send_to_kafka(signals, "session_id", "envelope", servers, topic)
+        return signals
+
+    return run_batches(ticks(feed), sent_signals, folder, "signals", live=True)
+
+
 def open_envelopes(signals: DataFrame) -> DataFrame:
     """Published signals as one flat table. The columns of other signal types are null."""
     opened = signals.selectExpr(*MESSAGE_KEY, f"inline(array(from_json(envelope, {literal(ENVELOPE_TYPE)})))")

@@ -11,7 +11,8 @@ WITH laps AS (
     SELECT *, lag(current_lap) OVER car AS lap_before,
            coalesce(current_lap > lap_before, false) AS lap_transition,
            coalesce(last_value(if(in_pit AND json_type(doc, 'tire_compound') = 'VARCHAR',
-                                  nullif(doc ->> 'tire_compound', ''), NULL) IGNORE NULLS) OVER car, 'MEDIUM') AS compound
+                                  nullif(doc ->> 'tire_compound', ''), NULL) IGNORE NULLS) OVER car, 'MEDIUM')
+                                         AS compound
     FROM laps
     WINDOW car AS (PARTITION BY session_id, car_id ORDER BY arrival_seq)
 )

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
+from kerbline.definitions import definition
 from kerbline.sources.tables import SCHEMAS, table_path
 
 
@@ -22,32 +25,36 @@ def expected_table(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def _rows(table: pa.Table) -> list[tuple]:
-    """Rows with columns by name and times as numbers, sorted by their exact values first."""
-    columns = [table[name] for name in sorted(table.column_names)]
-    columns = [column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in columns]
+def _assert_same_column(name: str, actual: pa.ChunkedArray, expected: pa.ChunkedArray) -> None:
+    assert actual.is_null().equals(expected.is_null()), f"{name} is null in other rows"
+    if pa.types.is_list(actual.type):
+        _assert_same_column(f"length of {name}", pc.list_value_length(actual), pc.list_value_length(expected))
+        _assert_same_column(name, pc.list_flatten(actual), pc.list_flatten(expected))
+    elif pa.types.is_floating(actual.type):
+        np.testing.assert_allclose(actual.to_numpy(), expected.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
+    elif not actual.equals(expected):
+        row = pc.index(pc.not_equal(actual, expected), True).as_py()
+        raise AssertionError(f"{name} is {actual[row]} in sorted row {row}, expected {expected[row]}")
 
-    def order(row: tuple) -> tuple[str, str]:
-        exact = [value for value in row if not isinstance(value, (float, list))]
-        return repr(exact), repr([f"{value:.6g}" if isinstance(value, float) else value for value in row])
 
-    return sorted(zip(*(column.to_pylist() for column in columns), strict=True), key=order)
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
+    """Both tables hold the same rows in any order, but for rounding noise."""
+    assert sorted(actual.column_names) == sorted(expected.column_names), "the columns differ"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
+    scalars = [field for field in actual.schema if not pa.types.is_nested(field.type)]
+    for field in scalars:
+        position = expected.column_names.index(field.name)
+        expected = expected.set_column(position, field.name, expected[field.name].cast(field.type))
+    order = [(field.name, "ascending") for field in sorted(scalars, key=lambda field: pa.types.is_floating(field.type))]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for name in actual.column_names:
+        _assert_same_column(name, actual[name], expected[name])
 
 
-def _same(actual: object, expected: object) -> bool:
-    if isinstance(actual, (list, tuple)) and isinstance(expected, (list, tuple)):
-        return len(actual) == len(expected) and all(map(_same, actual, expected))
-    if isinstance(actual, float) and expected is not None:
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(actual) and math.isnan(expected))
-    return actual == expected
+def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
+    assert_same_rows(result.toArrow(), expected_table(definition(name), data_dir))
 
 
-def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """Both tables hold the same rows in any order, but for rounding noise."""
-    names = sorted(actual.column_names)
-    assert names == sorted(expected.column_names), f"columns differ: {set(names) ^ set(expected.column_names)}"
-    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
-    for found, wanted in zip(_rows(actual), _rows(expected), strict=True):
-        if found != wanted:
-            wrong = {name: pair for name, *pair in zip(names, found, wanted, strict=True) if not _same(*pair)}
-            assert not wrong, f"found and expected {wrong} in {dict(zip(names, found, strict=True))}"
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns as sorted tuples."""
+    return sorted(map(tuple, result.selectExpr(*(columns or ["*"])).collect()), key=repr)
