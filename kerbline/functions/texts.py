@@ -31,5 +31,5 @@ def seconds_between(start: str, end: str) -> str:
 
 
 def folder_name(text: str) -> str:
-    """A name that every file system accepts. Different texts may share one."""
-    return f"left(regexp_replace({text}, '[^A-Za-z0-9._-]', '_'), 120)"
+    """A name that every file system accepts, also for null. Different texts may share one."""
+    return f"left(regexp_replace(coalesce({text}, 'none'), '[^A-Za-z0-9._-]', '_'), 120)"

@@ -5,7 +5,7 @@ WITH amounts AS (
     UNPIVOT (amount FOR feature IN (COLUMNS(* EXCLUDE (session_id, car_id, lap, split))))
 ), fitted AS (
     SELECT feature, median(amount) AS train_median, avg(amount) AS center,
-           if(count(DISTINCT amount) > 1, stddev_pop(amount), 1) AS spread
+           if(count(DISTINCT round(amount, 9)) > 1, stddev_pop(amount), 1) AS spread
     FROM amounts
     WHERE split = 'train'
     GROUP BY feature

@@ -71,7 +71,8 @@ def load_verified(spark: SparkSession, folder: str) -> DataFrame:
     documents = load_plan_documents(spark, folder).selectExpr("plan_id", f"{plan} AS document")
     both = load_plan_table(spark, folder).join(documents, "plan_id", "full")
     complaint = "concat('The exports of plan ', plan_id, ' differ')"
-    return both.where(f"if({plan} <=> document, true, raise_error({complaint}))").drop("document")
+    agree = f"scenario_id IS NOT NULL AND {plan} <=> document"
+    return both.where(f"if({agree}, true, raise_error({complaint}))").drop("document")
 
 
 def _schema(columns: dict[str, str]) -> str:

@@ -11,7 +11,8 @@ def in_driving_order(stints: str) -> str:
 
 def canonical_key(stints: str) -> str:
     """What identifies a strategy, like SOFT:1-20|HARD:21-50, from stints in driving order."""
-    return f"array_join(transform({stints}, stint -> concat(stint.compound, ':', stint.start_lap, '-', stint.end_lap)), '|')"
+    part = "concat(stint.compound, ':', stint.start_lap, '-', stint.end_lap)"
+    return f"array_join(transform({stints}, stint -> {part}), '|')"
 
 
 def scenario_id(race_id: str, key: str) -> str:

@@ -76,6 +76,7 @@ def test_wear_models_learn_every_wheel_and_load_again(spark, silver, tmp_path):
 def test_implausible_wear_is_counted_and_not_clipped(spark):
     wears = "99.5D AS tire_wear_fl", "0.5D AS tire_wear_fr", "50D AS tire_wear_rl", "50D AS tire_wear_rr"
     rows = spark.range(1).selectExpr("'e' AS event_id", "'S' AS session_id", "'K' AS car_id", "'test' AS split", *wears)
+    rows = rows.selectExpr("*", *(f"0D AS {target}" for target in wear_models.TARGETS))
     model = Baseline("fixed", dict(zip(wear_models.TARGETS, (1.0, -1.0, -1.0, 1.0), strict=True)), {})
     predictions = wear_models.predict_wear(rows, model)
     assert rows_of(predictions, "predicted_wear_fl", "predicted_wear_fr", "out_of_bounds_count") == [(100.5, -0.5, 4)]

@@ -15,7 +15,8 @@ def records(spark, awkward_data):
 
 @pytest.fixture(scope="module")
 def ranked(spark, awkward_data, records):
-    return materialize(ranking.rank_runs(verdicts.judge_runs(read_runs(spark, awkward_data), records)))
+    runs = materialize(read_runs(spark, awkward_data).where("race_id = 'R'"))
+    return materialize(ranking.rank_runs(verdicts.judge_runs(runs, records)))
 
 
 def test_every_rule_fires_and_violations_are_written_in_order(spark, awkward_data, records, tmp_path):
