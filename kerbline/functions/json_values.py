@@ -6,21 +6,43 @@ the value has the JSON type asked for, which is what validation and typed landin
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 
-def parse_json(text: str) -> str:
-    """The value of a text that is exactly one JSON value, else null.
+
+def _parse_whole(text: str, kind: str, seal: str) -> str:
+    """A text as the given type if it is exactly one JSON value, else null.
 
     Spark stops reading after the first value and ignores what follows. Parsing the text as the first
     element of a list that ends with the text's own hash shows that nothing followed.
     """
-    pair = f"try_cast(try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']')) AS array<variant>)"
-    whole = f"array_size(pair) = 2 AND try_cast(get(pair, 1) AS bigint) = xxhash64({text})"
-    return f"transform(array({pair}), pair -> if({whole}, get(pair, 0), NULL))[0]"
+    sealed = f"""concat('[', {text}, ',{{"seal":', xxhash64({text}), '}}]')"""
+    whole = f"array_size(pair) = 2 AND {seal} = xxhash64({text})"
+    parsed = f"try_cast(try_parse_json({sealed}) AS array<{kind}>)"
+    return f"transform(array({parsed}), pair -> if({whole}, pair[0], NULL))[0]"
+
+
+def _only_objects(text: str, parsed: str) -> str:
+    return rf"if({text} RLIKE r'^\s*\{{', {parsed}, NULL)"
+
+
+def parse_json(text: str) -> str:
+    """The value of a text that is exactly one JSON value, else null."""
+    return _parse_whole(text, "variant", "try_variant_get(get(pair, 1), '$.seal', 'bigint')")
 
 
 def parse_json_object(text: str) -> str:
-    """The value of a text that is exactly one JSON object, else null."""
-    return rf"if({text} RLIKE r'^\s*\{{', {parse_json(text)}, NULL)"
+    return _only_objects(text, parse_json(text))
+
+
+def members_type(names: Iterable[str]) -> str:
+    """A struct to cast an object to. That reads it once, which is much faster than looking up many members."""
+    return f"struct<{', '.join(f'`{name}`: variant' for name in names)}>"
+
+
+def parse_members(text: str, names: Iterable[str]) -> str:
+    """The named members of a text that is exactly one JSON object, else null. Absent members are null."""
+    seal = "try_cast(to_json(get(pair, 1).seal) AS bigint)"
+    return _only_objects(text, _parse_whole(text, members_type([*names, "seal"]), seal))
 
 
 def member(value: str, path: str) -> str:
@@ -47,13 +69,15 @@ def as_text(value: str) -> str:
 
 
 def as_number(value: str) -> str:
-    """A JSON number. Apart from strings, the text of no other JSON type reads as one."""
-    return f"if(try_cast({value} AS binary) IS NULL, try_cast({as_text(value)} AS double), NULL)"
+    """A JSON number. The JSON text of no other type reads as one; a number too large to have a text is infinite."""
+    too_large = f"if(schema_of_variant({value}) = 'DOUBLE', try_cast({value} AS double), NULL)"
+    return f"coalesce(try_cast(to_json({value}) AS double), {too_large})"
 
 
 def as_integer(value: str) -> str:
     """A JSON number without a fraction that fits an int."""
-    return f"if({as_number(value)} % 1 = 0, try_cast({value} AS int), NULL)"
+    number = f"try_cast(to_json({value}) AS double)"
+    return f"if({number} % 1 = 0, try_cast({number} AS int), NULL)"
 
 
 def as_boolean(value: str) -> str:

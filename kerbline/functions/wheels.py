@@ -24,6 +24,9 @@ def wheel_mean(wheel_list: str, default: float | None = None) -> str:
 
 
 def breaks_wheel_range(wheel_list: str, low: float, high: float) -> str:
-    """True for a non-empty list unless it has exactly four numbers, all within the bounds."""
-    within = " AND ".join(f"{value} >= {low} AND {value} <= {high}" for value in wheel_values(wheel_list))
+    """True for a non-empty list unless it has exactly four numbers, all within the bounds.
+
+    Sorting puts a null first, and NaN counts as the highest number, so both fail the bounds.
+    """
+    within = f"get(sort_array({wheel_list}), 0) >= {low} AND array_max({wheel_list}) <= {high}"
     return f"(array_size({wheel_list}) > 0 AND (array_size({wheel_list}) = {len(WHEELS)} AND {within}) IS NOT TRUE)"

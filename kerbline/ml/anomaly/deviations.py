@@ -29,16 +29,25 @@ def with_deviations(rows: DataFrame, scalers: Sequence[Scaler]) -> DataFrame:
     """Add the list `z` of scaled features, the baseline's score and label, and `top_signals`.
 
     Some features are multiples of others and tie but for rounding noise, so signals are compared in
-    millionths and then by name.
+    millionths and then by name. Packing both into one integer lets Spark sort plain numbers.
     """
-    names = f"cast({literal(scaler.feature for scaler in scalers)} AS array<string>)"
-    signal = "struct(-rint(abs(value) * 1e6) AS weakness, feature, abs(value) AS abs_z)"
+    by_name = sorted(scalers, key=lambda scaler: scaler.feature)
+    width = max(len(by_name), 1)
+    names = _array_of("string", [literal(scaler.feature) for scaler in by_name])
+    keys = [f"{place} - {width} * bigint(least(rint(abs(z[{place}]) * 1e6), 1e17))" for place in range(len(by_name))]
+    places = [f"int(pmod(signal_keys[{rank}], {width}))" for rank in range(min(TOP_SIGNALS, len(by_name)))]
+    signals = [f"struct({names}[{place}] AS feature, abs(z[{place}]) AS abs_z)" for place in places]
     return derive(
         rows,
-        {"z": f"cast(array({', '.join(scaler.scaled() for scaler in scalers)}) AS array<double>)"},
+        {"z": _array_of("double", [scaler.scaled() for scaler in by_name])},
+        {"signal_keys": f"sort_array({_array_of('bigint', keys)})"},
         {
             "baseline_z_score": "abs(greatest(array_max(z), -array_min(z), 0D))",
-            "top_signals": f"slice(sort_array(zip_with(z, {names}, (value, feature) -> {signal})), 1, {TOP_SIGNALS})",
+            "top_signals": _array_of("struct<feature: string, abs_z: double>", signals),
         },
         {"baseline_label": f"int(baseline_z_score > {Z_LIMIT})"},
-    )
+    ).drop("signal_keys")
+
+
+def _array_of(kind: str, elements: Sequence[str]) -> str:
+    return f"array({', '.join(elements)})" if elements else f"cast(array() AS array<{kind}>)"

@@ -7,18 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.ml.anomaly import deviations, live
 from kerbline.ml.anomaly.calibration import Calibration
 from kerbline.ml.anomaly.detector import fit_detector, run_detection
-from kerbline.ml.dataset.build import load_dataset
+from kerbline.ml.dataset.build import ensure_split
 from kerbline.ml.dataset.queries import event_features
 from kerbline.operators.reshape import small_table
 from kerbline.sources.feed import archived_feed
-from kerbline.sources.folders import BatchTable, materialize, scratch_folder, write_table
+from kerbline.sources.folders import BatchTable, materialize, scratch_folder
 from kerbline.sources.tables import table_path
 
 
 def _dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = scratch_folder(spark, "dataset")
-    write_table(event_features(spark, data_dir), folder, "features")
-    return load_dataset(spark, folder)
+    return ensure_split(materialize(event_features(spark, data_dir)))
 
 
 def _deviations(spark: SparkSession, data_dir: str) -> DataFrame:

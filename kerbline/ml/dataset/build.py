@@ -29,7 +29,10 @@ def build_dataset(features: DataFrame, folder: str, shares: Shares = DEFAULT_SHA
     return done["store"] | done["check"]
 
 
-def load_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored table `features`. One that was stored without splits is split by time."""
-    table = spark.read.parquet(f"{folder}/features")
+def ensure_split(table: DataFrame) -> DataFrame:
+    """A stored feature table with the splits that it has, or else split by time."""
     return table if "split" in table.columns else with_split(table, TIME_ORDER)
+
+
+def load_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    return ensure_split(spark.read.parquet(f"{folder}/features"))

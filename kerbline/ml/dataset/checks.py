@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.expressions import derive, literal, named
 from kerbline.ml.dataset.features import FEATURES, IDENTIFIERS
-from kerbline.operators.reshape import small_table
+from kerbline.operators.reshape import as_values, small_table
 from kerbline.operators.sequences import Neighbours, Sequences
 from kerbline.session import concurrently
 
@@ -61,11 +61,16 @@ class DatasetCheck:
 
 def check_features(table: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Per feature: its nulls and extremes, and whether these leave its bounds."""
-    values = table.select(*named({feature: f"nanvl(double({feature}), NULL)" for feature in features}))
-    extent = {"null_count": "count_if(value IS NULL)", "min_value": "min(value)", "max_value": "max(value)"}
+    values = as_values(table, (f"nanvl(double({feature}), NULL)" for feature in features))
+    extent = {
+        "feature": f"{literal(features)}[place]",
+        "null_count": "count_if(value IS NULL)",
+        "min_value": "min(value)",
+        "max_value": "max(value)",
+    }
     bounds = f"{literal({feature: tuple(map(float, BOUNDS[feature])) for feature in features})}[feature]"
     return derive(
-        values.unpivot([], list(features), "feature", "value").groupBy("feature").agg(*named(extent)),
+        values.groupBy("place").agg(*named(extent)).drop("place"),
         {
             "below_bound": f"coalesce(min_value < {bounds}[0] - {BOUND_TOLERANCE}D, false)",
             "above_bound": f"coalesce(max_value > {bounds}[1] + {BOUND_TOLERANCE}D, false)",

@@ -17,7 +17,7 @@ from kerbline.functions.expressions import derive, literal
 from kerbline.ml.scaling import Scaler
 from kerbline.operators.reshape import small_table
 from kerbline.session import concurrently
-from kerbline.sources.folders import read_settings, write_settings
+from kerbline.sources.folders import read_settings, scratch_folder, write_settings
 
 MODEL_VERSION = "1.0.0"
 
@@ -115,6 +115,10 @@ def fit_ensembles(
     Spark draws bootstrap samples by partition and position. Laying the rows out by their unique `key`,
     in a number of partitions that depends on their count alone, makes the fit repeatable.
     """
+    context = train.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        # Boosting cuts its growing lineage only where it can write checkpoints.
+        context.setCheckpointDir(scratch_folder(train.sparkSession, "boosting"))
     rows = train.count()
     if rows == 0:
         raise ValueError("There are no train rows to fit on.")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from kerbline.functions.expressions import literal, named
 from kerbline.functions.numbers import finite_or
 from kerbline.operators.percentiles import exact_percentiles
+from kerbline.operators.reshape import as_values
 
 ROUNDING_NOISE = 1e-11
 
@@ -37,24 +39,19 @@ def _filled(feature: str, fill: float) -> str:
     return finite_or(f"coalesce(nanvl(double({feature}), NULL), {literal(fill)})" if fill else feature, 0.0)
 
 
-def _as_rows(train: DataFrame, values: Mapping[str, str]) -> DataFrame:
-    return train.select(*named(values)).unpivot([], list(values), "feature", "value")
-
-
 def fit_scalers(train: DataFrame, features: Sequence[str], fills: Mapping[str, float] | None = None) -> list[Scaler]:
     """One scaler per feature, in order, or none without rows. Missing values count as their fill, or as 0."""
-    fills = {feature: (fills or {}).get(feature, 0.0) for feature in features}
+    filled = [(feature, (fills or {}).get(feature, 0.0)) for feature in features]
     moments = {
         "mean": "if(min(value) < max(value), avg(value), min(value))",
         "std": "if(min(value) < max(value), stddev_pop(value), 0D)",
     }
-    values = _as_rows(train, {feature: _filled(feature, fill) for feature, fill in fills.items()})
-    fitted = {row.feature: row for row in values.groupBy("feature").agg(*named(moments)).collect()}
-    return [Scaler(name, fill, fitted[name].mean, fitted[name].std) for name, fill in fills.items() if name in fitted]
+    fitted = as_values(train, starmap(_filled, filled)).groupBy("place").agg(*named(moments)).collect()
+    return [Scaler(*filled[place], mean, std) for place, mean, std in sorted(fitted)]
 
 
 def fit_median_scalers(train: DataFrame, features: Sequence[str]) -> list[Scaler]:
     """Scalers that fill missing values with the exact median of the finite train values."""
-    values = _as_rows(train, {feature: finite_or(f"double({feature})", None) for feature in features})
-    medians = exact_percentiles(values, "feature", features, {"median": 0.5})
-    return fit_scalers(train, features, dict(medians.collect()))
+    values = as_values(train, (finite_or(f"double({feature})", None) for feature in features))
+    medians = exact_percentiles(values, "place", range(len(features)), {"median": 0.5})
+    return fit_scalers(train, features, {features[place]: median for place, median in medians.collect()})

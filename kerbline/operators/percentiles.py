@@ -12,17 +12,17 @@ from kerbline.operators.sequences import Running, Sequences
 from kerbline.sources.folders import materialize
 
 
-def exact_percentiles(values: DataFrame, key: str, names: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    """For each of the `names` in the column `key`, the named fractions of `value`, interpolated linearly.
+def exact_percentiles(values: DataFrame, key: str, groups: Sequence, fractions: Mapping[str, float]) -> DataFrame:
+    """For each of the `groups` in the column `key`, the named fractions of `value`, interpolated linearly.
 
     Spark's `percentile` holds all distinct values of a group in memory. Here equal values are first
     counted, and a running count then tells each value which places of the sorted list it occupies.
     """
-    wanted = values.where(f"value IS NOT NULL AND {one_of(key, names)}")
+    wanted = values.where(f"value IS NOT NULL AND {one_of(key, groups)}")
     counts = materialize(wanted.groupBy(key, "value").agg(F.expr("count(*) AS copies")))
     placed = Sequences.of(counts, [key], ["value"]).compute(counts, Running({"through": ("sum", "copies")}))
     totals = counts.groupBy(key).agg(F.expr("sum(copies) AS total"))
-    # There is at most one total per listed name.
+    # There is at most one total per listed group.
     placed = placed.join(F.broadcast(totals), key)
 
     def interpolated(fraction: float) -> str:

@@ -30,6 +30,14 @@ def fan_out(rows: DataFrame, keep: Sequence[str], variants: Iterable[Mapping[str
     return rows.selectExpr(*keep, f"inline(array({', '.join(map(record, variants))}))")
 
 
+def as_values(rows: DataFrame, numbers: Iterable[str]) -> DataFrame:
+    """One row per row and expression: its `place` in the list, and its `value`.
+
+    Grouping these by place is faster than one very wide aggregate, and than grouping by a name.
+    """
+    return rows.selectExpr(f"posexplode(array({', '.join(numbers)})) AS (place, value)")
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A report or a set of fitted constants as a table. It is passed as Arrow and needs no Python worker."""
     columns = StructType.fromDDL(schema)

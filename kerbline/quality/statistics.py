@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from kerbline.functions.expressions import literal, named
 from kerbline.functions.numbers import finite_or
 from kerbline.operators.percentiles import exact_percentiles
-from kerbline.operators.reshape import fan_out
+from kerbline.operators.reshape import as_values, fan_out
 
 MEASURES = {
     **{name: name for name in ("throttle", "brake", "fuel_level", "fuel_used", "rain_intensity")},
@@ -29,7 +29,12 @@ RELATED_MEASURES = (
     ("engine_load", "engine_temperature"),
 )
 
-_EXTENT = {"value_count": "count(*)", "min_value": "min(value)", "max_value": "max(value)"}
+_EXTENT = {
+    "measure": f"{literal(list(MEASURES))}[place]",
+    "value_count": "count(*)",
+    "min_value": "min(value)",
+    "max_value": "max(value)",
+}
 
 
 def measures(events: DataFrame) -> DataFrame:
@@ -39,22 +44,22 @@ def measures(events: DataFrame) -> DataFrame:
 
 
 def _values(events: DataFrame) -> DataFrame:
-    return measures(events).unpivot([], list(MEASURES), "measure", "value").where("value IS NOT NULL")
+    return as_values(measures(events), MEASURES).where("value IS NOT NULL")
 
 
 def summary(events: DataFrame) -> DataFrame:
     """Per measure: count, extremes, mean, sample standard deviation and exact percentiles."""
     values = _values(events)
     moments = named({**_EXTENT, "mean_value": "avg(value)", "std_value": "stddev_samp(value)"})
-    percentiles = exact_percentiles(values, "measure", list(MEASURES), PERCENTILES)
-    return values.groupBy("measure").agg(*moments).join(percentiles, "measure")
+    percentiles = exact_percentiles(values, "place", range(len(MEASURES)), PERCENTILES)
+    return values.groupBy("place").agg(*moments).join(percentiles, "place").drop("place")
 
 
 def approximate_percentiles(events: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """Per measure: exact count and extremes, and percentiles from a mergeable sketch, in one pass."""
     sketch = f"percentile_approx(value, {literal(PERCENTILES.values())}, {round(1 / rank_error)})"
-    sketched = _values(events).groupBy("measure").agg(*named({**_EXTENT, "found": sketch}))
-    return sketched.selectExpr("measure", *_EXTENT, *(f"found[{i}] AS {name}" for i, name in enumerate(PERCENTILES)))
+    sketched = _values(events).groupBy("place").agg(*named({**_EXTENT, "found": sketch}))
+    return sketched.selectExpr(*_EXTENT, *(f"found[{i}] AS {name}" for i, name in enumerate(PERCENTILES)))
 
 
 def correlations(events: DataFrame) -> DataFrame:

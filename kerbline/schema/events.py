@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from kerbline.functions import json_values as json
 from kerbline.functions.expressions import derive, derive_once, record
 from kerbline.functions.texts import is_blank
+from kerbline.schema.v1 import FIELDS
 
 NESTED_OBJECTS = ("telemetry", "aerodynamics", "tires")
 
@@ -44,6 +45,10 @@ EVENT_LAYOUT = {
 # Columns whose JSON member has another name.
 JSON_NAMES = {"event_time": "timestamp"}
 
+# What senders add beyond schema V1 and jobs read.
+EXTRA_FIELDS = ("scenario", "ping", "is_in_pit", "tire_compound", "powertrain", "powertrain.fuel_remaining_pct")
+_KNOWN_PATHS = (*(field.path for field in FIELDS), *LEGACY_READINGS, *EXTRA_FIELDS)
+
 _DECODERS = {
     "string": json.as_text,
     "int": json.as_integer,
@@ -61,30 +66,50 @@ def sql_type(kind: str | Mapping[str, str]) -> str:
 EVENT_COLUMNS = ", ".join(f"{name} {sql_type(kind)}" for name, kind in EVENT_LAYOUT.items())
 
 
+def sent(path: str) -> str:
+    """The JSON value of a known field of a parsed line or message. It is null only if the field is absent."""
+    return f"nested.{path}" if "." in path else f"document.`{path}`"
+
+
 def decoded(path: str, kind: str | Mapping[str, str]) -> str:
-    """A member of the column `document` as the given type.
+    """A field of a parsed line or message as the given type.
 
     A value of the wrong JSON type is kept as text where text is wanted, and is null elsewhere.
     """
-    value = json.member("document", JSON_NAMES.get(path, path))
+    value = sent(JSON_NAMES.get(path, path))
     if isinstance(kind, str):
         return _DECODERS[kind](value)
     fields = {name: decoded(f"{path}.{name}", inner) for name, inner in kind.items()}
-    return f"if({json.is_object(value)}, {record(fields)}, NULL)"
+    return f"if(nested.{path} IS NULL, NULL, {record(fields)})"
 
 
 DECODED_EVENT = {name: decoded(name, kind) for name, kind in EVENT_LAYOUT.items()}
 
 
+def _members_of(parent: str) -> list[str]:
+    return [name for within, _, name in (path.rpartition(".") for path in _KNOWN_PATHS) if within == parent]
+
+
+def _parse(rows: DataFrame, text: str) -> DataFrame:
+    """Add the known members of a JSON object as `document`, and those of its inner objects as `nested`."""
+    inner = {
+        name: f"try_cast({sent(name)} AS {json.members_type(_members_of(name))})"
+        for name in _members_of("")
+        if _members_of(name)
+    }
+    return derive_once(
+        derive_once(rows, "document", json.parse_members(text, _members_of(""))), "nested", record(inner)
+    )
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are not blank, with `document`: their JSON object, or null for a bad line."""
-    return derive_once(lines.where(f"NOT {is_blank('line_text')}"), "document", json.parse_json_object("line_text"))
+    """The lines that are not blank, parsed. `document` is null for a bad line."""
+    return _parse(lines.where(f"NOT {is_blank('line_text')}"), "line_text")
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Messages with `payload_text` and `document`, which is null unless they hold one UTF-8 JSON object."""
-    texts = derive(messages, {"payload_text": "try_validate_utf8(string(payload))"})
-    return derive_once(texts, "document", json.parse_json_object("payload_text"))
+    """Messages with `payload_text`, parsed. `document` is null unless they hold one UTF-8 JSON object."""
+    return _parse(derive(messages, {"payload_text": "try_validate_utf8(string(payload))"}), "payload_text")
 
 
 def reported_anomalies(events: DataFrame) -> DataFrame:

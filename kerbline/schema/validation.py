@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from json import dumps
 
 from pyspark.sql import DataFrame
 
@@ -10,35 +11,49 @@ from kerbline.functions import json_values as json
 from kerbline.functions.expressions import any_of, derive, derive_once, first_match, literal, one_of, record
 from kerbline.functions.numbers import outside
 from kerbline.functions.wheels import WHEELS
-from kerbline.schema.events import EVENT_LAYOUT, JSON_NAMES
+from kerbline.schema.events import EVENT_LAYOUT, JSON_NAMES, sent
 from kerbline.schema.v1 import FIELDS, Field
 
-# How to read a JSON value of each kind; the result is null for a value of another type.
+
+def _text_if_it_starts(*starts: str) -> Callable[[str], str]:
+    return lambda value: f"if({one_of(f'left(to_json({value}), 1)', starts)}, to_json({value}), NULL)"
+
+
+# How to read a JSON value of each kind; the result is null for a value of another type. Strings stay quoted.
 _READERS = {
-    "string": json.as_string,
+    "string": _text_if_it_starts('"'),
+    "list": _text_if_it_starts("["),
+    "boolean": _text_if_it_starts("t", "f"),
     "number": json.as_number,
     "integer": json.as_number,
-    "boolean": json.as_boolean,
     "wheels": json.as_numbers,
-    "list": lambda value: f"array_size({json.as_list(value)})",
-    "object": lambda value: f"if({json.is_object(value)}, true, NULL)",
 }
 
 
 def with_schema_errors(parsed: DataFrame) -> DataFrame:
-    """Add `errors`, every (field_path, rule) that `document` breaks. A null document has one, at root."""
-    readings = {_reading(field.path): _READERS[field.kind](json.member("document", field.path)) for field in FIELDS}
-    checks = [_error(literal(field.path), rule) for field in FIELDS for rule in _field_rules(field)]
-    elements = [_element_errors(field) for field in FIELDS if field.kind == "wheels"]
-    found = f"filter(concat(array({', '.join(checks)}), {', '.join(elements)}), error -> error.rule IS NOT NULL)"
+    """Add `errors`, every (field_path, rule) that a parsed event breaks. A null document has one, at root."""
+    readings = {_reading(field.path): _read(field) for field in FIELDS}
+    paths, rules = zip(*((field.path, rule) for field in FIELDS for rule in _field_rules(field)), strict=True)
+    checked = derive(parsed, readings, {"_rules": f"array({', '.join(rules)})"})
+
+    of_fields = f"zip_with({literal(paths)}, _rules, (field_path, rule) -> {_error('field_path', 'rule')})"
+    lists = [f"if(array_max(_rules) IS NULL, array(), {of_fields})"]
+    lists += [_element_errors(field) for field in FIELDS if field.kind == "wheels"]
+    found = f"filter(concat({', '.join(lists)}), error -> error.rule IS NOT NULL)"
     errors = f"if(document IS NULL, array({_error(literal('root'), literal('type'))}), {found})"
-    return derive_once(derive(parsed, readings), "errors", errors).drop(*readings)
+    return derive_once(checked, "errors", errors).drop(*readings, "_rules")
 
 
 def _reading(path: str) -> str:
     return "_" + path.replace(".", "_")
 
 
+def _read(field: Field) -> str:
+    if field.kind == "object":
+        return f"if(nested.{field.path} IS NULL, NULL, true)"
+    return _READERS[field.kind](sent(field.path))
+
+
 def _error(field_path: str, rule: str) -> str:
     return record({"field_path": field_path, "rule": rule})
 
@@ -51,12 +66,12 @@ def _range_rules(field: Field, value: str) -> dict[str, str]:
 def _field_rules(field: Field) -> Iterator[str]:
     """Expressions that name a broken rule or are null. Rules that exclude each other share one."""
     value = _reading(field.path)
-    mistyped = f"{value} IS NULL AND {json.member('document', field.path)} IS NOT NULL"
+    mistyped = f"{value} IS NULL AND {sent(field.path)} IS NOT NULL"
     rules = {"type": mistyped}
     if field.required:
         rules["required"] = f"{value} IS NULL AND {_reading(field.parent) if field.parent else 'true'}"
     if field.non_empty:
-        rules["min_length"] = f"{value} = ''"
+        rules["min_length"] = f"{value} = {literal(dumps(''))}"
     if field.kind == "wheels":
         rules["length"] = f"array_size({value}) != {len(WHEELS)}"
     else:
@@ -65,7 +80,7 @@ def _field_rules(field: Field) -> Iterator[str]:
     if field.kind == "integer":
         yield first_match({"type": f"{value} % 1 != 0"})
     if field.choices:
-        yield first_match({"enum": f"{mistyped} OR NOT {one_of(value, field.choices)}"})
+        yield first_match({"enum": f"{mistyped} OR NOT {one_of(value, map(dumps, field.choices))}"})
 
 
 def _element_errors(field: Field) -> str:

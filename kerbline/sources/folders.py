@@ -53,7 +53,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once for several readers, as a shared Parquet table that outlives any executor."""
     path = f"{scratch_folder(rows.sparkSession, 'rows')}/rows"
-    rows.write.parquet(path)
+    # Dictionaries double the time to write computed readings, and this table is read only a few times.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

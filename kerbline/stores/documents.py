@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from kerbline.functions import json_values as json
 from kerbline.functions.expressions import literal, named
 from kerbline.operators.ranking import descending, first_per_group
-from kerbline.schema.events import decoded, parse_lines
+from kerbline.schema.events import decoded, parse_lines, sent
 from kerbline.schema.validation import with_schema_errors
 
 ANOMALY_KEY = ("session_id", "event_id", "anomaly_type")
@@ -27,7 +27,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         f"coalesce({json.as_string(json.member('reported', name))}, {literal(default)}) AS {column}"
         for column, (name, default) in ANOMALY_FIELDS.items()
     )
-    listed = json.as_list(json.member("document", "active_anomalies"))
+    listed = json.as_list(sent("active_anomalies"))
     anomalies = f"transform(filter({listed}, reported -> {json.is_object('reported')}), reported -> struct({anomaly}))"
     texts = ("event_id", "session_id", "car_id", "team", "driver_id", "event_time", "session_type", "scenario")
     columns = {

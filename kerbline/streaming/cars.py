@@ -11,7 +11,7 @@ from kerbline.functions.wheels import wheel_mean
 from kerbline.lake.layout import CAR_KEY
 from kerbline.operators.reshape import union_all
 from kerbline.operators.sequences import Neighbours, Running, Sequences
-from kerbline.schema.events import decoded
+from kerbline.schema.events import decoded, sent
 from kerbline.sources.feed import ARRIVAL_ORDER, MESSAGE_KEY
 from kerbline.streaming.batches import FEED_ORDER, Batch, Memory
 from kerbline.streaming.gate import with_outcome
@@ -38,7 +38,7 @@ LAP_PEAKS = {"max_speed": "speed", "tire_temp_max": "array_max(tire_temp)", "tir
 def ticks(feed: DataFrame) -> DataFrame:
     """The messages that pass the gate, reduced to what live scoring reads."""
     in_pit = f"coalesce({decoded('is_in_pit', 'boolean')}, false)"
-    new_set = json.as_string(json.member("document", "tire_compound"))
+    new_set = json.as_string(sent("tire_compound"))
     columns = {
         **{name: decoded(name, "string") for name in (*CAR_KEY, "event_id")},
         "lap_number": f"int(least(coalesce({decoded('lap_number', 'double')}, 1), {HIGHEST_LAP}))",

@@ -7,13 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.functions import json_values as json
 from kerbline.functions.expressions import derive, first_match
-from kerbline.schema.events import parse_messages
+from kerbline.schema.events import parse_messages, sent
 from kerbline.schema.validation import with_schema_errors
 from kerbline.sources.feed import MESSAGE_COLUMNS, MESSAGE_KEY, append_to_table
 from kerbline.sources.tables import SCHEMAS
 
-IS_PING = f"({json.member('document', 'ping')} IS NOT NULL)"
-EVENT_ID = json.as_string(json.member("document", "event_id"))
+IS_PING = f"({sent('ping')} IS NOT NULL)"
+EVENT_ID = json.as_string(sent("event_id"))
 
 # Why a message does not pass, in the order in which that is checked.
 REFUSALS = {"malformed": "document IS NULL", "ping": IS_PING, "invalid": "array_size(errors) > 0"}
