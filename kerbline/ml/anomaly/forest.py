@@ -15,8 +15,6 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.operators.ranking import first_per_group
-
 TREES = 100
 TREE_ROWS = 256
 SEED = 42
@@ -47,21 +45,19 @@ class IsolationForest:
         pool_rows = min(total, max(trees, 4) * tree_rows)
         drawn = (
             rows.where(f"pmod(xxhash64({key}, {seed}), {total}) < {pool_rows}")
-            .selectExpr(key, f"{point} AS point")
+            .select(key, _single_precision(point).alias("point"))
             .selectExpr("*", f"explode(sequence(0, {trees - 1})) AS tree")
             .selectExpr("*", f"pmod(xxhash64({key}, {seed}, tree), {pool_rows}) AS draw")
             .where(f"draw < {2 * tree_rows}")
         )
-        samples = first_per_group(drawn, ["tree"], ["draw", key], keep=tree_rows).select("tree", "point")
 
-        def grow(sample: pa.Table) -> pa.Table:
-            tree = sample["tree"][0].as_py()
-            nodes = _grow_tree(_as_matrix(sample["point"].combine_chunks()), np.random.default_rng([seed, tree]))
-            return pa.table(
-                {"tree": pa.array([tree], pa.int32()), **{name: [values] for name, values in nodes.items()}}
-            )
+        def grow(candidates: pa.Table) -> pa.Table:
+            tree = candidates["tree"].slice(0, 1)
+            sample = candidates.sort_by([("draw", "ascending"), (key, "ascending")])["point"].slice(0, tree_rows)
+            nodes = _grow_tree(_as_matrix(sample.combine_chunks()), np.random.default_rng([seed, tree[0].as_py()]))
+            return pa.table({"tree": tree, **{name: [values] for name, values in nodes.items()}})
 
-        return cls(samples.groupBy("tree").applyInArrow(grow, TREE_COLUMNS).toArrow().sort_by("tree"))
+        return cls(drawn.groupBy("tree").applyInArrow(grow, TREE_COLUMNS).toArrow().sort_by("tree"))
 
     def score(self, point: str) -> Column:
         """The anomaly score of a list column: about 0.5 or less for usual points, and towards 1 for odd ones."""
@@ -76,7 +72,12 @@ class IsolationForest:
             total = sum((_path_lengths(matrix, *tree) for tree in trees), np.zeros(len(matrix)))
             return pa.array(np.exp2(-total / max(len(trees), 1)))
 
-        return isolation_score(point)
+        return isolation_score(_single_precision(point))
+
+
+def _single_precision(point: str) -> Column:
+    """Hide the last bits of the readings, so that rounding noise cannot change which of them are equal."""
+    return F.col(point).cast("array<float>")
 
 
 def _as_matrix(points: pa.ListArray) -> np.ndarray:

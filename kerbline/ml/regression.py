@@ -100,7 +100,9 @@ def load_model(spark: SparkSession, folder: str) -> Baseline | Ensemble:
 
 
 def _with_feature_vector(rows: DataFrame, scalers: Sequence[Scaler]) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(s.scaled() for s in scalers)})")))
+    """Single precision hides the last bits of sums, which vary with partitioning and could tip a split."""
+    values = ", ".join(f"double(float({scaler.scaled()}))" for scaler in scalers)
+    return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
 
 
 def fit_ensembles(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from kerbline.functions.expressions import literal, named
 from kerbline.functions.numbers import finite_or
 from kerbline.operators.percentiles import exact_percentiles
-from kerbline.operators.reshape import as_values, fan_out
+from kerbline.operators.reshape import as_values, fan_out, union_all
 
 MEASURES = {
     **{name: name for name in ("throttle", "brake", "fuel_level", "fuel_used", "rain_intensity")},
@@ -65,7 +65,9 @@ def approximate_percentiles(events: DataFrame, rank_error: float = 0.0005) -> Da
 def correlations(events: DataFrame) -> DataFrame:
     """Pearson's r for each related pair over the events where both are finite; 0 where it is undefined."""
     pairs = ({"var1": literal(x), "var2": literal(y), "x": x, "y": y} for x, y in RELATED_MEASURES)
-    paired = fan_out(measures(events), [], pairs).selectExpr(
+    # A row of nulls counts for nothing, but makes every pair appear even without events.
+    rows = union_all([measures(events), events.sparkSession.range(1, numPartitions=1)])
+    paired = fan_out(rows, [], pairs).selectExpr(
         "var1", "var2", "if(y IS NULL, NULL, x) AS x", "if(x IS NULL, NULL, y) AS y"
     )
     both_vary = "min(x) < max(x) AND min(y) < max(y)"

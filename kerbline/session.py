@@ -21,6 +21,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM interprets methods above this size. Wide rule tables run several times faster in smaller ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Inferring constraints from those rule tables takes longer than many a micro-batch, and prunes nothing.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 PREFERRED_SETTINGS = {

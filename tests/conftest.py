@@ -14,13 +14,15 @@ from tests.support.samples import write_inputs
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A session far from UTC, so that any dependence on the time zone shows."""
+    """A session far from UTC, so that any dependence on the time zone shows, tuned for many tiny jobs."""
     settings = {
+        "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", {**settings, "spark.sql.session.timeZone": "Pacific/Chatham"})
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
