@@ -30,8 +30,8 @@ def bronze_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze.ingest_lines(read_landing(spark, table_path(data_dir, "landing_lines")), lake)
     return bronze.read_bronze(spark, lake).selectExpr(
         "arrival_seq AS line_id",
-        *("event_id", "session_id", "car_id", "team", "event_time", "event_date", "lap_number", "throttle"),
-        *("telemetry.speed", "telemetry.rpm", "tires.tire_wear"),
+        "event_id", "session_id", "car_id", "team", "event_time", "event_date", "lap_number", "throttle",
+        "telemetry.speed", "telemetry.rpm", "tires.tire_wear",
     )
 
 
@@ -41,8 +41,8 @@ def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze.ingest_feed(archived_feed(spark, table_path(data_dir, "topic_messages")), lake)
     return bronze.read_bronze(spark, lake).select(
         *MESSAGE_KEY,
-        *("topic", "broker_time", "event_id", "session_id", "car_id", "event_time", "event_date", "lap_number"),
-        *("telemetry.speed", "telemetry.rpm"),
+        "topic", "broker_time", "event_id", "session_id", "car_id", "event_time", "event_date", "lap_number",
+        "telemetry.speed", "telemetry.rpm",
     )
 
 
@@ -71,8 +71,8 @@ def silver_incremental(spark: SparkSession, data_dir: str, loads: int = 3) -> Da
         write_table(load, lake, "bronze", mode="append")
         layer.run()
     return layer.rows().select(
-        *("event_id", "arrival_seq", "session_id", "car_id", "event_ts"),
-        *("speed_ms", "tire_wear_avg", "tire_stress_index", "fuel_remaining_pct", "acceleration_estimate"),
+        "event_id", "arrival_seq", "session_id", "car_id", "event_ts",
+        "speed_ms", "tire_wear_avg", "tire_stress_index", "fuel_remaining_pct", "acceleration_estimate",
     )
 
 
@@ -140,8 +140,8 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str, loads: int = 3)
         .join(fuel, list(CAR_KEY))
         .selectExpr(
             *LAP_KEY,
-            *("lap_time_ms", "average_speed", "fuel_consumed", "tire_wear_delta", "average_downforce"),
-            *("session_fuel_consumed", "coalesce(reported, 0) AS reported_anomalies"),
+            "lap_time_ms", "average_speed", "fuel_consumed", "tire_wear_delta", "average_downforce",
+            "session_fuel_consumed", "coalesce(reported, 0) AS reported_anomalies",
         )
     )
 

@@ -16,8 +16,8 @@ from kerbline.streaming.batches import FEED_ORDER, Batch, Memory, run_batches
 
 SCORES_TABLE = "live_anomalies"
 SCORE_COLUMNS = (
-    *("event_id", "session_id", "baseline_z_score", "baseline_label"),
-    *("anomaly_score", "anomaly_label", "anomaly_severity"),
+    "event_id", "session_id", "baseline_z_score", "baseline_label",
+    "anomaly_score", "anomaly_label", "anomaly_severity",
 )
 
 RECENT_EVENTS = Memory("feature_state", ["session_id"], depth=LOOKBACK_EVENTS)

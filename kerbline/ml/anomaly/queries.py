@@ -54,8 +54,8 @@ def anomaly_severity_calibration(spark: SparkSession, data_dir: str) -> DataFram
 def anomaly_detection_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and calibrate the isolation forest, and score and explain every event."""
     return run_detection(_dataset(spark, data_dir), scratch_folder(spark, "detection"))["anomalies"].select(
-        *("event_id", "split", "anomaly_score", "anomaly_label", "anomaly_severity"),
-        *("contributing_signals", "baseline_z_score", "baseline_label"),
+        "event_id", "split", "anomaly_score", "anomaly_label", "anomaly_severity",
+        "contributing_signals", "baseline_z_score", "baseline_label",
     )
 
 

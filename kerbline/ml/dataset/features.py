@@ -15,8 +15,8 @@ from kerbline.operators.sequences import Neighbours, Running, Sequences
 IDENTIFIERS = ("event_id", "session_id", "car_id", "driver_id", "lap_number", "event_ts")
 FEATURES = (
     *MEASURES,
-    *("tire_wear_rate", "downforce_per_speed", "torque_per_rpm", "estimated_power_kw", "elapsed_time_sec"),
-    *("rolling_speed_mean_5", "rolling_speed_std_5", "rolling_tire_temp_5", "rolling_tire_wear_5"),
+    "tire_wear_rate", "downforce_per_speed", "torque_per_rpm", "estimated_power_kw", "elapsed_time_sec",
+    "rolling_speed_mean_5", "rolling_speed_std_5", "rolling_tire_temp_5", "rolling_tire_wear_5",
 )
 
 # The rolling features cover an event and this many before it.

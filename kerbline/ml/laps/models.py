@@ -69,12 +69,10 @@ def predict_laps(laps: DataFrame, model: Baseline | Ensemble) -> DataFrame:
     """Each lap's predicted time beside its actual one."""
     error = f"{predicted(TARGET)} - {TARGET}"
     return model.predict(laps).selectExpr(
-        *(*LAP_KEY, "lap_id", "split", f"{TARGET} AS actual_lap_time_sec", predicted(TARGET)),
-        *(
-            f"{error} AS prediction_error_sec",
-            f"abs({error}) AS absolute_error_sec",
-            f"{literal(model.name)} AS model_name",
-        ),
+        *LAP_KEY, "lap_id", "split", f"{TARGET} AS actual_lap_time_sec", predicted(TARGET),
+        f"{error} AS prediction_error_sec",
+        f"abs({error}) AS absolute_error_sec",
+        f"{literal(model.name)} AS model_name",
     )
 
 

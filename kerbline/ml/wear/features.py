@@ -21,8 +21,8 @@ DEFAULT_WHEELS = {"tire_wear": 0.0, "tire_temp": 100.0}
 DEFAULT_MEASURES = {"tire_wear_rate": 0.1, "estimated_power_kw": 600.0, "elapsed_time_sec": 0.0}
 
 SILVER_MEASURES = (
-    *("speed_kmh", "speed_ms", "acceleration_estimate", "g_force", "tire_stress_index", "downforce"),
-    *("drag_coefficient", "wind_speed", "aero_efficiency", "rpm", "torque", "fuel_remaining_pct"),
+    "speed_kmh", "speed_ms", "acceleration_estimate", "g_force", "tire_stress_index", "downforce",
+    "drag_coefficient", "wind_speed", "aero_efficiency", "rpm", "torque", "fuel_remaining_pct",
 )
 WHEEL_SUMMARIES = {
     f"{reading}_{suffix}": summary(per_wheel(reading))

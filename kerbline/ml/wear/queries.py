@@ -47,16 +47,16 @@ def wear_horizon_pairs(spark: SparkSession, data_dir: str, horizon: int = HORIZO
     events = _tire_events(spark, data_dir)
     write_table(features.pairing_report(events, horizon), scratch_folder(spark, "pairs"), "pairing")
     return features.horizon_pairs(events, horizon).select(
-        *("event_id", *CAR_KEY, "event_ts", "future_ts"),
-        *(*per_wheel("tire_wear"), *per_wheel("tire_temp"), *per_wheel("future_wear"), *TARGETS),
+        "event_id", *CAR_KEY, "event_ts", "future_ts",
+        *per_wheel("tire_wear"), *per_wheel("tire_temp"), *per_wheel("future_wear"), *TARGETS,
     )
 
 
 def wear_dataset_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The horizon pairs with their backward-looking wear features and their split."""
     return _prepared(spark, data_dir).select(
-        *("event_id", *CAR_KEY, "split"),
-        *(*per_wheel("tire_wear"), *features.WHEEL_SUMMARIES, *per_wheel("previous_wear_delta"), *TARGETS),
+        "event_id", *CAR_KEY, "split",
+        *per_wheel("tire_wear"), *features.WHEEL_SUMMARIES, *per_wheel("previous_wear_delta"), *TARGETS,
     )
 
 

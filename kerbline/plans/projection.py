@@ -11,8 +11,8 @@ from kerbline.plans import pace
 from kerbline.plans.stints import stint_id, stint_laps
 
 LAP_COLUMNS = (
-    *("plan_id", "race_lap", "stint_number", "compound", "vehicle_status", "pit_stop_count", *per_wheel("tire_wear")),
-    *("avg_tire_wear_pct", "fuel_remaining_kg", "lap_time_sec", "pit_loss_sec", "race_time_sec"),
+    "plan_id", "race_lap", "stint_number", "compound", "vehicle_status", "pit_stop_count", *per_wheel("tire_wear"),
+    "avg_tire_wear_pct", "fuel_remaining_kg", "lap_time_sec", "pit_loss_sec", "race_time_sec",
 )
 
 
@@ -33,8 +33,8 @@ def project_laps(valid_plans: DataFrame) -> DataFrame:
         "lost": "aggregate(slice(costs, 1, place), 0D, (lost, cost) -> lost + cost.wear + coalesce(cost.stop, 0D))",
     }
     laps = derive_once(stints, "outset", record(outset)).selectExpr(
-        *("plan_id", "race_id", "starting_fuel", "max_tire_wear", "outset"),
-        *("stint.stint_number", "stint.compound", "stint.start_lap"),
+        "plan_id", "race_id", "starting_fuel", "max_tire_wear", "outset",
+        "stint.stint_number", "stint.compound", "stint.start_lap",
         "explode(sequence(stint.start_lap, stint.end_lap)) AS race_lap",
         "stint.end_lap",
     )
@@ -75,7 +75,7 @@ def projected_totals(laps: DataFrame) -> DataFrame:
 def as_telemetry(laps: DataFrame) -> DataFrame:
     """Projected laps under the names of live telemetry, so that a plan can be laid over a race."""
     return laps.selectExpr(
-        *("plan_id", "race_id", "race_lap", f"{stint_id('stint_number')} AS stint_id", "stint_number"),
-        *("compound AS tire_compound", "tire_age_laps", "pit_stop_count", "vehicle_status"),
-        *("avg_tire_wear_pct", "fuel_remaining_kg"),
+        "plan_id", "race_id", "race_lap", f"{stint_id('stint_number')} AS stint_id", "stint_number",
+        "compound AS tire_compound", "tire_age_laps", "pit_stop_count", "vehicle_status",
+        "avg_tire_wear_pct", "fuel_remaining_kg",
     )

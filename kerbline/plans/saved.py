@@ -10,8 +10,8 @@ from kerbline.plans.races import COMPOUNDS
 from kerbline.plans.stints import canonical_key, in_driving_order, scenario_id, stint_laps
 
 STINT_FIELDS = (
-    *("stint_id", "stint_number", "compound", "start_lap", "end_lap"),
-    *("starting_fuel", "ending_fuel", "starting_tire_wear", "ending_tire_wear"),
+    "stint_id", "stint_number", "compound", "start_lap", "end_lap",
+    "starting_fuel", "ending_fuel", "starting_tire_wear", "ending_tire_wear",
 )
 STOP_FIELDS = ("pit_lap", "duration_sec", "compound_before", "compound_after", "stint_before", "stint_after")
 
@@ -120,9 +120,9 @@ def stint_timeline(well_formed: DataFrame) -> DataFrame:
         "plan_id",
         "place + 1 AS stint_position",
         "concat('Stint ', stint.stint_number, ': ', stint.compound) AS stint_label",
-        *("stint.start_lap", "stint.end_lap", "stint_laps"),
+        "stint.start_lap", "stint.end_lap", "stint_laps",
         "stint.starting_fuel - stint.ending_fuel AS fuel_consumed",
-        *("wear_delta", "degradation_pct_per_lap"),
+        "wear_delta", "degradation_pct_per_lap",
         f"floor(try_divide({wear_left}, degradation_pct_per_lap)) AS estimated_remaining_laps",
-        *("stop.pit_lap", "stop.duration_sec AS pit_duration_sec"),
+        "stop.pit_lap", "stop.duration_sec AS pit_duration_sec",
     )

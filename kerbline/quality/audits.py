@@ -18,10 +18,10 @@ EXAMPLES = 5
 
 # The fields whose absence the completeness audit counts.
 KEY_VALUES = (
-    *("session_id", "event_id", "car_id", "event_time", "lap_number", "sector_number", "throttle", "brake"),
-    *("fuel_level", "fuel_used", "fuel_consumption_rate", "rain_intensity", "track_condition", "lap_progress_pct"),
-    *("telemetry.speed", "telemetry.rpm", "telemetry.gear", "telemetry.torque"),
-    *("telemetry.engine_temperature", "telemetry.engine_load"),
+    "session_id", "event_id", "car_id", "event_time", "lap_number", "sector_number", "throttle", "brake",
+    "fuel_level", "fuel_used", "fuel_consumption_rate", "rain_intensity", "track_condition", "lap_progress_pct",
+    "telemetry.speed", "telemetry.rpm", "telemetry.gear", "telemetry.torque",
+    "telemetry.engine_temperature", "telemetry.engine_load",
 )
 KEY_LISTS = ("tires.tire_temp", "tires.tire_wear", "tires.tire_pressure")
 

@@ -18,8 +18,8 @@ from kerbline.plans.stints import canonical_key
 
 MAX_COMPARED = 4
 LEADERBOARD_COLUMNS = (
-    *("race_id", "plan_rank", "plan_id", "canonical_key", "total_race_time_sec", "delta_to_leader_sec"),
-    *("pit_stop_count", "final_fuel_kg", "avg_final_tire_wear_pct", "warning_count"),
+    "race_id", "plan_rank", "plan_id", "canonical_key", "total_race_time_sec", "delta_to_leader_sec",
+    "pit_stop_count", "final_fuel_kg", "avg_final_tire_wear_pct", "warning_count",
 )
 
 # Faster first; then fewer stops, more fuel left and less wear. Key and id settle the rest.

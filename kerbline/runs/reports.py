@@ -25,17 +25,17 @@ BALANCES = {"front_rear": (("fl", "fr"), ("rl", "rr")), "left_right": (("fl", "r
 def lap_traces(ranked: DataFrame, records: DataFrame) -> DataFrame:
     """Every lap of the ranked runs with its stint, fuel, wear and running time.
 
-    A ranked run is valid and so has one record per lap of its race, which bounds the window.
+    A ranked run is valid, so it has one record per lap of its race, each at its own position. That
+    bounds the window, and makes the join key unique however many records other runs have.
     """
-    runs = ranked.select("race_id", "plan_rank", "plan_id", "starting_fuel", "stints")
-    laps = each_once(runs.join(records, "plan_id"))
-    stint = "get(filter(stints, stint -> stint.start_lap <= race_lap AND race_lap <= stint.end_lap), 0)"
-    return derive(laps, {"stint": stint}).selectExpr(
-        *("race_id", "plan_rank", "race_lap", "plan_id", "stint.stint_number", "stint.compound"),
+    stints = ranked.selectExpr("race_id", "plan_rank", "plan_id", "starting_fuel", "explode(stints) AS stint")
+    laps = stints.selectExpr("*", "explode(sequence(stint.start_lap, stint.end_lap)) AS record_no")
+    return laps.join(each_once(records), ["plan_id", "record_no"]).selectExpr(
+        "race_id", "plan_rank", "race_lap", "plan_id", "stint.stint_number", "stint.compound",
         "race_lap - stint.start_lap + 1 AS tire_age_laps",
-        *("fuel_remaining_kg", "starting_fuel - fuel_remaining_kg AS fuel_consumed_kg"),
-        *(*per_wheel("tire_wear"), f"{mean_of(per_wheel('tire_wear'))} AS avg_tire_wear"),
-        *("lap_time_sec", "pit_loss_sec"),
+        "fuel_remaining_kg", "starting_fuel - fuel_remaining_kg AS fuel_consumed_kg",
+        *per_wheel("tire_wear"), f"{mean_of(per_wheel('tire_wear'))} AS avg_tire_wear",
+        "lap_time_sec", "pit_loss_sec",
         "sum(lap_time_sec + pit_loss_sec) OVER (PARTITION BY plan_id ORDER BY race_lap) AS cum_time_sec",
     )
 
@@ -55,8 +55,8 @@ def compare_runs(ranked: DataFrame, records: DataFrame, plan_ids: Sequence[int]
     leader_time = "max(if(plan_rank = 1, cum_time_sec, NULL)) OVER (PARTITION BY race_id, race_lap)"
     gaps = derive(lap_traces(traced, records), {"gap_to_leader_sec": f"round(cum_time_sec - {leader_time}, 3)"})
     return gaps.join(chosen, "plan_id").select(
-        *("position", "race_id", "plan_rank", "race_lap", "plan_id", "compound"),
-        *("fuel_remaining_kg", "avg_tire_wear", "cum_time_sec", "gap_to_leader_sec"),
+        "position", "race_id", "plan_rank", "race_lap", "plan_id", "compound",
+        "fuel_remaining_kg", "avg_tire_wear", "cum_time_sec", "gap_to_leader_sec",
     )
 
 

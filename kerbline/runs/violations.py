@@ -130,7 +130,7 @@ RECORD_RULES = (
     Rule("LAP", "ZERO_LAP_TIME", CRITICAL, "lap_time_sec = 0", "lap_time_sec", "'> 0'", "race_lap"),
     _unequal("LAP", "MISSING_LAP_RECORD", "race_lap", "record_no", lap="record_no"),
     Rule(
-        *("LAP", "NON_MONOTONIC_RACE_TIME", HIGH),
+        "LAP", "NON_MONOTONIC_RACE_TIME", HIGH,
         broken=f"record_no > 1 AND {_TIME_ADDED} <= 0 AND {is_finite(_TIME_ADDED)}",
         actual=_TIME_ADDED,
         expected="'> 0'",
@@ -147,7 +147,7 @@ STINT_LIST_RULES = (
     _unequal("STINT", "STINT_START_LAP_INVALID", _FIRST_START, "1", lap=_FIRST_START),
     _unequal("STINT", "STINT_END_LAP_INVALID", _LAST_END, "total_laps", lap=_LAST_END),
     Rule(
-        *("COMPOUND", "DRY_RACE_SINGLE_COMPOUND_POLICY", HIGH),
+        "COMPOUND", "DRY_RACE_SINGLE_COMPOUND_POLICY", HIGH,
         broken=f"weather_mode = 'DRY' AND array_size(stints) > 1 AND {_KNOWN_COMPOUNDS} < 2",
         actual=_KNOWN_COMPOUNDS,
         expected="'>= 2'",
@@ -158,13 +158,13 @@ _START, _DUE_START = "stint.start_lap", "get(stints, place - 1).end_lap + 1L"
 _IS_KNOWN = one_of("stint.compound", COMPOUNDS)
 STINT_RULES = (
     Rule(
-        *("STINT", "DUPLICATE_STINT_ID", HIGH),
+        "STINT", "DUPLICATE_STINT_ID", HIGH,
         broken="array_position(stints.stint_id, stint.stint_id) <= place",
         actual="stint.stint_id",
         expected="'a new id'",
     ),
     Rule(
-        *("STINT", "STINT_TOO_SHORT", HIGH),
+        "STINT", "STINT_TOO_SHORT", HIGH,
         broken=f"{stint_laps('stint')} < min_stint_laps",
         actual=stint_laps("stint"),
         expected="concat('>= ', min_stint_laps)",
@@ -174,7 +174,7 @@ STINT_RULES = (
     Rule("STINT", "STINT_OVERLAP", CRITICAL, f"{_START} < {_DUE_START}", _START, _DUE_START, lap=_START),
     Rule("COMPOUND", "UNKNOWN_COMPOUND", CRITICAL, f"NOT {_IS_KNOWN}", "stint.compound", literal(COMPOUNDS)),
     Rule(
-        *("COMPOUND", "WEATHER_COMPOUND_ILLEGAL", CRITICAL),
+        "COMPOUND", "WEATHER_COMPOUND_ILLEGAL", CRITICAL,
         broken=f"{_IS_KNOWN} AND NOT array_contains(allowed_compounds, stint.compound)",
         actual="stint.compound",
         expected="allowed_compounds",
@@ -185,7 +185,7 @@ _STOPPED_SECONDS = "aggregate(pit_stops, 0D, (seconds, stop) -> seconds + stop.d
 STOP_LIST_RULES = (
     _unequal("PIT_STOP", "PIT_COUNT_MISMATCH", "pit_stop_count", "greatest(array_size(stints) - 1, 0)"),
     Rule(
-        *("PIT_STOP", "TOTAL_PIT_TIME_MISMATCH", HIGH),
+        "PIT_STOP", "TOTAL_PIT_TIME_MISMATCH", HIGH,
         broken=differs("total_pit_time_sec", _STOPPED_SECONDS, PIT_TIME_TOLERANCE_SEC),
         actual="total_pit_time_sec",
         expected=_STOPPED_SECONDS,
@@ -208,13 +208,13 @@ def _other_compound(side: str) -> Rule:
 _NEXT_STINT = "stop.stint_before + 1L"
 STOP_RULES = (
     _at_stop(
-        *("PIT_LAP_OUT_OF_BOUNDS", CRITICAL),
+        "PIT_LAP_OUT_OF_BOUNDS", CRITICAL,
         broken="stop.pit_lap < 1 OR stop.pit_lap >= total_laps",
         actual="stop.pit_lap",
         expected="concat('1..', total_laps - 1)",
     ),
     _at_stop(
-        *("DUPLICATE_PIT_LAP", CRITICAL),
+        "DUPLICATE_PIT_LAP", CRITICAL,
         broken="array_position(pit_stops.pit_lap, stop.pit_lap) <= place",
         actual="stop.pit_lap",
         expected="'a new lap'",
@@ -227,7 +227,7 @@ STOP_RULES = (
 
 _PREVIOUS_COMPOUND = "get(stints, place - 1).compound"
 UNKNOWN_TRANSITION = Rule(
-    *("COMPOUND", "ILLEGAL_COMPOUND_TRANSITION", HIGH),
+    "COMPOUND", "ILLEGAL_COMPOUND_TRANSITION", HIGH,
     broken=f"place > 0 AND NOT ({_IS_KNOWN} AND {one_of(_PREVIOUS_COMPOUND, COMPOUNDS)})",
     actual=f"concat({_PREVIOUS_COMPOUND}, '->', stint.compound)",
     expected="'two known compounds'",

@@ -46,7 +46,7 @@ def event_documents(checked: DataFrame) -> DataFrame:
     """The first valid line of each event. `document` keeps the whole line."""
     valid = checked.where("is_valid").selectExpr(
         "line_id AS source_id",
-        *("event_id", "session_id", "car_id", "event_time", "speed", "g_force", "torque", "tire_wear"),
+        "event_id", "session_id", "car_id", "event_time", "speed", "g_force", "torque", "tire_wear",
         "line_text AS document",
     )
     return first_per_group(valid, ["event_id"], ["source_id"])
@@ -62,10 +62,10 @@ def session_documents(checked: DataFrame) -> DataFrame:
     }
     sessions = checked.where("is_valid").groupBy("session_id").agg(*named(totals))
     return sessions.selectExpr(
-        *("session_id", "opening.car_id", "opening.team", "opening.driver_id"),
+        "session_id", "opening.car_id", "opening.team", "opening.driver_id",
         "coalesce(opening.session_type, 'RACE') AS session_type",
         "coalesce(opening.scenario, 'RACE_DRY') AS scenario",
-        *("started_at", "ended_at", "laps_completed"),
+        "started_at", "ended_at", "laps_completed",
     )
 
 

@@ -15,8 +15,8 @@ from kerbline.sources.tables import SCHEMAS
 from kerbline.stores import documents
 
 REPORT_COLUMNS = (
-    *("bad_line_count", "total_processed", "valid_count", "rejected_count"),
-    *("inserted_count", "duplicate_skipped_count", "sessions_upserted", "anomalies_upserted"),
+    "bad_line_count", "total_processed", "valid_count", "rejected_count",
+    "inserted_count", "duplicate_skipped_count", "sessions_upserted", "anomalies_upserted",
 )
 
 

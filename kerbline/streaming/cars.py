@@ -97,7 +97,7 @@ def finished_laps(batch: Batch, tracked: DataFrame) -> DataFrame:
     totals = union_all([contributions, batch.recall(OPEN_LAPS)]).groupBy(*CAR_KEY, "lap").agg(*named(merged))
     batch.remember(OPEN_LAPS, totals)
     return totals.where("closing IS NOT NULL").selectExpr(
-        *(*CAR_KEY, "lap AS completed_lap", "closing.*", "messages", *LAP_PEAKS),
+        *CAR_KEY, "lap AS completed_lap", "closing.*", "messages", *LAP_PEAKS,
         *(f"{name} / messages AS {name}" for name in LAP_MEANS),
     )
 

@@ -84,10 +84,10 @@ def live_lap_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def predictions(batch: Batch) -> DataFrame:
         return signals.with_lap_prediction(cars.finished_laps(batch, cars.track_stints(batch))).select(
-            *(*_TICK, "completed_lap", "target_lap_number"),
-            *("average_speed", "max_speed", "average_g_force", "average_downforce"),
-            *("tire_temp_avg", "tire_temp_max", "tire_wear_avg", "tire_wear_max"),
-            *("fuel_remaining_pct", "previous_lap_time_sec", "predicted_lap_time_sec"),
+            *_TICK, "completed_lap", "target_lap_number",
+            "average_speed", "max_speed", "average_g_force", "average_downforce",
+            "tire_temp_avg", "tire_temp_max", "tire_wear_avg", "tire_wear_max",
+            "fuel_remaining_pct", "previous_lap_time_sec", "predicted_lap_time_sec",
         )
 
     return _follow_cars(spark, data_dir, "lap_predictions", predictions)

@@ -157,8 +157,8 @@ def open_envelopes(signals: DataFrame) -> DataFrame:
     """Published signals as one flat table. The columns of other signal types are null."""
     opened = signals.selectExpr(*MESSAGE_KEY, f"inline(array(from_json(envelope, {literal(ENVELOPE_TYPE)})))")
     return opened.select(
-        *(*MESSAGE_KEY, "signal_type", "session_id", "car_id", "event_id"),
-        *("anomaly.anomaly_score", "anomaly.severity"),
-        *("tire_degradation.wear_rate_per_lap", "tire_degradation.remaining_life_laps"),
-        *("target_lap_number", "lap_time_prediction.predicted_lap_time_sec", "model_version"),
+        *MESSAGE_KEY, "signal_type", "session_id", "car_id", "event_id",
+        "anomaly.anomaly_score", "anomaly.severity",
+        "tire_degradation.wear_rate_per_lap", "tire_degradation.remaining_life_laps",
+        "target_lap_number", "lap_time_prediction.predicted_lap_time_sec", "model_version",
     )

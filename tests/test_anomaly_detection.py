@@ -50,7 +50,7 @@ def test_calibration_falls_back_on_train_rows(spark):
     )
     graded = Calibration.fit(scored, "raw").grade(scored.where("raw IN (89, 90, 95, 99, 500)"), "raw")
     assert rows_of(graded, "anomaly_score", "anomaly_label", "anomaly_severity") == [
-        *((0.89, 0, "NORMAL"), (0.9, 0, "LOW"), (0.95, 0, "MEDIUM"), (0.99, 1, "HIGH"), (1.0, 1, "HIGH"))
+        (0.89, 0, "NORMAL"), (0.9, 0, "LOW"), (0.95, 0, "MEDIUM"), (0.99, 1, "HIGH"), (1.0, 1, "HIGH")
     ]
 
 

@@ -10,15 +10,15 @@ DEFINED = [name for name in JOBS if name in statements()]
 
 # Between them, these pass every awkward row through every rule and every ordered computation.
 ON_AWKWARD_ROWS = [
-    *("bronze_file_ingest", "bronze_stream_ingest", "silver_build", "silver_quarantine", "gold_anomaly_summary"),
-    *("schema_validation_errors", "quality_audit_report", "stats_summary", "stats_correlations"),
-    *("store_event_upsert", "store_session_upsert", "store_anomaly_upsert"),
-    *("store_latest_documents", "store_vehicle_kpis", "ingest_gate_stream", "stream_store_append"),
-    *("live_signal_stream", "temporal_split", "ml_dataset_build", "lap_dataset_prepare", "wear_dataset_prepare"),
-    *("race_config_check", "plan_input_check", "plan_rule_check", "stint_timeline", "plan_lap_projection"),
-    *("plan_enumeration_audit", "plan_enumeration", "strategy_search"),
-    *("run_total_violations", "run_lap_violations", "run_stint_violations", "run_pit_violations"),
-    *("run_verdicts", "run_violation_categories", "run_ranking", "run_lap_details"),
+    "bronze_file_ingest", "bronze_stream_ingest", "silver_build", "silver_quarantine", "gold_anomaly_summary",
+    "schema_validation_errors", "quality_audit_report", "stats_summary", "stats_correlations",
+    "store_event_upsert", "store_session_upsert", "store_anomaly_upsert",
+    "store_latest_documents", "store_vehicle_kpis", "ingest_gate_stream", "stream_store_append",
+    "live_signal_stream", "temporal_split", "ml_dataset_build", "lap_dataset_prepare", "wear_dataset_prepare",
+    "race_config_check", "plan_input_check", "plan_rule_check", "stint_timeline", "plan_lap_projection",
+    "plan_enumeration_audit", "plan_enumeration", "strategy_search",
+    "run_total_violations", "run_lap_violations", "run_stint_violations", "run_pit_violations",
+    "run_verdicts", "run_violation_categories", "run_ranking", "run_lap_details",
 ]
 
 
