@@ -131,9 +131,11 @@ def fit_ensembles(
     def fit(name: str, target: str) -> Model:
         return ESTIMATORS[name](labelCol=target, predictionCol=predicted(target), **settings[name]).fit(examples)
 
-    fits = {(name, target): partial(fit, name, target) for name in settings for target in targets}
+    # Boosting is a long chain of short jobs. It starts first, and the forests take turns beside it.
+    kinds = sorted(settings, key=lambda name: name != "gradient_boosting")
+    fits = {(name, target): partial(fit, name, target) for name in kinds for target in targets}
     try:
-        models = concurrently(train.sparkSession, fits)
+        models = concurrently(train.sparkSession, fits, at_once=len(targets) + 1)
     finally:
         examples.unpersist()
     return [

@@ -56,8 +56,10 @@ def task_slots(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def concurrently(spark: SparkSession, actions: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
+def concurrently(
+    spark: SparkSession, actions: Mapping[Name, Callable[[], Result]], at_once: int = 8
+) -> dict[Name, Result]:
     """Submit independent Spark actions together, so that one fills the cores another leaves idle."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
         return {name: future.result() for name, future in running.items()}

@@ -32,6 +32,14 @@ CASES = [
     ),
     (json.dumps(event(1))[:-1] + ', "throttle": 200}', {("throttle", "maximum")}),
     (json.dumps(event(1))[:-1] + ', "brake": 1e999}', {("brake", "maximum")}),
+    (json.dumps(event(1))[:-1] + r', "t\u0065am" : 7}', {("team", "type")}),
+    (event(1, team=[], brake="NaN"), {("team", "type"), ("brake", "type")}),
+    (event(1, brake=""), {("brake", "type")}),
+    (event(1, tires=[]), {("tires", "type")}),
+    (event(1, brake=float("nan")), {("root", "type")}),
+    (json.dumps(event(1))[:-1] + ', "unknown": [1 2]}', {("root", "type")}),
+    (json.dumps(event(1)) + ",{}", {("root", "type")}),
+    (json.dumps(event(1)) + '], "pair": [{}', {("root", "type")}),
     (json.dumps(event(1)) * 2, {("root", "type")}),
     (json.dumps([event(1)]), {("root", "type")}),
     (" \r", set()),
