@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -80,26 +82,38 @@ def summarize_laps(silver: DataFrame) -> DataFrame:
     )
 
 
-def lap_table(laps: DataFrame) -> DataFrame:
-    """The target columns and features of stored lap summaries.
+def _recent_times(car: WindowSpec) -> dict[str, Column]:
+    recent = car.rowsBetween(-HISTORY_LAPS, -1)
+    return {
+        "previous_lap_time_sec": F.lag(TARGET).over(car),
+        "rolling_lap_time_mean": F.avg(TARGET).over(recent),
+        "rolling_lap_time_std": F.coalesce(F.stddev_samp(TARGET).over(recent), F.lit(0.0)),
+    }
 
-    A lap whose number follows no other is described by its own first event. A car's first lap has no
-    history and stands in for it with its own time, so errors on first laps flatter a model.
-    """
 
-    def from_earlier_laps(car: WindowSpec) -> dict[str, Column]:
-        recent = car.rowsBetween(-HISTORY_LAPS, -1)
-        follows = F.lag("lap_number").over(car) + 1 == F.col("lap_number")
-        return {
-            "before": F.when(follows, F.lag("summary").over(car)).otherwise(F.col("opening")),
-            "previous_lap_time_sec": F.coalesce(F.lag(TARGET).over(car), TARGET),
-            "rolling_lap_time_mean": F.coalesce(F.avg(TARGET).over(recent), TARGET),
-            "rolling_lap_time_std": F.coalesce(F.stddev_samp(TARGET).over(recent), F.lit(0.0)),
-        }
+def _recent_times_and_telemetry(car: WindowSpec) -> dict[str, Column]:
+    """A lap whose number follows no other is described by its own first event."""
+    follows = F.lag("lap_number").over(car) + 1 == F.col("lap_number")
+    return {**_recent_times(car), "before": F.when(follows, F.lag("summary").over(car)).otherwise(F.col("opening"))}
 
+
+def _look_back(laps: DataFrame, columns: Callable[[WindowSpec], dict[str, Column]], causal: bool) -> DataFrame:
     followed = Sequences.of(laps, CAR_KEY, ["lap_number"]).compute(
-        laps, Neighbours(from_earlier_laps, before=HISTORY_LAPS), Running({"driven": ("sum", TARGET)}, inclusive=False)
-    )
-    return derive(followed, {"elapsed_session_time_sec": "coalesce(driven, 0D)"}).select(
-        *TARGET_COLUMNS, "before.*", *HISTORY_FEATURES
+        laps, Neighbours(columns, before=HISTORY_LAPS), Running({"driven": ("sum", TARGET)}, inclusive=False)
     )
+    stand_ins = {name: f"coalesce({name}, {TARGET})" for name in ("previous_lap_time_sec", "rolling_lap_time_mean")}
+    return derive(followed, {"elapsed_session_time_sec": "coalesce(driven, 0D)", **({} if causal else stand_ins)})
+
+
+def lap_history(lap_times: DataFrame, causal: bool = False) -> DataFrame:
+    """The history features of stored lap times.
+
+    A car's first lap has no history and stands in for it with its own time, which flatters a model on
+    first laps. With `causal` it has nulls instead, which models fill from the train laps.
+    """
+    return _look_back(lap_times, _recent_times, causal).select(*LAP_KEY, *HISTORY_FEATURES)
+
+
+def lap_table(laps: DataFrame, causal: bool = False) -> DataFrame:
+    """The target columns and all features of stored lap summaries. See `lap_history` for `causal`."""
+    return _look_back(laps, _recent_times_and_telemetry, causal).select(*TARGET_COLUMNS, "before.*", *HISTORY_FEATURES)

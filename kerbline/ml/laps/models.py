@@ -25,9 +25,9 @@ from kerbline.operators.reshape import fan_out
 from kerbline.sources.folders import materialize, publish_all
 
 
-def prepare_laps(silver: DataFrame, shares: Shares = DEFAULT_SHARES) -> DataFrame:
+def prepare_laps(silver: DataFrame, shares: Shares = DEFAULT_SHARES, causal: bool = False) -> DataFrame:
     """The lap table, split in order of session, car and lap."""
-    laps = materialize(lap_table(materialize(summarize_laps(silver))))
+    laps = materialize(lap_table(materialize(summarize_laps(silver)), causal))
     return with_split(laps, LAP_KEY, shares, keep_test=True)
 
 

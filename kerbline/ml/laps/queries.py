@@ -18,10 +18,6 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_rows(read_table(spark, data_dir, "bronze_events"))
 
 
-def _lap_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.lap_table(materialize(features.summarize_laps(_silver(spark, data_dir))))
-
-
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.prepare_laps(_silver(spark, data_dir))
 
@@ -33,12 +29,13 @@ def lap_time_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pre_lap_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lap described by the telemetry of the lap before it."""
-    return _lap_table(spark, data_dir).select(*LAP_KEY, *features.PRE_LAP_SUMMARIES)
+    laps = materialize(features.summarize_laps(_silver(spark, data_dir)))
+    return features.lap_table(laps).select(*LAP_KEY, *features.PRE_LAP_SUMMARIES)
 
 
 def lap_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time, recent mean and spread, and total of the laps before every lap."""
-    return _lap_table(spark, data_dir).select(*LAP_KEY, *features.HISTORY_FEATURES)
+    return features.lap_history(materialize(lap_time_targets(spark, data_dir).select(*LAP_KEY, TARGET)))
 
 
 def lap_dataset_prepare(spark: SparkSession, data_dir: str) -> DataFrame:

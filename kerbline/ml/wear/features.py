@@ -72,7 +72,7 @@ def pairing_report(silver: DataFrame, horizon: int = HORIZON_EVENTS) -> DataFram
 
 
 def wear_table(silver: DataFrame, horizon: int = HORIZON_EVENTS) -> DataFrame:
-    """The identifiers, features and targets of the horizon pairs."""
+    """The identifiers, features and targets of the horizon pairs. Silver measures that are not given are left out."""
 
     def recent_wear(session: WindowSpec) -> dict[str, Column]:
         return {
@@ -83,4 +83,5 @@ def wear_table(silver: DataFrame, horizon: int = HORIZON_EVENTS) -> DataFrame:
     sessions = Sequences.of(silver, ["session_id"], TIME_ORDER)
     followed = sessions.compute(horizon_pairs(silver, horizon), Neighbours(recent_wear, before=RECENT_EVENTS))
     defaults = {name: literal(value) for name, value in DEFAULT_MEASURES.items() if name not in silver.columns}
-    return derive(followed, WHEEL_SUMMARIES | defaults).select("event_id", *CAR_KEY, "event_ts", *FEATURES, *TARGETS)
+    features = [name for name in FEATURES if name in silver.columns or name not in SILVER_MEASURES]
+    return derive(followed, WHEEL_SUMMARIES | defaults).select("event_id", *CAR_KEY, "event_ts", *features, *TARGETS)

@@ -54,7 +54,7 @@ def wear_horizon_pairs(spark: SparkSession, data_dir: str, horizon: int = HORIZO
 
 def wear_dataset_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The horizon pairs with their backward-looking wear features and their split."""
-    return _prepared(spark, data_dir).select(
+    return models.prepare_wear(_tire_events(spark, data_dir)).select(
         "event_id", *CAR_KEY, "split",
         *per_wheel("tire_wear"), *features.WHEEL_SUMMARIES, *per_wheel("previous_wear_delta"), *TARGETS,
     )
@@ -69,7 +69,8 @@ def wear_feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wear_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well no wear and recent wear predict future wear, per wheel and split."""
-    return models.by_wheel(measure(_prepared(spark, data_dir), models.BASELINES, TARGETS))
+    rows = models.prepare_wear(_tire_events(spark, data_dir))
+    return models.by_wheel(measure(rows, models.BASELINES, TARGETS))
 
 
 def wear_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

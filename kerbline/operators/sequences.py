@@ -8,8 +8,10 @@ and one value per piece for `Running`. Results equal those of the plain window w
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -172,11 +174,28 @@ def with_row_numbers(rows: DataFrame, order: Sequence[str], name: str = "row_no"
 
 
 def positions_at(rows: DataFrame, order: Sequence[str], row_numbers: Iterable[int]) -> dict[int, Column]:
-    """For a few row numbers, the `order` columns of that row as a constant struct to compare rows with."""
+    """For a few row numbers, the `order` columns of that row as a constant struct to compare rows with.
+
+    The sizes of the pieces, at most MAX_PIECES, tell which ones hold these rows. Only those are sorted.
+    """
     positions = rows.select(*order)
-    wanted = with_row_numbers(positions, order).where(F.col("row_no").isin(list(row_numbers)))
-    found = wanted.select("row_no", F.to_json(F.struct(*order), _EXACT_TIMES)).collect()
-    return {row_no: F.from_json(F.lit(position), positions.schema, _EXACT_TIMES) for row_no, position in found}
+    piece = Sequences.of(positions, [], order).piece
+    in_pieces = positions.withColumn(_PIECE, F.lit(0) if piece is None else piece)
+    sizes = [(0, None)] if piece is None else sorted(in_pieces.groupBy(_PIECE).count().collect())
+    rows_before = [0, *accumulate(size for _, size in sizes[:-1])]
+
+    wanted = {}
+    for row_no in row_numbers:
+        index = bisect_left(rows_before, row_no) - 1
+        wanted[sizes[index][0], row_no - rows_before[index]] = row_no
+    found = (
+        in_pieces.where(F.col(_PIECE).isin([piece for piece, _ in wanted]))
+        .withColumn("_place", F.row_number().over(Window.partitionBy(_PIECE).orderBy(*order)))
+        .where(F.col("_place").isin([place for _, place in wanted]))
+        .select(F.struct(_PIECE, "_place"), F.to_json(F.struct(*order), _EXACT_TIMES))
+    )
+    texts = {tuple(spot): text for spot, text in found.collect()}
+    return {row_no: F.from_json(F.lit(texts[spot]), positions.schema, _EXACT_TIMES) for spot, row_no in wanted.items()}
 
 
 def _piece_rows(rows: DataFrame, total: int) -> int:

@@ -96,6 +96,16 @@ def leaderboard_lap_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.lap_traces(ranking.rank_runs(_judged(spark, data_dir)), read_records(spark, data_dir))
 
 
+def leaderboard_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why every ranked run stands behind the one ahead of it."""
+    return ranking.explain_ranks(ranking.rank_runs(_judged(spark, data_dir)))
+
+
+def leaderboard_stints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pace, fuel and wear of every stint of every ranked run."""
+    return reports.stint_table(leaderboard_lap_traces(spark, data_dir))
+
+
 def leaderboard_pit_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stops of every ranked run."""
     return reports.pit_stop_table(ranking.rank_runs(_judged(spark, data_dir)))

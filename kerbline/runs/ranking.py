@@ -10,7 +10,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.expressions import derive, named
+from kerbline.functions.expressions import derive, first_match, named, record
 from kerbline.functions.numbers import mean_of
 from kerbline.functions.wheels import per_wheel
 from kerbline.operators.ranking import first_per_group
@@ -22,14 +22,20 @@ LEADERBOARD_COLUMNS = (
     "pit_stop_count", "final_fuel_kg", "avg_final_tire_wear_pct", "warning_count",
 )
 
-# Faster first; then fewer stops, more fuel left and less wear. Key and id settle the rest.
-_RANK_KEY = """struct(total_race_time_sec, pit_stop_count, -final_fuel_kg, round(avg_final_tire_wear_pct, 6),
-    canonical_key, plan_id)"""
+# What orders the runs of a race, each deciding where all before it tie. Lower is better.
+RANK_KEYS = {
+    "race_time": "total_race_time_sec",
+    "stops": "pit_stop_count",
+    "fuel_left": "-final_fuel_kg",
+    "tire_wear": "round(avg_final_tire_wear_pct, 6)",
+    "canonical_key": "canonical_key",
+    "plan_id": "plan_id",
+}
 
 
 def _comparable(judged: DataFrame) -> DataFrame:
     measures = {"canonical_key": canonical_key("stints"), "avg_final_tire_wear_pct": mean_of(per_wheel("final_wear"))}
-    return derive(judged, measures, {"rank_key": _RANK_KEY})
+    return derive(judged, measures, {"rank_key": record(RANK_KEYS)})
 
 
 def rank_runs(judged: DataFrame, keep: int = 10) -> DataFrame:
@@ -39,6 +45,14 @@ def rank_runs(judged: DataFrame, keep: int = 10) -> DataFrame:
     return derive(ranked, {"delta_to_leader_sec": behind}).drop("rank_key")
 
 
+def explain_ranks(ranked: DataFrame) -> DataFrame:
+    """For each ranked run, the key that puts it behind the run ahead, or `leader`, and how far behind it is."""
+    ahead = f"lag({record(RANK_KEYS)}) OVER (PARTITION BY race_id ORDER BY plan_rank)"
+    decided_by = first_match({name: f"{key} != ahead.{name}" for name, key in RANK_KEYS.items()}, otherwise="leader")
+    columns = {"decided_by": decided_by, "interval_sec": "coalesce(total_race_time_sec - ahead.race_time, 0D)"}
+    return derive(ranked, {"ahead": ahead}).select("race_id", "plan_rank", "plan_id", *named(columns))
+
+
 def ranking_summary(judged: DataFrame) -> DataFrame:
     """Per race: its runs, how many are valid and excluded, and the leader if there is one."""
     totals = {

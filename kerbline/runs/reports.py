@@ -40,6 +40,21 @@ def lap_traces(ranked: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def stint_table(traces: DataFrame) -> DataFrame:
+    """The stints of `lap_traces` as they were driven: their laps, pace, fuel and wear."""
+    totals = {
+        "end_lap": "max(race_lap)",
+        "avg_lap_sec": "avg(lap_time_sec)",
+        "ending_fuel": "max_by(fuel_remaining_kg, race_lap)",
+        "ending_wear": "max_by(avg_tire_wear, race_lap)",
+        "avg_wear": "avg(avg_tire_wear)",
+    }
+    stints = derive(traces, {"start_lap": "race_lap - tire_age_laps + 1"})
+    return stints.groupBy("race_id", "plan_rank", "plan_id", "stint_number", "compound", "start_lap").agg(
+        *named(totals)
+    )
+
+
 def pit_stop_table(ranked: DataFrame) -> DataFrame:
     """The stops of the ranked runs, numbered in list order."""
     stops = ranked.selectExpr("race_id", "plan_rank", "plan_id", "posexplode(pit_stops) AS (place, stop)")

@@ -5,6 +5,7 @@ from kerbline.lake.silver import silver_rows
 from kerbline.ml.dataset.build import build_dataset, load_dataset
 from kerbline.ml.dataset.checks import check_dataset
 from kerbline.ml.dataset.features import feature_table
+from kerbline.ml.laps.features import lap_history
 from kerbline.ml.scaling import fit_median_scalers
 from kerbline.ml.split import Shares, with_split
 from kerbline.ml.wear.features import horizon_pairs, pairing_report
@@ -79,3 +80,9 @@ def test_pairs_follow_the_horizon_and_stay_with_their_car(silver):
     pairs = dict(rows_of(horizon_pairs(silver, horizon=3), "event_id", "future_wear_delta_fl"))
     assert rows_of(pairing_report(silver, horizon=3)) == [(20, len(pairs), 5)]
     assert (pairs["e0000"], pairs["e0006"]) == (0.3, 0.5) and "e0007" not in pairs
+
+
+def test_a_causal_history_never_uses_a_laps_own_time(spark):
+    columns = "session_id string, car_id string, lap_number int, lap_time_sec double"
+    laps = small_table(spark, [("S", "K", 1, 60.0), ("S", "K", 5, 70.0)], columns)
+    assert rows_of(lap_history(laps, causal=True), "lap_number", "previous_lap_time_sec") == [(1, None), (5, 60.0)]

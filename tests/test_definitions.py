@@ -1,8 +1,11 @@
 """Every job whose result SQL can state is compared with that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from kerbline.definitions import statements
+from kerbline.operators.sequences import PIECE_ROWS_SETTING
 from tests.support.compare import assert_matches_definition
 from tests.support.jobs import JOBS
 
@@ -22,11 +25,26 @@ ON_AWKWARD_ROWS = [
 ]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(spark, medium_data, name):
-    assert_matches_definition(JOBS[name](spark, medium_data), name, medium_data)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, medium_data, awkward_data):
+    """The selected comparisons, started several at a time: on tables this small a job mostly waits."""
+    cutting = spark.newSession()
+    cutting.conf.set(PIECE_ROWS_SETTING, "3")
+    inputs = {"tables": (spark, medium_data), "awkward rows in cut groups": (cutting, awkward_data)}
+
+    def compare(name, on):
+        session, data_dir = inputs[on]
+        assert_matches_definition(JOBS[name](session, data_dir), name, data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["on"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", ON_AWKWARD_ROWS)
-def test_job_matches_on_awkward_rows_in_cut_groups(spark, awkward_data, tiny_pieces, name):
-    assert_matches_definition(JOBS[name](spark, awkward_data), name, awkward_data)
+@pytest.mark.parametrize(
+    ("name", "on"),
+    [*((name, "tables") for name in DEFINED), *((name, "awkward rows in cut groups") for name in ON_AWKWARD_ROWS)],
+)
+def test_job_matches_its_definition(comparisons, name, on):
+    comparisons[name, on].result()

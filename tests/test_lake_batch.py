@@ -5,7 +5,7 @@ import pytest
 
 from kerbline.cli import main
 from kerbline.lake.batch import run_batch
-from kerbline.lake.bronze import read_bronze, to_json_twins
+from kerbline.lake.bronze import ingest_lines, read_bronze, to_json_twins
 from kerbline.sources.folders import write_table
 from kerbline.sources.landing import read_landing
 from tests.support.compare import rows_of
@@ -58,6 +58,12 @@ def test_an_empty_upload_gives_an_empty_lake(spark, tmp_path):
     assert run_batch(spark, str(tmp_path / "empty.jsonl"), str(tmp_path / "lake")) == dict.fromkeys(COUNTS, 0)
 
 
+def test_a_strict_ingest_stops_at_a_bad_line(spark, landing, tmp_path):
+    with pytest.raises(ValueError, match=r"Line 22, in .*a\.jsonl"):
+        ingest_lines(read_landing(spark, landing), str(tmp_path / "lake"), strict=True)
+    assert not (tmp_path / "lake").exists()
+
+
 def test_an_unknown_layer_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="platinum"):
         run_batch(spark, str(tmp_path), str(tmp_path), "platinum")
