@@ -21,8 +21,12 @@ from pyspark.sql.types import ArrayType
 from kerbline.session import task_slots
 
 PIECE_ROWS_SETTING = "spark.kerbline.pieceRows"
-MIN_PIECE_ROWS = 50_000
+
+# Smaller pieces, or a table of fewer of them, are not worth the extra passes.
+MIN_PIECE_ROWS = 32_768
 MIN_PIECES = 4
+
+# These bound the sample, the cuts that are collected, and the totals that are broadcast.
 MAX_PIECES = 20_000
 SAMPLES_PER_PIECE = 20
 
@@ -199,10 +203,10 @@ def positions_at(rows: DataFrame, order: Sequence[str], row_numbers: Iterable[in
 
 
 def _piece_rows(rows: DataFrame, total: int) -> int:
-    """The rows to aim for in a piece: half of an even share of a shuffle, unless the session sets it."""
+    """The rows to aim for in a piece: a quarter of an even share of a shuffle, unless the session sets it."""
     spark = rows.sparkSession
     tasks = max(task_slots(spark), MIN_PIECES)
-    wanted = spark.conf.get(PIECE_ROWS_SETTING, None) or max(MIN_PIECE_ROWS, total // (2 * tasks))
+    wanted = spark.conf.get(PIECE_ROWS_SETTING, None) or max(MIN_PIECE_ROWS, total // (4 * tasks))
     return max(int(wanted), total // MAX_PIECES + 1)
 
 

@@ -23,6 +23,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Inferring constraints from those rule tables takes longer than many a micro-batch, and prunes nothing.
     "spark.sql.constraintPropagation.enabled": "false",
+    # A cycle reports what it landed from the progress of its micro-batches, and a backlog takes many.
+    "spark.sql.streaming.numRecentProgressUpdates": "10000",
 }
 
 PREFERRED_SETTINGS = {

@@ -1,4 +1,4 @@
-"""Jobs that judge each message alone: the ingest gate and the unchecked document log."""
+"""Jobs that check each message alone: the ingest gate and the unchecked document log."""
 
 from __future__ import annotations
 

@@ -185,7 +185,7 @@ def _plan_tables() -> dict[str, list[dict]]:
         race("one stint", total_laps=5, min_stint_laps=5, weather_mode="Mixed"),
         race("to the canvas", total_laps=260, starting_fuel=600.0, max_tire_wear=100.0, min_stint_laps=100),
         race("thirsty", total_laps=9, starting_fuel=17.0),
-        race("huge", total_laps=30, min_stint_laps=1, weather_mode="MIXED"),
+        race("huge", total_laps=30, min_stint_laps=1, max_stops=4, weather_mode="MIXED"),
         race(""),
         *(race(f"bad {name}", **{name: 0}) for name in ("total_laps", "min_stint_laps", "pit_step_laps")),
         *(race(f"bad {name}", **{name: NAN}) for name in ("starting_fuel", "pit_stop_loss_sec", "max_tire_wear")),
