@@ -81,13 +81,12 @@ def audit_runs(runs: DataFrame, records: DataFrame, folder: str) -> dict[str, Da
     """Write and return `verdicts`, `warnings`, and `violations` in order of run, lap, category and rule."""
     runs = materialize(runs)
     by_rule, warnings = materialize(rule_violations(runs, records)), run_warnings(runs, records)
-    ordered = derive(all_violations(runs, by_rule), {"position": record(VIOLATION_ORDER)}).orderBy(
-        "plan_id", "position", "record_no"
-    )
+    placed = derive(all_violations(runs, by_rule), {"position": record(VIOLATION_ORDER)})
+    ordered = placed.orderBy("plan_id", "position", "record_no").drop("position")
     verdicts = with_verdicts(runs, by_rule, warnings).select(
         "plan_id", "race_id", "valid", "severity", "violation_count", "warning_count", "first_constraint_id"
     )
-    return publish_all({"verdicts": verdicts, "violations": ordered.drop("position"), "warnings": warnings}, folder)
+    return publish_all({"verdicts": verdicts, "violations": ordered, "warnings": warnings}, folder)
 
 
 def violations_by_category(runs: DataFrame, by_rule: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -67,7 +67,7 @@ def _listed(rows: DataFrame, *lists: str, record_no: str = "NULL") -> DataFrame:
     return rows.selectExpr("plan_id", f"int({record_no}) AS record_no", f"inline({found})")
 
 
-def violations_of(rows: DataFrame, rules: Iterable[Rule], record_no: str = "NULL") -> DataFrame:
+def violations_of(rows: DataFrame, rules: Sequence[Rule], record_no: str = "NULL") -> DataFrame:
     """One row per row and broken rule. Most rows break none and are dropped before any list is built."""
     return _listed(rows.where(any_of(rule.broken for rule in rules)), _found(rules), record_no=record_no)
 
@@ -77,9 +77,8 @@ def _not_finite(category: str, value: str, lap: str = "NULL", wheel: str | None
 
 
 def _negative(category: str, constraint_id: str, severity: str, value: str, wheel: str | None = None) -> Rule:
-    return Rule(
-        category, constraint_id, severity, f"{value} < 0 AND {is_finite(value)}", value, "'>= 0'", "race_lap", wheel
-    )
+    broken = f"{value} < 0 AND {is_finite(value)}"
+    return Rule(category, constraint_id, severity, broken, value, "'>= 0'", "race_lap", wheel)
 
 
 def _worn_out(constraint_id: str, value: str, lap: str, wheel: str) -> Rule:

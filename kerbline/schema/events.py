@@ -97,9 +97,8 @@ def _parse(rows: DataFrame, text: str) -> DataFrame:
         for name in _members_of("")
         if _members_of(name)
     }
-    return derive_once(
-        derive_once(rows, "document", json.parse_members(text, _members_of(""))), "nested", record(inner)
-    )
+    documents = derive_once(rows, "document", json.parse_members(text, _members_of("")))
+    return derive_once(documents, "nested", record(inner))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

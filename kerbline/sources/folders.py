@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,6 +58,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _writer(rows: DataFrame, mode: str, partition_by: Sequence[str], dynamic: bool = False) -> DataFrameWriter:
+    options = {"compression": "snappy", "partitionOverwriteMode": "dynamic" if dynamic else "static"}
+    return rows.write.mode(mode).options(**options).partitionBy(*partition_by)
+
+
 def write_table(
     rows: DataFrame,
     folder: str,
@@ -72,8 +77,7 @@ def write_table(
     rows = rows.observe(written, F.expr("count(*) AS row_count"))
     if sort_by:
         rows = rows.sortWithinPartitions(*partition_by, *sort_by)
-    writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
-    writer.parquet(f"{folder}/{name}", partitionBy=list(partition_by) or None, compression="snappy")
+    _writer(rows, mode, partition_by, keep_other_partitions).parquet(f"{folder}/{name}")
     return written.get["row_count"]
 
 
@@ -85,7 +89,7 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, int]
 
 def publish(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a table and return what it now holds."""
-    write_table(rows, folder, name, partition_by=partition_by)
+    _writer(rows, "overwrite", partition_by).parquet(f"{folder}/{name}")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}").select(*rows.columns)
 
 

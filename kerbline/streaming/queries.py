@@ -61,10 +61,13 @@ def live_session_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed and tire temperature over each car's last five accepted messages."""
-    features = ("rolling_count", "rolling_speed_avg", "rolling_speed_delta", "rolling_temp_avg", "rolling_temp_rate")
-    return _follow_cars(
-        spark, data_dir, "rolling", lambda batch: cars.rolling_features(batch).select(*_TICK, *features)
-    )
+
+    def features(batch: Batch) -> DataFrame:
+        return cars.rolling_features(batch).select(
+            *_TICK, "rolling_count", "rolling_speed_avg", "rolling_speed_delta", "rolling_temp_avg", "rolling_temp_rate"
+        )
+
+    return _follow_cars(spark, data_dir, "rolling_features", features)
 
 
 def live_wear_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
