@@ -26,7 +26,7 @@ from kerbline.llm.storage import bounded_sample, stored
 from kerbline.llm.words import Words
 from kerbline.sources.folders import read_settings, write_settings
 
-STEM_BYTES = (4, 5, 6)
+STEM_BYTES = (4, 6, 8)
 
 # Added to a text's length, so that one word does not decide a text of three.
 _PRIOR_WORDS = 50
