@@ -88,7 +88,7 @@ def _record_id(page_id: str) -> Column:
 
 def _records(spark: SparkSession, path: str, record_type: str, *blocks: str) -> DataFrame:
     columns = ["record_type", "record_id", "refers_to", "target_uri", "headers", *blocks]
-    records = read_warc(spark, path, columns).where(F.col("record_type") == record_type)
+    records = read_warc(spark, path, columns, where=F.col("record_type") == record_type)
     page_id = F.try_element_at("headers", F.lit(PAGE_ID_FIELD.lower())).try_cast("long")
     return records.withColumn("page_id", page_id).drop("headers", "record_type")
 

@@ -67,15 +67,23 @@ def register(spark: SparkSession) -> None:
 
 
 def read_warc(
-    spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMNS), partition_bytes: int = PARTITION_BYTES
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = tuple(COLUMNS),
+    where: Column | str = "true",
+    partition_bytes: int = PARTITION_BYTES,
 ) -> DataFrame:
     """The records of one archive, or of all .warc and .warc.gz files below a folder. A broken file is an error.
 
     Spark does not tell Python sources which columns a query uses, so name them here to skip the blocks.
+    Only `where` is pushed down. Spark 4.1 keeps the predicates last pushed into a loaded Python source for
+    all later queries on it, so with `format("warc")` itself, load anew for each condition.
     """
     register(spark)
     schema = ", ".join(f"{name} {COLUMNS[name]}" for name in columns)
-    return spark.read.format("warc").schema(schema).option("partitionBytes", partition_bytes).load(path)
+    records = spark.read.format("warc").schema(schema).option("partitionBytes", partition_bytes).load(path)
+    # No later filter moves below one that is not deterministic.
+    return records.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, path: str, compression_level: int = 3, file_bytes: int = FILE_BYTES) -> None:
