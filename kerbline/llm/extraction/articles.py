@@ -73,14 +73,16 @@ def _template(slots: str | None) -> Template:
 
 
 def article_text(page: Page, template: Template) -> str:
-    furniture = _furniture(page)
-    body = _body(page, template, furniture)
+    furniture, containers = _furniture(page), _containers(page)
+    body = _body(page, template, furniture, containers)
     if body is None:
         return ""
     region = _region(body, template)
-    # Records that repeat after the body, such as comments and teasers, are not part of it.
+    # Records that repeat after the body's last paragraph, such as comments and teasers, are not part of it.
+    own = [(number, block) for number, block in enumerate(page.blocks) if containers[block.element] is body]
+    last = max((number for number, block in own if block.token not in template), default=body.end)
     for element in page.elements:
-        if element.parent in furniture or (element.first >= body.end and _is_record(element, body, template)):
+        if element.parent in furniture or (element.first > last and _is_record(element, body, template)):
             furniture.add(element)
 
     inside = page.blocks[region.first : region.end]
@@ -111,14 +113,21 @@ def _furniture(page: Page) -> set[Element]:
     return furniture
 
 
-def _body(page: Page, template: Template, furniture: set[Element]) -> Element | None:
-    """The container whose own paragraphs weigh most. A slot weighs what it holds on the host's mean page."""
+def _containers(page: Page) -> dict[Element, Element]:
+    """For every element, the container of whose text it is a part; that may be itself."""
     instances = Counter((element.parent, element.token) for element in page.elements)
-    containers, declared = {}, set()
+    containers = {}
     for element in page.elements:
         one_of_many = element.leaf and (element.tag == "li" or instances[element.parent, element.token] > 1)
         is_part = element.tag in PROSE_TAGS or element.tag in GROUPING_TAGS or one_of_many
         containers[element] = containers[element.parent] if is_part else element
+    return containers
+
+
+def _body(page: Page, template: Template, furniture: set[Element], containers: dict) -> Element | None:
+    """The container whose own paragraphs weigh most. A slot weighs what it holds on the host's mean page."""
+    declared = set()
+    for element in page.elements:
         if element.tag in ("article", "main") or element.parent in declared:
             declared.add(element)
     declared.update(containers[element] for element in page.elements if element.tag == "h1")
