@@ -60,6 +60,12 @@ def derive(rows: DataFrame, *layers: Mapping[str, str]) -> DataFrame:
     return rows
 
 
+def with_defaults(rows: DataFrame, defaults: Mapping[str, float]) -> DataFrame:
+    """Fill columns that a table lacks, or that are null because some of its files lack them."""
+    own = {name: name if name in rows.columns else "NULL" for name in defaults}
+    return derive(rows, {name: f"coalesce({own[name]}, {literal(value)})" for name, value in defaults.items()})
+
+
 def derive_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
     """Add a costly column that later filters read instead of computing it again.
 

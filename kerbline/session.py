@@ -12,27 +12,22 @@ from pyspark.sql import SparkSession
 Name = TypeVar("Name")
 Result = TypeVar("Result")
 
-REQUIRED_SETTINGS = {
-    # A JSON object may repeat a key; its last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    # A race or a run may hold much of a table, so joins on them must split hot partitions.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM interprets methods above this size. Wide rule tables run several times faster in smaller ones.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Inferring constraints from those rule tables takes longer than many a micro-batch, and prunes nothing.
-    "spark.sql.constraintPropagation.enabled": "false",
-    # A cycle reports what it landed from the progress of its micro-batches, and a backlog takes many.
-    "spark.sql.streaming.numRecentProgressUpdates": "10000",
-}
+# What results depend on: a JSON object may repeat a key, and its last value counts.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
+# What only makes the jobs faster. Sessions that are built elsewhere may want these too.
 PREFERRED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A race or a run may hold much of a table, so joins on them must split hot partitions.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM interprets methods above this size. Wide rule tables run several times faster in smaller ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Inferring constraints from those rule tables takes longer than many a micro-batch, and prunes nothing.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
@@ -40,8 +35,6 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings to a session that was built elsewhere."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    # Event tables have a folder per session, and by default Spark lists each in a task of its own.
-    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", task_slots(spark))
     return spark
 
 
@@ -50,7 +43,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("kerbline").config(map={**PREFERRED_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return configure(builder.getOrCreate())
+    spark = configure(builder.getOrCreate())
+    # Event tables have a folder per session, and by default Spark lists each in a task of its own.
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", task_slots(spark))
+    return spark
 
 
 def task_slots(spark: SparkSession) -> int:

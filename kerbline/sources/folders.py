@@ -9,7 +9,9 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -30,6 +32,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return path
+
+
+def path_depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root of its file system to a folder, or to the folder that a file is in."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).depth() - (not file_system.isDirectory(location))
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -37,17 +51,30 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not context.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="kerbline-"))
+    context.setCheckpointDir(_until_exit(spark, tempfile.mkdtemp(prefix="kerbline-")))
     return context.getCheckpointDir()
 
 
+def _until_exit(spark: SparkSession, own_folder: str) -> str:
+    file_system, location = _locate(spark, own_folder)
+    file_system.deleteOnExit(location)
+    return own_folder
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder below spark.checkpoint.dir that lasts as long as this application."""
-    path = f"{_shared_root(spark)}/kerbline-{label}-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+    return _until_exit(spark, make_folder(spark, f"{_shared_root(spark)}/kerbline-{label}-{uuid.uuid4().hex}"))
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A scratch folder that is removed again as soon as the block ends."""
+    path = scratch_folder(spark, label)
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -101,14 +128,18 @@ def publish_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataF
 
 def write_settings(spark: SparkSession, settings: Mapping, folder: str, name: str) -> None:
     """Replace a small JSON document, such as the fitted constants of a model."""
-    document = spark.range(1, numPartitions=1).select(F.lit(json.dumps(settings, default=str)))
-    document.write.mode("overwrite").text(f"{folder}/{name}")
+    for file, text in (("settings.json", json.dumps(settings, default=str)), ("_SUCCESS", "")):
+        file_system, location = _locate(spark, f"{folder}/{name}/{file}")
+        with closing(file_system.create(location)) as stream:
+            stream.write(text.encode())
 
 
 def read_settings(spark: SparkSession, folder: str, name: str) -> dict:
     if not exists(spark, f"{folder}/{name}/_SUCCESS"):
         raise FileNotFoundError(f"No saved {name} in {folder}")
-    return json.loads(spark.read.text(f"{folder}/{name}").first().value)
+    file_system, location = _locate(spark, f"{folder}/{name}/settings.json")
+    with closing(file_system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
 
 
 @dataclass(frozen=True)
@@ -116,6 +147,7 @@ class BatchTable:
     """A table that grows by numbered batches, each in its own `batch_id=` folder.
 
     Writing a batch again replaces it, so a batch that is repeated after a stop adds no second copy.
+    Ids start at 0 and have no gaps.
     """
 
     spark: SparkSession
@@ -124,11 +156,24 @@ class BatchTable:
     def write(self, rows: DataFrame, batch_id: int, **layout: Sequence[str]) -> int:
         return write_table(rows, self.path, f"batch_id={batch_id}", **layout)
 
-    def completed(self) -> list[int]:
-        """The ids of the batches whose write has finished, ascending."""
-        file_system, markers = _locate(self.spark, f"{self.path}/batch_id=*/_SUCCESS")
-        folders = [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ()]
-        return sorted(int(name.removeprefix("batch_id=")) for name in folders)
+    def latest(self) -> int:
+        """The id of the last batch whose write has finished, or -1. It is searched for, not listed."""
+
+        def missing(batch_id: int) -> bool:
+            return not exists(self.spark, f"{self.path}/batch_id={batch_id}/_SUCCESS")
+
+        bound = 0
+        while not missing(bound):
+            bound = 2 * bound + 1
+        return bisect_left(range(bound), True, key=missing) - 1
+
+    def write_note(self, note: Mapping, batch_id: int) -> None:
+        """Make a small JSON document the batch, instead of rows."""
+        write_settings(self.spark, note, self.path, f"batch_id={batch_id}")
+
+    def note(self, batch_id: int) -> dict:
+        """A batch's JSON document; an empty one for the id -1."""
+        return read_settings(self.spark, self.path, f"batch_id={batch_id}") if batch_id >= 0 else {}
 
     def read(self, schema: StructType | str | None = None, batch_id: int | None = None) -> DataFrame:
         """All rows with their batch_id, or the rows of one batch. Without a schema the files supply it."""
@@ -137,7 +182,7 @@ class BatchTable:
             return self.spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0))
         return reader.parquet(self.path if batch_id is None else f"{self.path}/batch_id={batch_id}")
 
-    def before(self, batch_id: int, since: int = 0) -> DataFrame | None:
-        """The rows of the earlier batches from `since` on, or None if there are none. Ids have no gaps."""
-        folders = [f"{self.path}/batch_id={earlier}" for earlier in range(max(since, 0), batch_id)]
+    def read_some(self, batch_ids: Iterable[int]) -> DataFrame | None:
+        """The rows of the given batches, or None if none is given."""
+        folders = [f"{self.path}/batch_id={batch_id}" for batch_id in batch_ids]
         return self.spark.read.parquet(*folders) if folders else None
