@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from kerbline.session import task_slots
+from kerbline.sources.folders import materialize
 
 PIECE_ROWS_SETTING = "spark.kerbline.pieceRows"
 
@@ -160,7 +161,8 @@ class Running:
         position = F.struct(*sequences.order)
         earlier_pieces = Window.partitionBy(*sequences.keys).orderBy(_PIECE).rowsBetween(Window.unboundedPreceding, -1)
         earlier = [fold.over_frame(F.col(name)).over(earlier_pieces).alias(name) for name, (fold, _) in folds.items()]
-        carried = (
+        # Stored, so that a later step does not plan and compute this one's input twice over.
+        carried = materialize(
             rows.where(F.col(_PIECE).isNotNull())
             .groupBy(sequences.parts)
             .agg(*[fold.over_piece(value, position).alias(name) for name, (fold, value) in folds.items()])
