@@ -10,12 +10,25 @@ from kerbline.functions.texts import folder_name
 CAR_KEY = ("session_id", "car_id")
 LAP_KEY = (*CAR_KEY, "lap_number")
 TIME_ORDER = ("event_ts", "event_id")
-STORAGE_ORDER = ("arrival_seq",)
+
+# Together these tell any two Bronze rows apart. Uploaded rows have no broker time or message position, so
+# they come in reading order; rows from the feed follow in the order of their messages.
+_ARRIVAL = ("broker_time", "source", "msg_partition", "msg_offset", "arrival_seq")
 
 SESSION_FOLDERS = ("session", "date")
 SESSION_FOLDER_COLUMNS = "session string, date string"
 
 
+def arrival_order(bronze: DataFrame) -> list[str]:
+    """The columns that put Bronze rows in arrival order, however they were landed. See also `on_one_clock`."""
+    return [column for column in ("arrived_at", *_ARRIVAL) if column in bronze.columns]
+
+
+def on_one_clock(bronze: DataFrame) -> DataFrame:
+    """Make the time of arrival lead the arrival order, which interleaves the rows of different sources."""
+    return derive(bronze, {"arrived_at": "coalesce(broker_time, landed_at, ingested_at)"})
+
+
 def with_session_folders(events: DataFrame) -> DataFrame:
     """Add the folder columns `session` and `date`.
 

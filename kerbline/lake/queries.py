@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.functions.texts import utc_date
 from kerbline.lake import bronze, gold, silver
 from kerbline.lake.batch import run_batch
 from kerbline.lake.incremental import IncrementalGold, IncrementalSilver, run_cycle
 from kerbline.lake.layout import CAR_KEY, LAP_KEY
 from kerbline.operators.reshape import small_table, union_all
-from kerbline.sources.backfill import in_loads
+from kerbline.sources.backfill import cut_at, in_loads
 from kerbline.sources.feed import MESSAGE_KEY, archived_feed
 from kerbline.sources.folders import materialize, scratch_folder, write_table
 from kerbline.sources.landing import read_landing
@@ -17,6 +20,9 @@ from kerbline.sources.tables import read_table, table_path
 
 SILVER_IDENTIFIERS = ("event_id", "arrival_seq", "session_id", "car_id", "driver_id", "lap_number", "event_ts")
 
+# The values of arrival_seq at which a backfill of the archive starts a new load.
+LOAD_CUTS = (1_000_000_000_000, 1_561_000_000_000, 2_100_000_000_000)
+
 
 def medallion_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch job from landed lines to Gold, and report the rows written per dataset."""
@@ -57,7 +63,7 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the events that Silver rejects, and return each with its reason."""
     lake = scratch_folder(spark, "lake")
     events = read_table(spark, data_dir, "bronze_events")
-    rows = silver.quarantine_rows(silver.rejected_events(events, silver.accepted_events(events)))
+    rows = silver.quarantine_rows(silver.screen(events)[1])
     write_table(rows, lake, "quarantine", mode="append")
     quarantine = spark.read.schema(rows.schema).parquet(f"{lake}/quarantine")
     return quarantine.selectExpr("bigint(arrival_seq) AS arrival_seq", "event_id", "reason")
@@ -68,7 +74,7 @@ def silver_incremental(spark: SparkSession, data_dir: str, loads: int = 3) -> Da
     lake = scratch_folder(spark, "lake")
     layer = IncrementalSilver(spark, lake, known_ids=read_table(spark, data_dir, "seen_events"))
     for load in in_loads(read_table(spark, data_dir, "bronze_events"), "arrival_seq", loads):
-        write_table(load, lake, "bronze", mode="append")
+        write_table(load, lake, bronze.ARCHIVE, mode="append")
         layer.run()
     return layer.rows().select(
         "event_id", "arrival_seq", "session_id", "car_id", "event_ts",
@@ -76,6 +82,21 @@ def silver_incremental(spark: SparkSession, data_dir: str, loads: int = 3) -> Da
     )
 
 
+def silver_load_report(spark: SparkSession, data_dir: str, cuts: Sequence[int] = LOAD_CUTS) -> DataFrame:
+    """Backfill Silver from daily files in loads, run once more with nothing new, and return each run's counts."""
+    lake = scratch_folder(spark, "lake")
+    layer = IncrementalSilver(spark, lake, known_ids=read_table(spark, data_dir, "seen_events"))
+    reports = []
+    for load in cut_at(read_table(spark, data_dir, "bronze_events"), "arrival_seq", cuts):
+        daily = load.selectExpr("*", f"{utc_date('ingested_at')} AS day").repartition("day")
+        write_table(daily, lake, bronze.ARCHIVE, mode="append", partition_by=["day"])
+        reports.append(layer.run_and_count())
+    reports.append(layer.run_and_count())
+    columns = """load_no int, new_files_processed bigint, total_processed bigint, valid_count bigint,
+        quarantine_count bigint, duplicate_count bigint"""
+    return small_table(spark, [(number, *report.values()) for number, report in enumerate(reports, 1)], columns)
+
+
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver rows without their acceleration, for jobs that need no session timeline."""
     return silver.accepted_events(read_table(spark, data_dir, "bronze_events"))
@@ -125,13 +146,13 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
-    """Backfill Gold load by load, and return each lap's figures from all five stored tables."""
+    """Backfill Gold load by load, and return each lap's figures from all five tables, before rounding."""
     layer = IncrementalGold(spark, scratch_folder(spark, "lake"))
     events = materialize(clean_events(spark, data_dir).drop("telemetry", "aerodynamics"))
     for load_id, load in enumerate(in_loads(events, "arrival_seq", loads)):
         layer.refresh(load, load_id)
     fuel = layer.table("fuel_performance").selectExpr(*CAR_KEY, "fuel_consumed AS session_fuel_consumed")
-    anomalies = layer.table("anomaly_summary").groupBy(*LAP_KEY).sum("anomaly_count").toDF(*LAP_KEY, "reported")
+    anomalies = gold.reported_per_lap(layer.table("anomaly_summary"))
     return (
         layer.table("lap_performance")
         .join(layer.table("tire_performance"), list(LAP_KEY))

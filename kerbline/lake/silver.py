@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -16,14 +14,16 @@ from kerbline.lake.bronze import BRONZE_COLUMNS
 from kerbline.lake.layout import (
     SESSION_FOLDER_COLUMNS,
     SESSION_FOLDERS,
-    STORAGE_ORDER,
     TIME_ORDER,
+    arrival_order,
     with_session_folders,
 )
+from kerbline.operators.membership import might_be_among
 from kerbline.operators.ranking import first_per_group
+from kerbline.operators.reshape import union_all
 from kerbline.operators.sequences import Neighbours, Sequences
 from kerbline.session import concurrently
-from kerbline.sources.folders import write_table
+from kerbline.sources.folders import exists, materialize, write_table
 
 # Why an event is rejected, in the order in which the rules are tried. Missing readings pass.
 REJECTION_RULES = {
@@ -40,6 +40,10 @@ REJECTION_RULES = {
     "tire_temp": breaks_wheel_range("tires.tire_temp", -20, 250),
     "tire_wear": breaks_wheel_range("tires.tire_wear", 0, 100),
 }
+_VALID = f"{first_match(REJECTION_RULES)} IS NULL"
+
+# The table in which a lake that is built load by load keeps its counts.
+LOAD_REPORTS = "silver_loads"
 
 # Silver column: the nested object that holds the reading, its name there, and its default.
 READINGS = {
@@ -80,21 +84,36 @@ SILVER_COLUMNS = f"""{BRONZE_COLUMNS}, event_ts timestamp, speed_kmh double, spe
     {SESSION_FOLDER_COLUMNS}"""
 
 
-def accepted_events(bronze: DataFrame, arrival: Sequence[str] = STORAGE_ORDER) -> DataFrame:
+def accepted_events(bronze: DataFrame) -> DataFrame:
     """The first copy of each event among the rows that pass every rule, enriched. Invalid rows claim no id.
 
     Enriching comes first, so that a job reads and shuffles the few readings it uses, not whole structs.
     """
-    return first_per_group(enrich(bronze.where(f"{first_match(REJECTION_RULES)} IS NULL")), ["event_id"], arrival)
+    return first_per_group(enrich(bronze.where(_VALID)), ["event_id"], arrival_order(bronze))
 
 
-def rejected_events(bronze: DataFrame, accepted: DataFrame, arrival: Sequence[str] = STORAGE_ORDER) -> DataFrame:
-    """The other Bronze rows, with their first failing rule or `duplicate` as `reason`.
+def screen(
+    bronze: DataFrame, taken: DataFrame | None = None, ids: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Split whole Bronze rows into the accepted events and the others, which get their `reason`.
 
-    They are told apart by arrival, which is unique, so the copies of one event never meet in a task.
+    `taken` are event_ids that count as accepted already, and `ids` is a cheaper table with those of `bronze`.
+    Repeated ids are found from that column alone. Only the few rows that are invalid or may have such an id
+    are set aside and compared; all others are accepted as they are read, without a shuffle.
     """
-    others = bronze.join(accepted.select(*arrival), list(arrival), "left_anti")
-    return derive(others, {"reason": first_match(REJECTION_RULES, otherwise="duplicate")})
+    claims = union_all([(bronze if ids is None else ids).select("event_id"), taken])
+    repeated = materialize(claims.groupBy("event_id").count().where("count > 1").select("event_id"))
+    doubtful = ~F.expr(_VALID) | might_be_among(repeated)
+    aside, arrival = materialize(bronze.where(doubtful)), arrival_order(bronze)
+
+    firsts = first_per_group(aside.where(_VALID), ["event_id"], arrival)
+    if taken is not None:
+        firsts = firsts.join(taken, "event_id", "left_anti")
+    # Arrival is unique, so the copies of one event never meet in a task. In a struct, its nulls match.
+    position = F.struct(*arrival)
+    others = aside.join(firsts.select(position.alias("kept")), position == F.col("kept"), "left_anti")
+    rejected = derive(others, {"reason": first_match(REJECTION_RULES, otherwise="duplicate")})
+    return enrich(bronze.where(~doubtful).unionByName(firsts)), rejected
 
 
 def quarantine_rows(rejected: DataFrame) -> DataFrame:
@@ -149,16 +168,20 @@ def session_timelines(bronze: DataFrame) -> Sequences:
     return Sequences.of(derive(bronze, {"event_ts": instant("event_time")}), ["session_id"], TIME_ORDER)
 
 
-def silver_rows(bronze: DataFrame, arrival: Sequence[str] = STORAGE_ORDER) -> DataFrame:
+def silver_rows(bronze: DataFrame) -> DataFrame:
     """Validate, deduplicate and enrich Bronze events."""
-    return session_timelines(bronze).compute(accepted_events(bronze, arrival), Neighbours(acceleration, before=1))
+    return session_timelines(bronze).compute(accepted_events(bronze), Neighbours(acceleration, before=1))
 
 
-def build_silver(bronze: DataFrame, lake: str, arrival: Sequence[str] = STORAGE_ORDER) -> dict[str, int]:
+def build_silver(bronze: DataFrame, lake: str) -> dict[str, int]:
     """Replace the table `silver`, append the rejected rows to `quarantine`, and return the counts."""
+    if exists(bronze.sparkSession, f"{lake}/{LOAD_REPORTS}"):
+        raise ValueError(f"The Silver table of {lake} is kept load by load; rebuild it into another folder")
+    steps = {"screened": lambda: screen(bronze), "sessions": lambda: session_timelines(bronze)}
+    (accepted, rejected), sessions = concurrently(bronze.sparkSession, steps).values()
     # The timeline window leaves the rows of a session together, so writing needs no further shuffle.
-    silver = with_session_folders(silver_rows(bronze, arrival))
-    rejected, observed = counting_duplicates(rejected_events(bronze, accepted_events(bronze, arrival), arrival))
+    silver = with_session_folders(sessions.compute(accepted, Neighbours(acceleration, before=1)))
+    rejected, observed = counting_duplicates(rejected)
     writes = {
         "written": lambda: write_table(silver, lake, "silver", partition_by=SESSION_FOLDERS, sort_by=TIME_ORDER),
         "quarantined": lambda: write_table(quarantine_rows(rejected), lake, "quarantine", mode="append"),

@@ -1,15 +1,28 @@
 import json
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from kerbline.cli import main
-from kerbline.lake.batch import run_batch
-from kerbline.lake.bronze import ingest_lines, read_bronze, to_json_twins
+from kerbline.lake.batch import rebuild_lake, run_batch, trace_rows
+from kerbline.lake.bronze import (
+    ARCHIVE,
+    audit_landing,
+    ingest_archive,
+    ingest_feed,
+    ingest_lines,
+    read_bronze,
+    to_json_twins,
+)
+from kerbline.lake.gold import build_gold
+from kerbline.lake.silver import read_silver, silver_rows
+from kerbline.quality.audits import run_audits
+from kerbline.sources.feed import archived_feed
 from kerbline.sources.folders import write_table
 from kerbline.sources.landing import read_landing
 from tests.support.compare import rows_of
-from tests.support.samples import bronze_rows, event, frame
+from tests.support.samples import START, bronze_rows, deliver, event, frame, line_rows, message_rows
 
 COUNTS = {
     **{"bad_lines": 1, "bronze": 42, "quarantine": 2, "duplicates": 1, "silver": 40},
@@ -69,17 +82,75 @@ def test_an_unknown_layer_is_refused(spark, tmp_path):
         run_batch(spark, str(tmp_path), str(tmp_path), "platinum")
 
 
-def test_lines_are_numbered_in_order_across_files_and_splits(spark, tmp_path):
-    for name, numbers in (("a", range(1, 400)), ("b", range(400, 700))):
-        (tmp_path / f"{name}.jsonl").write_text("".join(f"{number}\n" for number in numbers))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
-    try:
-        lines = read_landing(spark, str(tmp_path)).collect()
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert sorted((line.line_id, line.line_text) for line in lines) == [
-        (number, str(number)) for number in range(1, 700)
+def test_lines_keep_their_numbers_when_the_splits_change_after_reading(spark, tmp_path):
+    (tmp_path / "b 1+1%").mkdir()
+    files = {"a.jsonl": range(1, 400), "b 1+1%/é.jsonl": range(400, 700)}
+    for name, numbers in files.items():
+        (tmp_path / name).write_text("".join(f"{number}\n" for number in numbers))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    lines = read_landing(session, str(tmp_path))
+    session.conf.set("spark.sql.files.maxPartitionBytes", "770")
+    assert sorted(map(tuple, lines.select("line_id", "line_text", "file_name", "line_no").collect())) == [
+        (number, str(number), name, line_no) for name in files for line_no, number in enumerate(files[name], 1)
     ]
+    assert read_landing(spark, str(tmp_path / "a.jsonl")).first().file_name == "a.jsonl"
+
+
+def test_every_line_of_a_folder_is_accounted_for(spark, landing, tmp_path):
+    lines = {(row.file_name, row.line_no): row[2:] for row in audit_landing(spark, landing, str(tmp_path)).collect()}
+    assert len(lines) == 43 and ("a.jsonl", 21) not in lines
+    assert (lines["a.jsonl", 1], lines["a.jsonl", 22]) == (("event", "e0019", "S1"), ("bad", None, None))
+    assert lines["day 2/b.jsonl", 20] == ("event", "e0039", "S 2/x")
+
+
+def test_silver_and_the_audits_of_a_lake_that_the_stream_filled(spark, tmp_path):
+    events = [event(0), event(2), event(1), event(2, telemetry__speed=1.0), event(3, throttle=200), event(4)]
+    deliver(tmp_path / "feed", "topic_messages", message_rows(events)[::-1])
+    lake = str(tmp_path / "lake")
+    ingest_feed(archived_feed(spark, str(tmp_path / "feed")), lake)
+
+    assert run_batch(spark, "", lake, "silver") == {"quarantine": 2, "duplicates": 1, "silver": 4}
+    assert rows_of(read_silver(spark, lake), "msg_offset") == [(0,), (1,), (2,), (5,)]
+    audits = run_audits(read_bronze(spark, lake), str(tmp_path / "audits"))
+    assert audits["schema_compliance"].first().first_invalid == [4]
+    assert audits["monotonicity"].first()[:4] == (5, 1, 1, 1)
+
+
+def test_a_rebuild_accepts_an_event_once_across_archive_files_and_feed(spark, tmp_path):
+    lake, second = str(tmp_path / "lake"), timedelta(seconds=1)
+    archive = bronze_rows([event(0, active_anomalies='[{"type": "HOT"}, {"type": "COLD"}]'), event(1), event(3)])
+    archive[1]["ingested_at"] = START + 9 * second
+    lines = line_rows([event(0), event(2)]) + [line_rows([event(3)], first_id=3)[0] | {"landed_at": START - second}]
+    deliver(tmp_path / "feed", "topic_messages", message_rows([event(2), event(10, brake=-1), event(1), event(10)]))
+    ingest_feed(archived_feed(spark, str(tmp_path / "feed")), lake)
+    ingest_lines(frame(spark, "landing_lines", lines), lake)
+    older = frame(spark, "bronze_events", archive).withColumnRenamed("active_anomalies", "active_anomalies_json")
+    ingest_archive(older, lake)
+
+    report = rebuild_lake(spark, lake)
+    assert [report[name] for name in ("processed", "valid", "quarantined", "duplicates")] == [10, 5, 5, 4]
+    rejected, step = (None, None, None), pytest.approx(7 / 3.6)
+    assert rows_of(trace_rows(spark, lake)) == [
+        ("archive", 0, 1, "e0000", None, 0, 4000, 2),
+        ("archive", 0, 2, "e0001", "duplicate", *rejected),
+        ("archive", 0, 3, "e0003", "duplicate", *rejected),
+        ("file", 0, 1, "e0000", "duplicate", *rejected),
+        ("file", 0, 2, "e0002", None, step, 4000, 2),
+        ("file", 0, 3, "e0003", None, step, 4000, 2),
+        ("stream", 0, 0, "e0002", "duplicate", *rejected),
+        ("stream", 0, 2, "e0001", None, step, 4000, 2),
+        ("stream", 1, 1, "e0010", "brake", *rejected),
+        ("stream", 1, 3, "e0010", None, pytest.approx(49 / 3.6), 1000, 0),
+    ]
+
+
+def test_a_measure_that_an_older_silver_lacks_counts_as_zero(spark, tmp_path):
+    events = silver_rows(frame(spark, "bronze_events", bronze_rows([event(0), event(2)])))
+    write_table(events.drop("downforce"), str(tmp_path), "silver")
+    build_gold(read_silver(spark, str(tmp_path)), str(tmp_path))
+    aero = spark.read.parquet(str(tmp_path / "gold" / "aero_performance"))
+    assert rows_of(aero, "average_speed", "average_downforce") == [(187, 0)]
 
 
 def test_files_of_different_layouts_read_as_one_table(spark, tmp_path):
@@ -92,6 +163,6 @@ def test_files_of_different_layouts_read_as_one_table(spark, tmp_path):
         twins.where("arrival_seq = 3"),
         cut_off,
     ):
-        write_table(layout, str(tmp_path), "bronze", mode="append")
+        write_table(layout, str(tmp_path), ARCHIVE, mode="append")
     restored = rows_of(read_bronze(spark, str(tmp_path)), "arrival_seq", "telemetry IS NULL", "telemetry.speed")
     assert restored == [(1, True, None), (2, False, 187.0), (3, False, 194.0), (4, True, None)]
