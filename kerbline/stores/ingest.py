@@ -6,11 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from kerbline.operators.history import PART_ROWS, PartedTable
 from kerbline.operators.merge import upsert
 from kerbline.operators.reshape import counts_row, side_by_side
 from kerbline.session import concurrently
-from kerbline.sources.folders import BatchTable, exists, materialize, write_table
+from kerbline.sources.folders import exists, materialize, write_table
 from kerbline.sources.tables import SCHEMAS
 from kerbline.stores import documents
 
@@ -59,26 +61,31 @@ class EventStore:
 class KeyedStore:
     """Documents that are replaced by key.
 
-    A merge writes a new numbered version beside the one it reads, and readers take the latest complete
-    version. So a merge that is stopped halfway leaves the store as it was.
+    A merge writes only the parts of the store that hold its keys, beside those it reads, and readers take
+    the latest complete version. So a merge that is stopped halfway leaves the store as it was.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        self.versions, self.schema, self.keys = BatchTable(spark, path), f"{schema}, merge_action string", keys
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], part_rows: int = PART_ROWS):
+        columns = StructType.fromDDL(f"{schema}, merge_action string, version int")
+        self.table = PartedTable(spark, path, columns, keys, part_rows)
 
     def read(self) -> DataFrame:
         """The documents, each with what the last merge did to it."""
-        completed = self.versions.completed()
-        if not completed:
-            return self.versions.spark.createDataFrame([], self.schema)
-        return self.versions.read(self.schema, completed[-1])
+        latest = self.table.latest()
+        action = F.when(F.col("version") == latest, F.col("merge_action")).otherwise("kept")
+        return self.table.read(latest).withColumn("merge_action", action).drop("version", "part")
 
     def adopt(self, stored: DataFrame) -> None:
-        """Make the given documents the store's next version."""
-        self.versions.write(stored, max(self.versions.completed(), default=-1) + 1)
+        """Start a new store from existing documents."""
+        self.table.start(stored)
 
     def merge(self, incoming: DataFrame) -> None:
-        self.adopt(upsert(self.read(), incoming, self.keys))
+        version = self.table.latest() + 1
+
+        def replace(stored: DataFrame, placed: DataFrame) -> DataFrame:
+            return upsert(stored, placed, self.table.keys).withColumn("version", F.lit(version))
+
+        self.table.merge(incoming, replace, version)
 
 
 class Stores:

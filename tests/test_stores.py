@@ -1,4 +1,5 @@
-from kerbline.stores.ingest import Stores
+from kerbline.operators.reshape import small_table
+from kerbline.stores.ingest import KeyedStore, Stores
 from tests.support.compare import rows_of
 from tests.support.failures import stopped_before_writing
 from tests.support.samples import event, frame, line_rows
@@ -15,7 +16,7 @@ def test_a_stopped_or_repeated_load_gives_the_same_stores(spark, tmp_path):
     stores = Stores(spark, str(tmp_path))
     stores.events.adopt(frame(spark, "store_events", [{"doc_id": 50}, {"doc_id": 70, "event_id": "e0001"}]))
 
-    with stopped_before_writing("sessions"):
+    with stopped_before_writing("sessions/rows"):
         stores.ingest(lines)
     stores.ingest(lines)
     loaded = contents(stores)
@@ -33,3 +34,15 @@ def test_a_stopped_or_repeated_load_gives_the_same_stores(spark, tmp_path):
     assert rows_of(stores.anomalies.read(), "event_id", "anomaly_type", "severity") == [("e0011", "HOT", "LOW")]
     examples = spark.read.parquet(str(tmp_path / "first_rejected"))
     assert rows_of(examples, "event_id", "errors.rule") == [(f"e{number:04d}", ["minimum"]) for number in range(20, 25)]
+
+
+def test_a_small_merge_rewrites_only_the_parts_with_its_keys(spark, tmp_path):
+    store = KeyedStore(spark, str(tmp_path), "key bigint, value string", ["key"], part_rows=50)
+    store.adopt(spark.range(1000).selectExpr("id AS key", "'old' AS value"))
+    for keys in ((7, 5000), (8,)):
+        store.merge(small_table(spark, [(key, "new") for key in keys], "key bigint, value string"))
+
+    assert spark.read.parquet(str(tmp_path / "rows" / "batch_id=1")).count() < 100
+    assert store.read().count() == 1001
+    changed = rows_of(store.read().where("value = 'new' OR merge_action != 'kept'"))
+    assert changed == [(5000, "new", "kept"), (7, "new", "kept"), (8, "new", "updated")]
