@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.expressions import derive, literal, named
 from kerbline.functions.numbers import percent
-from kerbline.lake.layout import STORAGE_ORDER
+from kerbline.lake.layout import arrival_order
 from kerbline.operators.reshape import fan_out, side_by_side
 from kerbline.operators.sequences import Neighbours, Sequences
 from kerbline.schema.events import reported_anomalies
 from kerbline.schema.validation import typed_row_breaks_schema
-from kerbline.sources.folders import publish, publish_all
+from kerbline.session import concurrently
+from kerbline.sources.folders import materialize, publish, publish_all
 
 EXAMPLES = 5
 
@@ -38,14 +39,32 @@ BOUNDARY_CHECKS = {
         filter(tires.tire_wear, wear -> wear IS NULL OR wear < 0 OR wear > 100))), 0)""",
 }
 
+# What one pass over the events can count for four of the audits.
+_MISSING = {
+    **{path.rpartition(".")[2]: f"{path} IS NULL" for path in KEY_VALUES},
+    **{path.rpartition(".")[2]: f"coalesce(array_size({path}), 0) = 0" for path in KEY_LISTS},
+}
+_COUNTS = {
+    "total_events": "count(*)",
+    "invalid_count": f"count_if({typed_row_breaks_schema()})",
+    "anomalous_events": "count_if(anomaly_flag)",
+    **{f"missing_{name}": f"count_if({condition})" for name, condition in _MISSING.items()},
+    **{f"beyond_{name}": count for name, count in BOUNDARY_CHECKS.items()},
+}
+
+
+def count_events(events: DataFrame) -> DataFrame:
+    """One row with the counts of several audits. Spark computes only those that are used."""
+    return events.agg(*named(_COUNTS))
+
 
-def schema_compliance(events: DataFrame) -> DataFrame:
-    """How many events meet schema V1, and the arrival_seq of the first few that do not."""
-    broken = typed_row_breaks_schema()
-    counts = events.agg(*named({"total_events": "count(*)", "invalid_count": f"count_if({broken})"}))
-    examples = events.where(broken).select("arrival_seq").orderBy("arrival_seq").limit(EXAMPLES)
-    listed = examples.agg(F.expr("sort_array(collect_list(arrival_seq)) AS first_invalid"))
-    return side_by_side(counts, listed).selectExpr(
+def schema_compliance(events: DataFrame, counts: DataFrame) -> DataFrame:
+    """How many events meet schema V1, and the arrival_seq, or message offset, of the first few that do not."""
+    position = F.coalesce(*(name for name in ("arrival_seq", "msg_offset") if name in events.columns))
+    example = F.struct(*arrival_order(events), position.alias("position")).alias("example")
+    examples = events.where(typed_row_breaks_schema()).select(example).orderBy("example").limit(EXAMPLES)
+    listed = examples.agg(F.expr("sort_array(collect_list(example)).position AS first_invalid"))
+    return side_by_side(counts.select("total_events", "invalid_count"), listed).selectExpr(
         "total_events",
         "total_events - invalid_count AS valid_count",
         "invalid_count",
@@ -54,16 +73,10 @@ def schema_compliance(events: DataFrame) -> DataFrame:
     )
 
 
-def completeness(events: DataFrame) -> DataFrame:
+def completeness(counts: DataFrame) -> DataFrame:
     """Per key field, the events in which it is null or an empty list."""
-    missing = {path: f"{path} IS NULL" for path in KEY_VALUES}
-    missing |= {path: f"coalesce(array_size({path}), 0) = 0" for path in KEY_LISTS}
-    counts = {path.rpartition(".")[2]: f"count_if({condition})" for path, condition in missing.items()}
-    totals = events.agg(*named({"total_events": "count(*)", **counts}))
-    fields = fan_out(
-        totals, ["total_events"], ({"field_name": literal(name), "missing_count": name} for name in counts)
-    )
-    return fields.selectExpr(
+    fields = ({"field_name": literal(name), "missing_count": f"missing_{name}"} for name in _MISSING)
+    return fan_out(counts, ["total_events"], fields).selectExpr(
         "field_name", "missing_count", "total_events", f"{percent('missing_count', 'total_events')} AS missing_pct"
     )
 
@@ -85,12 +98,12 @@ def uniqueness(events: DataFrame) -> DataFrame:
     )
 
 
-def boundaries(events: DataFrame) -> DataFrame:
+def boundaries(counts: DataFrame) -> DataFrame:
     """Impossible readings per check. Every violation lowers the compliance, so an event may count twice."""
-    totals = events.agg(*named({"total_events": "count(*)", **BOUNDARY_CHECKS}))
-    compliance = percent(f"greatest(total_events - ({' + '.join(BOUNDARY_CHECKS)}), 0)", "total_events")
-    checks = ({"check_name": literal(name), "violation_count": name} for name in BOUNDARY_CHECKS)
-    rows = fan_out(totals, [f"{compliance} AS boundary_compliance_pct"], checks)
+    violations = " + ".join(f"beyond_{name}" for name in BOUNDARY_CHECKS)
+    compliance = percent(f"greatest(total_events - ({violations}), 0)", "total_events")
+    checks = ({"check_name": literal(name), "violation_count": f"beyond_{name}"} for name in BOUNDARY_CHECKS)
+    rows = fan_out(counts, [f"{compliance} AS boundary_compliance_pct"], checks)
     return rows.select("check_name", "violation_count", "boundary_compliance_pct")
 
 
@@ -101,9 +114,9 @@ def monotonicity(events: DataFrame) -> DataFrame:
         "fuel": "coalesce(fuel_level, 0D)",
         "wear": "coalesce(get(tires.tire_wear, 0), 0D)",
     }
-    rows = events.select("session_id", *STORAGE_ORDER, *named(readings))
+    rows = events.select("session_id", *arrival_order(events), *named(readings))
     previous = Neighbours(lambda session: {"previous": F.lag(F.struct(*readings)).over(session)}, before=1)
-    steps = Sequences.of(rows, ["session_id"], STORAGE_ORDER).compute(rows, previous)
+    steps = Sequences.of(rows, ["session_id"], arrival_order(events)).compute(rows, previous)
     counts = {
         "total_checks": "count(previous)",
         "timestamp_violations": "count_if(clock <= previous.clock)",
@@ -116,35 +129,40 @@ def monotonicity(events: DataFrame) -> DataFrame:
     )
 
 
-def anomaly_rate(events: DataFrame) -> DataFrame:
+def anomaly_rate(counts: DataFrame) -> DataFrame:
     """How many events the cars flagged themselves."""
-    counts = events.agg(*named({"anomalous_events": "count_if(anomaly_flag)", "total_events": "count(*)"}))
-    return derive(counts, {"anomaly_rate_pct": percent("anomalous_events", "total_events")})
+    rate = percent("anomalous_events", "total_events")
+    return counts.selectExpr("anomalous_events", "total_events", f"{rate} AS anomaly_rate_pct")
 
 
-def anomaly_types(events: DataFrame) -> DataFrame:
+def anomaly_types(events: DataFrame, counts: DataFrame) -> DataFrame:
     """The anomalies of flagged events per type, each with the overall rate."""
     types = reported_anomalies(events.where("anomaly_flag")).groupBy("anomaly_type").agg(
         F.expr("count(*) AS anomaly_count")
     )
-    rate = anomaly_rate(events).select(F.struct("*")).scalar()
+    rate = anomaly_rate(counts).select(F.struct("*")).scalar()
     return types.withColumn("rate", rate).select("anomaly_type", "anomaly_count", "rate.*")
 
 
-AUDITS = {
-    "schema_compliance": schema_compliance,
-    "completeness": completeness,
-    "uniqueness": uniqueness,
-    "boundaries": boundaries,
-    "monotonicity": monotonicity,
-    "anomaly_rate": anomaly_rate,
-    "anomaly_types": anomaly_types,
-}
-
-
 def run_audits(events: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Write the details of every audit and the one-row `scorecard`, and return the tables by name."""
-    details = publish_all({name: audit(events) for name, audit in AUDITS.items()}, folder)
+
+    def by_counting() -> dict[str, DataFrame]:
+        counts = materialize(count_events(events))
+        tables = {
+            "schema_compliance": schema_compliance(events, counts),
+            "completeness": completeness(counts),
+            "boundaries": boundaries(counts),
+            "anomaly_rate": anomaly_rate(counts),
+            "anomaly_types": anomaly_types(events, counts),
+        }
+        return publish_all(tables, folder)
+
+    def by_shuffling() -> dict[str, DataFrame]:
+        return publish_all({"uniqueness": uniqueness(events), "monotonicity": monotonicity(events)}, folder)
+
+    done = concurrently(events.sparkSession, {"counted": by_counting, "shuffled": by_shuffling})
+    details = done["counted"] | done["shuffled"]
     scorecard = side_by_side(
         details["schema_compliance"].selectExpr("total_events", "compliance_rate_pct AS schema_compliance_pct"),
         details["completeness"].selectExpr("100 - max(missing_pct) AS completeness_pct"),

@@ -14,6 +14,10 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bronze_events")
 
 
+def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.count_events(_events(spark, data_dir))
+
+
 def schema_validation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every schema error in the uploaded lines, with its field path."""
     return compliance.schema_errors(read_landing(spark, table_path(data_dir, "landing_lines")))
@@ -31,12 +35,12 @@ def quality_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_schema_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly how many landed events meet the schema."""
-    return audits.schema_compliance(_events(spark, data_dir))
+    return audits.schema_compliance(_events(spark, data_dir), _counts(spark, data_dir))
 
 
 def audit_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per key field."""
-    return audits.completeness(_events(spark, data_dir))
+    return audits.completeness(_counts(spark, data_dir))
 
 
 def audit_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +50,7 @@ def audit_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Physically impossible readings per check."""
-    return audits.boundaries(_events(spark, data_dir))
+    return audits.boundaries(_counts(spark, data_dir))
 
 
 def audit_monotonicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +60,7 @@ def audit_monotonicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often cars flag anomalies, and of which types."""
-    return audits.anomaly_types(_events(spark, data_dir))
+    return audits.anomaly_types(_events(spark, data_dir), _counts(spark, data_dir))
 
 
 def stats_summary(spark: SparkSession, data_dir: str) -> DataFrame:
