@@ -2,6 +2,11 @@
 
 Spark's keyed state hands all of a key's new rows to one task. Here a batch is processed with ordinary
 windows and aggregates instead, which split a hot key, so a batch may be a backlog of any size.
+
+A backlog is cut per partition, so a batch can hold messages that come after some which a lagging partition
+has yet to deliver. Only rows before the broker time that every partition has reached are `settled` and
+enter the remembered state. The others get provisional results and are processed again with the next batch.
+A job's results are therefore those of one batch of everything delivered, wherever the cuts fell.
 """
 
 from __future__ import annotations
@@ -10,22 +15,28 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbline.operators.history import Ledger
 from kerbline.operators.ranking import descending, first_per_group
 from kerbline.operators.reshape import union_all
 from kerbline.session import concurrently
 from kerbline.sources.feed import ARRIVAL_ORDER, run_stream
 from kerbline.sources.folders import BatchTable
 
-# What earlier batches carried over comes first, even if a partition of the feed lags.
+# What earlier batches settled comes first, even before a message that was no longer waited for.
 FEED_ORDER = ("arrived_in", *ARRIVAL_ORDER)
 
+# A partition that brought nothing in this many batches in a row is idle, not lagging.
+PATIENCE_BATCHES = 16
+
 # Most batches write only the keys they touch. A recall reads at most this many of them.
 FULL_MEMORY_EVERY = 16
 
+_PROGRESS, _UNSETTLED = "progress", "unsettled_rows"
+
 
 @dataclass(frozen=True)
 class Memory:
@@ -43,21 +54,24 @@ class Memory:
 class Batch:
     """One micro-batch of a job: what it recalls from earlier batches and keeps for later ones."""
 
-    def __init__(self, rows: DataFrame, batch_id: int, folder: str):
+    def __init__(self, rows: DataFrame, batch_id: int, folder: str, patience: int = PATIENCE_BATCHES):
         self.id, self._folder, self._spark = batch_id, folder, rows.sparkSession
-        self._outputs: dict[str, DataFrame] = {}
+        self._writes: dict[str, Callable[[], object]] = {}
         self._cached: list[DataFrame] = []
-        self.rows = self.cache(rows.withColumn("arrived_in", F.lit(batch_id)))
+
+        delivered = self.cache(rows)
+        self._progress = self._advanced(delivered)
+        awaited = [reached for reached, heard_in in self._progress.values() if heard_in > batch_id - patience]
+        settled = F.unix_micros("broker_time") < min(awaited) if awaited else F.lit(True)
+        pending = union_all([delivered, self._table(_UNSETTLED).read_some(range(batch_id)[-1:])])
+        self.write(_UNSETTLED, pending.where(~settled))
+        self.rows = pending.withColumns({"arrived_in": F.lit(batch_id), "settled": settled})
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows that several steps read until the batch is over."""
         self._cached.append(rows.persist())
         return rows
 
-    def earlier(self, name: str) -> DataFrame | None:
-        """All that earlier batches wrote to one of the job's tables; None in the first batch."""
-        return self._table(name).before(self.id)
-
     def recall(self, memory: Memory) -> DataFrame | None:
         """The remembered rows of the keys in this batch."""
         remembered = self._remembered(memory)
@@ -66,9 +80,18 @@ class Batch:
         return memory.latest(remembered.join(self.rows.select(*memory.keys).distinct(), list(memory.keys), "left_semi"))
 
     def remember(self, memory: Memory, rows: DataFrame) -> None:
-        """Keep the last of these rows for later batches, and now and then those of all other keys too."""
+        """Keep the last settled ones of these rows for later batches, and now and then those of all other keys too."""
         others = self._remembered(memory) if self.id % FULL_MEMORY_EVERY == 0 else None
-        self.write(memory.name, memory.latest(union_all([rows.withColumn("arrived_in", F.lit(self.id)), others])))
+        own = rows.where("settled").withColumn("arrived_in", F.lit(self.id))
+        self.write(memory.name, memory.latest(union_all([own, others])))
+
+    def first_seen(self, rows: DataFrame, key: str) -> DataFrame:
+        """Drop the rows whose key an earlier batch has settled, and add the others' keys to that ledger."""
+        ledger = Ledger(self._table(f"seen_{key}s"), key)
+        seen = ledger.matching(self.rows, self.id)
+        rows = rows if seen is None else rows.join(seen, key, "left_anti")
+        self._writes[ledger.table.path] = partial(ledger.append, rows.where("settled").select(key), self.id)
+        return rows
 
     def only_new(self, rows: DataFrame) -> DataFrame:
         """Drop the recalled rows again."""
@@ -76,35 +99,47 @@ class Batch:
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Have `commit` write rows as this batch's part of one of the job's tables."""
-        self._outputs[name] = rows
+        self._writes[name] = partial(self._table(name).write, rows, self.id)
 
     def commit(self) -> None:
-        writes = {name: partial(self._table(name).write, rows, self.id) for name, rows in self._outputs.items()}
-        concurrently(self._spark, writes)
+        concurrently(self._spark, self._writes)
+        self._table(_PROGRESS).write_note(self._progress, self.id)
 
     def release(self) -> None:
         for rows in reversed(self._cached):
             rows.unpersist()
 
+    def _advanced(self, delivered: DataFrame) -> dict[str, tuple[int, int]]:
+        """Per partition of the feed: the broker time that it has reached, and the last batch that it was in."""
+        reached = delivered.groupBy("msg_partition").agg(F.unix_micros(F.max("broker_time"))).collect()
+        heard = {str(partition): (time, self.id) for partition, time in reached}
+        return self._table(_PROGRESS).note(self.id - 1) | heard
+
     def _remembered(self, memory: Memory) -> DataFrame | None:
-        last_full = (self.id - 1) // FULL_MEMORY_EVERY * FULL_MEMORY_EVERY
-        return self._table(memory.name).before(self.id, since=last_full)
+        last_full = max(self.id - 1, 0) // FULL_MEMORY_EVERY * FULL_MEMORY_EVERY
+        return self._table(memory.name).read_some(range(last_full, self.id))
 
     def _table(self, name: str) -> BatchTable:
         return BatchTable(self._spark, f"{self._folder}/{name}")
 
 
 def run_batches(
-    stream: DataFrame, step: Callable[[Batch], DataFrame], folder: str, name: str, live: bool = False
+    stream: DataFrame,
+    step: Callable[[Batch], DataFrame],
+    folder: str,
+    name: str,
+    live: bool = False,
+    patience: int = PATIENCE_BATCHES,
 ) -> StreamingQuery:
-    """Append what `step` makes of each micro-batch to the table `name`. Give each job its own folder.
+    """Append what `step` makes of each micro-batch, with its column `settled`, to the table `name`.
 
-    A batch reads only what batches with lower ids wrote and replaces only its own output, so one that
-    is repeated after a stop gives the same rows again and nothing twice.
+    Give each job its own folder. A batch reads only what batches with lower ids wrote and replaces only its
+    own output, so one that is repeated after a stop gives the same rows again and nothing twice. Where every
+    batch takes the feed to its end, no partition can lag, and a `patience` of 0 settles all rows at once.
     """
 
     def process(rows: DataFrame, batch_id: int) -> None:
-        batch = Batch(rows, batch_id, folder)
+        batch = Batch(rows, batch_id, folder, patience)
         try:
             batch.write(name, step(batch))
             batch.commit()
@@ -112,3 +147,10 @@ def run_batches(
             batch.release()
 
     return run_stream(stream.writeStream.foreachBatch(process), f"{folder}/checkpoints/{name}", live)
+
+
+def read_results(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
+    """A job's table: the settled rows of all finished batches, and the provisional ones of the last."""
+    last = BatchTable(spark, f"{folder}/{_PROGRESS}").latest()
+    rows = BatchTable(spark, f"{folder}/{name}").read(schema)
+    return rows.where(f"batch_id = {last} OR (settled AND batch_id < {last})").drop("batch_id", "settled")

@@ -78,7 +78,7 @@ def track_stints(batch: Batch) -> DataFrame:
         "compound": f"coalesce(compound, '{FIRST_COMPOUND}')",
     }
     tracked = batch.cache(derive(batch.only_new(followed), state).drop("reset", "transitions", "shift"))
-    batch.remember(STINTS, tracked.select(*CAR_KEY, *ARRIVAL_ORDER, "current_lap", "stint_lap", "compound"))
+    batch.remember(STINTS, tracked.select(*CAR_KEY, *ARRIVAL_ORDER, "settled", "current_lap", "stint_lap", "compound"))
     return tracked
 
 
@@ -90,14 +90,17 @@ def finished_laps(batch: Batch, tracked: DataFrame) -> DataFrame:
     laps = "if(lap_transition, array(previous_lap, current_lap), array(current_lap))"
     closing = f"struct({', '.join(MESSAGE_KEY)}, event_id, fuel_remaining_pct, current_lap AS target_lap_number)"
     shares = {**LAP_MEANS, **LAP_PEAKS, "messages": "1L", "closing": f"if(lap < current_lap, {closing}, NULL)"}
-    contributions = tracked.selectExpr("*", f"explode({laps}) AS lap").select(*CAR_KEY, "lap", *named(shares))
+    in_laps = tracked.selectExpr("*", f"explode({laps}) AS lap")
+    contributions = in_laps.select(*CAR_KEY, "lap", "settled", *named(shares))
 
     merged = {name: f"sum({name})" for name in (*LAP_MEANS, "messages")}
     merged |= {name: f"max({name})" for name in (*LAP_PEAKS, "closing")}
-    totals = union_all([contributions, batch.recall(OPEN_LAPS)]).groupBy(*CAR_KEY, "lap").agg(*named(merged))
-    batch.remember(OPEN_LAPS, totals)
+    merged["settled"] = "every(settled)"
+    contributions = union_all([contributions, batch.recall(OPEN_LAPS)])
+    batch.remember(OPEN_LAPS, contributions.where("settled").groupBy(*CAR_KEY, "lap").agg(*named(merged)))
+    totals = contributions.groupBy(*CAR_KEY, "lap").agg(*named(merged))
     return totals.where("closing IS NOT NULL").selectExpr(
-        *CAR_KEY, "lap AS completed_lap", "closing.*", "messages", *LAP_PEAKS,
+        *CAR_KEY, "settled", "lap AS completed_lap", "closing.*", "messages", *LAP_PEAKS,
         *(f"{name} / messages AS {name}" for name in LAP_MEANS),
     )
 
@@ -115,7 +118,7 @@ def rolling_features(batch: Batch) -> DataFrame:
             "rolling_temp_rate": F.col("temp") - F.first("temp").over(recent),
         }
 
-    readings = batch.rows.selectExpr(*CAR_KEY, *FEED_ORDER, "speed", f"{wheel_mean('tire_temp')} AS temp")
+    readings = batch.rows.selectExpr(*CAR_KEY, *FEED_ORDER, "settled", "speed", f"{wheel_mean('tire_temp')} AS temp")
     batch.remember(RECENT, readings)
     rolled = Sequences.of(batch.rows, CAR_KEY, FEED_ORDER).compute(
         union_all([readings, batch.recall(RECENT)]), Neighbours(over_recent, before=RECENT.depth)

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.functions.wheels import per_wheel
 from kerbline.lake.layout import CAR_KEY
 from kerbline.sources.feed import MESSAGE_KEY, append_to_table, archived_feed
-from kerbline.sources.folders import BatchTable, scratch_folder
+from kerbline.sources.folders import scratch_folder
 from kerbline.sources.tables import table_path
 from kerbline.streaming import cars, gate, signals
-from kerbline.streaming.batches import Batch, run_batches
+from kerbline.streaming.batches import Batch, read_results, run_batches
 
 _TICK = (*MESSAGE_KEY, *CAR_KEY)
+_STEP = (*_TICK, "settled")
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +25,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def _follow_cars(spark: SparkSession, data_dir: str, name: str, step: Callable[[Batch], DataFrame]) -> DataFrame:
     folder = scratch_folder(spark, name)
     run_batches(cars.ticks(_feed(spark, data_dir)), step, folder, name)
-    return BatchTable(spark, f"{folder}/{name}").read().drop("batch_id")
+    return read_results(spark, folder, name)
 
 
 def ingest_gate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def live_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_session_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each car's lap, stint length and compound after every accepted message."""
-    columns = (*_TICK, "event_id", "current_lap", "lap_transition", "stint_lap", "compound")
+    columns = (*_STEP, "event_id", "current_lap", "lap_transition", "stint_lap", "compound")
     return _follow_cars(spark, data_dir, "car_states", lambda batch: cars.track_stints(batch).select(*columns))
 
 
@@ -64,7 +65,7 @@ def live_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def features(batch: Batch) -> DataFrame:
         return cars.rolling_features(batch).select(
-            *_TICK, "rolling_count", "rolling_speed_avg", "rolling_speed_delta", "rolling_temp_avg", "rolling_temp_rate"
+            *_STEP, "rolling_count", "rolling_speed_avg", "rolling_speed_delta", "rolling_temp_avg", "rolling_temp_rate"
         )
 
     return _follow_cars(spark, data_dir, "rolling_features", features)
@@ -76,7 +77,7 @@ def live_wear_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     def horizons(batch: Batch) -> DataFrame:
         projected = signals.with_wear_horizon(cars.track_stints(batch))
         return projected.select(
-            *_TICK, "stint_lap", "wear_rate_per_lap", "remaining_life_laps", *per_wheel("projected_wear")
+            *_STEP, "stint_lap", "wear_rate_per_lap", "remaining_life_laps", *per_wheel("projected_wear")
         )
 
     return _follow_cars(spark, data_dir, "wear_horizons", horizons)
@@ -87,7 +88,7 @@ def live_lap_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def predictions(batch: Batch) -> DataFrame:
         return signals.with_lap_prediction(cars.finished_laps(batch, cars.track_stints(batch))).select(
-            *_TICK, "completed_lap", "target_lap_number",
+            *_STEP, "completed_lap", "target_lap_number",
             "average_speed", "max_speed", "average_g_force", "average_downforce",
             "tire_temp_avg", "tire_temp_max", "tire_wear_avg", "tire_wear_max",
             "fuel_remaining_pct", "previous_lap_time_sec", "predicted_lap_time_sec",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,9 +11,8 @@ from kerbline.functions.expressions import all_matches, derive, first_match, lit
 from kerbline.functions.numbers import clamp, max_of
 from kerbline.functions.wheels import WHEELS, per_wheel, wheel_values
 from kerbline.operators.reshape import fan_out
-from kerbline.sources.feed import MESSAGE_KEY, send_to_kafka
-from kerbline.sources.folders import BatchTable
-from kerbline.streaming.batches import Batch, run_batches
+from kerbline.sources.feed import MESSAGE_KEY
+from kerbline.streaming.batches import Batch, read_results, run_batches
 from kerbline.streaming.cars import finished_laps, ticks, track_stints
 
 MODEL_VERSION = "1.0.0"
@@ -121,7 +122,7 @@ LAP_SIGNAL = _signal(
         "lap_time_prediction": f"struct(predicted_lap_time_sec, {BASELINE_LAP_SEC}D AS baseline_lap_time_sec)",
     },
 )
-SIGNAL_POSITION = (*MESSAGE_KEY, "session_id")
+SIGNAL_POSITION = (*MESSAGE_KEY, "session_id", "settled")
 SIGNAL_COLUMNS = "msg_partition int, msg_offset bigint, session_id string, signal_type string, envelope string"
 
 
@@ -139,18 +140,21 @@ def publish_signals(feed: DataFrame, folder: str, live: bool = False) -> Streami
 
 
 def read_signals(spark: SparkSession, folder: str) -> DataFrame:
-    return BatchTable(spark, f"{folder}/signals").read(SIGNAL_COLUMNS).drop("batch_id")
+    return read_results(spark, folder, "signals", f"{SIGNAL_COLUMNS}, settled boolean")
+
 
+def send_signals(feed: DataFrame, folder: str, send: Callable[[DataFrame], None], live: bool = False) -> StreamingQuery:
+    """Publish to the table `signals`, and `send` each batch's envelopes as topic records keyed by session.
 
-def publish_signals_to_kafka(feed: DataFrame, folder: str, servers: str, topic: str) -> StreamingQuery:
-    """Keep publishing to the table `signals`, and send each envelope to a topic too, keyed by session."""
+    What is sent cannot be taken back, so nothing is provisional here. Give it a feed without a batch limit.
+    """
 
     def sent_signals(batch: Batch) -> DataFrame:
         signals = batch.cache(batch_signals(batch))
-        send_to_kafka(signals, "session_id", "envelope", servers, topic)
+        send(signals.selectExpr("binary(session_id) AS key", "binary(envelope) AS value"))
         return signals
 
-    return run_batches(ticks(feed), sent_signals, folder, "signals", live=True)
+    return run_batches(ticks(feed), sent_signals, folder, "signals", live, patience=0)
 
 
 def open_envelopes(signals: DataFrame) -> DataFrame:
