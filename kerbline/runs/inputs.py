@@ -14,7 +14,7 @@ from kerbline.sources.tables import read_table
 LAP_READINGS = ("fuel_remaining_kg", *per_wheel("tire_wear"), "lap_time_sec", "pit_loss_sec")
 
 
-def _filled(items: str, fields: tuple[str, ...]) -> str:
+def _filled(items: str, fields: tuple[str, ...], **more: str) -> str:
     """A list whose missing numbers are 0, whose missing texts are empty and whose compounds are upper case."""
 
     def value(field: str) -> str:
@@ -22,7 +22,8 @@ def _filled(items: str, fields: tuple[str, ...]) -> str:
             return f"upper(coalesce(item.{field}, ''))"
         return "coalesce(item.stint_id, '')" if field == "stint_id" else f"coalesce(item.{field}, 0)"
 
-    return f"transform(coalesce({items}, array()), item -> {record({field: value(field) for field in fields})})"
+    item = record({field: value(field) for field in fields} | more)
+    return f"transform(coalesce({items}, array()), item -> {item})"
 
 
 def checked_runs(reported: DataFrame, plans: DataFrame, races: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def checked_runs(reported: DataFrame, plans: DataFrame, races: DataFrame) -> Dat
     """
     runs = reported.withColumnRenamed("total_laps", "reported_laps").join(plans, "plan_id").join(races, "race_id")
     lists = {
-        "stints": in_driving_order(_filled("stints", STINT_FIELDS)),
+        "stints": in_driving_order(_filled("stints", STINT_FIELDS, stored_id="item.stint_id")),
         "pit_stops": _filled("pit_stops", STOP_FIELDS),
     }
     return derive(runs, lists)
@@ -58,6 +59,11 @@ def each_once(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["plan_id", "record_no"])
 
 
+def checked_records(runs: DataFrame, records: DataFrame) -> DataFrame:
+    """The records of the given runs, each once, with the wear limit of its race."""
+    return each_once(records).join(runs.select("plan_id", "max_tire_wear"), "plan_id")
+
+
 def record_totals(records: DataFrame) -> DataFrame:
     """Per run with records: their number, the time they add up to, and the `final` one."""
     totals = {

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbline.runs import ranking, reports, verdicts, violations
-from kerbline.runs.inputs import read_records, read_runs
+from kerbline.runs.inputs import checked_records, read_records, read_runs
 from kerbline.runs.ranking import LeaderboardFilter
-from kerbline.sources.folders import materialize, publish, publish_all, scratch_folder, write_table
+from kerbline.sources.folders import materialize, publish, scratch_folder, write_table
 from kerbline.sources.tables import read_table
 
 _FINDING = ("category", "constraint_id", "severity", "lap_number")
@@ -24,18 +25,27 @@ STANDARD_VIEWS = {
 
 
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return verdicts.judge_runs(materialize(read_runs(spark, data_dir)), read_records(spark, data_dir))
+    return verdicts.judge_runs(read_runs(spark, data_dir), read_records(spark, data_dir))
+
+
+def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checked_records(read_runs(spark, data_dir), read_records(spark, data_dir))
+
+
+def _audit(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    runs, records = read_runs(spark, data_dir), read_records(spark, data_dir)
+    return verdicts.audit_runs(runs, records, scratch_folder(spark, "audit"))
 
 
 def run_total_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported totals that break the race's limits or disagree with the lap records."""
     found = violations.total_violations(read_runs(spark, data_dir), read_records(spark, data_dir))
-    return found.select("plan_id", *_FINDING, "wheel")
+    return found.selectExpr("plan_id", *_FINDING, "subject AS wheel")
 
 
 def run_lap_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lap records with impossible fuel, wear, times or lap numbers."""
-    found = violations.lap_violations(read_runs(spark, data_dir), read_records(spark, data_dir))
+    found = violations.lap_violations(materialize(_checked(spark, data_dir)))
     return found.select("plan_id", "record_no", *_FINDING)
 
 
@@ -51,34 +61,37 @@ def run_pit_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_transition_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tire changes to or from an unknown compound."""
-    return violations.transition_violations(read_runs(spark, data_dir)).select("plan_id", *_FINDING, "actual")
+    found = violations.transition_violations(read_runs(spark, data_dir))
+    return found.selectExpr("plan_id", *_FINDING, "subject AS actual")
 
 
 def run_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit every run, write its violations and warnings, and return the verdicts."""
-    runs, records = read_runs(spark, data_dir), read_records(spark, data_dir)
-    return verdicts.audit_runs(runs, records, scratch_folder(spark, "audit"))["verdicts"]
+    return _audit(spark, data_dir)["verdicts"].select(*verdicts.VERDICT_COLUMNS)
+
+
+def run_violation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every violation of every run, in order, with its stint, its actual and expected value and a message."""
+    ordered = _audit(spark, data_dir)["violations"].orderBy("plan_id", F.expr(violations.position()), "record_no")
+    return ordered.select("plan_id", *_FINDING, "stint_id", "actual_value", "expected_value", "message")
 
 
 def run_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every warning of every run: low fuel, high wear, long stints and the pace model's own."""
-    return verdicts.run_warnings(read_runs(spark, data_dir), read_records(spark, data_dir))
+    return verdicts.run_warnings(read_runs(spark, data_dir), _checked(spark, data_dir))
 
 
 def run_violation_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's violations counted in the eight rule categories."""
-    runs = materialize(read_runs(spark, data_dir))
-    return verdicts.violations_by_category(runs, violations.rule_violations(runs, read_records(spark, data_dir)))
+    judged = materialize(_judged(spark, data_dir))
+    with_findings = verdicts.records_with_findings(judged, read_records(spark, data_dir))
+    return verdicts.violations_by_category(judged, verdicts.list_violations(judged, with_findings))
 
 
 def run_ranking(spark: SparkSession, data_dir: str, keep: int = 10) -> DataFrame:
     """Write the leaderboards with their summary per race, and return the leaderboards."""
     judged = materialize(_judged(spark, data_dir))
-    tables = {
-        "leaderboard": ranking.rank_runs(judged, keep).select(*ranking.LEADERBOARD_COLUMNS),
-        "ranking_summary": ranking.ranking_summary(judged),
-    }
-    return publish_all(tables, scratch_folder(spark, "ranking"))["leaderboard"]
+    return ranking.run_leaderboards(judged, scratch_folder(spark, "ranking"), keep)["leaderboard"]
 
 
 def run_ranking_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +115,7 @@ def leaderboard_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leaderboard_stints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pace, fuel and wear of every stint of every ranked run."""
+    """The laps, pace, fuel and wear of every stint of every ranked run."""
     return reports.stint_table(leaderboard_lap_traces(spark, data_dir))
 
 
@@ -128,7 +141,11 @@ def run_lap_details(spark: SparkSession, data_dir: str, first_lap: int = 10, las
 def run_fuel_wear_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the alerts of every valid run, and return its fuel margin, worst wheel and wear balance."""
     folder = scratch_folder(spark, "analytics")
-    valid = _judged(spark, data_dir).where("valid")
-    analytics = publish(reports.fuel_and_wear(valid, read_records(spark, data_dir)), folder, "fuel_and_wear")
+    analytics = publish(reports.fuel_and_wear(_judged(spark, data_dir).where("valid")), folder, "fuel_and_wear")
     write_table(reports.alerts(analytics), folder, "alerts")
     return analytics
+
+
+def run_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fuel, tire wear and balance alerts of every valid run, each with its severity, figures and message."""
+    return reports.alerts(reports.fuel_and_wear(_judged(spark, data_dir).where("valid")))

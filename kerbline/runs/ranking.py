@@ -15,6 +15,7 @@ from kerbline.functions.numbers import mean_of
 from kerbline.functions.wheels import per_wheel
 from kerbline.operators.ranking import first_per_group
 from kerbline.plans.stints import canonical_key
+from kerbline.sources.folders import publish_all
 
 MAX_COMPARED = 4
 LEADERBOARD_COLUMNS = (
@@ -65,6 +66,12 @@ def ranking_summary(judged: DataFrame) -> DataFrame:
     return _comparable(judged).groupBy("race_id").agg(*named(totals))
 
 
+def run_leaderboards(judged: DataFrame, folder: str, keep: int = 10) -> dict[str, DataFrame]:
+    """From stored, judged runs, replace and return `leaderboard` and `ranking_summary`."""
+    leaderboard = rank_runs(judged, keep).select(*LEADERBOARD_COLUMNS)
+    return publish_all({"leaderboard": leaderboard, "ranking_summary": ranking_summary(judged)}, folder)
+
+
 @dataclass(frozen=True)
 class LeaderboardFilter:
     """Optional conditions on a ranked run. `search` is looked for in its key and id, ignoring case."""

@@ -11,7 +11,7 @@ from kerbline.functions.numbers import finite_or, max_of, mean_of
 from kerbline.functions.wheels import WHEELS, per_wheel
 from kerbline.operators.reshape import fan_out
 from kerbline.plans.saved import STOP_FIELDS, WEAR_LIMIT
-from kerbline.runs.inputs import each_once, record_totals
+from kerbline.runs.inputs import each_once
 from kerbline.runs.ranking import choose_runs
 
 FUEL_RESERVE_KG = 1
@@ -21,6 +21,13 @@ IMBALANCE_PCT = 5
 # The wheels on the two sides of each balance.
 BALANCES = {"front_rear": (("fl", "fr"), ("rl", "rr")), "left_right": (("fl", "rl"), ("fr", "rr"))}
 
+# The figures that each kind of alert carries.
+ALERT_FIGURES = {
+    "FUEL": ("fuel_margin_kg",),
+    "TIRE WEAR": ("most_worn_wheel", "max_wheel_wear"),
+    "BALANCE": ("front_rear_delta", "left_right_delta"),
+}
+
 
 def lap_traces(ranked: DataFrame, records: DataFrame) -> DataFrame:
     """Every lap of the ranked runs with its stint, fuel, wear and running time.
@@ -41,18 +48,26 @@ def lap_traces(ranked: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def stint_table(traces: DataFrame) -> DataFrame:
-    """The stints of `lap_traces` as they were driven: their laps, pace, fuel and wear."""
+    """The stints of `lap_traces` as they were driven: their laps, pace, fuel and wear.
+
+    A stint starts with the fuel that the one before it left. Its starting wear is the first one recorded.
+    """
     totals = {
         "end_lap": "max(race_lap)",
+        "laps": "int(count(*))",
+        "full_tank": "max(fuel_remaining_kg + fuel_consumed_kg)",
         "avg_lap_sec": "avg(lap_time_sec)",
         "ending_fuel": "max_by(fuel_remaining_kg, race_lap)",
+        "starting_wear": "min_by(avg_tire_wear, race_lap)",
         "ending_wear": "max_by(avg_tire_wear, race_lap)",
         "avg_wear": "avg(avg_tire_wear)",
     }
-    stints = derive(traces, {"start_lap": "race_lap - tire_age_laps + 1"})
-    return stints.groupBy("race_id", "plan_rank", "plan_id", "stint_number", "compound", "start_lap").agg(
-        *named(totals)
-    )
+    laps = derive(traces, {"start_lap": "race_lap - tire_age_laps + 1"})
+    return derive(
+        laps.groupBy("race_id", "plan_rank", "plan_id", "stint_number", "compound", "start_lap").agg(*named(totals)),
+        {"starting_fuel": "coalesce(lag(ending_fuel) OVER (PARTITION BY plan_id ORDER BY start_lap), full_tank)"},
+        {"fuel_consumed": "starting_fuel - ending_fuel"},
+    ).drop("full_tank")
 
 
 def pit_stop_table(ranked: DataFrame) -> DataFrame:
@@ -101,8 +116,8 @@ def lap_details(runs: DataFrame, run_laps: DataFrame, first_lap: int, last_lap:
     return rows.groupBy("plan_id", "total_laps").agg(*named(details)).drop("total_laps")
 
 
-def fuel_and_wear(valid_runs: DataFrame, records: DataFrame) -> DataFrame:
-    """Per valid run: fuel margin, most worn wheel and wear balance at the flag."""
+def fuel_and_wear(valid_runs: DataFrame) -> DataFrame:
+    """Per valid, judged run: fuel margin, most worn wheel and wear balance at the flag."""
     wear = {wheel: f"final.tire_wear_{wheel}" for wheel in WHEELS}
     balances = {}
     for name, sides in BALANCES.items():
@@ -110,7 +125,7 @@ def fuel_and_wear(valid_runs: DataFrame, records: DataFrame) -> DataFrame:
         balances[f"{name}_delta"] = f"{one} - {other}"
         balances[f"{name}_ratio"] = f"if({one} = 0 AND {other} = 0, 1D, try_divide({one}, {other}))"
     measured = derive(
-        valid_runs.join(record_totals(records), "plan_id"),
+        valid_runs,
         {
             "fuel_margin_kg": f"final_fuel_kg - {FUEL_RESERVE_KG}",
             "max_wheel_wear": max_of(list(wear.values())),
@@ -144,8 +159,14 @@ def alerts(analytics: DataFrame) -> DataFrame:
             "format_string('Front minus rear %+.1f%%, left minus right %+.1f%%', front_rear_delta, left_right_delta)",
         ),
     }
+    figures = [figure for own in ALERT_FIGURES.values() for figure in own]
     rows = (
-        {"category": literal(category), "severity": severity, "message": message}
+        {
+            "category": literal(category),
+            "severity": severity,
+            **{figure: figure if figure in ALERT_FIGURES[category] else "NULL" for figure in figures},
+            "message": message,
+        }
         for category, (severity, message) in texts.items()
     )
     return fan_out(analytics, ["plan_id"], rows)

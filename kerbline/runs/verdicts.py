@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from kerbline.functions.expressions import any_of, derive, first_match, literal, named, record
+from kerbline.functions.expressions import any_of, derive, derive_once, first_match, literal, named, record
 from kerbline.functions.wheels import per_wheel
 from kerbline.operators.reshape import fan_out, union_all
 from kerbline.plans.stints import stint_laps
-from kerbline.runs.violations import CATEGORIES, CRITICAL, Rule, rule_violations, violations_of
-from kerbline.sources.folders import materialize, publish_all
+from kerbline.runs import violations
+from kerbline.runs.inputs import checked_records, each_once
+from kerbline.runs.messages import with_messages
+from kerbline.runs.violations import CATEGORIES, CRITICAL, Rule
+from kerbline.sources.folders import materialize, publish, publish_all
 
 # What earns a warning without making a run invalid.
 LOW_FUEL_KG = 5
@@ -17,51 +20,69 @@ HIGH_WEAR_PCT = 80
 LONG_STINT_LAPS = 35
 
 # The pace model's own doubt counts only where no rule explains it.
-INFEASIBLE = Rule("CONSISTENCY", "SIMULATION_INFEASIBLE", CRITICAL, "NOT is_feasible", "is_feasible", "true")
+INFEASIBLE = Rule("CONSISTENCY", "SIMULATION_INFEASIBLE", CRITICAL, "(broken_rules = 0 AND NOT is_feasible)")
 
-VIOLATION_ORDER = {"lap": "coalesce(lap_number, -1)", "category": "category", "constraint_id": "constraint_id"}
+VERDICT_COLUMNS = ("plan_id", "race_id", "valid", "severity", "violation_count", "warning_count", "first_constraint_id")
 
 
-def run_warnings(runs: DataFrame, records: DataFrame) -> DataFrame:
-    """One row per warning: plan_id, kind, the lap if it concerns one, and a message."""
+def _warning(kind: str, message: str, lap: str = "NULL") -> str:
+    return record({"kind": literal(kind), "lap_number": f"int({lap})", "message": message})
 
-    def warning(kind: str, message: str, lap: str = "NULL") -> str:
-        return record({"kind": literal(kind), "lap_number": f"int({lap})", "message": message})
 
-    low_fuel = warning("low_fuel", f"'Less than {LOW_FUEL_KG} kg of fuel at the flag'")
-    long_stint = warning("long_stint", f"concat('Stint of ', {stint_laps('stint')}, ' laps')", "stint.start_lap")
-    high_wear = warning("high_wear", f"'A wheel is worn beyond {HIGH_WEAR_PCT}%'", "race_lap")
-    of_run = f"""array_compact(concat(
-        array(if(final_fuel_kg >= 0 AND final_fuel_kg < {LOW_FUEL_KG}, {low_fuel}, NULL)),
-        transform(stints, stint -> if({stint_laps("stint")} > {LONG_STINT_LAPS}, {long_stint}, NULL)),
-        transform(array_distinct(array_compact(warnings)), text -> {warning("reported", "text")})))"""
+_LOW_FUEL = _warning("low_fuel", f"'Less than {LOW_FUEL_KG} kg of fuel at the flag'")
+_LONG_STINT = _warning("long_stint", f"concat('Stint of ', {stint_laps('stint')}, ' laps')", "stint.start_lap")
+_HIGH_WEAR = _warning("high_wear", f"'A wheel is worn beyond {HIGH_WEAR_PCT}%'", "race_lap")
+_RUN_WARNINGS = f"""array_compact(concat(
+    array(if(final_fuel_kg >= 0 AND final_fuel_kg < {LOW_FUEL_KG}, {_LOW_FUEL}, NULL)),
+    transform(stints, stint -> if({stint_laps("stint")} > {LONG_STINT_LAPS}, {_LONG_STINT}, NULL)),
+    transform(array_distinct(array_compact(warnings)), text -> {_warning("reported", "text")})))"""
+_WORN = any_of(f"{wear} > {HIGH_WEAR_PCT} AND {wear} <= max_tire_wear" for wear in per_wheel("tire_wear"))
 
-    worn = any_of(f"{wear} > {HIGH_WEAR_PCT} AND {wear} <= max_tire_wear" for wear in per_wheel("tire_wear"))
-    worn_laps = records.join(runs.select("plan_id", "max_tire_wear"), "plan_id").where(worn)
-    of_laps = worn_laps.select("plan_id", "race_lap").distinct().selectExpr("plan_id", f"inline(array({high_wear}))")
-    return runs.selectExpr("plan_id", f"inline({of_run})").unionByName(of_laps)
 
+def run_warnings(runs: DataFrame, checked: DataFrame) -> DataFrame:
+    """From runs and their `checked_records`, one row per warning: kind, the lap if it concerns one, and a message."""
+    worn_laps = checked.where(_WORN).select("plan_id", "race_lap").distinct()
+    of_laps = worn_laps.selectExpr("plan_id", f"inline(array({_HIGH_WEAR}))")
+    return runs.selectExpr("plan_id", f"inline({_RUN_WARNINGS})").unionByName(of_laps)
 
-def all_violations(runs: DataFrame, by_rule: DataFrame) -> DataFrame:
-    """The rule violations, and one more for each run that breaks no rule but is reported as infeasible."""
-    unexplained = runs.join(by_rule.select("plan_id").distinct(), "plan_id", "left_anti")
-    return by_rule.unionByName(violations_of(unexplained, [INFEASIBLE]))
 
+def _record_findings(checked: DataFrame) -> DataFrame:
+    """Per run, in one pass over its records: their totals, the rules that they break and the laps that are worn.
 
-def with_verdicts(runs: DataFrame, by_rule: DataFrame, warnings: DataFrame) -> DataFrame:
-    """Add valid, severity, violation_count, warning_count and first_constraint_id to each run."""
-    tallies = {
-        "broken": "count(constraint_id)",
-        "warned": "count(kind)",
-        "first_broken": f"min(if(constraint_id IS NULL, NULL, {record(VIOLATION_ORDER)})).constraint_id",
+    Records are added up per lap first, which shows the laps that several of them claim.
+    """
+    last_readings = ("fuel_remaining_kg", *per_wheel("tire_wear"))
+    per_lap = {
+        "claims": "count(*)",
+        "seconds": "sum(lap_time_sec) + sum(pit_loss_sec)",
+        "last_record": "max(record_no)",
+        **{reading: f"max_by({reading}, record_no)" for reading in last_readings},
+        "broken": "sum(coalesce(array_size(found), 0))",
+        "first_broken": "min(array_min(found))",
+        "worn": f"any({_WORN})",
     }
-    findings = union_all([by_rule, warnings]).groupBy("plan_id").agg(*named(tallies))
+    per_run = {
+        "record_count": "sum(claims)",
+        "recorded_seconds": "sum(seconds)",
+        "final": record({column: f"max_by({column}, last_record)" for column in ("race_lap", *last_readings)}),
+        "broken_in_records": "sum(broken + claims - 1)",
+        "first_in_records": f"min(least(first_broken, {violations.REPEATED_LAP.position()}))",
+        "worn_laps": "count_if(worn)",
+    }
+    laps = derive(checked, {"found": violations.RECORD_POSITIONS}).groupBy("plan_id", "race_lap").agg(*named(per_lap))
+    return laps.groupBy("plan_id").agg(*named(per_run))
+
+
+def judge_runs(runs: DataFrame, records: DataFrame) -> DataFrame:
+    """Every run with the totals of its records, and with the VERDICT_COLUMNS. The records are read once."""
+    totalled = runs.join(_record_findings(checked_records(runs, records)), "plan_id", "left")
     return derive(
-        runs.join(findings, "plan_id", "left"),
+        derive_once(totalled, "found", violations.RUN_POSITIONS),
+        {"broken_rules": "array_size(found) + coalesce(broken_in_records, 0)"},
         {
-            "violation_count": f"greatest(broken, bigint({INFEASIBLE.broken}))",
-            "warning_count": "coalesce(warned, 0)",
-            "first_constraint_id": f"coalesce(first_broken, {INFEASIBLE.violation()}.constraint_id)",
+            "violation_count": f"broken_rules + int({INFEASIBLE.broken})",
+            "warning_count": f"array_size({_RUN_WARNINGS}) + coalesce(worn_laps, 0)",
+            "first_constraint_id": f"least(array_min(found), first_in_records, {INFEASIBLE.position()}).constraint_id",
         },
         {
             "valid": "violation_count = 0",
@@ -69,33 +90,41 @@ def with_verdicts(runs: DataFrame, by_rule: DataFrame, warnings: DataFrame) -> D
                 {"CRITICAL_VIOLATION": "violation_count > 0", "WARNING": "warning_count > 0"}, "NONE"
             ),
         },
-    ).drop(*tallies)
+    ).drop("found", "first_in_records")
 
 
-def judge_runs(runs: DataFrame, records: DataFrame) -> DataFrame:
-    """Every run with its verdict, for callers that need no single violations."""
-    return with_verdicts(runs, rule_violations(runs, records), run_warnings(runs, records))
+def records_with_findings(judged: DataFrame, records: DataFrame) -> DataFrame:
+    """A stored table of the `checked_records` of those few stored, judged runs whose records gave any finding."""
+    flagged = judged.where("broken_in_records > 0 OR worn_laps > 0").select("plan_id", "max_tire_wear")
+    return materialize(each_once(records.join(flagged, "plan_id")))
 
 
-def audit_runs(runs: DataFrame, records: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Write and return `verdicts`, `warnings`, and `violations` in order of run, lap, category and rule."""
-    runs = materialize(runs)
-    by_rule, warnings = materialize(rule_violations(runs, records)), run_warnings(runs, records)
-    placed = derive(all_violations(runs, by_rule), {"position": record(VIOLATION_ORDER)})
-    ordered = placed.orderBy("plan_id", "position", "record_no").drop("position")
-    verdicts = with_verdicts(runs, by_rule, warnings).select(
-        "plan_id", "race_id", "valid", "severity", "violation_count", "warning_count", "first_constraint_id"
+def list_violations(judged: DataFrame, with_findings: DataFrame) -> DataFrame:
+    """One row for each violation that the verdicts of stored, judged runs count."""
+    groups = (
+        violations.whole_run_violations(judged.where("broken_rules > coalesce(broken_in_records, 0)")),
+        violations.lap_violations(with_findings),
+        violations.violations_of(judged, [INFEASIBLE]),
     )
-    return publish_all({"verdicts": verdicts, "violations": ordered, "warnings": warnings}, folder)
+    return union_all(groups)
 
 
-def violations_by_category(runs: DataFrame, by_rule: DataFrame) -> DataFrame:
+def audit_runs(runs: DataFrame, records: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Write and return `verdicts`, `warnings` and `violations`, each run's in order of lap, category and rule.
+
+    The verdicts have all the columns of `judge_runs`, so rankings and reports can start from that table.
+    """
+    judged = publish(judge_runs(runs, records), folder, "verdicts")
+    with_findings = records_with_findings(judged, records)
+    placed = materialize(derive(list_violations(judged, with_findings), {"position": violations.position()}))
+    ordered = with_messages(placed.orderBy("plan_id", "position", "record_no")).drop("position")
+    lists = {"violations": ordered, "warnings": run_warnings(judged, with_findings)}
+    return {"verdicts": judged, **publish_all(lists, folder)}
+
+
+def violations_by_category(judged: DataFrame, listed: DataFrame) -> DataFrame:
     """For every run and each of the eight categories, the number of its violations there."""
     counts = {category: f"count_if(category = {literal(category)})" for category in CATEGORIES}
-    counted = runs.join(by_rule.groupBy("plan_id").agg(*named(counts)), "plan_id", "left")
-    without_findings = dict.fromkeys(CATEGORIES, "0") | {INFEASIBLE.category: f"bigint({INFEASIBLE.broken})"}
-    rows = (
-        {"category": literal(category), "violation_count": f"coalesce(`{category}`, {default})"}
-        for category, default in without_findings.items()
-    )
+    counted = judged.select("plan_id").join(listed.groupBy("plan_id").agg(*named(counts)), "plan_id", "left")
+    rows = ({"category": literal(name), "violation_count": f"coalesce(`{name}`, 0)"} for name in CATEGORIES)
     return fan_out(counted, ["plan_id"], rows)

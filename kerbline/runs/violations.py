@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from kerbline.functions.expressions import any_of, literal, one_of, record
 from kerbline.functions.numbers import differs, is_finite
 from kerbline.functions.wheels import WHEELS
-from kerbline.operators.reshape import union_all
 from kerbline.plans.races import COMPOUNDS
 from kerbline.plans.stints import stint_laps
-from kerbline.runs.inputs import each_once, record_totals
+from kerbline.runs.inputs import record_totals
+from kerbline.sources.folders import materialize
 
 CATEGORIES = ("FUEL", "TIRE", "STINT", "PIT_STOP", "COMPOUND", "DISTANCE", "LAP", "CONSISTENCY")
 CRITICAL, HIGH = "CRITICAL", "HIGH"
@@ -28,16 +28,21 @@ WEAR_TOLERANCE_PCT = 0.01
 
 @dataclass(frozen=True)
 class Rule:
-    """A constraint, with expressions for when it is `broken`, what was found and expected, and the lap."""
+    """A constraint, with expressions for when it is `broken` and for what a report says about that.
+
+    `actual` is the number tested and `expected` the limit or the value that it should equal. `subject` names
+    the wheel or compound concerned.
+    """
 
     category: str
     constraint_id: str
     severity: str
     broken: str
-    actual: str
-    expected: str
+    actual: str = "NULL"
+    expected: str = "NULL"
     lap: str = "NULL"
-    wheel: str | None = None
+    subject: str = "NULL"
+    stint: str | None = None
 
     def violation(self) -> str:
         """The violation as a struct, or null where the rule holds."""
@@ -46,25 +51,41 @@ class Rule:
             "constraint_id": literal(self.constraint_id),
             "severity": literal(self.severity),
             "lap_number": f"int({self.lap})",
-            "wheel": f"string({literal(self.wheel and self.wheel.upper())})",
-            "actual": f"string({self.actual})",
-            "expected": f"string({self.expected})",
+            "stint_id": f"{self.stint}.stored_id" if self.stint else "string(NULL)",
+            "subject": f"string({self.subject})",
+            "actual_value": f"double({self.actual})",
+            "expected_value": f"double({self.expected})",
         }
         return f"if({self.broken}, {record(fields)}, NULL)"
 
+    def position(self) -> str:
+        """Just where the violation stands among a run's, which is all that a verdict needs; or null."""
+        return f"if({self.broken}, {position(self.lap, literal(self.category), literal(self.constraint_id))}, NULL)"
+
+
+Form = Callable[[Rule], str]
+
 
-def _found(rules: Iterable[Rule]) -> str:
-    return f"array({', '.join(rule.violation() for rule in rules)})"
+def position(lap: str = "lap_number", category: str = "category", constraint_id: str = "constraint_id") -> str:
+    """A run's violations are ordered by lap, those without one first, then by category and rule."""
+    return record({"lap": f"coalesce(int({lap}), -1)", "category": category, "constraint_id": constraint_id})
 
 
-def _found_in_each(items: str, item: str, rules: Iterable[Rule]) -> str:
+def _found(rules: Iterable[Rule], form: Form = Rule.violation) -> str:
+    return f"array({', '.join(map(form, rules))})"
+
+
+def _found_in_each(items: str, item: str, rules: Iterable[Rule], form: Form = Rule.violation) -> str:
     """Apply rules to every element of a list. They see it as `item`, and its index as `place`."""
-    return f"flatten(transform({items}, ({item}, place) -> {_found(rules)}))"
+    return f"flatten(transform({items}, ({item}, place) -> {_found(rules, form)}))"
+
+
+def _only_broken(*lists: str) -> str:
+    return f"filter(concat({', '.join(lists)}), violation -> violation IS NOT NULL)"
 
 
 def _listed(rows: DataFrame, *lists: str, record_no: str = "NULL") -> DataFrame:
-    found = f"filter(concat({', '.join(lists)}), violation -> violation IS NOT NULL)"
-    return rows.selectExpr("plan_id", f"int({record_no}) AS record_no", f"inline({found})")
+    return rows.selectExpr("plan_id", f"int({record_no}) AS record_no", f"inline({_only_broken(*lists)})")
 
 
 def violations_of(rows: DataFrame, rules: Sequence[Rule], record_no: str = "NULL") -> DataFrame:
@@ -72,32 +93,32 @@ def violations_of(rows: DataFrame, rules: Sequence[Rule], record_no: str = "NULL
     return _listed(rows.where(any_of(rule.broken for rule in rules)), _found(rules), record_no=record_no)
 
 
-def _not_finite(category: str, value: str, lap: str = "NULL", wheel: str | None = None) -> Rule:
-    return Rule(category, "NUMERICAL_ANOMALY_NAN", CRITICAL, f"NOT {is_finite(value)}", value, "'finite'", lap, wheel)
+def _not_finite(category: str, value: str, lap: str = "NULL", wheel: str = "NULL") -> Rule:
+    return Rule(category, "NUMERICAL_ANOMALY_NAN", CRITICAL, f"NOT {is_finite(value)}", value, lap=lap, subject=wheel)
 
 
-def _negative(category: str, constraint_id: str, severity: str, value: str, wheel: str | None = None) -> Rule:
-    broken = f"{value} < 0 AND {is_finite(value)}"
-    return Rule(category, constraint_id, severity, broken, value, "'>= 0'", "race_lap", wheel)
+def _negative(category: str, constraint_id: str, severity: str, value: str, wheel: str = "NULL") -> Rule:
+    return Rule(category, constraint_id, severity, f"{value} < 0 AND {is_finite(value)}", value, "0", "race_lap", wheel)
 
 
 def _worn_out(constraint_id: str, value: str, lap: str, wheel: str) -> Rule:
     broken = f"{value} > max_tire_wear AND {is_finite(value)}"
-    return Rule("TIRE", constraint_id, CRITICAL, broken, value, "concat('<= ', max_tire_wear)", lap, wheel)
+    return Rule("TIRE", constraint_id, CRITICAL, broken, value, "max_tire_wear", lap, wheel)
 
 
-def _unequal(category: str, constraint_id: str, actual: str, expected: str, lap: str = "NULL") -> Rule:
-    return Rule(category, constraint_id, CRITICAL, f"{actual} != {expected}", actual, expected, lap)
+def _unequal(category: str, constraint_id: str, actual: str, expected: str, **where: str) -> Rule:
+    return Rule(category, constraint_id, CRITICAL, f"{actual} != {expected}", actual, expected, **where)
 
 
 def _inconsistent(constraint_id: str, reported: str, recorded: str, tolerance: float, **where: str) -> Rule:
     return Rule("CONSISTENCY", constraint_id, HIGH, differs(reported, recorded, tolerance), reported, recorded, **where)
 
 
+_WHEEL_NAMES = {wheel: literal(wheel.upper()) for wheel in WHEELS}.items()
 TOTAL_RULES = (
-    Rule("FUEL", "FUEL_DEPLETED", CRITICAL, "final_fuel_kg < 0", "final_fuel_kg", "'>= 0'"),
-    *(_not_finite("TIRE", f"final_wear_{wheel}", wheel=wheel) for wheel in WHEELS),
-    *(_worn_out("TIRE_WEAR_EXCEEDED", f"final_wear_{wheel}", "NULL", wheel) for wheel in WHEELS),
+    Rule("FUEL", "FUEL_DEPLETED", CRITICAL, "final_fuel_kg < 0", "final_fuel_kg", "0"),
+    *(_not_finite("TIRE", f"final_wear_{wheel}", wheel=name) for wheel, name in _WHEEL_NAMES),
+    *(_worn_out("TIRE_WEAR_EXCEEDED", f"final_wear_{wheel}", "NULL", name) for wheel, name in _WHEEL_NAMES),
     _unequal("DISTANCE", "RACE_DISTANCE_MISMATCH", "reported_laps", "total_laps"),
     _unequal("DISTANCE", "LAP_RECORDS_COUNT_MISMATCH", "coalesce(record_count, 0)", "total_laps"),
     _inconsistent("RACE_TIME_MISMATCH", "total_race_time_sec", "recorded_seconds", RACE_TIME_TOLERANCE_SEC),
@@ -111,9 +132,9 @@ TOTAL_RULES = (
             f"final.tire_wear_{wheel}",
             WEAR_TOLERANCE_PCT,
             lap="final.race_lap",
-            wheel=wheel,
+            subject=name,
         )
-        for wheel in WHEELS
+        for wheel, name in _WHEEL_NAMES
     ),
 )
 
@@ -121,63 +142,62 @@ _TIME_ADDED = "(lap_time_sec + pit_loss_sec)"
 RECORD_RULES = (
     _not_finite("FUEL", "fuel_remaining_kg", "race_lap"),
     _negative("FUEL", "FUEL_DEPLETED_ON_LAP", CRITICAL, "fuel_remaining_kg"),
-    *(_not_finite("TIRE", f"tire_wear_{wheel}", "race_lap", wheel) for wheel in WHEELS),
-    *(_negative("TIRE", "INVALID_TIRE_WEAR", CRITICAL, f"tire_wear_{wheel}", wheel) for wheel in WHEELS),
-    *(_worn_out("TIRE_WEAR_EXCEEDED_ON_LAP", f"tire_wear_{wheel}", "race_lap", wheel) for wheel in WHEELS),
+    *(_not_finite("TIRE", f"tire_wear_{wheel}", "race_lap", name) for wheel, name in _WHEEL_NAMES),
+    *(_negative("TIRE", "INVALID_TIRE_WEAR", CRITICAL, f"tire_wear_{wheel}", name) for wheel, name in _WHEEL_NAMES),
+    *(_worn_out("TIRE_WEAR_EXCEEDED_ON_LAP", f"tire_wear_{wheel}", "race_lap", name) for wheel, name in _WHEEL_NAMES),
     _not_finite("LAP", "lap_time_sec", "race_lap"),
     _negative("LAP", "NEGATIVE_LAP_TIME", CRITICAL, "lap_time_sec"),
-    Rule("LAP", "ZERO_LAP_TIME", CRITICAL, "lap_time_sec = 0", "lap_time_sec", "'> 0'", "race_lap"),
+    Rule("LAP", "ZERO_LAP_TIME", CRITICAL, "lap_time_sec = 0", "lap_time_sec", "0", "race_lap"),
     _unequal("LAP", "MISSING_LAP_RECORD", "race_lap", "record_no", lap="record_no"),
     Rule(
         "LAP", "NON_MONOTONIC_RACE_TIME", HIGH,
         broken=f"record_no > 1 AND {_TIME_ADDED} <= 0 AND {is_finite(_TIME_ADDED)}",
         actual=_TIME_ADDED,
-        expected="'> 0'",
+        expected="0",
         lap="race_lap",
     ),
 )
-DEGRADATION_RULES = (_not_finite("TIRE", "rate", "race_lap"), _negative("TIRE", "NEGATIVE_DEGRADATION", HIGH, "rate"))
-REPEATED_LAP = Rule("LAP", "DUPLICATE_LAP_RECORD", CRITICAL, "true", "race_lap", "'a new lap'", lap="race_lap")
+_RATE_WHEEL = f"upper(get({literal(WHEELS)}, place))"
+DEGRADATION_RULES = (
+    _not_finite("TIRE", "rate", "race_lap", _RATE_WHEEL),
+    _negative("TIRE", "NEGATIVE_DEGRADATION", HIGH, "rate", _RATE_WHEEL),
+)
+REPEATED_LAP = Rule("LAP", "DUPLICATE_LAP_RECORD", CRITICAL, "claims > 1", "race_lap", lap="race_lap")
+_ODD_RATE = f"exists(degradation, rate -> {any_of(rule.broken for rule in DEGRADATION_RULES)})"
+_FAULTY_RECORD = any_of([*(rule.broken for rule in RECORD_RULES), _ODD_RATE])
 
-_FIRST_START, _LAST_END = "get(stints, 0).start_lap", "try_element_at(stints, -1).end_lap"
+_FIRST, _LAST = "get(stints, 0)", "try_element_at(stints, -1)"
 _KNOWN_COMPOUNDS = f"array_size(array_intersect(stints.compound, {literal(COMPOUNDS)}))"
 STINT_LIST_RULES = (
-    Rule("STINT", "EMPTY_STINT_SUMMARY", CRITICAL, "array_size(stints) = 0", "0", "'>= 1'"),
-    _unequal("STINT", "STINT_START_LAP_INVALID", _FIRST_START, "1", lap=_FIRST_START),
-    _unequal("STINT", "STINT_END_LAP_INVALID", _LAST_END, "total_laps", lap=_LAST_END),
+    Rule("STINT", "EMPTY_STINT_SUMMARY", CRITICAL, "array_size(stints) = 0", "0", "1"),
+    _unequal("STINT", "STINT_START_LAP_INVALID", f"{_FIRST}.start_lap", "1", lap=f"{_FIRST}.start_lap", stint=_FIRST),
+    _unequal("STINT", "STINT_END_LAP_INVALID", f"{_LAST}.end_lap", "total_laps", lap=f"{_LAST}.end_lap", stint=_LAST),
     Rule(
         "COMPOUND", "DRY_RACE_SINGLE_COMPOUND_POLICY", HIGH,
-        broken=f"weather_mode = 'DRY' AND array_size(stints) > 1 AND {_KNOWN_COMPOUNDS} < 2",
-        actual=_KNOWN_COMPOUNDS,
-        expected="'>= 2'",
+        broken=f"changes_compound AND array_size(stints) > 1 AND {_KNOWN_COMPOUNDS} < 2",
+        subject="array_join(array_distinct(stints.compound), ', ')",
     ),
 )
 
-_START, _DUE_START = "stint.start_lap", "get(stints, place - 1).end_lap + 1L"
-_IS_KNOWN = one_of("stint.compound", COMPOUNDS)
+
+def _at_stint(constraint_id: str, severity: str, broken: str, actual: str, expected: str) -> Rule:
+    return Rule("STINT", constraint_id, severity, broken, actual, expected, lap="stint.start_lap", stint="stint")
+
+
+def _wrong_compound(constraint_id: str, broken: str) -> Rule:
+    return Rule("COMPOUND", constraint_id, CRITICAL, broken, subject="stint.compound", stint="stint")
+
+
+_STINT_LAPS, _LAPS_SKIPPED = stint_laps("stint"), "(stint.start_lap - 1L - get(stints, place - 1).end_lap)"
+_IS_KNOWN, _IS_ALLOWED = one_of("stint.compound", COMPOUNDS), "array_contains(allowed_compounds, stint.compound)"
+_ID_IS_TAKEN = "array_position(stints.stint_id, stint.stint_id) <= place"
 STINT_RULES = (
-    Rule(
-        "STINT", "DUPLICATE_STINT_ID", HIGH,
-        broken="array_position(stints.stint_id, stint.stint_id) <= place",
-        actual="stint.stint_id",
-        expected="'a new id'",
-    ),
-    Rule(
-        "STINT", "STINT_TOO_SHORT", HIGH,
-        broken=f"{stint_laps('stint')} < min_stint_laps",
-        actual=stint_laps("stint"),
-        expected="concat('>= ', min_stint_laps)",
-        lap=_START,
-    ),
-    Rule("STINT", "STINT_GAP", CRITICAL, f"{_START} > {_DUE_START}", _START, _DUE_START, lap=_START),
-    Rule("STINT", "STINT_OVERLAP", CRITICAL, f"{_START} < {_DUE_START}", _START, _DUE_START, lap=_START),
-    Rule("COMPOUND", "UNKNOWN_COMPOUND", CRITICAL, f"NOT {_IS_KNOWN}", "stint.compound", literal(COMPOUNDS)),
-    Rule(
-        "COMPOUND", "WEATHER_COMPOUND_ILLEGAL", CRITICAL,
-        broken=f"{_IS_KNOWN} AND NOT array_contains(allowed_compounds, stint.compound)",
-        actual="stint.compound",
-        expected="allowed_compounds",
-    ),
+    Rule("STINT", "DUPLICATE_STINT_ID", HIGH, _ID_IS_TAKEN, stint="stint"),
+    _at_stint("STINT_TOO_SHORT", HIGH, f"{_STINT_LAPS} < min_stint_laps", _STINT_LAPS, "min_stint_laps"),
+    _at_stint("STINT_GAP", CRITICAL, f"{_LAPS_SKIPPED} > 0", _LAPS_SKIPPED, "0"),
+    _at_stint("STINT_OVERLAP", CRITICAL, f"{_LAPS_SKIPPED} < 0", f"-{_LAPS_SKIPPED}", "0"),
+    _wrong_compound("UNKNOWN_COMPOUND", f"NOT {_IS_KNOWN}"),
+    _wrong_compound("WEATHER_COMPOUND_ILLEGAL", f"{_IS_KNOWN} AND NOT {_IS_ALLOWED}"),
 )
 
 _STOPPED_SECONDS = "aggregate(pit_stops, 0D, (seconds, stop) -> seconds + stop.duration_sec)"
@@ -192,8 +212,8 @@ STOP_LIST_RULES = (
 )
 
 
-def _at_stop(constraint_id: str, severity: str, broken: str, actual: str, expected: str) -> Rule:
-    return Rule("PIT_STOP", constraint_id, severity, broken, actual, expected, lap="stop.pit_lap")
+def _at_stop(constraint_id: str, severity: str, broken: str, *values: str, subject: str = "NULL") -> Rule:
+    return Rule("PIT_STOP", constraint_id, severity, broken, *values, lap="stop.pit_lap", subject=subject)
 
 
 def _other_compound(side: str) -> Rule:
@@ -201,24 +221,15 @@ def _other_compound(side: str) -> Rule:
     both_exist = """least(stop.stint_before, stop.stint_after) >= 1
         AND greatest(stop.stint_before, stop.stint_after) <= array_size(stints)"""
     claimed, driven = f"stop.compound_{side}", f"get(stints, stop.stint_{side} - 1).compound"
-    return _at_stop("COMPOUND_TRANSITION_MISMATCH", HIGH, f"{both_exist} AND {claimed} != {driven}", claimed, driven)
+    subject = f"concat({claimed}, ' {side} the stop, but ', {driven}, ' in the stint')"
+    return _at_stop("COMPOUND_TRANSITION_MISMATCH", HIGH, f"{both_exist} AND {claimed} != {driven}", subject=subject)
 
 
 _NEXT_STINT = "stop.stint_before + 1L"
 STOP_RULES = (
-    _at_stop(
-        "PIT_LAP_OUT_OF_BOUNDS", CRITICAL,
-        broken="stop.pit_lap < 1 OR stop.pit_lap >= total_laps",
-        actual="stop.pit_lap",
-        expected="concat('1..', total_laps - 1)",
-    ),
-    _at_stop(
-        "DUPLICATE_PIT_LAP", CRITICAL,
-        broken="array_position(pit_stops.pit_lap, stop.pit_lap) <= place",
-        actual="stop.pit_lap",
-        expected="'a new lap'",
-    ),
-    _at_stop("PIT_DURATION_TOO_SHORT", HIGH, "stop.duration_sec < 1", "stop.duration_sec", "'>= 1'"),
+    _at_stop("PIT_LAP_OUT_OF_BOUNDS", CRITICAL, "stop.pit_lap < 1 OR stop.pit_lap >= total_laps", "stop.pit_lap"),
+    _at_stop("DUPLICATE_PIT_LAP", CRITICAL, "array_position(pit_stops.pit_lap, stop.pit_lap) <= place", "stop.pit_lap"),
+    _at_stop("PIT_DURATION_TOO_SHORT", HIGH, "stop.duration_sec < 1", "stop.duration_sec", "1"),
     _at_stop("PIT_STINT_ORDER_INVALID", HIGH, f"stop.stint_after != {_NEXT_STINT}", "stop.stint_after", _NEXT_STINT),
     _other_compound("before"),
     _other_compound("after"),
@@ -228,51 +239,55 @@ _PREVIOUS_COMPOUND = "get(stints, place - 1).compound"
 UNKNOWN_TRANSITION = Rule(
     "COMPOUND", "ILLEGAL_COMPOUND_TRANSITION", HIGH,
     broken=f"place > 0 AND NOT ({_IS_KNOWN} AND {one_of(_PREVIOUS_COMPOUND, COMPOUNDS)})",
-    actual=f"concat({_PREVIOUS_COMPOUND}, '->', stint.compound)",
-    expected="'two known compounds'",
-    lap=_START,
+    lap="stint.start_lap",
+    subject=f"concat({_PREVIOUS_COMPOUND}, '->', stint.compound)",
 )
 
 
-def total_violations(runs: DataFrame, records: DataFrame) -> DataFrame:
-    """Reported totals that break the race's limits or disagree with the lap records."""
-    return violations_of(runs.join(record_totals(records), "plan_id", "left"), TOTAL_RULES)
+def _in_record(form: Form) -> list[str]:
+    rates = "coalesce(degradation, array())"
+    return [_found(RECORD_RULES, form), _found_in_each(rates, "rate", DEGRADATION_RULES, form)]
 
 
-def lap_violations(runs: DataFrame, records: DataFrame) -> DataFrame:
-    """Impossible fuel, wear, times and lap numbers in single records."""
-    limits = runs.select("plan_id", "max_tire_wear")
-    odd_rate = f"exists(degradation, rate -> {any_of(rule.broken for rule in DEGRADATION_RULES)})"
-    faulty = records.join(limits, "plan_id").where(any_of([*(rule.broken for rule in RECORD_RULES), odd_rate]))
-    in_rates = _found_in_each("coalesce(degradation, array())", "rate", DEGRADATION_RULES)
-    in_records = _listed(each_once(faulty), _found(RECORD_RULES), in_rates, record_no="record_no")
-    repeats = _later_claims(records).join(limits, "plan_id", "left_semi")
-    return in_records.unionByName(violations_of(repeats, [REPEATED_LAP], record_no="record_no"))
+def _in_stints(form: Form) -> list[str]:
+    return [_found(STINT_LIST_RULES, form), _found_in_each("stints", "stint", STINT_RULES, form)]
 
 
-def _later_claims(records: DataFrame) -> DataFrame:
-    """The records that claim a lap which an earlier record of their run has.
+def _in_stops(form: Form) -> list[str]:
+    return [_found(STOP_LIST_RULES, form), _found_in_each("pit_stops", "stop", STOP_RULES, form)]
 
-    Only one record can stand at a lap's own position, so only laps that a misplaced record claims
-    are looked at. The first claims are then removed by record_no, which no two records share.
-    """
+
+def _in_run(form: Form) -> list[str]:
+    return [_found(TOTAL_RULES, form), *_in_stints(form), *_in_stops(form)]
+
+
+# The positions of the violations within one record, null if it has none, and of those of a run as a whole.
+RECORD_POSITIONS = f"if({_FAULTY_RECORD}, {_only_broken(*_in_record(Rule.position))}, NULL)"
+RUN_POSITIONS = _only_broken(*_in_run(Rule.position))
+
+
+def total_violations(runs: DataFrame, records: DataFrame) -> DataFrame:
+    """Reported totals that break the race's limits or disagree with the lap records."""
+    return violations_of(runs.join(record_totals(records), "plan_id", "left"), TOTAL_RULES)
+
+
+def lap_violations(checked: DataFrame) -> DataFrame:
+    """Impossible fuel, wear, times and lap numbers in single ones of the stored `checked_records`."""
     lap = ["plan_id", "race_lap"]
-    contested = records.where("race_lap != record_no").select(*lap).distinct()
-    in_place = records.where("race_lap = record_no").select(*lap).distinct().join(contested, lap, "left_semi")
-    misplaced = records.where("race_lap != record_no").select(*lap, "record_no").distinct()
-    claims = misplaced.unionByName(in_place.withColumn("record_no", F.col("race_lap")))
-    first_claims = claims.groupBy(lap).agg(F.min("record_no").alias("record_no"))
-    return claims.join(first_claims.drop("race_lap"), ["plan_id", "record_no"], "left_anti")
+    contested = checked.groupBy(lap).agg(F.count("*").alias("claims"), F.min("record_no").alias("first_claim"))
+    later_claims = checked.join(materialize(contested.where(REPEATED_LAP.broken)), lap).where("record_no > first_claim")
+    in_records = _listed(checked.where(_FAULTY_RECORD), *_in_record(Rule.violation), record_no="record_no")
+    return in_records.unionByName(violations_of(later_claims, [REPEATED_LAP], record_no="record_no"))
 
 
 def stint_violations(runs: DataFrame) -> DataFrame:
     """Gaps, overlaps, short stints and illegal compounds in the plan of each run."""
-    return _listed(runs, _found(STINT_LIST_RULES), _found_in_each("stints", "stint", STINT_RULES))
+    return _listed(runs, *_in_stints(Rule.violation))
 
 
 def pit_violations(runs: DataFrame) -> DataFrame:
     """Stops that do not fit the stints, the race or the reported totals."""
-    return _listed(runs, _found(STOP_LIST_RULES), _found_in_each("pit_stops", "stop", STOP_RULES))
+    return _listed(runs, *_in_stops(Rule.violation))
 
 
 def transition_violations(runs: DataFrame) -> DataFrame:
@@ -280,12 +295,6 @@ def transition_violations(runs: DataFrame) -> DataFrame:
     return _listed(runs, _found_in_each("stints", "stint", [UNKNOWN_TRANSITION]))
 
 
-def rule_violations(runs: DataFrame, records: DataFrame) -> DataFrame:
-    """The violations of all the rule groups that a verdict rests on."""
-    groups = (
-        total_violations(runs, records),
-        lap_violations(runs, records),
-        stint_violations(runs),
-        pit_violations(runs),
-    )
-    return union_all(groups)
+def whole_run_violations(totalled_runs: DataFrame) -> DataFrame:
+    """The total, stint and pit violations of runs that already have their record totals."""
+    return _listed(totalled_runs, *_in_run(Rule.violation))

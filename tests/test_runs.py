@@ -1,8 +1,11 @@
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 
 from kerbline.runs import ranking, reports, verdicts, violations
 from kerbline.runs.inputs import read_records, read_runs
+from kerbline.runs.messages import PROBLEMS
 from kerbline.runs.ranking import LeaderboardFilter
 from kerbline.sources.folders import materialize
 from tests.support.compare import rows_of
@@ -26,7 +29,16 @@ def test_every_rule_fires_and_violations_are_written_in_order(spark, awkward_dat
     rules = [rule for name, group in vars(violations).items() if name.endswith("_RULES") for rule in group]
     expected = {rule.constraint_id for rule in (*rules, violations.REPEATED_LAP, verdicts.INFEASIBLE)}
     assert {row["constraint_id"] for row in written} == expected
-    assert all(row["actual"] is not None and row["expected"] is not None for row in written)
+    assert all(row["message"].startswith(PROBLEMS[row["constraint_id"]]) for row in written)
+    assert all((row["subject"] or "") in row["message"] for row in written)
+    no_numbers = {"COMPOUND_TRANSITION_MISMATCH", "DUPLICATE_STINT_ID", "SIMULATION_INFEASIBLE"}
+    no_limit = {"NUMERICAL_ANOMALY_NAN", "PIT_LAP_OUT_OF_BOUNDS", "DUPLICATE_PIT_LAP", "DUPLICATE_LAP_RECORD"}
+    for row in written:
+        wordy = row["category"] == "COMPOUND" or row["constraint_id"] in no_numbers
+        assert (row["actual_value"] is None) == wordy
+        assert (row["expected_value"] is None) == (wordy or row["constraint_id"] in no_limit)
+    counted = rows_of(spark.read.parquet(str(tmp_path / "verdicts")).where("NOT valid"), "plan_id", "violation_count")
+    assert Counter(row["plan_id"] for row in written) == dict(counted)
     order = [
         (row["plan_id"], -1 if row["lap_number"] is None else row["lap_number"], row["category"], row["constraint_id"])
         for row in written
@@ -58,7 +70,7 @@ def test_search_is_literal_and_finds_ids(ranked):
     assert rows_of(ranking.leaderboard_views(ranked, views).groupBy("view_name").count()) == [("all", 10), ("id", 1)]
 
 
-def test_every_run_gets_three_alerts(ranked, records):
-    analytics = reports.fuel_and_wear(ranked.where("plan_rank = 1"), records).replace("SAFE", "CAUTION")
+def test_every_run_gets_three_alerts(ranked):
+    analytics = reports.fuel_and_wear(ranked.where("plan_rank = 1")).replace("SAFE", "CAUTION")
     expected = [("BALANCE", "NORMAL"), ("FUEL", "WARNING"), ("TIRE WEAR", "NORMAL")]
     assert rows_of(reports.alerts(analytics), "category", "severity") == expected
