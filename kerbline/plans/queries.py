@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.plans import enumeration, export, projection, saved, search
+from kerbline.plans.enumeration import PLAN_LIMIT
 from kerbline.plans.races import check_races, usable_races
+from kerbline.plans.search import SearchSettings
 from kerbline.sources.folders import publish_all, scratch_folder
 from kerbline.sources.tables import read_table
 
@@ -76,30 +78,40 @@ def plan_enumeration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return enumeration.audit_search_spaces(_races(spark, data_dir))
 
 
-def plan_enumeration(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_enumeration(spark: SparkSession, data_dir: str, limit: int = PLAN_LIMIT) -> DataFrame:
     """Write and return every legal plan. Races with too many are listed in a table of their own."""
     races = _races(spark, data_dir)
     tables = {
-        "plans": enumeration.plan_table(enumeration.enumerate_plans(races)),
-        "races_over_limit": enumeration.audit_search_spaces(races).where("over_limit"),
+        "plans": enumeration.plan_table(enumeration.enumerate_plans(races, limit)),
+        "races_over_limit": enumeration.audit_search_spaces(races, limit).where("over_limit"),
     }
     return publish_all(tables, scratch_folder(spark, "plans"))["plans"]
 
 
-def plan_stint_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_stint_schedule(spark: SparkSession, data_dir: str, limit: int = PLAN_LIMIT) -> DataFrame:
     """The stints of every legal plan, with planned fuel, wear and stops."""
-    return enumeration.stint_schedule(enumeration.enumerate_plans(_races(spark, data_dir)))
+    return enumeration.stint_schedule(enumeration.enumerate_plans(_races(spark, data_dir), limit))
 
 
-def strategy_search(spark: SparkSession, data_dir: str, keep: int = 10) -> DataFrame:
-    """The best plans of each race."""
-    configs = read_table(spark, data_dir, "race_configs")
-    return search.run_search(configs, scratch_folder(spark, "search"), keep)["best_plans"]
+def _search(spark: SparkSession, data_dir: str, settings: SearchSettings) -> dict[str, DataFrame]:
+    return search.run_search(read_table(spark, data_dir, "race_configs"), scratch_folder(spark, "search"), settings)
 
 
-def strategy_search_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per race, whether it can be searched and how many of its plans can finish."""
-    return search.search_report(read_table(spark, data_dir, "race_configs"))
+def strategy_search(spark: SparkSession, data_dir: str, keep: int = 10, limit: int = PLAN_LIMIT) -> DataFrame:
+    """The best plans of each race that has few enough to list and count them all."""
+    return _search(spark, data_dir, SearchSettings(keep, limit))["best_plans"]
+
+
+def strategy_search_unlimited(
+    spark: SparkSession, data_dir: str, settings: SearchSettings = SearchSettings()
+) -> DataFrame:
+    """The true best plans of every race, also where millions are possible."""
+    return _search(spark, data_dir, settings)["best_plans"]
+
+
+def strategy_search_report(spark: SparkSession, data_dir: str, limit: int = PLAN_LIMIT) -> DataFrame:
+    """Per race, how many plans it has and, if they are within the limit, how many of them can finish."""
+    return _search(spark, data_dir, SearchSettings(limit=limit))["search_report"]
 
 
 def strategy_best_without_grid(spark: SparkSession, data_dir: str) -> DataFrame:

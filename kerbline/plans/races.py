@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame
 
 from kerbline.functions.expressions import derive, first_match, literal, one_of
@@ -26,18 +29,33 @@ IMPOSSIBLE_SETTINGS = {
 }
 
 
-def check_races(configs: DataFrame) -> DataFrame:
-    """Add `reason`, `usable` and `allowed_compounds`, and upper-case the weather."""
+@dataclass(frozen=True)
+class TireRules:
+    """The compounds of the weathers that depart from the usual ones, and whether a dry plan with a stop needs two."""
+
+    compounds: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    two_dry_compounds: bool = True
+
+    def __post_init__(self) -> None:
+        for weather, names in self.compounds.items():
+            if weather not in WEATHER_COMPOUNDS or not 0 < len(names) == len(set(names) & set(COMPOUNDS)):
+                raise ValueError(f"{weather}={','.join(names)} is not a known weather with different known compounds")
+
+
+def check_races(configs: DataFrame, rules: TireRules = TireRules()) -> DataFrame:
+    """Add `reason`, `usable`, `allowed_compounds` and `changes_compound`, and upper-case the weather."""
+    allowed = literal({**WEATHER_COMPOUNDS, **rules.compounds})
     return derive(
         configs,
         {"weather_mode": "upper(weather_mode)"},
         {"reason": first_match(IMPOSSIBLE_SETTINGS)},
         {
             "usable": "reason IS NULL",
-            "allowed_compounds": f"if(reason IS NULL, {literal(WEATHER_COMPOUNDS)}[weather_mode], NULL)",
+            "allowed_compounds": f"if(reason IS NULL, {allowed}[weather_mode], NULL)",
+            "changes_compound": f"weather_mode = 'DRY' AND {rules.two_dry_compounds}",
         },
     )
 
 
-def usable_races(configs: DataFrame) -> DataFrame:
-    return check_races(configs).where("usable").drop("usable", "reason")
+def usable_races(configs: DataFrame, rules: TireRules = TireRules()) -> DataFrame:
+    return check_races(configs, rules).where("usable").drop("usable", "reason")

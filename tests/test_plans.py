@@ -1,12 +1,13 @@
+import re
 from functools import cache
 from itertools import combinations, pairwise, product
 
 import pytest
 
-from kerbline.plans import enumeration, export, search
-from kerbline.plans.races import usable_races
+from kerbline.plans import enumeration, export, queries, search
+from kerbline.plans.races import TireRules, usable_races
 from kerbline.plans.saved import well_formed_plans
-from tests.support.compare import rows_of
+from tests.support.compare import assert_matches_definition, rows_of
 from tests.support.samples import frame, plan, race
 
 COMPOUND_FACTORS = {"SOFT": 1.4, "MEDIUM": 1.0, "HARD": 0.7, "INTERMEDIATE": 1.1, "WET": 1.2}
@@ -82,10 +83,46 @@ def test_known_search_spaces_are_counted_and_listed_in_full(spark):
 
 def test_a_race_over_the_limit_is_reported_and_not_cut_short(spark, tmp_path):
     configs = frame(spark, "race_configs", [race("small", max_stops=0), race("large"), race("broken", total_laps=0)])
-    tables = search.run_search(configs, str(tmp_path), keep=2, limit=1000)
+    tables = search.run_search(configs, str(tmp_path), search.SearchSettings(keep=2, limit=1000))
     assert rows_of(tables["best_plans"], "plan_rank", "canonical_key") == [(1, "HARD:1-50"), (2, "MEDIUM:1-50")]
-    report = rows_of(tables["search_report"], "race_id", "status", "valid_plans")
-    assert report == [("broken", "unusable", 0), ("large", "over_limit", 0), ("small", "searched", 3)]
+    report = rows_of(tables["search_report"], "race_id", "status", "total_plans", "valid_plans")
+    assert report == [("broken", "unusable", 0, 0), ("large", "over_limit", 22_845, None), ("small", "searched", 3, 3)]
+
+
+def test_the_unlimited_search_equals_the_listing_one_on_the_races(spark, medium_data):
+    unlimited = queries.strategy_search_unlimited(spark, medium_data)
+    listable = queries.plan_enumeration_audit(spark, medium_data).where("NOT over_limit")
+    assert_matches_definition(unlimited.join(listable, "race_id", "left_semi"), "strategy_search", medium_data)
+
+
+def test_the_unlimited_search_equals_brute_force_beyond_the_limit(spark, tmp_path):
+    settings = race(total_laps=27, min_stint_laps=1, pit_step_laps=1, max_tire_wear=6.0)
+    times = {key: time for stops in range(4) for key, time in every_valid_plan(settings, stops).items()}
+
+    def rank_key(key):
+        compound, start, end = re.split("[:-]", key.split("|")[-1])
+        final_wear = COMPOUND_FACTORS[compound] * (int(end) - int(start) + 1)
+        return round(times[key], 6), key.count("|"), round(final_wear, 6), key
+
+    tables = search.run_search(frame(spark, "race_configs", [settings]), str(tmp_path), search.SearchSettings(keep=25))
+    assert tables["search_report"].first().total_plans > enumeration.PLAN_LIMIT
+    found = sorted(rows_of(tables["best_plans"], "plan_rank", "canonical_key", "total_race_time_sec"))
+    best = sorted(times, key=rank_key)[:25]
+    assert found == [(rank, key, pytest.approx(times[key])) for rank, key in enumerate(best, 1)]
+
+
+@pytest.mark.parametrize("limit", [None, 1000])
+def test_search_settings_change_the_pace_and_the_rules(spark, tmp_path, limit):
+    configs = frame(spark, "race_configs", [race(total_laps=4, min_stint_laps=2, starting_fuel=10.0)])
+    rules = TireRules({"DRY": ["MEDIUM"]}, two_dry_compounds=False)
+    best = search.run_search(configs, str(tmp_path), search.SearchSettings(10, limit, 60.0, rules))["best_plans"]
+    # Fuel costs 1.5 * (8 + 6 + 4 + 2) / 10 seconds, and wear 0.016 for every lap of a tire's age.
+    assert rows_of(best, "plan_rank", "canonical_key", "total_race_time_sec") == [
+        (1, "MEDIUM:1-4", pytest.approx(240 + 3 + 0.16)),
+        (2, "MEDIUM:1-2|MEDIUM:3-4", pytest.approx(240 + 3 + 0.096 + 22.5)),
+    ]
+    with pytest.raises(ValueError, match="known compounds"):
+        TireRules({"DRY": ["SLICK"]})
 
 
 def test_both_exports_restore_the_plans_and_a_difference_is_noticed(spark, tmp_path):
