@@ -50,13 +50,21 @@ def _with_evidence(features: DataFrame, scalers: Sequence[Scaler], forest: Isola
     return deviating.withColumn("isolation_score", forest.score("z")).drop("z", "top_signals")
 
 
-def fit_detector(dataset: DataFrame) -> tuple[Detector, DataFrame]:
-    """Fit on the train rows of a stored dataset and calibrate on its validation rows.
-
-    Calibration needs the forest's scores, so the scored dataset comes along at no further cost.
-    """
+def _fit_forest(dataset: DataFrame) -> tuple[list[Scaler], IsolationForest]:
     scalers = fit_varying(dataset)
-    forest = IsolationForest.fit(with_deviations(dataset.where("split = 'train'"), scalers), "event_id", "z")
+    return scalers, IsolationForest.fit(with_deviations(dataset.where("split = 'train'"), scalers), "event_id", "z")
+
+
+def fit_detector(dataset: DataFrame) -> Detector:
+    """Fit on the train rows of a stored dataset and calibrate on its validation rows. Test rows are not read."""
+    scalers, forest = _fit_forest(dataset)
+    scores = _with_evidence(dataset.where("split != 'test'"), scalers, forest).select("split", "isolation_score")
+    return Detector(scalers, forest, Calibration.fit(materialize(scores), "isolation_score"))
+
+
+def fit_and_score(dataset: DataFrame) -> tuple[Detector, DataFrame]:
+    """As `fit_detector`. Calibration needs the forest's scores, so scoring all rows along with it costs little."""
+    scalers, forest = _fit_forest(dataset)
     evidence = materialize(_with_evidence(dataset, scalers, forest).select(*IDENTIFIERS, "split", *_EVIDENCE))
     calibration = Calibration.fit(evidence, "isolation_score")
     return Detector(scalers, forest, calibration), calibration.grade(evidence, "isolation_score")
@@ -79,7 +87,7 @@ def summarize(scored: DataFrame) -> DataFrame:
 
 def run_detection(dataset: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Save a new detector, and replace and return `anomalies`, in a folder per split, and `anomaly_summary`."""
-    detector, scored = fit_detector(dataset)
+    detector, scored = fit_and_score(dataset)
     detector.save(dataset.sparkSession, folder)
     anomalies = publish(derive(scored, {"model_version": literal(MODEL_VERSION)}), folder, "anomalies", ["split"])
     return {"anomalies": anomalies, "anomaly_summary": publish(summarize(anomalies), folder, "anomaly_summary")}

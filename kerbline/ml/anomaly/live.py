@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.lake import silver
@@ -12,7 +12,7 @@ from kerbline.ml.dataset.features import LOOKBACK_EVENTS, with_features
 from kerbline.operators.reshape import union_all
 from kerbline.operators.sequences import Sequences
 from kerbline.sources.feed import ARRIVAL_ORDER
-from kerbline.streaming.batches import FEED_ORDER, Batch, Memory, run_batches
+from kerbline.streaming.batches import FEED_ORDER, Batch, Memory, read_results, run_batches
 
 SCORES_TABLE = "live_anomalies"
 SCORE_COLUMNS = (
@@ -21,15 +21,12 @@ SCORE_COLUMNS = (
 )
 
 RECENT_EVENTS = Memory("feature_state", ["session_id"], depth=LOOKBACK_EVENTS)
-_REMEMBERED = ("session_id", *ARRIVAL_ORDER, "speed_kmh", "speed_ms", "tire_temp_avg", "tire_wear_avg")
+_REMEMBERED = ("session_id", *ARRIVAL_ORDER, "settled", "speed_kmh", "speed_ms", "tire_temp_avg", "tire_wear_avg")
 
 
 def live_features(batch: Batch) -> DataFrame:
     """The features of the batch's valid events that were not scored before, in arrival order."""
-    accepted = silver.accepted_events(batch.rows, ARRIVAL_ORDER)
-    scored = batch.earlier(SCORES_TABLE)
-    if scored is not None:
-        accepted = accepted.join(scored.select("event_id"), "event_id", "left_anti")
+    accepted = batch.first_seen(silver.accepted_events(batch.rows), "event_id")
     events = accepted.selectExpr("*", "event_ts AS known_start")
     sessions = Sequences.of(batch.rows, ["session_id"], FEED_ORDER)
     features = with_features(union_all([events, batch.recall(RECENT_EVENTS)]), sessions, session_start="known_start")
@@ -43,6 +40,10 @@ def score_feed(feed: DataFrame, folder: str, live: bool = False) -> StreamingQue
     detector = Detector.load(feed.sparkSession, folder)
 
     def scores(batch: Batch) -> DataFrame:
-        return detector.score(live_features(batch)).select(*SCORE_COLUMNS)
+        return detector.score(live_features(batch)).select(*SCORE_COLUMNS, "settled")
 
     return run_batches(events_from_messages(feed), scores, folder, SCORES_TABLE, live)
+
+
+def read_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return read_results(spark, folder, SCORES_TABLE)

@@ -11,7 +11,7 @@ from kerbline.ml.dataset.build import ensure_split
 from kerbline.ml.dataset.queries import event_features
 from kerbline.operators.reshape import small_table
 from kerbline.sources.feed import archived_feed
-from kerbline.sources.folders import BatchTable, materialize, scratch_folder
+from kerbline.sources.folders import materialize, scratch_folder
 from kerbline.sources.tables import table_path
 
 
@@ -67,7 +67,6 @@ def anomaly_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the detector on the lake, then score the feed's events as they arrive."""
     folder = scratch_folder(spark, "detection")
-    detector, _ = fit_detector(_dataset(spark, data_dir))
-    detector.save(spark, folder)
+    fit_detector(_dataset(spark, data_dir)).save(spark, folder)
     live.score_feed(archived_feed(spark, table_path(data_dir, "topic_messages")), folder)
-    return BatchTable(spark, f"{folder}/{live.SCORES_TABLE}").read().drop("batch_id")
+    return live.read_scores(spark, folder)

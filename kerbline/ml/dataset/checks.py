@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from kerbline.functions.expressions import derive, literal, named
 from kerbline.ml.dataset.features import FEATURES, IDENTIFIERS
 from kerbline.operators.reshape import as_values, small_table
-from kerbline.operators.sequences import Neighbours, Sequences
 from kerbline.session import concurrently
 
 # What is physically plausible for each feature.
@@ -79,16 +78,19 @@ def check_features(table: DataFrame, features: Sequence[str] = FEATURES) -> Data
     )
 
 
-def backward_sessions(table: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The sessions in which event_ts falls when their rows are followed in the given order."""
-    rows = table.select(*dict.fromkeys(["session_id", "event_ts", *order]))
-    previous = Neighbours(lambda session: {"previous_ts": F.lag("event_ts").over(session)}, before=1)
-    steps = Sequences.of(rows, ["session_id"], order).compute(rows, previous)
+def backward_sessions(table: DataFrame) -> DataFrame:
+    """The sessions in which event_ts falls from one row to the next, in the order in which a file stores them.
+
+    Rows are compared within what one task reads of a file, which bounds the window for any session.
+    """
+    stretch = F.xxhash64(F.spark_partition_id(), F.input_file_name()).alias("stretch")
+    rows = table.select("session_id", "event_ts", stretch, F.monotonically_increasing_id().alias("row"))
+    steps = derive(rows, {"previous_ts": "lag(event_ts) OVER (PARTITION BY session_id, stretch ORDER BY row)"})
     return steps.where("event_ts < previous_ts").select("session_id").distinct()
 
 
-def check_dataset(table: DataFrame, order: Sequence[str] = ("elapsed_time_sec", "event_id")) -> DatasetCheck:
-    """Check a stored feature table. It has no row order of its own, so `order` says how sessions run."""
+def check_dataset(table: DataFrame) -> DatasetCheck:
+    """Check a stored feature table, in whose files each session should run forwards in time."""
     spark = table.sparkSession
     errors = [f"Column {name} is missing" for name in (*IDENTIFIERS, *FEATURES) if name not in table.columns]
     present = [feature for feature in FEATURES if feature in table.columns]
@@ -98,8 +100,8 @@ def check_dataset(table: DataFrame, order: Sequence[str] = ("elapsed_time_sec",
         checks["features"] = check_features(table, present).collect
     if "event_id" in table.columns:
         checks["repeated"] = table.groupBy("event_id").count().where("count > 1").count
-    if {"session_id", "event_ts", *order} <= set(table.columns):
-        checks["backward"] = lambda: backward_sessions(table, order).count()
+    if {"session_id", "event_ts"} <= set(table.columns):
+        checks["backward"] = backward_sessions(table).count
     found = concurrently(spark, checks)
 
     if found["empty"]:

@@ -7,9 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbline.functions.expressions import derive, literal, named, record
+from kerbline.functions.expressions import derive, literal, named, record, with_defaults
 from kerbline.functions.texts import seconds_between
 from kerbline.lake.layout import CAR_KEY, LAP_KEY
+from kerbline.ml.defaults import DEFAULT_MEASURES
 from kerbline.operators.sequences import Neighbours, Running, Sequences
 
 TARGET = "lap_time_sec"
@@ -37,9 +38,6 @@ PRE_LAP_SUMMARIES = {
     "fuel_remaining_pct_before_lap": ("last", "fuel_remaining_pct"),
 }
 
-# Stand-ins for the measures that Silver lacks. Events from the feature table bring their own.
-DEFAULT_MEASURES = {"tire_wear_rate": 0.1, "estimated_power_kw": 600.0}
-
 HISTORY_LAPS = 3
 HISTORY_FEATURES = (
     "previous_lap_time_sec",
@@ -59,7 +57,7 @@ def summarize_laps(silver: DataFrame) -> DataFrame:
     order = "struct(event_ts, event_id)"
     whole, first = {}, {}
     for feature, (how, measure) in PRE_LAP_SUMMARIES.items():
-        if measure in DEFAULT_MEASURES and measure not in silver.columns:
+        if measure not in silver.columns:
             whole[feature] = first[feature] = literal(DEFAULT_MEASURES[measure])
         else:
             whole[feature] = f"max_by({measure}, {order})" if how == "last" else f"{how}({measure})"
@@ -73,7 +71,7 @@ def summarize_laps(silver: DataFrame) -> DataFrame:
         "opening": f"min_by({record(first)}, {order})",
     }
     return derive(
-        silver.groupBy(*LAP_KEY).agg(*named(totals)),
+        with_defaults(silver, DEFAULT_MEASURES).groupBy(*LAP_KEY).agg(*named(totals)),
         {
             "lap_id": "format_string('%s_%s_L%02d', session_id, car_id, lap_number)",
             TARGET: f"if(lap_start_ts = lap_end_ts, events, {seconds_between('lap_start_ts', 'lap_end_ts')})",

@@ -19,11 +19,13 @@ from kerbline.ml.regression import (
     importance_table,
     predicted,
 )
-from kerbline.ml.scaling import fit_median_scalers
+from kerbline.ml.scaling import Scaler, fit_median_scalers
 from kerbline.ml.split import DEFAULT_SHARES, Shares, split_summary, train_rows, with_split
 from kerbline.operators.reshape import fan_out
 from kerbline.sources.folders import materialize, publish_all
 
+ROUNDING_NOISE = 1e-11
+
 
 def prepare_laps(silver: DataFrame, shares: Shares = DEFAULT_SHARES, causal: bool = False) -> DataFrame:
     """The lap table, split in order of session, car and lap."""
@@ -31,9 +33,15 @@ def prepare_laps(silver: DataFrame, shares: Shares = DEFAULT_SHARES, causal: boo
     return with_split(laps, LAP_KEY, shares, keep_test=True)
 
 
+def fit_lap_scalers(laps: DataFrame) -> list[Scaler]:
+    """Scalers from the train laps. Most features are means, so one that only rounding has blurred is constant."""
+    scalers = fit_median_scalers(train_rows(laps), FEATURES)
+    return [own if own.std > ROUNDING_NOISE * abs(own.mean) else own._replace(std=0.0) for own in scalers]
+
+
 def scaled_features(laps: DataFrame) -> DataFrame:
     """One row per lap and feature, filled and scaled by the train laps."""
-    scalers = fit_median_scalers(train_rows(laps), FEATURES)
+    scalers = fit_lap_scalers(laps)
     features = [
         {
             "feature": literal(scaler.feature),
@@ -57,8 +65,7 @@ def fit_baselines(laps: DataFrame) -> list[Baseline]:
 
 
 def fit_trees(laps: DataFrame, settings: Mapping[str, Mapping] = TREE_SETTINGS) -> list[Ensemble]:
-    train = train_rows(laps)
-    return fit_ensembles(train, LAP_KEY, fit_median_scalers(train, FEATURES), [TARGET], settings)
+    return fit_ensembles(train_rows(laps), LAP_KEY, fit_lap_scalers(laps), [TARGET], settings)
 
 
 def compare_models(laps: DataFrame, settings: Mapping[str, Mapping] = TREE_SETTINGS) -> Comparison:

@@ -24,9 +24,11 @@ MODEL_VERSION = "1.0.0"
 ESTIMATORS = {"random_forest": RandomForestRegressor, "gradient_boosting": GBTRegressor}
 MODELS = {"random_forest": RandomForestRegressionModel, "gradient_boosting": GBTRegressionModel}
 
+FOREST_DEPTH = 6
+
 # The parameters of each estimator. Both minimize the squared error.
 TREE_SETTINGS = {
-    "random_forest": {"numTrees": 100, "maxDepth": 6, "seed": 42},
+    "random_forest": {"numTrees": 100, "maxDepth": FOREST_DEPTH, "seed": 42},
     "gradient_boosting": {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1, "seed": 42},
 }
 
@@ -34,6 +36,11 @@ TREE_SETTINGS = {
 SMALL_TASK_ROWS, SMALL_TASKS, LARGE_TASK_ROWS = 40_000, 8, 1_000_000
 
 
+def with_forest_depth(depth: int) -> dict[str, dict[str, object]]:
+    """The usual settings with other forests. Spark allows a depth of 30; time and size double with each level."""
+    return TREE_SETTINGS | {"random_forest": TREE_SETTINGS["random_forest"] | {"maxDepth": depth}}
+
+
 def predicted(target: str) -> str:
     """The column in which every model puts its prediction of a target."""
     return f"predicted_{target}"
@@ -47,6 +54,10 @@ class Baseline:
     constants: Mapping[str, float]
     columns: Mapping[str, str]
 
+    @property
+    def targets(self) -> list[str]:
+        return list(self.constants)
+
     def predict(self, rows: DataFrame) -> DataFrame:
         guesses = {
             predicted(target): f"coalesce({self.columns.get(target, 'NULL')}, {literal(constant)})"
@@ -68,6 +79,10 @@ class Ensemble:
     scalers: Sequence[Scaler]
     models: Mapping[str, Model]
 
+    @property
+    def targets(self) -> list[str]:
+        return list(self.models)
+
     def predict(self, rows: DataFrame) -> DataFrame:
         rows = _with_feature_vector(rows, self.scalers)
         for model in self.models.values():
@@ -86,7 +101,7 @@ class Ensemble:
             for target, model in self.models.items()
         }
         concurrently(spark, saves)
-        fitted = {"settings": self.settings, "scalers": self.scalers, "targets": list(self.models)}
+        fitted = {"settings": self.settings, "scalers": self.scalers, "targets": self.targets}
         write_settings(spark, {"name": self.name, "version": MODEL_VERSION, **fitted, "notes": notes}, folder, "model")
 
 
@@ -95,7 +110,8 @@ def load_model(spark: SparkSession, folder: str) -> Baseline | Ensemble:
     saved = read_settings(spark, folder, "model")
     if saved["name"] not in MODELS:
         return Baseline(saved["name"], saved["constants"], saved["columns"])
-    models = {target: MODELS[saved["name"]].load(f"{folder}/model_trees/{target}") for target in saved["targets"]}
+    load = MODELS[saved["name"]].load
+    models = concurrently(spark, {name: partial(load, f"{folder}/model_trees/{name}") for name in saved["targets"]})
     return Ensemble(saved["name"], saved["settings"], [Scaler(*scaler) for scaler in saved["scalers"]], models)
 
 

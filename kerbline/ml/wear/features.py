@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbline.functions.expressions import derive, literal, named
+from kerbline.functions.expressions import derive, named, with_defaults
 from kerbline.functions.numbers import max_of, mean_of
 from kerbline.functions.wheels import WHEELS, per_wheel, wheel_values
 from kerbline.lake.layout import CAR_KEY, TIME_ORDER
+from kerbline.ml.defaults import DEFAULT_MEASURES
 from kerbline.operators.sequences import Neighbours, Sequences
 
 HORIZON_EVENTS = 10
@@ -17,13 +18,15 @@ RECENT_EVENTS = 5
 # The readings of an event that has no wheel list.
 DEFAULT_WHEELS = {"tire_wear": 0.0, "tire_temp": 100.0}
 
-# Stand-ins for the measures that Silver lacks.
-DEFAULT_MEASURES = {"tire_wear_rate": 0.1, "estimated_power_kw": 600.0, "elapsed_time_sec": 0.0}
-
 SILVER_MEASURES = (
     "speed_kmh", "speed_ms", "acceleration_estimate", "g_force", "tire_stress_index", "downforce",
     "drag_coefficient", "wind_speed", "aero_efficiency", "rpm", "torque", "fuel_remaining_pct",
 )
+WHEEL_READINGS = {
+    column: value
+    for reading, default in DEFAULT_WHEELS.items()
+    for column, value in zip(per_wheel(reading), wheel_values(f"tires.{reading}", default), strict=True)
+}
 WHEEL_SUMMARIES = {
     f"{reading}_{suffix}": summary(per_wheel(reading))
     for reading in DEFAULT_WHEELS
@@ -35,27 +38,25 @@ FEATURES = (
     *per_wheel("previous_wear_delta"),
     *WHEEL_SUMMARIES,
     *SILVER_MEASURES,
-    *DEFAULT_MEASURES,
+    "tire_wear_rate",
+    "estimated_power_kw",
+    "elapsed_time_sec",
 )
 TARGETS = per_wheel("future_wear_delta")
+_IDENTIFIERS = ("event_id", *CAR_KEY, "event_ts")
 
 
 def horizon_pairs(silver: DataFrame, horizon: int = HORIZON_EVENTS) -> DataFrame:
     """Each event of a stored Silver table that its car follows with `horizon` more, and the wear then."""
     if horizon < 1:
         raise ValueError(f"The horizon must be positive, not {horizon}")
-    wheels = {
-        column: value
-        for reading, default in DEFAULT_WHEELS.items()
-        for column, value in zip(per_wheel(reading), wheel_values(f"tires.{reading}", default), strict=True)
-    }
 
     def at_horizon(car: WindowSpec) -> dict[str, Column]:
         sources = {"future_ts": "event_ts", **{f"future_wear_{wheel}": f"tire_wear_{wheel}" for wheel in WHEELS}}
         return {name: F.lead(source, horizon).over(car) for name, source in sources.items()}
 
     paired = Sequences.of(silver, CAR_KEY, TIME_ORDER).compute(
-        derive(silver, wheels), Neighbours(at_horizon, after=horizon)
+        derive(silver, WHEEL_READINGS), Neighbours(at_horizon, after=horizon)
     )
     deltas = {f"future_wear_delta_{wheel}": f"round(future_wear_{wheel} - tire_wear_{wheel}, 4)" for wheel in WHEELS}
     return derive(paired.where("future_ts IS NOT NULL"), deltas)
@@ -72,8 +73,16 @@ def pairing_report(silver: DataFrame, horizon: int = HORIZON_EVENTS) -> DataFram
 
 
 def wear_table(silver: DataFrame, horizon: int = HORIZON_EVENTS) -> DataFrame:
-    """The identifiers, features and targets of the horizon pairs. Silver measures that are not given are left out."""
+    """The identifiers, features and targets of the horizon pairs."""
+    return _with_features(horizon_pairs(silver, horizon), silver).select(*_IDENTIFIERS, *FEATURES, *TARGETS)
+
+
+def wear_features(silver: DataFrame) -> DataFrame:
+    """The identifiers and features of every event, also of a car's last ones, whose future is unknown."""
+    return _with_features(derive(silver, WHEEL_READINGS), silver).select(*_IDENTIFIERS, "lap_number", *FEATURES)
+
 
+def _with_features(events: DataFrame, silver: DataFrame) -> DataFrame:
     def recent_wear(session: WindowSpec) -> dict[str, Column]:
         return {
             delta: F.greatest(F.col(wear) - F.lag(wear, RECENT_EVENTS).over(session), F.lit(0.0))
@@ -81,7 +90,5 @@ def wear_table(silver: DataFrame, horizon: int = HORIZON_EVENTS) -> DataFrame:
         }
 
     sessions = Sequences.of(silver, ["session_id"], TIME_ORDER)
-    followed = sessions.compute(horizon_pairs(silver, horizon), Neighbours(recent_wear, before=RECENT_EVENTS))
-    defaults = {name: literal(value) for name, value in DEFAULT_MEASURES.items() if name not in silver.columns}
-    features = [name for name in FEATURES if name in silver.columns or name not in SILVER_MEASURES]
-    return derive(followed, WHEEL_SUMMARIES | defaults).select("event_id", *CAR_KEY, "event_ts", *features, *TARGETS)
+    followed = sessions.compute(events, Neighbours(recent_wear, before=RECENT_EVENTS))
+    return derive(with_defaults(followed, DEFAULT_MEASURES), WHEEL_SUMMARIES)

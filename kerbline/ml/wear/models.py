@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from kerbline.functions.expressions import derive, literal, named
 from kerbline.functions.wheels import WHEELS, per_wheel
@@ -67,16 +67,21 @@ def _count_wheels(conditions: list[str]) -> str:
     return " + ".join(f"int({condition.format(wheel=wheel)})" for condition in conditions for wheel in WHEELS)
 
 
-def predict_wear(rows: DataFrame, model: Baseline | Ensemble) -> DataFrame:
-    """Each wheel's predicted wear beside the actual one. Predictions are counted when implausible, not clipped."""
+def wheel_columns(*names: str) -> list[Column]:
+    """Some of the figures that go with a prediction, each for the four wheels."""
     sources = {
         "current_wear": "tire_wear_{wheel}",
         "actual_delta": "future_wear_delta_{wheel}",
         "predicted_delta": predicted("future_wear_delta_{wheel}"),
         "predicted_wear": "tire_wear_{wheel} + " + predicted("future_wear_delta_{wheel}"),
     }
-    columns = {f"{name}_{wheel}": source.format(wheel=wheel) for name, source in sources.items() for wheel in WHEELS}
-    predictions = model.predict(rows).select("event_id", *CAR_KEY, "split", *named(columns))
+    return named({f"{name}_{wheel}": sources[name].format(wheel=wheel) for name in names for wheel in WHEELS})
+
+
+def predict_wear(rows: DataFrame, model: Baseline | Ensemble) -> DataFrame:
+    """Each wheel's predicted wear beside the actual one. Predictions are counted when implausible, not clipped."""
+    columns = wheel_columns("current_wear", "actual_delta", "predicted_delta", "predicted_wear")
+    predictions = model.predict(rows).select("event_id", *CAR_KEY, "split", *columns)
     return derive(
         predictions,
         {"out_of_bounds_count": _count_wheels(list(IMPLAUSIBLE.values())), "model_name": literal(model.name)},

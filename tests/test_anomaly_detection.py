@@ -5,7 +5,7 @@ from kerbline.lake.silver import silver_rows
 from kerbline.ml.anomaly.calibration import Calibration
 from kerbline.ml.anomaly.detector import Detector, run_detection
 from kerbline.ml.anomaly.forest import IsolationForest
-from kerbline.ml.anomaly.live import SCORE_COLUMNS, SCORES_TABLE, score_feed
+from kerbline.ml.anomaly.live import SCORE_COLUMNS, read_scores, score_feed
 from kerbline.ml.dataset.features import feature_table
 from kerbline.ml.dataset.queries import ml_dataset_build
 from kerbline.operators.reshape import small_table
@@ -77,10 +77,11 @@ def test_the_feed_is_scored_as_a_batch_would_be(spark, detection, tmp_path):
     folder = detection[0]
     events = [event(number, session_id=f"S{number % 3 == 0}") for number in range(30)]
     messages = message_rows([event(20, throttle=500), *events[:15], events[2], *events[15:], events[29]])
-    for part in (messages[:12], messages[12:14], messages[14:]):
+    even, odd = messages[::2], messages[1::2]
+    for part in (even[:10] + odd[:2], even[10:11] + odd[2:14], even[11:] + odd[14:]):
         deliver(tmp_path, "topic_messages", part)
         score_feed(archived_feed(spark, str(tmp_path)), folder)
 
     features = feature_table(silver_rows(frame(spark, "bronze_events", bronze_rows(events))))
     in_batch = Detector.load(spark, folder).score(features).select(*SCORE_COLUMNS)
-    assert_same_rows(spark.read.parquet(f"{folder}/{SCORES_TABLE}").drop("batch_id").toArrow(), in_batch.toArrow())
+    assert_same_rows(read_scores(spark, folder).toArrow(), in_batch.toArrow())

@@ -65,13 +65,16 @@ def test_a_rebuild_replaces_the_stored_splits(spark, silver, tmp_path):
 def test_the_check_names_everything_that_is_wrong(silver):
     table = materialize(feature_table(silver))
     copy = table.where("event_id = 'e0002'").withColumns({"rpm": F.lit(NAN), "elapsed_time_sec": F.lit(1e6)})
-    assert check_dataset(table.unionByName(copy).drop("torque")).errors == [
+    appended = materialize(table.unionByName(copy).coalesce(1))
+    assert check_dataset(appended.drop("torque")).errors == [
         "Column torque is missing",
         "1 event ids occur more than once",
         "Time runs backwards in 1 sessions",
         "elapsed_time_sec spans 0.0..1000000.0, beyond 0..86400",
         "rpm is null in 1 rows",
     ]
+    shuffled = materialize(table.coalesce(1).sortWithinPartitions(F.hash("event_id")).where("session_id = 'S1'"))
+    assert check_dataset(shuffled).errors == ["Time runs backwards in 1 sessions"]
     empty = check_dataset(table.limit(0))
     assert empty.errors == ["The table is empty"] and empty.features.isEmpty()
 

@@ -6,14 +6,16 @@ import pytest
 
 from kerbline.lake.silver import silver_rows
 from kerbline.ml.evaluation import compare
+from kerbline.ml.forecasts import run_forecast
 from kerbline.ml.laps import models as lap_models
 from kerbline.ml.laps.queries import lap_saved_model_scoring
+from kerbline.ml.queries import saved_models_lake_scoring
 from kerbline.ml.regression import Baseline, load_model
 from kerbline.ml.wear import models as wear_models
 from kerbline.operators.reshape import small_table
 from kerbline.sources.folders import materialize
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.samples import START, bronze_rows, event, frame
+from tests.support.samples import START, bronze_rows, event, frame, line_rows, write_inputs
 
 FEW_TREES = {
     "random_forest": {"numTrees": 10, "maxDepth": 4, "seed": 42},
@@ -43,6 +45,9 @@ def silver(spark):
 def assert_importances_add_up(importances, features):
     totals = importances.groupBy("model_name").agg({"importance": "sum", "importance_rank": "max"})
     assert rows_of(totals, "`sum(importance)`", "`max(importance_rank)`") == [(pytest.approx(1), features)] * 2
+    for name in FEW_TREES:
+        shares = [row.importance for row in importances.orderBy("importance_rank").collect() if row.model_name == name]
+        assert shares == sorted(shares, reverse=True) and shares[0] > shares[-1]
 
 
 def test_lap_models_learn_are_repeatable_and_load_again(spark, silver, tmp_path):
@@ -73,6 +78,25 @@ def test_wear_models_learn_every_wheel_and_load_again(spark, silver, tmp_path):
     assert_same_rows(again.toArrow(), tables["predictions"].drop("model_version", "predicted_at").toArrow())
 
 
+def test_saved_models_forecast_every_event_and_lap_of_an_older_silver(spark, silver, tmp_path):
+    forest, other = {"random_forest": FEW_TREES["random_forest"]}, silver.where("session_id = 'S19'")
+    wear_models.fit_trees(wear_models.prepare_wear(silver), forest)[0].save(spark, str(tmp_path / "wear"))
+    lap_models.fit_trees(lap_models.prepare_laps(silver), forest)[0].save(spark, str(tmp_path / "laps"))
+
+    wear = run_forecast(other.drop("rpm", "speed_kmh"), str(tmp_path / "wear"), str(tmp_path)).orderBy("event_id")
+    # At 200 km/h the front left tire loses 1 per event, so 10 over the horizon.
+    assert [(row.current_wear_fl, row.predicted_wear_fl) for row in wear.collect()] == [
+        (step, pytest.approx(step + 10, abs=1)) for step in range(40)
+    ]
+    laps = run_forecast(other.drop("rpm"), str(tmp_path / "laps"), str(tmp_path)).orderBy("lap_number")
+    assert [row.predicted_lap_time_sec for row in laps.collect()] == pytest.approx([60, 90] * 4, abs=12)
+
+
+def test_nothing_is_forecast_without_train_rows(spark, tmp_path):
+    forecasts = saved_models_lake_scoring(spark, write_inputs(tmp_path, landing_lines=line_rows([event(0)])))
+    assert forecasts.isEmpty() and len(forecasts.columns) == 17
+
+
 def test_implausible_wear_is_counted_and_not_clipped(spark):
     wears = "99.5D AS tire_wear_fl", "0.5D AS tire_wear_fr", "50D AS tire_wear_rl", "50D AS tire_wear_rr"
     rows = spark.range(1).selectExpr("'e' AS event_id", "'S' AS session_id", "'K' AS car_id", "'test' AS split", *wears)
