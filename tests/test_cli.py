@@ -30,10 +30,16 @@ def test_each_command_reads_what_the_one_before_it_wrote(run, tmp_path, monkeypa
     assert run("audit", "lake", "audits")[0]["schema_compliance_pct"] == 100
     assert sorted(split["row_count"] for split in run("features", "lake", "dataset")["splits"]) == [6, 6, 28]
     assert sum(split["total_records"] for split in run("anomalies", "dataset", "detection")) == 40
-    assert run("stream", "feed", "detection", "--job", "anomalies") == {"messages": 5}
-    assert len(run("wear-model", "lake", "wear", "--horizon", "5")) == 9
+    assert run("stream", "feed", "detection", "--job", "anomalies") == {"last_batch": 0}
+    assert len(run("wear-model", "lake", "wear", "--horizon", "5", "--forest-depth", "2")) == 9
+    assert run("rebuild", "lake", "copy")["lap_performance"] == 4
+    assert run("forecast", "copy", "forecasts", "--model", str(tmp_path / "wear")) == {"forecasts": 40}
 
 
 def test_plan_commands_report_per_outcome(run, awkward_data):
-    assert run("search", Path(awkward_data), "search", "--keep", "1") == {"searched": 6, "over_limit": 1, "unusable": 9}
+    limited = run("search", Path(awkward_data), "search", "--keep", "1", "--limit", "100000")
+    assert limited == {"searched": 6, "over_limit": 1, "unusable": 9}
+    own_rules = "--no-dry-rule", "--base-lap", "75", "--compounds", "dry", "hard", "--compounds", "mixed", "wet"
+    assert run("search", Path(awkward_data), "search", *own_rules) == {"searched": 7, "unusable": 9}
     assert set(run("verdicts", Path(awkward_data), "verdicts")) == {"NONE", "WARNING", "CRITICAL_VIOLATION"}
+    assert run("rank", "verdicts", "ranking", "--keep", "3")["leaderboard"] >= 3
