@@ -5,7 +5,9 @@ from __future__ import annotations
 import importlib
 import inspect
 
-PACKAGES = ("lake", "quality", "stores", "streaming", "ml.dataset", "ml.anomaly", "ml.laps", "ml.wear", "plans", "runs")
+PACKAGES = (
+    "lake", "quality", "stores", "streaming", "ml", "ml.dataset", "ml.anomaly", "ml.laps", "ml.wear", "plans", "runs"
+)
 
 JOBS = {
     name: job

@@ -6,6 +6,11 @@ import pytest
 
 from kerbline.lake import gold, silver
 from kerbline.lake.bronze import events_from_messages
+from kerbline.operators.membership import might_be_among, rows_with_keys
+from kerbline.operators.sequences import Running, Sequences
+from kerbline.runs.inputs import read_records, read_runs
+from kerbline.runs.verdicts import judge_runs
+from kerbline.sources.folders import materialize
 from kerbline.sources.tables import read_table
 from kerbline.streaming.cars import ticks
 from tests.support.jobs import JOBS
@@ -35,6 +40,45 @@ def test_a_gold_table_reads_and_shuffles_only_what_it_needs(spark, small_data, p
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == 2
 
 
+def test_silver_is_split_from_quarantine_without_shuffling_bronze(spark, medium_data, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    bronze = read_table(session, medium_data, "bronze_events")
+    accepted, rejected = silver.screen(bronze)
+    assert accepted.count() + rejected.count() == bronze.count()
+    assert "bronze_events" not in plan_of(rejected)
+    assert session.read.parquet(*rejected.inputFiles()).count() < bronze.count() / 5
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(accepted))) == 1
+
+
+def test_verdicts_read_the_lap_records_once(spark, small_data, plan_of):
+    plan = plan_of(judge_runs(read_runs(spark, small_data), read_records(spark, small_data)))
+    assert len(re.findall(r"Location: .*run_laps", plan)) == 1 and "Window" not in plan
+
+
+def test_chained_running_steps_over_cut_groups_scan_and_shuffle_once(spark, small_data, tiny_pieces, plan_of):
+    events = read_table(spark, small_data, "bronze_events")
+    steps = [Running({f"total_{step}": ("max", f"total_{step - 1}" if step else "lap_number")}) for step in range(3)]
+    plan = plan_of(Sequences.of(events, ["session_id"], ["arrival_seq"]).compute(events, *steps))
+    assert len(re.findall(r"Location: .*bronze_events", plan)) == len(re.findall(r"\(\d+\) Exchange", plan)) == 1
+    assert len(re.findall(r"\(\d+\) BroadcastExchange", plan)) == 3
+
+
+def test_a_lookup_passes_over_most_rows_before_its_join(spark, plan_of):
+    rows, keys = materialize(spark.range(100_000, numPartitions=64)), materialize(spark.range(500, 90_000, 100))
+    assert keys.where(might_be_among(keys)).count() == rows_with_keys(rows, keys).count() == 895
+    assert rows.where(might_be_among(keys)).count() < 5000
+    assert "GreaterThanOrEqual(id,500)" in plan_of(rows_with_keys(rows, keys))
+
+
+def test_reading_a_table_leaves_the_tuning_of_a_session_alone(spark, small_data):
+    session = spark.newSession()
+    session.conf.set("spark.sql.constraintPropagation.enabled", "true")
+    before = session.conf.getAll
+    read_table(session, small_data, "bronze_events")
+    assert session.conf.getAll == before | {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+
 @pytest.mark.parametrize("decode", [ticks, events_from_messages])
 def test_a_payload_is_parsed_once(spark, small_data, plan_of, decode):
     assert plan_of(decode(read_table(spark, small_data, "topic_messages"))).count("parseJson") == 1
