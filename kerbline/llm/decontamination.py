@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from kerbline.llm.arrays import fewest_successes, find, offsets_of, owners, pieces, random_keys, ranges, runs
 from kerbline.llm.storage import stored, unused_name
 from kerbline.llm.words import Words, shingles
+from kerbline.operators.membership import might_be_among
 from kerbline.operators.sequences import Running, Sequences
 
 _MATCHES = "doc_id long, text_hash long, item_id long, containment double"
@@ -66,10 +67,12 @@ def find_contamination(docs: DataFrame, items: DataFrame, containment: Containme
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, containment: Containment = Containment()) -> DataFrame:
-    """The rows, with all their columns, whose text contains no item."""
+    """The rows, with all their columns, whose text contains no item. Most pass without being shuffled."""
     leak = unused_name(docs, "leak")
     leaks = stored(_matches(docs, items, containment).select(F.struct("doc_id", "text_hash").alias(leak)).distinct())
-    return docs.join(leaks, F.struct(*_identity()) == F.col(leak), "left_anti")
+    doubtful = might_be_among(leaks.select(f"{leak}.doc_id"))
+    cleared = docs.where(doubtful).join(leaks, F.struct(*_identity()) == F.col(leak), "left_anti")
+    return cleared.union(docs.where(~doubtful))
 
 
 def _identity() -> list:
