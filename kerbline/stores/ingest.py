@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbline.operators.history import PART_ROWS, PartedTable
+from kerbline.operators.membership import rows_with_keys
 from kerbline.operators.merge import upsert
 from kerbline.operators.reshape import counts_row, side_by_side
 from kerbline.session import concurrently
@@ -51,7 +52,8 @@ class EventStore:
             checked.where("is_valid").selectExpr("count(*) AS valid", "coalesce(min(line_id), 0) AS first_line"),
             stored.selectExpr("coalesce(max(doc_id), 0) AS last_doc"),
         ).first()
-        missing = documents.event_documents(checked).join(stored.select("event_id").distinct(), "event_id", "left_anti")
+        present = rows_with_keys(stored.select("event_id"), checked.select("event_id"))
+        missing = documents.event_documents(checked).join(present.distinct(), "event_id", "left_anti")
         doc_id = F.col("source_id") - extent.first_line + extent.last_doc + 1
         new = missing.withColumns({"origin": F.lit("inserted"), "doc_id": doc_id})
         inserted = write_table(new, self.folder, "events", mode="append")
