@@ -89,7 +89,7 @@ def test_saved_models_forecast_every_event_and_lap_of_an_older_silver(spark, sil
         (step, pytest.approx(step + 10, abs=1)) for step in range(40)
     ]
     laps = run_forecast(other.drop("rpm"), str(tmp_path / "laps"), str(tmp_path)).orderBy("lap_number")
-    assert [row.predicted_lap_time_sec for row in laps.collect()] == pytest.approx([60, 90] * 4, abs=12)
+    assert [row.predicted_lap_time_sec for row in laps.collect()] == pytest.approx([60, 90] * 5, abs=12)
 
 
 def test_nothing_is_forecast_without_train_rows(spark, tmp_path):
