@@ -23,7 +23,8 @@ from kerbline.llm.extraction.templates import deduce_templates, host_of
 from kerbline.llm.storage import stored, unused_name
 
 # Elements that are parts of a text rather than containers of one.
-PROSE_TAGS = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 p pre".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE_TAGS = HEADING_TAGS | frozenset("blockquote caption dd dt figcaption p pre".split())
 GROUPING_TAGS = frozenset("dl figure hgroup ol table tbody tfoot thead tr ul".split())
 
 # What a character counts for in choosing the container: in fixed text, after a fixed label such as "Posted by",
@@ -77,7 +78,7 @@ def article_text(page: Page, template: Template) -> str:
     body = _body(page, template, furniture, containers)
     if body is None:
         return ""
-    region = _region(body, template)
+    region = _region(page, body, template)
     # Records that repeat after the body's last paragraph, such as comments and teasers, are not part of it.
     own = [(number, block) for number, block in enumerate(page.blocks) if containers[block.element] is body]
     last = max((number for number, block in own if block.token not in template), default=body.end)
@@ -89,22 +90,27 @@ def article_text(page: Page, template: Template) -> str:
     prose = [block for block in inside if block.element not in furniture and not _is_menu(block, template)]
     # If the template accounts for all of it, the host's pages are copies of one article.
     blocks = [block for block in prose if block.token not in template] or prose
+    unlabelled = [block for block in blocks if not _is_labelled(block, template)]
+    if any(block.element.tag not in HEADING_TAGS and block.token not in template for block in unlabelled):
+        blocks = unlabelled
     if blocks and not any(block.element.tag == "h1" for block in blocks):
         blocks = _title(page, page.blocks.index(blocks[0]), region, template, furniture) + blocks
     return "\n\n".join(block.text for block in blocks)
 
 
+def _around(page: Page, tag: str) -> set[Element]:
+    """The elements that have such a tag anywhere inside."""
+    holders = set()
+    for element in reversed(page.elements):
+        if element.tag == tag or element in holders:
+            holders.add(element.parent)
+    return holders
+
+
 def _furniture(page: Page) -> set[Element]:
     """The marked elements and all within them, except wrappers like `class="with-sidebar"` around the article."""
     chars = [0, *accumulate(len(block.text) for block in page.blocks)]
-    around_main, around_title = set(), set()
-    for element in reversed(page.elements):
-        if element.tag == "main" or element in around_main:
-            around_main.add(element.parent)
-        if element.tag == "h1" or element in around_title:
-            around_title.add(element.parent)
-
-    furniture = set()
+    around_main, around_title, furniture = _around(page, "main"), _around(page, "h1"), set()
     for element in page.elements:
         most_text = 2 * (chars[element.end] - chars[element.first]) > chars[-1] and element.tag != "header"
         wrapper = element in around_main or (element in around_title and most_text)
@@ -142,13 +148,13 @@ def _body(page: Page, template: Template, furniture: set[Element], containers: d
     return max(weights, key=weights.get, default=None)
 
 
-def _region(body: Element, template: Template) -> Element:
+def _region(page: Page, body: Element, template: Template) -> Element:
     """The article element around the body, or else what holds the sections of which the body is one."""
     for element in body.lineage():
         if element.tag == "article":
             return element
-    region = body
-    while region.parent and (region.tag == "li" or _is_section(region, template)):
+    region, titled = body, _around(page, "h1")
+    while region.parent and region not in titled and (region.tag == "li" or _is_section(region, template)):
         region = region.parent
         while region.tag in GROUPING_TAGS:
             region = region.parent
@@ -166,6 +172,12 @@ def _is_record(element: Element, body: Element, template: Template) -> bool:
     return repeated and all(element.token != holder.token for holder in body.lineage())
 
 
+def _is_labelled(block: Block, template: Template) -> bool:
+    """Whether a block is a field of the template, such as a byline: in a fixed place, with a fixed first word."""
+    slot = template.get(block.element.token)
+    return block.lead in template and slot is not None and not slot.varies and block.element.tag not in HEADING_TAGS
+
+
 def _is_menu(block: Block, template: Template) -> bool:
     slot = template.get(block.element.token)
     share = slot.link_share if slot else block.link_chars / len(block.text)
@@ -173,11 +185,15 @@ def _is_menu(block: Block, template: Template) -> bool:
 
 
 def _title(page: Page, first: int, region: Element, template: Template, furniture: set[Element]) -> list[Block]:
-    """The nearest top heading before block `first`, in the article's own header or just outside its container."""
+    """The nearest top heading before block `first`, unless it is the site's own.
+
+    One in a header counts if that header belongs to the article, or if the template shows its text to vary.
+    """
+    holder = region.parent if region.parent and region.parent.tag not in ("html", "body") else region
     titles = [
         block
         for number, block in enumerate(page.blocks[:first])
         if block.element.tag == "h1" and block.token not in template and not block.link_chars
-        if number >= region.first or block.element not in furniture
+        if number >= holder.first or block.element not in furniture or block.element.token in template
     ]
     return titles[-1:]

@@ -96,7 +96,7 @@ class Page:
         self.elements, self.blocks, self.parts = [root], [], [root]
         self._current, self._open, self._described = root, Counter(), described
         self._texts, self._link_chars, self._in_link = [], 0, False
-        self._unseen, self._unseen_depth = None, 0
+        self._unseen, self._unseen_depth, self._line_is_empty = None, 0, True
 
         first, *rest = _MARKUP.split((markup or "").removeprefix("\N{BYTE ORDER MARK}"))
         self._add_text(first)
@@ -114,6 +114,7 @@ class Page:
     def _add_text(self, text: str) -> None:
         text = html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
         self._texts.append(text)
+        self._line_is_empty = self._line_is_empty and text.isspace()
         self._link_chars += len(text.strip()) if self._in_link else 0
 
     def _start_tag(self, tag: str, attributes: str) -> None:
@@ -132,10 +133,11 @@ class Page:
             self.parts.append(self._current)
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
+        elif tag == "hr" or (tag == "br" and self._line_is_empty):
+            self._end_block()
         elif tag == "br":
             self._texts.append(" ")
-        elif tag == "hr":
-            self._end_block()
+            self._line_is_empty = True
         elif tag not in VOID_TAGS and not attributes.endswith("/") and self._described(tag, attributes)[1]:
             self._unseen, self._unseen_depth = tag, 1
 
@@ -186,6 +188,6 @@ def _described(tag: str, attributes: str) -> tuple[str, bool]:
         return tag, bool(hidden or words & COMMENT_WORDS)
     if tag not in BLOCK_TAGS:
         return tag, bool(hidden or tag in UNSEEN_TAGS or words & ADVERT_WORDS)
-    # Later classes and digits tend to differ from page to page.
-    label = re.sub(r"\d+", "", "".join(names.split()[:1]))
+    # Later classes and serial numbers tend to differ from page to page.
+    label = re.sub(r"[-_]\d{2,}|\d{5,}", "", "".join(names.split()[:1]))
     return f"{tag}.{label}", bool(hidden or tag in FURNITURE_TAGS or words & FURNITURE_WORDS)

@@ -69,7 +69,7 @@ def deduce_templates(pages: DataFrame, support: Support = Support()) -> DataFram
     occurrences = tokenized.select("host", "page", F.posexplode("tokens")).select("host", "page", "pos", "col.*")
 
     sums = [F.sum(F.shiftright(F.xxhash64("page", F.lit(salt)), 36)) for salt in range(2)]
-    host_pages = tokenized.groupBy("host").agg(F.count("*").alias("host_pages"))
+    host_pages = stored(tokenized.groupBy("host").agg(F.count("*").alias("host_pages")))
     frequent = stored(
         occurrences.groupBy("host", "token", "parent", "kind")
         .agg(

@@ -28,7 +28,8 @@ def unmarked_page(number):
         for remark in range(number % 3)
     )
     markup = f"""<html><body><div class="a"><ul>{menu}</ul></div><div class="b"><p>{prose("terms", 300)}</p></div>
-        <div class="c"><h1>{title}</h1>{"".join(f"<p>{text}</p>" for text in paragraphs)}<p>Thanks for reading.</p>
+        <div class="c"><h1>{title}</h1><address>By {prose((number, "author"), 2)}</address>
+        {"".join(f"<p>{text}</p>" for text in paragraphs)}<p>Thanks for reading.</p>
         {remarks}</div><div class="d"><p>{prose((number, "offer"), 30)}</p></div>
         <div class="e">Published {prose((number, "imprint"), 200)}</div></body></html>"""
     return markup, "\n\n".join([title, *paragraphs])
@@ -49,6 +50,8 @@ def unmarked_page(number):
         ('<article><p>x</p><section id="comments"><article><p>a longer reply</p></article></section></article>', "x"),
         ("<article><table><tr><td>a<td>b<tr><td>c</table><p><a href=x>link</a></article>", "a\n\nb\n\nc\n\nlink"),
         ("</div></p><p>x&#" + "9" * 5000 + ";</p><a href='", "x\N{REPLACEMENT CHARACTER}"),
+        ("<div><header><h1>T</h1></header><div class=b>one<br>line<br> <br>two</div></div>", "T\n\none line\n\ntwo"),
+        ("<header><h1>Site</h1></header><div><p>text</p></div>", "text"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
     ids=lambda value: repr(value)[:30],
@@ -66,6 +69,15 @@ def test_the_template_finds_articles_that_the_markup_does_not_give_away(spark):
     assert dict(rows_of(found, "page_id", "text")) == {number: article for number, (_, article) in enumerate(site)}
 
 
+def test_columns_without_any_names_are_not_taken_for_sections_of_one_article(spark):
+    def page(number):
+        offers = f"<div><p>{prose((number, 'offer'), 20)}</p></div>" * (number % 3)
+        return number, "http://h/", f"<body>{offers}<div><h1>T{number}</h1><p>{prose(number, 50)}</p></div></body>"
+
+    found = extract_articles(documents(spark, map(page, range(6)), PAGES))
+    assert rows_of(found, "text") == [(f"T{number}\n\n{prose(number, 50)}",) for number in range(6)]
+
+
 def test_classes_nest_and_those_out_of_order_are_invalid(spark):
     def page(number):
         entries = "".join(f"<li><h3>Name</h3><p>{prose((number, entry), 1)}</p></li>" for entry in range(1 + number))
