@@ -96,6 +96,7 @@ def _records(spark: SparkSession, path: str, record_type: str, *blocks: str) ->
 def _with_revisits(responses: DataFrame, revisits: DataFrame, *shared: str) -> DataFrame:
     """Both kinds of record, where a revisit has the `shared` columns of its response and refers to its page."""
     originals = responses.selectExpr("record_id AS refers_to", "page_id AS original", *shared)
-    resolved = revisits.join(originals.dropDuplicates(["refers_to"]), "refers_to", "left")
+    # Stored, so that Spark can split the join where very many pages revisit one.
+    resolved = revisits.join(stored(originals.dropDuplicates(["refers_to"])), "refers_to", "left")
     resolved = resolved.withColumns({"record_type": F.lit("revisit"), "refers_to": F.col("original")})
     return responses.withColumn("record_type", F.lit("response")).unionByName(resolved, allowMissingColumns=True)
