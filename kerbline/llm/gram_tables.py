@@ -21,12 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.arrays import GOLDEN, find, runs, scramble
+from kerbline.llm.storage import stored
+from kerbline.sources.folders import passing_folder
 
 # Equally long arrays of 64-bit numbers. N-grams are one column of ids per word, and their values follow.
 Columns = list[np.ndarray]
+Answer = dict[str, np.ndarray]
 
 PACKETS = "shard int, data binary"
-_REQUESTS = f"{PACKETS}, client long, table int"
+_REQUESTS = f"{PACKETS}, client long, lookup int"
 _LARGE = 2**24 - 1
 
 
@@ -66,43 +69,43 @@ def _keys(grams: Columns) -> np.ndarray:
     return reduce(lambda keys, words: scramble(keys * GOLDEN + words), grams[1:], scramble(grams[0] + GOLDEN))
 
 
-@dataclass(frozen=True)
 class _Distinct:
-    """The distinct ones of some n-grams, by shard, and the place among them of each that was given."""
-
-    grams: Columns
-    shards: np.ndarray
-    places: np.ndarray
+    """The distinct ones of some n-grams, in the order of their keys. A shard is a range of keys."""
 
-    @classmethod
-    def of(cls, grams: Columns, shards: int) -> _Distinct:
+    def __init__(self, grams: Columns) -> None:
         keys = _keys(grams)
-        by_key = np.argsort(keys)
-        starts, counts = runs(keys[by_key])
-        examples = by_key[starts]
-        shard = keys[examples] % np.uint64(shards)
-        # Within a shard, ascending ids compress best. Ties stay in key order, so this can be repeated.
-        first, second = (np.minimum(words[examples], 2**19 - 1) for words in (grams[0], grams[:2][-1]))
-        order = np.argsort(shard << 38 | first << 19 | second, kind="stable")
-        ranks, places = np.empty(len(order), np.int32), np.empty(len(keys), np.int32)
-        ranks[order] = np.arange(len(order))
-        places[by_key] = np.repeat(ranks, counts)
-        return cls([words[examples[order]] for words in grams], shard[order], places)
+        self._given, self._by_key = grams, np.argsort(keys)
+        self._starts, self._repeats = runs(keys := keys[self._by_key])
+        self._keys = keys[self._starts]
+
+    def grams(self) -> Columns:
+        examples = self._by_key[self._starts]
+        return [words[examples] for words in self._given]
 
     def sums(self, values: Columns) -> Columns:
-        return [np.bincount(self.places, column, len(self.shards)).astype(column.dtype) for column in values]
+        return [np.add.reduceat(column[self._by_key], self._starts) for column in values]
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """From one value per distinct n-gram, one per given n-gram."""
+        result = np.empty(len(self._by_key), values.dtype)
+        result[self._by_key] = np.repeat(values, self._repeats)
+        return result
 
-    def packets(self, values: Columns) -> pa.RecordBatch:
-        starts, counts = runs(self.shards)
-        columns = [*self.grams, *values]
-        data = [pack([column[start : start + count] for column in columns]) for start, count in zip(starts, counts)]
-        return pa.record_batch({"shard": self.shards[starts].astype(np.int32), "data": pa.array(data, pa.binary())})
+    def packets(self, values: Columns, shards: int) -> pa.RecordBatch:
+        grams, shard = self.grams(), (self._keys >> 32) * shards >> 32
+        # Within a shard, ascending ids compress best.
+        first, second = (np.minimum(words, 2**19 - 1) for words in (grams[0], grams[:2][-1]))
+        likeness, (starts, counts), data = first << 19 | second, runs(shard), []
+        for start, count in zip(starts, counts):
+            order = start + np.argsort(likeness[start : start + count])
+            data.append(pack([column[order] for column in (*grams, *values)]))
+        return pa.record_batch({"shard": shard[starts].astype(np.int32), "data": pa.array(data, pa.binary())})
 
 
 def partial_sums(grams: Columns, values: Columns, shards: int) -> pa.RecordBatch:
     """Packets of the sums of the values of equal n-grams, for `add_up`."""
-    distinct = _Distinct.of(grams, shards)
-    return distinct.packets(distinct.sums(values))
+    distinct = _Distinct(grams)
+    return distinct.packets(distinct.sums(values), shards)
 
 
 def add_up(packets: DataFrame, length: int, finish: Callable[[Columns], Columns] = list) -> DataFrame:
@@ -110,9 +113,9 @@ def add_up(packets: DataFrame, length: int, finish: Callable[[Columns], Columns]
 
     def merge(group: pa.Table) -> pa.Table:
         columns = [np.concatenate(column) for column in zip(*(unpack(data.as_py()) for data in group["data"]))]
-        distinct = _Distinct.of(columns[:length], 1)
+        distinct = _Distinct(columns[:length])
         values = finish(distinct.sums(columns[length:]))
-        return pa.table({"shard": group["shard"][:1], "data": [pack([*distinct.grams, *values])]})
+        return pa.table({"shard": group["shard"][:1], "data": [pack([*distinct.grams(), *values])]})
 
     return packets.groupBy("shard").applyInArrow(merge, PACKETS)
 
@@ -143,55 +146,69 @@ class GramTable:
 
 def look_up(
     clients: DataFrame,
-    tables: Sequence[GramTable],
+    lookups: Sequence[Sequence[GramTable]],
     wanted: Callable[[dict], Iterable[Columns]],
-    use: Callable[[dict, list[Columns]], pa.RecordBatch],
+    use: Callable[[dict, list[Answer]], pa.RecordBatch],
     schema: str,
+    path: str | None = None,
 ) -> DataFrame:
-    """Look up many n-grams for every row of a stored table with a unique `client` number.
+    """Look up many n-grams for every row of a stored table with a unique `client` number, and store the result.
 
-    `wanted` gives a row's n-grams for each table in turn. The distinct ones travel to their shards and
-    only their values travel back. `use` gets the row and, per table, the values of all n-grams as they were
-    asked for, 0 for those that the table lacks. It returns rows of `schema`.
+    A lookup consults one or more tables of the same length, and `wanted` gives a row's n-grams for each lookup
+    in turn. The distinct ones travel to their shards and only their values travel back. `use` gets the row and,
+    per lookup, the values of all n-grams as they were asked for, 0 where a table lacks one. It returns rows
+    of `schema`.
     """
-    layouts = [(table.length, table.shards, list(table.fields.values())) for table in tables]
+    layouts = [(tables[0].length, tables[0].shards, [table.fields for table in tables]) for tables in lookups]
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in each_row(batches):
             for number, grams in enumerate(wanted(row)):
-                packets = _Distinct.of(grams, layouts[number][1]).packets([])
+                packets = _Distinct(grams).packets([], layouts[number][1])
                 packets = packets.append_column("client", pa.array(np.full(len(packets), row["client"], np.int64)))
-                yield packets.append_column("table", pa.array(np.full(len(packets), number, np.int32)))
+                yield packets.append_column("lookup", pa.array(np.full(len(packets), number, np.int32)))
 
     def answer(key: tuple, requests: pa.Table, shard: pa.Table) -> pa.Table:
-        length, _, kinds = layouts[key[0].as_py()]
-        empty = [np.empty(0, kind) for kind in [np.uint64] * length + kinds]
-        columns = unpack(shard["data"][0].as_py()) if len(shard) and len(requests) else empty
-        keys = _keys(columns[:length])
-        order = np.argsort(keys)
-        keys, values, replies = keys[order], [column[order] for column in columns[length:]], []
-        for request in requests["data"]:
-            asked = _keys(unpack(request.as_py()))
-            ascending = np.argsort(asked)
-            found, places = find(keys, asked[ascending])
-            reply = [np.zeros(len(asked), column.dtype) for column in values]
-            for target, column in zip(reply, values):
-                target[ascending[found]] = column[places]
-            replies.append(pack(reply))
+        length, _, tables = layouts[key[0].as_py()]
+        held = {row["table"]: row["data"] for row in shard.to_pylist() if len(requests)}
+        indexes = [_index(held.get(number), length, fields) for number, fields in enumerate(tables)]
+        asked = (np.sort(_keys(unpack(request.as_py()))) for request in requests["data"])
+        replies = [pack([column for index in indexes for column in index(keys)]) for keys in asked]
         return requests.drop_columns("data").append_column("data", pa.array(replies, pa.binary()))
 
     def gather(client: pa.Table, replies: pa.Table) -> pa.Table:
         row, replies, answers = client.to_pylist()[0], replies.sort_by("shard"), []
         for number, grams in enumerate(wanted(row)):
-            _, shards, kinds = layouts[number]
-            own = replies["data"].filter(replies["table"].to_numpy() == number)
-            parts = [[np.empty(0, kind) for kind in kinds], *(unpack(data.as_py()) for data in own)]
-            places = _Distinct.of(grams, shards).places
-            answers.append([np.concatenate(column)[places] for column in zip(*parts)])
+            fields = {name: kind for table in layouts[number][2] for name, kind in table.items()}
+            own = replies["data"].filter(replies["lookup"].to_numpy() == number)
+            parts = [[np.empty(0, kind) for kind in fields.values()], *(unpack(data.as_py()) for data in own)]
+            distinct = _Distinct(grams)
+            answers.append({name: distinct.spread(np.concatenate(column)) for name, *column in zip(fields, *parts)})
         return pa.Table.from_batches([use(row, answers)])
 
-    numbered = [table.packets.withColumn("table", F.lit(number)) for number, table in enumerate(tables)]
-    requests = clients.mapInArrow(ask, _REQUESTS).groupBy("table", "shard")
-    shards = reduce(DataFrame.union, numbered).groupBy("table", "shard")
-    replies = requests.cogroup(shards).applyInArrow(answer, _REQUESTS)
-    return clients.groupBy("client").cogroup(replies.groupBy("client")).applyInArrow(gather, schema)
+    numbered = [
+        table.packets.withColumns({"lookup": F.lit(lookup), "table": F.lit(number)})
+        for lookup, tables in enumerate(lookups)
+        for number, table in enumerate(tables)
+    ]
+    requests = clients.mapInArrow(ask, _REQUESTS).groupBy("lookup", "shard")
+    shards = reduce(DataFrame.union, numbered).groupBy("lookup", "shard")
+    with passing_folder(clients.sparkSession, "replies") as folder:
+        replies = stored(requests.cogroup(shards).applyInArrow(answer, _REQUESTS), f"{folder}/rows")
+        return stored(clients.groupBy("client").cogroup(replies.groupBy("client")).applyInArrow(gather, schema), path)
+
+
+def _index(shard: bytes | None, length: int, fields: dict[str, type]) -> Callable[[np.ndarray], Columns]:
+    """A function from keys to their values in one shard of a table."""
+    columns = unpack(shard) if shard else [np.empty(0, kind) for kind in (*[np.uint64] * length, *fields.values())]
+    keys = _keys(columns[:length])
+    order = np.argsort(keys)
+    keys, values = keys[order], [np.append(column[order], 0) for column in columns[length:]]
+
+    def values_of(asked: np.ndarray) -> Columns:
+        found, places = find(keys, asked)
+        rows = np.full(len(asked), len(keys))
+        rows[found] = places
+        return [column[rows] for column in values]
+
+    return values_of

@@ -23,11 +23,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.llm.arrays import offsets_of
-from kerbline.llm.gram_tables import PACKETS, Columns, GramTable, add_up, each_row, look_up, partial_sums, unpack
+from kerbline.llm.gram_tables import (
+    PACKETS,
+    Answer,
+    Columns,
+    GramTable,
+    add_up,
+    each_row,
+    look_up,
+    partial_sums,
+    unpack,
+)
 from kerbline.llm.storage import stored
 from kerbline.llm.tokens import Block, frequent_words, token_blocks
 from kerbline.session import task_slots
-from kerbline.sources.folders import read_settings, write_settings
+from kerbline.sources.folders import passing_folder, read_settings, write_settings
 
 SHARD_TOKENS = 1 << 21
 
@@ -82,12 +92,12 @@ class KatzModel:
         `score` is this model's, and `base_score` that of add-one word frequencies, as a yardstick. A null
         text is empty and has just its end token. Null and repeated ids are passed on; other columns are ignored.
         """
-        tables = [self.table("counts", 1)]
-        for length in range(2, self.order + 1):
-            tables += [self.table("histories", length - 1), self.table("counts", length)]
-        blocks = token_blocks(docs, self.spark.read.parquet(f"{self.folder}/frequent_words"))
+        lookups = [[self.table("counts", length), self.table("histories", length)] for length in range(1, self.order)]
+        lookups.append([self.table("counts", self.order)])
         wanted, use = partial(_grams_to_score, order=self.order), partial(_score_block, smoothing=self.smoothing)
-        return stored(look_up(blocks, tables, wanted, use, _SCORES))
+        with passing_folder(self.spark, "tokens") as scratch:
+            blocks = token_blocks(docs, self.spark.read.parquet(f"{self.folder}/frequent_words"), scratch)
+            return look_up(blocks, lookups, wanted, use, _SCORES)
 
 
 def fit_katz(
@@ -102,15 +112,14 @@ def fit_katz(
     if order < 1:
         raise ValueError(f"The order must be positive, not {order}")
     spark = docs.sparkSession
-    blocks = token_blocks(docs, stored(frequent_words(docs), f"{folder}/frequent_words"))
-    tokens = blocks.agg(F.sum("tokens")).first()[0] or 0
-    shards = max(task_slots(spark), tokens // SHARD_TOKENS + 1)
-
-    spectra = []
-    for length in range(1, order + 1):
-        packets = blocks.mapInArrow(partial(_count, length=length, shards=shards), PACKETS)
-        counts = stored(add_up(packets, length), f"{folder}/counts/length={length}")
-        spectra.append(_spectrum(counts, max_discounted + 2))
+    with passing_folder(spark, "tokens") as scratch:
+        blocks = token_blocks(docs, stored(frequent_words(docs), f"{folder}/frequent_words"), scratch)
+        tokens = blocks.agg(F.sum("tokens")).first()[0] or 0
+        shards, spectra = max(task_slots(spark), tokens // SHARD_TOKENS + 1), []
+        for length in range(1, order + 1):
+            packets = blocks.mapInArrow(partial(_count, length=length, shards=shards), PACKETS)
+            counts = stored(add_up(packets, length), f"{folder}/counts/length={length}")
+            spectra.append(_spectrum(counts, max_discounted + 2))
     discounts = [good_turing_discounts(spectrum[:-1]) for spectrum in spectra]
     freed = sum((1 - factor) * count * spectra[0][count - 1] for count, factor in enumerate(discounts[0], 1))
     vocabulary = sum(spectra[0])
@@ -118,7 +127,7 @@ def fit_katz(
 
     model = KatzModel(spark, folder, shards, smoothing)
     for length in range(1, order):
-        stored(_histories(model, length), f"{folder}/histories/length={length}")
+        _write_histories(model, length)
     write_settings(spark, {"shards": shards, **asdict(smoothing)}, folder, "settings")
     return model
 
@@ -156,21 +165,21 @@ def _spectrum(counts: DataFrame, top: int) -> list[int]:
     return [seen.get(count, 0) for count in range(1, top + 1)]
 
 
-def _histories(model: KatzModel, length: int) -> DataFrame:
+def _write_histories(model: KatzModel, length: int) -> None:
     """The total and backoff weight of every history of this length, from the n-grams that continue it."""
     smoothing, shards = model.smoothing, model.shards
-    shorter = [model.table("counts", length), *([model.table("histories", length - 1)] if length > 1 else [])]
+    shorter = [[model.table("counts", length)], *([[model.table("histories", length - 1)]] if length > 1 else [])]
 
     def suffixes(row: dict) -> list[Columns]:
         suffix = unpack(row["data"])[1:-1]
         return [suffix, suffix[:-1]] if length > 1 else [suffix]
 
-    def masses(row: dict, answers: list[Columns]) -> pa.RecordBatch:
+    def masses(row: dict, answers: list[Answer]) -> pa.RecordBatch:
         *grams, counts = unpack(row["data"])
         if length > 1:
-            lower = smoothing.kept(answers[0][0], length) / answers[1][0]
+            lower = smoothing.kept(answers[0]["count"], length) / answers[1]["total"]
         else:
-            lower = smoothing.word_probabilities(answers[0][0])
+            lower = smoothing.word_probabilities(answers[0]["count"])
         return partial_sums(grams[:-1], [counts, counts - smoothing.kept(counts, length + 1), lower], shards)
 
     def weights(sums: Columns) -> Columns:
@@ -179,29 +188,26 @@ def _histories(model: KatzModel, length: int) -> DataFrame:
         return [total, np.log10(np.where(freed == 0, 1, freed) / total / (1 - covered))]
 
     continuations = model.table("counts", length + 1).packets.selectExpr("bigint(shard) AS client", "data")
-    return add_up(stored(look_up(continuations, shorter, suffixes, masses, PACKETS)), length, weights)
+    with passing_folder(model.spark, "masses") as scratch:
+        partial_masses = look_up(continuations, shorter, suffixes, masses, PACKETS, f"{scratch}/rows")
+        stored(add_up(partial_masses, length, weights), f"{model.folder}/histories/length={length}")
 
 
 def _grams_to_score(row: dict, order: int) -> Iterator[Columns]:
-    block = Block.of(row)
-    yield block.grams(1)
-    for length in range(2, order + 1):
-        grams = block.grams(length)
-        yield grams[:-1]
-        yield grams
+    return map(Block.of(row).grams, range(1, order + 1))
 
 
-def _score_block(row: dict, answers: list[Columns], smoothing: Smoothing) -> pa.RecordBatch:
-    block, (word_counts,) = Block.of(row), answers[0]
+def _score_block(row: dict, answers: list[Answer], smoothing: Smoothing) -> pa.RecordBatch:
+    block, word_counts = Block.of(row), answers[0]["count"]
 
     def log_probabilities(length: int) -> np.ndarray:
         """Of every token, given as much of its history as an n-gram of this length holds."""
         if length == 1:
             return np.log10(smoothing.word_probabilities(word_counts))
-        (totals, log_backoffs), (counts,) = answers[2 * length - 3 : 2 * length - 1]
-        result, tokens, seen = log_probabilities(length - 1), block.ending(length), counts > 0
-        result[tokens] += log_backoffs
-        result[tokens[seen]] = np.log10(smoothing.kept(counts[seen], length) / totals[seen])
+        result, tokens, counts = log_probabilities(length - 1), block.ending(length), answers[length - 1]["count"]
+        shorter, histories, seen = answers[length - 2], block.histories(length), counts > 0
+        result[tokens] += shorter["log_backoff"][histories]
+        result[tokens[seen]] = np.log10(smoothing.kept(counts[seen], length) / shorter["total"][histories[seen]])
         return result
 
     per_token = {

@@ -43,6 +43,14 @@ class Block:
         """The numbers of the tokens that end an n-gram of this length within their text."""
         return np.flatnonzero(ranges(2, self.lengths) >= length)
 
+    def histories(self, length: int) -> np.ndarray:
+        """For each n-gram of this length, which of the n-grams one shorter ends just before its last token."""
+        shorter = self.ending(length - 1)
+        numbers = np.zeros(len(self.ids) - 1, np.int64)
+        numbers[shorter] = np.arange(len(shorter))
+        # The block's first token follows an end, and so finds its history in the block's last token.
+        return numbers[self.ending(length) - 1]
+
     def grams(self, length: int) -> Columns:
         last = self.ending(length) + 1
         return [self.ids[last - back] for back in reversed(range(length))]
@@ -52,7 +60,7 @@ def frequent_words(docs: DataFrame) -> DataFrame:
     """The hashes of at most SHORT_IDS words that recur most, as `word`, with their `uses`."""
 
     def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, hashes, _ in _hashed_blocks(batches, BLOCK_TOKENS):
+        for _, hashes, _ in _hashed_blocks(batches):
             words, uses = np.unique(hashes.view(np.int64), return_counts=True)
             yield pa.record_batch({"word": words[uses > 1], "uses": uses[uses > 1]})
 
@@ -76,29 +84,29 @@ class WordIds:
         return np.where((self._hashes[short] == hashes) & (short != END), short, hashes | 2**63)
 
 
-def token_blocks(docs: DataFrame, frequent: DataFrame, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
-    """A stored table of blocks of whole texts: a `client` number, `doc_ids`, the count of `tokens` and their `data`."""
+def token_blocks(docs: DataFrame, frequent: DataFrame, folder: str) -> DataFrame:
+    """Store blocks of whole texts in a folder: a `client` number, `doc_ids`, the count of `tokens` and their `data`."""
     # At most SHORT_IDS rows.
     shared = docs.sparkSession.sparkContext.broadcast(frequent.toArrow())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_ids = WordIds(shared.value)
-        for doc_ids, hashes, counts in _hashed_blocks(batches, block_tokens):
+        for doc_ids, hashes, counts in _hashed_blocks(batches):
             ids = np.full(1 + len(hashes) + len(counts), END, np.uint64)
             ids[1 + np.arange(len(hashes)) + owners(counts)] = word_ids(hashes)
             listed = pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids)
             yield pa.record_batch({"doc_ids": listed, "tokens": [len(ids) - 1], "data": [pack([ids])]})
 
     blocks = _texts(docs).mapInArrow(encode, "doc_ids array<long>, tokens long, data binary")
-    return stored(blocks.withColumn("client", F.monotonically_increasing_id()))
+    return stored(blocks.withColumn("client", F.monotonically_increasing_id()), f"{folder}/blocks")
 
 
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) AS doc_id", "text")
 
 
-def _hashed_blocks(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """The ids, word hashes and word counts of texts, gathered until they have at least this many tokens."""
+def _hashed_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """The ids, word hashes and word counts of texts, gathered until they have at least BLOCK_TOKENS tokens."""
 
     def joined(parts: list[tuple]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         doc_ids, hashes, counts = zip(*parts)
@@ -109,7 +117,7 @@ def _hashed_blocks(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[t
         words = Words.of(piece["text"], LOWERED)
         held.append((piece["doc_id"], words.hashes(), words.counts))
         size += len(words.starts) + len(piece)
-        if size >= tokens:
+        if size >= BLOCK_TOKENS:
             yield joined(held)
             held, size = [], 0
     if held:
