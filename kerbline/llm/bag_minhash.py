@@ -56,6 +56,17 @@ class Bags:
         overlap = np.bincount(self.owners[found], both, len(self.sizes))
         return overlap / (self.sizes + other.sizes - overlap)
 
+    def parities(self, bits: int) -> np.ndarray:
+        """One row per bag in which every level of every shingle flips one bit.
+
+        What two bags share cancels out, so their rows differ in no more bits than the bags do in shingles.
+        """
+        levels = np.repeat(self.keys << _OWNER_BITS, self.weights) + ranges(0, self.weights).view(np.uint64) * GOLDEN
+        flips = owners(self.sizes) * bits + (scramble(levels) % np.uint64(bits)).view(np.int64)
+        flipped = np.zeros(len(self.sizes) * bits, np.uint8)
+        np.add.at(flipped, flips, np.uint8(1))
+        return flipped.reshape(-1, bits) % 2
+
     def signatures(self, length: int, seed: int) -> np.ndarray:
         """One row of `length` hashed components per bag."""
         subtrees = 1 + np.frexp(self.weights - 1)[1]

@@ -72,11 +72,11 @@ def _only_stars(links: DataFrame) -> bool:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the larger neighbours of every node to its smallest neighbour."""
-    lowest = links.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
+    lowest = stored(links.groupBy("node").agg(F.min("root")).toDF("root", "lowest"))
     return links.join(lowest, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
-    lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
+    lowest = stored(links.groupBy("node").agg(F.min("root").alias("lowest")))
     return _downhill(links.join(lowest, "node").select("root", "lowest").union(lowest)).distinct()

@@ -9,6 +9,10 @@ without listing the pairs of a group of copies:
    near copies with about one comparison per member.
 3. Where a bucket still holds several classes, texts of different classes are compared tile by tile.
    No bucket is capped; pairs within a class are skipped because they cannot change it.
+
+A pair's texts are fetched only if it passes two screens inside the join: a few bits of the signatures,
+and parity bits that bound the overlap exactly. The second keeps texts that fall just short of a large
+group from being paired with all of its members.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ from kerbline.llm.storage import stored, unused_name
 
 # Bands are made of 16 bits of each component. Four other bits of each form a sketch that screens pairs.
 _SKETCH_BITS = 4
+_PARITY_BITS = 2048
+_SUMMARY = ("doc_id", "size", "sketch", "parity")
 
 
 @dataclass(frozen=True)
@@ -78,8 +84,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     distinct = stored(signed.groupBy("digest").agg(first).select("digest", "first.*"))
     copies = signed.select("digest", "doc_id").join(distinct.selectExpr("digest", "doc_id AS root"), "digest")
 
-    suspects = stored(_in_shared_buckets(distinct, similarity).join(texts, "doc_id"))
-    members = suspects.select("doc_id", "size", "sketch", "centrality", F.explode("buckets").alias("bucket"))
+    suspects = stored(_in_shared_buckets(distinct, similarity))
+    suspects = suspects.join(texts, "doc_id")
+    suspects = stored(suspects.withColumn("parity", _parity("text", similarity)))
+    members = suspects.select(*_SUMMARY, "centrality", F.explode("buckets").alias("bucket"))
     stars = connected_components(_verified(_pairs_with_centres(members, similarity), suspects, similarity))
     bridges = _verified(_pairs_across_classes(members, stars, similarity), suspects, similarity)
     roots = connected_components(copies.select("doc_id", "root").union(stars).union(bridges))
@@ -113,13 +121,24 @@ def _sign(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator
         )
 
 
+def _parity(text: str, similarity: Similarity) -> Column:
+    @F.arrow_udf("array<long>")
+    def parity(texts: pa.Array) -> pa.Array:
+        bags = (Bags.of(piece[0], similarity.shingle_words) for piece in pieces([pa.record_batch({text: texts})], text))
+        words = np.concatenate([np.packbits(own.parities(_PARITY_BITS), axis=1) for own in bags]).view(np.int64)
+        return pa.array(list(words))
+
+    return parity(text)
+
+
 def _in_shared_buckets(signed: DataFrame, similarity: Similarity) -> DataFrame:
     """The texts that share a band with another: those buckets, and their total size as `centrality`."""
     width = 2 * similarity.rows
     banded = signed.selectExpr("doc_id", "signature", f"explode(sequence(0, {similarity.bands - 1})) AS band")
     bucket = f"xxhash64(band, substring(signature, band * {width} + 1, {width}))"
     entries = banded.selectExpr("doc_id", f"{bucket} AS bucket")
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1")
+    # Aggregates are stored before they are joined back, as Spark splits a hot key only between two plain shuffles.
+    shared = stored(entries.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1"))
     return (
         entries.join(shared, "bucket")
         .groupBy("doc_id")
@@ -129,14 +148,16 @@ def _in_shared_buckets(signed: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _may_be_similar(similarity: Similarity) -> Column:
-    """Whether the sizes and sketches of the structs `one` and `other` allow them to reach the threshold."""
+    """Whether the summaries `one` and `other` allow their texts to reach the threshold."""
     words = similarity.sketch_words
     unequal = [f"(one.sketch[{place}] ^ other.sketch[{place}])" for place in range(_SKETCH_BITS * words)]
     differing = " + ".join(f"bit_count({' | '.join(unequal[word::words])})" for word in range(words))
     chance = similarity.threshold + (1 - similarity.threshold) / 2**_SKETCH_BITS
     allowed = similarity.components - fewest_successes(similarity.components, chance, similarity.screen_risk)
     sizes_fit = F.least("one.size", "other.size") / F.greatest("one.size", "other.size") >= similarity.threshold
-    return sizes_fit & F.expr(f"{differing} <= {allowed}")
+    apart = "aggregate(zip_with(one.parity, other.parity, (a, b) -> bit_count(a ^ b)), 0, (sum, bits) -> sum + bits)"
+    at_most = F.expr(f"2D * (one.size + other.size) / (one.size + other.size + {apart}) - 1")
+    return sizes_fit & F.expr(f"{differing} <= {allowed}") & (at_most >= similarity.threshold - 1e-12)
 
 
 def _screened(pairs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -145,16 +166,16 @@ def _screened(pairs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _pairs_with_centres(members: DataFrame, similarity: Similarity) -> DataFrame:
-    text = F.struct("doc_id", "size", "sketch")
+    text = F.struct(*_SUMMARY)
     centres = members.groupBy("bucket").agg(F.max_by(text, F.struct("centrality", "doc_id")).alias("other"))
-    pairs = members.select("bucket", text.alias("one")).join(centres, "bucket")
+    pairs = members.select("bucket", text.alias("one")).join(stored(centres), "bucket")
     return _screened(pairs.where("one.doc_id != other.doc_id"), similarity)
 
 
 def _pairs_across_classes(members: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
     """Pair the texts outside a bucket's largest class with its texts of other classes."""
     members = _with_classes(members, roots)
-    mixed = (
+    mixed = stored(
         members.groupBy("bucket", "class_id")
         .agg(F.count("*").alias("texts"))
         .groupBy("bucket")
@@ -165,7 +186,7 @@ def _pairs_across_classes(members: DataFrame, roots: DataFrame, similarity: Simi
         )
         .where("rows > 0")
     )
-    text = F.struct("doc_id", "size", "sketch", "class_id", F.expr("class_id != largest AS outside"))
+    text = F.struct(*_SUMMARY, "class_id", F.expr("class_id != largest AS outside"))
     open_members = stored(members.join(mixed, "bucket").select("bucket", "rows", "columns", text.alias("text")))
     ones = open_members.where("text.outside").selectExpr(
         "bucket", "pmod(xxhash64(text.doc_id), rows) AS y", "explode(sequence(0, columns - 1)) AS x", "text AS one"
