@@ -30,6 +30,7 @@ from kerbline.llm.arrays import fewest_successes, pieces
 from kerbline.llm.bag_minhash import Bags
 from kerbline.llm.components import connected_components
 from kerbline.llm.storage import stored, unused_name
+from kerbline.operators.membership import might_be_among
 
 # Bands are made of 16 bits of each component. Four other bits of each form a sketch that screens pairs.
 _SKETCH_BITS = 4
@@ -85,7 +86,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     copies = signed.select("digest", "doc_id").join(distinct.selectExpr("digest", "doc_id AS root"), "digest")
 
     suspects = stored(_in_shared_buckets(distinct, similarity))
-    suspects = suspects.join(texts, "doc_id")
+    suspects = suspects.join(texts.where(might_be_among(suspects.select("doc_id"))), "doc_id")
     suspects = stored(suspects.withColumn("parity", _parity("text", similarity)))
     members = suspects.select(*_SUMMARY, "centrality", F.explode("buckets").alias("bucket"))
     stars = connected_components(_verified(_pairs_with_centres(members, similarity), suspects, similarity))
@@ -96,10 +97,13 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each class, that with the smallest id, with all its columns. Rows without an id stay."""
-    survivors = near_duplicate_classes(docs, similarity).where("doc_id = class_id").select("doc_id")
-    row = unused_name(docs, "row")
-    once = docs.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.xxhash64(F.to_json(F.struct("*")))).alias(row))
-    return once.join(survivors, "doc_id", "left_semi").select(f"{row}.*").union(docs.where("doc_id IS NULL"))
+    losers = stored(near_duplicate_classes(docs, similarity).where("doc_id != class_id").select("doc_id"))
+    repeated = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    # Most rows are neither, and stay without being shuffled.
+    doubtful = F.col("doc_id").isNotNull() & might_be_among(losers.union(repeated))
+    row, whole = unused_name(docs, "row"), F.struct("*")
+    once = docs.where(doubtful).groupBy("doc_id").agg(F.min_by(whole, F.xxhash64(F.to_json(whole))).alias(row))
+    return once.join(losers, "doc_id", "left_anti").select(f"{row}.*").union(docs.where(~doubtful))
 
 
 def _sign(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
@@ -140,7 +144,8 @@ def _in_shared_buckets(signed: DataFrame, similarity: Similarity) -> DataFrame:
     # Aggregates are stored before they are joined back, as Spark splits a hot key only between two plain shuffles.
     shared = stored(entries.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1"))
     return (
-        entries.join(shared, "bucket")
+        entries.where(might_be_among(shared.select("bucket")))
+        .join(shared, "bucket")
         .groupBy("doc_id")
         .agg(F.collect_list("bucket").alias("buckets"), F.sum("texts").alias("centrality"))
         .join(signed.select("doc_id", "size", "sketch"), "doc_id")
