@@ -36,6 +36,7 @@ _MENU_LINK_SHARE = 0.8
 class Slot(NamedTuple):
     """What a template knows about one of its tokens."""
 
+    class_id: int
     plain_chars: float
     link_share: float
     varies: bool
@@ -174,8 +175,9 @@ def _is_record(element: Element, body: Element, template: Template) -> bool:
 
 def _is_labelled(block: Block, template: Template) -> bool:
     """Whether a block is a field of the template, such as a byline: in a fixed place, with a fixed first word."""
-    slot = template.get(block.element.token)
-    return block.lead in template and slot is not None and not slot.varies and block.element.tag not in HEADING_TAGS
+    slot, label = template.get(block.element.token), template.get(block.lead)
+    always_so = slot is not None and label is not None and slot.class_id == label.class_id
+    return always_so and not slot.varies and block.element.tag not in HEADING_TAGS
 
 
 def _is_menu(block: Block, template: Template) -> bool:
