@@ -124,7 +124,8 @@ def fit_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, training:
     def train(rows: pa.Table) -> pa.Table:
         return _train(rows, len(features), prior, training)
 
-    fitted = stored(dealt.groupBy("classifier").applyInArrow(train, "classifier int, parameters array<double>"))
+    one_per_task = dealt.repartitionById(training.classifiers, "classifier").groupBy("classifier")
+    fitted = stored(one_per_task.applyInArrow(train, "classifier int, parameters array<double>"))
     *weights, bias = np.mean([row.parameters for row in sorted(fitted.collect())], axis=0).tolist()
     return ToxicityModel(features.tolist(), weights, bias)
 
