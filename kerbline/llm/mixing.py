@@ -105,12 +105,15 @@ def _with_quota(rows: DataFrame, quotas: DataFrame, draw: str = "draw", quota: s
 
 
 def _rank(draw: Column, quota: Column) -> Column:
-    """A document's place in its source's order. `key` is the odds ratio q, mapped to q / (1 + q) in [0, 1]."""
+    """A document's place in its source's order. `key` is the odds ratio q, mapped to q / (1 + q).
+
+    Certain and impossible documents would all tie, so they are spread out before 0 and after 1.
+    """
     uniform = (F.shiftrightunsigned(draw["luck"], 12) + 0.5) / 2.0**52
     chance = F.coalesce(F.try_divide(quota["rest"] * draw["liking"], quota["liked_size"]), F.lit(0.0))
-    chance = F.least(chance, F.lit(1.0))
     against, towards = uniform * (1 - chance), (1 - uniform) * chance
-    return F.struct((against / (against + towards)).alias("key"), draw["luck"].alias("luck"))
+    key = F.when(chance >= 1, -uniform).when(chance <= 0, 1 + uniform).otherwise(against / (against + towards))
+    return F.struct(key.alias("key"), draw["luck"].alias("luck"))
 
 
 def _last_taken(draws: DataFrame, quotas: DataFrame) -> DataFrame:
@@ -126,7 +129,7 @@ def _last_taken(draws: DataFrame, quotas: DataFrame) -> DataFrame:
         .withColumn("cell", F.struct("source", F.floor(F.col("rank.key") * F.col("cells")).alias("number")))
     )
     through = F.sum("size").over(Window.partitionBy("cell.source").orderBy("cell.number"))
-    crossing = (
+    crossing = stored(
         ranked.groupBy("cell", "rest")
         .agg(F.sum("size").alias("size"), F.max("rank").alias("highest"))
         .withColumn("before", through - F.col("size"))
