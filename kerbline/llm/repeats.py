@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from kerbline.llm.arrays import offsets_of, owners, pieces, ranges, runs
 from kerbline.llm.storage import stored, unused_name
 from kerbline.llm.words import Words, run_hashes
+from kerbline.operators.membership import might_be_among
+from kerbline.operators.reshape import union_all
 
 # The hash tells apart the texts of rows that share an id.
 _TEXT = ["doc_id", "text_hash"]
@@ -70,7 +72,10 @@ def remove_repeats(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataF
     repeats = stored(_repeats(docs, winnowing).groupBy(_TEXT).agg(bounds).select(F.struct("*").alias(found)))
     same_text = [own == F.col(found)[name] for own, name in zip(_identity(), _TEXT)]
     cutting = F.arrow_udf(_cut, "text string, n_words long, n_removed long")
-    rows = docs.join(repeats, same_text, "left").withColumn(cut, cutting("text", f"{found}.bounds"))
+    # Only the texts that may have a repeat are shuffled to meet it.
+    affected = might_be_among(repeats.select(f"{found}.doc_id"))
+    rows = union_all([docs.where(affected).join(repeats, same_text, "left"), docs.where(~affected)])
+    rows = rows.withColumn(cut, cutting("text", f"{found}.bounds"))
     return rows.withColumns({name: F.col(cut)[name] for name in ("text", "n_words", "n_removed")}).drop(found, cut)
 
 
@@ -90,7 +95,7 @@ def _repeats(docs: DataFrame, winnowing: Winnowing) -> DataFrame:
     matches = extended.where(f"doc_id > source_id AND end - start >= {winnowing.min_words}").drop("anchor", "unmatched")
 
     unmatched = extended.select(*_TEXT, "anchor", F.inline("unmatched"))
-    firsts = (
+    firsts = stored(
         unmatched.groupBy("anchor", "window")
         .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last_id"))
         .where("first.doc_id < last_id")
@@ -101,19 +106,22 @@ def _repeats(docs: DataFrame, winnowing: Winnowing) -> DataFrame:
 
 
 def _seeds(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
-    """The occurrences of anchors that several documents share, each beside the first, with the words around both."""
+    """The occurrences of anchors that several documents share, each beside the first, with the words around both.
+
+    Aggregates are stored before they are joined back, as Spark splits a hot key only between two plain shuffles.
+    """
     anchors = stored(texts.mapInArrow(partial(_winnow, winnowing=winnowing), f"{_OCCURRENCE}, after int"))
     shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
     in_order = F.sort_array(F.collect_set(F.struct("position", "anchor", "before", "after", "source_id")))
-    occurrences = anchors.join(shared.where("source_id < last_id"), "anchor")
+    occurrences = anchors.join(stored(shared.where("source_id < last_id").drop("last_id")), "anchor")
     wanted = stored(occurrences.groupBy(_TEXT).agg(in_order.alias("wanted")))
     flanked = stored(
-        texts.join(wanted, _TEXT).mapInArrow(
-            partial(_with_flanks, winnowing=winnowing), f"{_OCCURRENCE}, source_id long, flanks string"
-        )
+        texts.where(might_be_among(wanted.select("doc_id")))
+        .join(wanted, _TEXT)
+        .mapInArrow(partial(_with_flanks, winnowing=winnowing), f"{_OCCURRENCE}, source_id long, flanks string")
     )
     first = F.min(F.struct("position", "before", "flanks")).alias("first")
-    firsts = flanked.where("doc_id = source_id").groupBy("anchor").agg(first)
+    firsts = stored(flanked.where("doc_id = source_id").groupBy("anchor").agg(first))
     return (
         flanked.join(firsts, "anchor")
         .where("doc_id > source_id OR struct(position, before, flanks) != first")
