@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ProcessPoolExecutor
+from multiprocessing import get_context
 
 import pytest
 from pyspark.sql import SparkSession
@@ -9,6 +11,7 @@ from pyspark.sql import SparkSession
 from kerbline.operators.sequences import PIECE_ROWS_SETTING
 from kerbline.session import build_session
 from tests.support.awkward import awkward_tables
+from tests.support.model_jobs import run_model_jobs
 from tests.support.samples import write_inputs
 
 
@@ -37,9 +40,12 @@ def medium_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def large_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+@pytest.fixture(scope="session", autouse=True)
+def model_jobs(request: pytest.FixtureRequest) -> Iterator[Future | None]:
+    """Full-sized models take minutes to fit. If they are to be tested, that starts at once, beside the other tests."""
+    wanted = any(item.path.name == "test_model_quality.py" for item in request.session.items)
+    with ProcessPoolExecutor(1, get_context("spawn")) as pool:
+        yield pool.submit(run_model_jobs, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")) if wanted else None
 
 
 @pytest.fixture(scope="session")

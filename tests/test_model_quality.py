@@ -1,39 +1,15 @@
 """The model jobs with their usual settings, on tables large enough to show how good the models are."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from kerbline.functions.wheels import WHEELS, per_wheel
-from kerbline.ml.laps import models as lap_models
-from kerbline.ml.wear import models as wear_models
-from tests.support.jobs import JOBS
 
 TREES = ["random_forest", "gradient_boosting"]
-FAMILIES = {
-    lap_models: ("lap_model_comparison", "lap_feature_importance", "lap_time_model_run"),
-    wear_models: ("wear_model_comparison", "wear_feature_importance", "tire_wear_model_run"),
-}
 
 
 @pytest.fixture(scope="module")
-def results(spark, large_data):
-    """The jobs of a family fit the same trees on the same rows, so the first fit is handed to the other two."""
-
-    def run_family(models):
-        fit, fitted = models.fit_trees, []
-
-        def fit_once(*arguments):
-            fitted[:] = fitted or fit(*arguments)
-            return fitted
-
-        with pytest.MonkeyPatch.context() as patch:
-            patch.setattr(models, "fit_trees", fit_once)
-            return {name: JOBS[name](spark, large_data).toArrow().to_pandas() for name in FAMILIES[models]}
-
-    with ThreadPoolExecutor() as pool:
-        laps, wear = pool.map(run_family, FAMILIES)
-    return laps | wear
+def results(model_jobs):
+    return model_jobs.result()
 
 
 @pytest.mark.parametrize("name", ["lap_model_comparison", "wear_model_comparison"])
