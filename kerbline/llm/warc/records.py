@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gzip
 import io
 import re
+import zlib
 from collections.abc import Callable, Iterator, Mapping
 from typing import BinaryIO
 from urllib.parse import quote
@@ -22,6 +24,7 @@ MANDATORY_COLUMNS = ("record_type", "record_id", "date")
 BLOCK_COLUMNS = ("http_headers", "payload")
 
 _LONGEST_LINE = 1 << 24
+_LONGEST_END = 1 << 10
 _CONTROLS = re.compile(r"[\x00-\x1f\x7f]")
 _FIELD_NAME = re.compile(r"[!-9;-~]+")
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
@@ -31,6 +34,10 @@ class WarcError(ValueError):
     """A file is not a well-formed archive, or a row cannot be a record."""
 
 
+# What reading raises if the bytes are wrong, as opposed to out of reach.
+DAMAGE = (WarcError, EOFError, gzip.BadGzipFile, zlib.error)
+
+
 def record_bytes(row: Mapping) -> bytes:
     """One record. Its block is the payload, after `http_headers` and a blank line if there are any.
 
@@ -69,6 +76,9 @@ def read_records(
             stream.seek(length, io.SEEK_CUR)
         if stream.readline(2) not in (b"\r\n", b"\n"):
             raise WarcError(f"The block of {record['record_id']} does not end after {length} bytes")
+        # Reading to the end also makes a compressed stream verify its checksum before the record is handed on.
+        if single and stream.read(_LONGEST_END).strip():
+            raise WarcError(f"The record {record['record_id']} is not alone where the index puts it")
         if keep:
             yield record
 

@@ -1,8 +1,8 @@
 """The `warc` format: `read_warc(spark, path)` and `write_warc(records, path)`.
 
 Reading plans partitions from file sizes. Small files share a partition. A large file is split if it has an
-offset index, the side file `<name>.offsets` that the writer leaves; without one, record boundaries cannot
-be told from payloads that look like records, so it is read by one task.
+offset index, which the writer leaves and `index_archives` adds to the files of other tools. Without one, record
+boundaries cannot be told from payloads that look like records, so it is read by one task.
 
 Predicates on header columns are evaluated before a record's block is touched, and blocks are read only
 if a block column is selected. In an indexed file, a compressed record is then not even inflated to its end.
@@ -13,25 +13,21 @@ Paths are opened through PyArrow: local or mounted folders, and s3, gs, abfs or
 from __future__ import annotations
 
 import gzip
-import io
 import operator
-import os
-import re
 import uuid
-import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, pairwise
+from typing import BinaryIO
 
-import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, datasource
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from kerbline.llm.warc.records import BLOCK_COLUMNS, HEADER_COLUMNS, WarcError, read_records, record_bytes
+from kerbline.llm.warc.files import INDEX, indexed_records, list_archives, open_archive, open_store, write_index
+from kerbline.llm.warc.records import BLOCK_COLUMNS, DAMAGE, HEADER_COLUMNS, WarcError, read_records, record_bytes
 
 COLUMNS = {
     **dict.fromkeys(HEADER_COLUMNS, "string"),
@@ -44,7 +40,9 @@ COLUMNS = {
 PARTITION_BYTES = 32 << 20
 FILE_BYTES = 1 << 30
 
-_INDEX = ".offsets"
+# The record type of the rows that stand for what could not be read.
+DAMAGED = "damaged"
+
 _BATCH_BYTES = 4 << 20
 
 _COMPARISONS = {
@@ -73,16 +71,22 @@ def read_warc(
     columns: Sequence[str] = tuple(COLUMNS),
     where: Column | str = "true",
     partition_bytes: int = PARTITION_BYTES,
+    report_damage: bool = False,
 ) -> DataFrame:
-    """The records of one archive, or of all .warc and .warc.gz files below a folder. A broken file is an error.
+    """The records of one archive, or of all .warc and .warc.gz files below a folder.
+
+    Any other header field can be a column too, and be filtered on: `warc_ip_address` is WARC-IP-Address.
+
+    A broken file is an error. With `report_damage` it gives a row of the type DAMAGED instead, whose header
+    `error` says what is wrong. That row stands for one record of an indexed file, or for the rest of any other.
 
     Spark does not tell Python sources which columns a query uses, so name them here to skip the blocks.
     Only `where` is pushed down. Spark 4.1 keeps the predicates last pushed into a loaded Python source for
     all later queries on it, so with `format("warc")` itself, load anew for each condition.
     """
     register(spark)
-    schema = ", ".join(f"{name} {COLUMNS[name]}" for name in columns)
-    records = spark.read.format("warc").schema(schema).option("partitionBytes", partition_bytes).load(path)
+    schema = ", ".join(f"{name} {COLUMNS.get(name, 'string')}" for name in columns)
+    records = spark.read.load(path, "warc", schema, partitionBytes=partition_bytes, reportDamage=report_damage)
     # No later filter moves below one that is not deterministic.
     return records.where(where).where(F.spark_partition_id() >= 0)
 
@@ -106,7 +110,8 @@ class WarcDataSource(datasource.DataSource):
         return ", ".join(f"{name} {kind}" for name, kind in COLUMNS.items())
 
     def reader(self, schema: StructType) -> WarcReader:
-        return WarcReader(self.options["path"], schema, int(self.options.get("partitionBytes", PARTITION_BYTES)))
+        size, report = self.options.get("partitionBytes", PARTITION_BYTES), self.options.get("reportDamage", "false")
+        return WarcReader(self.options["path"], schema, int(size), report.lower() == "true")
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         if overwrite:
@@ -126,8 +131,11 @@ class Span:
 
 
 class WarcReader(datasource.DataSourceReader):
-    def __init__(self, path: str, schema: StructType, partition_bytes: int = PARTITION_BYTES) -> None:
-        self.path, self.schema, self.partition_bytes = path, schema, partition_bytes
+    def __init__(
+        self, path: str, schema: StructType, partition_bytes: int = PARTITION_BYTES, report_damage: bool = False
+    ) -> None:
+        self.path, self.schema, self.partition_bytes, self.report_damage = path, schema, partition_bytes, report_damage
+        self.other_fields = {name: name.lower().replace("_", "-") for name in schema.names if name not in COLUMNS}
         self.filters: list[datasource.Filter] = []
 
     def pushFilters(self, filters: list[datasource.Filter]) -> list[datasource.Filter]:
@@ -156,33 +164,33 @@ class WarcReader(datasource.DataSourceReader):
             yield pa.RecordBatch.from_pylist(held, schema)
 
     def _spans(self) -> Iterator[Span]:
-        store, root = _open_store(self.path)
-        if store.get_file_info(root).is_file:
-            listed = store.get_file_info([root, root + _INDEX])
-            archives = listed[:1]
-        else:
-            listed = store.get_file_info(fs.FileSelector(root, recursive=True))
-            visible = (file for file in listed if file.is_file and not re.search("/[._]", file.path[len(root) :]))
-            archives = [file for file in visible if file.path.endswith((".warc", ".warc.gz"))]
-        present = {file.path for file in listed if file.is_file}
-        for file in sorted(archives, key=lambda file: file.path):
-            indexed = file.path + _INDEX in present
-            cuts = range(0, file.size, self.partition_bytes) if indexed else [0]
-            yield from (Span(file.path, indexed, start, end) for start, end in pairwise([*cuts, file.size]))
+        for file, size, indexed in list_archives(self.path):
+            cuts = range(0, size, self.partition_bytes) if indexed else [0]
+            yield from (Span(file, indexed, start, end) for start, end in pairwise([*cuts, size]))
 
     def _records(self, span: Span) -> Iterator[dict]:
-        store, _ = _open_store(self.path)
+        store, _ = open_store(self.path)
+        with open_archive(store, span.file) as file:
+            for stored in indexed_records(store, span.file, file, span.start, span.end) if span.indexed else [file]:
+                for record in self._parsed(stored, span):
+                    yield {**self._with_other_fields(record), "file": span.file}
+
+    def _parsed(self, stored: BinaryIO, span: Span) -> Iterator[dict]:
+        stream = gzip.GzipFile(fileobj=stored, mode="rb") if span.file.endswith(".gz") else stored
         with_blocks = any(name in BLOCK_COLUMNS for name in self.schema.names)
         try:
-            with io.BufferedReader(store.open_input_file(span.file), 1 << 20) as file:
-                for stored in _indexed_records(store, file, span) if span.indexed else [file]:
-                    stream = gzip.GzipFile(fileobj=stored, mode="rb") if span.file.endswith(".gz") else stored
-                    for record in read_records(stream, self._wanted, with_blocks, single=span.indexed):
-                        yield {**record, "file": span.file}
-        except (WarcError, EOFError, gzip.BadGzipFile, zlib.error) as error:
-            raise WarcError(f"{span.file}: {error}") from error
-
-    def _wanted(self, headers: dict) -> bool:
+            yield from read_records(stream, self._wanted, with_blocks, single=span.indexed)
+        except DAMAGE as error:
+            if not self.report_damage:
+                raise WarcError(f"{span.file}: {error}") from error
+            report = {"record_type": DAMAGED, "headers": {"error": str(error)}}
+            yield from filter(self._wanted, [report])
+
+    def _with_other_fields(self, record: dict) -> dict:
+        return record | {name: record["headers"].get(field) for name, field in self.other_fields.items()}
+
+    def _wanted(self, record: dict) -> bool:
+        headers = self._with_other_fields(record)
         return all(_holds(test, headers) for test in self.filters)
 
 
@@ -198,7 +206,7 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         self.path, self.compression_level, self.file_bytes = path, compression_level, file_bytes
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenFiles:
-        store, root = _open_store(self.path)
+        store, root = open_store(self.path)
         store.create_dir(root)
         slices = (batch.slice(start, 256) for batch in iterator for start in range(0, len(batch), 256))
         records = (self._stored(record_bytes(row)) for rows in slices for row in rows.to_pylist())
@@ -210,19 +218,18 @@ class WarcWriter(datasource.DataSourceArrowWriter):
                     offsets.append(offsets[-1] + file.write(record))
                     if offsets[-1] >= self.file_bytes:
                         break
-            with store.open_output_stream(f"{root}/_{name}{_INDEX}") as index:
-                index.write(np.array(offsets, "<i8").tobytes())
-            names += [name + _INDEX, name]
+            write_index(store, f"{root}/_{name}{INDEX}", offsets)
+            names += [name + INDEX, name]
         return WrittenFiles(names)
 
     def commit(self, messages: list[WrittenFiles]) -> None:
-        store, root = _open_store(self.path)
+        store, root = open_store(self.path)
         store.create_dir(root)
         for name in chain.from_iterable(message.names for message in messages):
             store.move(f"{root}/_{name}", f"{root}/{name}")
 
     def abort(self, messages: list[WrittenFiles | None]) -> None:
-        store, root = _open_store(self.path)
+        store, root = open_store(self.path)
         for name in chain.from_iterable(message.names for message in messages if message):
             store.delete_file(f"{root}/_{name}")
 
@@ -230,43 +237,11 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         return gzip.compress(record, self.compression_level, mtime=0) if self.compression_level else record
 
 
-def _open_store(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path as Spark spells it, and the path within it."""
-    if re.match(r"\w+://", path) and not path.startswith("file:"):
-        store, root = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
-        return store, root.rstrip("/")
-    return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:(//)?", "", path))
-
-
-class _Extent:
-    """The next bytes of an open file, so that reading ahead stops where a record does."""
-
-    def __init__(self, file: io.BufferedReader, length: int) -> None:
-        self._file, self._end = file, file.tell() + length
-
-    def read(self, size: int) -> bytes:
-        return self._file.read(min(size, self._end - self._file.tell()))
-
-    def readline(self, size: int) -> bytes:
-        return self._file.readline(min(size, self._end - self._file.tell()))
-
-
-def _indexed_records(store: fs.FileSystem, file: io.BufferedReader, span: Span) -> Iterator[_Extent]:
-    with store.open_input_file(span.file + _INDEX) as index:
-        offsets = np.frombuffer(index.read(), "<i8")
-    if not len(offsets) or offsets[-1] != file.seek(0, io.SEEK_END):
-        raise WarcError("The file does not end where its index says")
-    first, last = np.searchsorted(offsets, [span.start, span.end])
-    for start, end in pairwise(offsets[first : last + 1].tolist()):
-        file.seek(start)
-        yield _Extent(file, end - start)
-
-
 def _on_headers(test: datasource.Filter) -> bool:
     if isinstance(test, datasource.Not):
         return _on_headers(test.child)
     known = type(test) in _COMPARISONS or type(test) in _NULL_TESTS
-    return known and len(test.attribute) == 1 and test.attribute[0] in (*HEADER_COLUMNS, "content_length")
+    return known and len(test.attribute) == 1 and test.attribute[0] not in (*BLOCK_COLUMNS, "headers", "file")
 
 
 def _holds(test: datasource.Filter, headers: dict) -> bool | None:
@@ -274,7 +249,7 @@ def _holds(test: datasource.Filter, headers: dict) -> bool | None:
     if isinstance(test, datasource.Not):
         inner = _holds(test.child, headers)
         return None if inner is None else not inner
-    value = headers[test.attribute[0]]
+    value = headers.get(test.attribute[0])
     if type(test) in _NULL_TESTS:
         return _NULL_TESTS[type(test)](value, None)
     return None if value is None or test.value is None else _COMPARISONS[type(test)](value, test.value)
