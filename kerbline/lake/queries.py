@@ -119,6 +119,11 @@ def gold_tire_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published("tire_performance", gold.tire_performance(gold.lap_totals(clean_events(spark, data_dir))))
 
 
+def tire_temperature_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many laps each car ran too cold, about right or too hot on each compound."""
+    return gold.temperature_windows(gold.tire_performance(gold.lap_totals(clean_events(spark, data_dir))))
+
+
 def gold_fuel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fuel use for every car in every session."""
     return _published("fuel_performance", gold.fuel_performance(gold.lap_totals(clean_events(spark, data_dir))))

@@ -51,6 +51,11 @@ def stint_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.stint_timeline(_well_formed(spark, data_dir))
 
 
+def stint_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wear, grip, warm-up and best temperature of the tires of every well-formed plan's stints."""
+    return saved.stint_compounds(_well_formed(spark, data_dir))
+
+
 def plan_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the well-formed plans in both formats, load both back, and return the flat form."""
     folder = scratch_folder(spark, "export")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from kerbline.functions.compounds import Compound, compound_property
 from kerbline.functions.expressions import all_matches, any_of, derive, derive_once, first_match, named, one_of, record
 from kerbline.functions.numbers import is_finite
 from kerbline.plans.races import COMPOUNDS
@@ -126,3 +127,13 @@ def stint_timeline(well_formed: DataFrame) -> DataFrame:
         f"floor(try_divide({wear_left}, degradation_pct_per_lap)) AS estimated_remaining_laps",
         "stop.pit_lap", "stop.duration_sec AS pit_duration_sec",
     )
+
+
+def stint_compounds(well_formed: DataFrame) -> DataFrame:
+    """One row per stint, with its compound's properties and its laps on warm tires; null for an unknown compound."""
+    return derive(
+        well_formed.selectExpr("plan_id", "posexplode(stints) AS (place, stint)"),
+        {"stint_position": "place + 1", "compound": "stint.compound", "stint_laps": f"int({stint_laps('stint')})"},
+        {name: compound_property("compound", name) for name in Compound._fields},
+        {"warm_laps": "greatest(stint_laps, warmup_laps) - warmup_laps"},
+    ).drop("place", "stint")
