@@ -115,7 +115,7 @@ def _record_ends(file: io.BufferedReader) -> Iterator[int]:
 
 def _member_ends(file: io.BufferedReader) -> Iterator[int]:
     while file.peek(1):
-        records = read_records(io.BufferedReader(_Member(file)), lambda _: True, with_blocks=True)
+        records = read_records(io.BufferedReader(_Member(file)), lambda _: True, with_blocks=False)
         if len(list(islice(records, 2))) != 1:
             raise WarcError("The file is not compressed record by record")
         yield file.tell()

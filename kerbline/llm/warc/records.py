@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import gzip
-import io
 import re
 import zlib
 from collections.abc import Callable, Iterator, Mapping
@@ -25,6 +24,7 @@ BLOCK_COLUMNS = ("http_headers", "payload")
 
 _LONGEST_LINE = 1 << 24
 _LONGEST_END = 1 << 10
+_CHUNK_BYTES = 1 << 20
 _CONTROLS = re.compile(r"[\x00-\x1f\x7f]")
 _FIELD_NAME = re.compile(r"[!-9;-~]+")
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
@@ -68,12 +68,14 @@ def read_records(
     while (record := _read_headers(stream)) is not None:
         length, keep = record["content_length"], wanted(record)
         if keep and with_blocks:
-            record["http_headers"], record["payload"] = _split_block(stream.read(length), record["content_type"])
+            block = b"".join(_chunks(stream, length))
+            record["http_headers"], record["payload"] = _split_block(block, record["content_type"])
         elif single:
             yield from [record] if keep else []
             return
         else:
-            stream.seek(length, io.SEEK_CUR)
+            for _ in _chunks(stream, length):
+                pass
         if stream.readline(2) not in (b"\r\n", b"\n"):
             raise WarcError(f"The block of {record['record_id']} does not end after {length} bytes")
         # Reading to the end also makes a compressed stream verify its checksum before the record is handed on.
@@ -83,6 +85,13 @@ def read_records(
             yield record
 
 
+def _chunks(stream: BinaryIO, length: int) -> Iterator[bytes]:
+    """The next bytes, as far as there are any. A damaged header may claim far more than the file or memory holds."""
+    while length and (chunk := stream.read(min(length, _CHUNK_BYTES))):
+        length -= len(chunk)
+        yield chunk
+
+
 def _read_headers(stream: BinaryIO) -> dict | None:
     while (version := stream.readline(_LONGEST_LINE)).isspace():
         pass

@@ -1,6 +1,7 @@
 """Archives as crawlers write them. All records, and the damage done to them, are made up for the tests."""
 
 import gzip
+import re
 import zlib
 
 import pytest
@@ -104,7 +105,7 @@ def test_damage_costs_one_record_with_an_index_and_the_rest_of_the_file_without(
     assert flat(read_directly(tmp_path / "other.warc", columns, report_damage=True)) == [first, ("damaged", None)]
 
 
-def test_any_header_field_can_be_a_column_with_pushed_predicates(tmp_path):
+def test_any_header_field_can_be_a_column_with_pushed_predicates(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(record(1, b"", **{"WARC-Truncated": "length"}) + record(2, b""))
     columns, field = "record_id string, warc_truncated string", ("warc_truncated",)
     assert flat(read_directly(tmp_path, columns, [datasource.EqualTo(field, "length")])) == [("<urn:1>", "length")]
@@ -130,3 +131,13 @@ def test_a_crawl_gives_pages_for_extraction_and_says_what_it_could_not_read(spar
     assert len({page.page_id, huge.page_id, unknown.page_id}) == 3 and damaged.page_id is None
     for row, reason in ((damaged, "<urn:6>"), (huge, "1000 bytes"), (unknown, "br")):
         assert row.html is None and reason in row.error and row.file.endswith("a.warc")
+
+
+@pytest.mark.parametrize("columns", ["record_type string", "record_type string, payload binary"])
+@pytest.mark.parametrize("digits", [15, 30])
+def test_an_absurd_length_is_damage_and_reserves_no_memory(spark, tmp_path, columns, digits):
+    content = record(0, b"") + re.sub(rb"(?<=Content-Length: )\d+", b"9" * digits, record(1, b""))
+    (tmp_path / "a.warc").write_bytes(content)
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(content))
+    rows = flat(read_directly(tmp_path, columns, report_damage=True))
+    assert [row[0] for row in rows] == ["response", "damaged"] * 2
