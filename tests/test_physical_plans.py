@@ -6,6 +6,8 @@ import pytest
 
 from kerbline.lake import gold, silver
 from kerbline.lake.bronze import events_from_messages
+from kerbline.ml.evaluation import measure
+from kerbline.ml.regression import Baseline
 from kerbline.operators.membership import might_be_among, rows_with_keys
 from kerbline.operators.sequences import Running, Sequences, with_row_numbers
 from kerbline.runs.inputs import read_records, read_runs
@@ -71,6 +73,14 @@ def test_the_piece_of_a_row_is_found_by_compiled_code(spark, tiny_pieces, plan_o
     assert sorted(numbered.collect()) == [(number, number + 1) for number in range(500)]
 
 
+def test_errors_are_not_grouped_by_the_names_of_models(spark, plan_of):
+    models = [Baseline(name, {"y": guess, "z": guess}, {}) for name, guess in (("low", 0.0), ("high", 9.0))]
+    metrics = measure(spark.range(3).selectExpr("'test' AS split", "1D AS y", "2D AS z"), models, ["y", "z"])
+    assert not re.search(r"Keys .*model_name", plan_of(metrics))
+    errors = {(row.model_name, row.target): row.mae for row in metrics.collect()}
+    assert errors == {("low", "y"): 1, ("low", "z"): 2, ("high", "y"): 8, ("high", "z"): 7}
+
+
 def test_a_lookup_passes_over_most_rows_before_its_join(spark, plan_of):
     rows, keys = materialize(spark.range(100_000, numPartitions=64)), materialize(spark.range(500, 90_000, 100))
     assert keys.where(might_be_among(keys)).count() == rows_with_keys(rows, keys).count() == 895
