@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 
 from kerbline.lake.silver import silver_rows
+from kerbline.ml import queries
 from kerbline.ml.evaluation import compare
 from kerbline.ml.forecasts import run_forecast
 from kerbline.ml.laps import models as lap_models
@@ -97,6 +98,15 @@ def test_nothing_is_forecast_without_train_rows(spark, tmp_path):
     assert forecasts.isEmpty() and len(forecasts.columns) == 17
 
 
+def test_the_archive_is_stored_with_all_that_the_models_read_and_no_more(spark, silver, tmp_path, monkeypatch):
+    stored = []
+    monkeypatch.setattr(queries, "materialize", lambda rows: stored.extend(rows.columns) or materialize(rows))
+    saved_models_lake_scoring(spark, write_inputs(tmp_path))
+    assert not {"active_anomalies", "event_time", "team"} & set(stored)
+    for prepare in (wear_models.prepare_wear, lap_models.prepare_laps):
+        assert_same_rows(prepare(silver.select(*stored)).toArrow(), prepare(silver).toArrow())
+
+
 def test_implausible_wear_is_counted_and_not_clipped(spark):
     wears = "99.5D AS tire_wear_fl", "0.5D AS tire_wear_fr", "50D AS tire_wear_rl", "50D AS tire_wear_rr"
     rows = spark.range(1).selectExpr("'e' AS event_id", "'S' AS session_id", "'K' AS car_id", "'test' AS split", *wears)
