@@ -16,7 +16,7 @@ from kerbline.lake.bronze import (
     to_json_twins,
 )
 from kerbline.lake.gold import build_gold
-from kerbline.lake.silver import read_silver, silver_rows
+from kerbline.lake.silver import build_silver, read_silver, silver_rows
 from kerbline.quality.audits import run_audits
 from kerbline.sources.feed import archived_feed
 from kerbline.sources.folders import write_table
@@ -145,6 +145,19 @@ def test_a_rebuild_accepts_an_event_once_across_archive_files_and_feed(spark, tm
     ]
 
 
+def test_the_passes_of_a_rebuild_do_not_open_a_file_per_session(spark, tmp_path, monkeypatch):
+    events, opened = [event(number, session_id=f"S{number}") for number in range(40)], []
+    ingest_archive(frame(spark, "bronze_events", bronze_rows(events)), str(tmp_path))
+
+    def watched(bronze, lake):
+        opened.extend(bronze.inputFiles())
+        return build_silver(bronze, lake)
+
+    monkeypatch.setattr("kerbline.lake.batch.build_silver", watched)
+    assert rebuild_lake(spark, str(tmp_path))["valid"] == read_bronze(spark, str(tmp_path)).count() == 40
+    assert opened and not any("session=" in file for file in opened)
+
+
 def test_a_measure_that_an_older_silver_lacks_counts_as_zero(spark, tmp_path):
     events = silver_rows(frame(spark, "bronze_events", bronze_rows([event(0), event(2)])))
     write_table(events.drop("downforce"), str(tmp_path), "silver")
