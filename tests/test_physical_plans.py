@@ -54,6 +54,12 @@ def test_silver_is_split_from_quarantine_without_shuffling_bronze(spark, medium_
     assert len(re.findall(r"\(\d+\) Exchange", plan_of(accepted))) == 1
 
 
+def test_the_events_next_to_a_cut_are_found_without_reading_whole_rows(spark, small_data, tiny_pieces, plan_of):
+    bronze = read_table(spark, small_data, "bronze_events")
+    plan = plan_of(silver.with_acceleration(silver.enrich(bronze), silver.session_timelines(bronze)))
+    assert sorted("aerodynamics" in read for read in re.findall(r"ReadSchema: (.*)", plan)) == [False, True]
+
+
 def test_verdicts_read_the_lap_records_once(spark, small_data, plan_of):
     plan = plan_of(judge_runs(read_runs(spark, small_data), read_records(spark, small_data)))
     assert len(re.findall(r"Location: .*run_laps", plan)) == 1 and "Window" not in plan
