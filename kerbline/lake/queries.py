@@ -53,6 +53,7 @@ def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tuned
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write Silver and quarantine, and return the measures of every accepted event."""
     lake = scratch_folder(spark, "lake")

@@ -16,7 +16,7 @@ from kerbline.lake.bronze import (
     to_json_twins,
 )
 from kerbline.lake.gold import build_gold
-from kerbline.lake.silver import build_silver, read_silver, silver_rows
+from kerbline.lake.silver import MEASURES, build_silver, read_silver, silver_rows
 from kerbline.quality.audits import run_audits
 from kerbline.sources.feed import archived_feed
 from kerbline.sources.folders import write_table
@@ -158,6 +158,16 @@ def test_the_passes_of_a_rebuild_do_not_open_a_file_per_session(spark, tmp_path,
     assert opened and not any("session=" in file for file in opened)
 
 
+def test_silver_continues_across_cuts_and_its_small_files_have_no_dictionaries(spark, tmp_path, tiny_pieces):
+    events = [event(number, session_id=f"S{number % 8}") for number in range(80)]
+    bronze, columns = frame(spark, "bronze_events", bronze_rows(events)), ("event_id", *MEASURES)
+    build_silver(bronze, str(tmp_path))
+    assert rows_of(read_silver(spark, str(tmp_path)), *columns) == rows_of(silver_rows(bronze), *columns)
+    groups = [pq.read_metadata(file).row_group(0).to_dict() for file in tmp_path.glob("silver/*/*/*.parquet")]
+    # Parquet's writers share their encoding within a JVM, so a file opened just as another table's may take that one's.
+    assert sum(any(column["has_dictionary_page"] for column in group["columns"]) for group in groups) < len(groups) / 2
+
+
 def test_a_measure_that_an_older_silver_lacks_counts_as_zero(spark, tmp_path):
     events = silver_rows(frame(spark, "bronze_events", bronze_rows([event(0), event(2)])))
     write_table(events.drop("downforce"), str(tmp_path), "silver")
