@@ -143,10 +143,11 @@ def gold_anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published("anomaly_summary", gold.anomaly_summary(clean_events(spark, data_dir)))
 
 
+@tuned
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all five Gold tables from a stored Silver table, and count their rows per session."""
     lake = scratch_folder(spark, "lake")
-    write_table(silver.silver_rows(read_table(spark, data_dir, "bronze_events")), lake, "silver")
+    write_table(silver.silver_rows(read_table(spark, data_dir, "bronze_events"), whole=True), lake, "silver")
     sessions = [
         spark.read.schema("session_id string").parquet(f"{lake}/gold/{name}").selectExpr(f"'{name}' AS table_name", "*")
         for name in gold.build_gold(silver.read_silver(spark, lake), lake)

@@ -16,6 +16,7 @@ from kerbline.session import JOB_SETTINGS, tuned
 from kerbline.sources.folders import materialize
 from kerbline.sources.tables import read_table
 from kerbline.streaming.cars import ticks
+from tests.support.compare import assert_same_rows
 from tests.support.jobs import JOBS
 
 
@@ -60,6 +61,16 @@ def test_the_events_next_to_a_cut_are_found_without_reading_whole_rows(spark, sm
     assert sorted("aerodynamics" in read for read in re.findall(r"ReadSchema: (.*)", plan)) == [False, True]
 
 
+def test_whole_silver_rows_are_the_same_and_get_more_tasks_as_they_grow(spark, medium_data, monkeypatch):
+    bronze = read_table(spark, medium_data, "bronze_events")
+    columns = ("event_id", "arrival_seq", *silver.MEASURES)
+    expected = silver.silver_rows(bronze).select(*columns).toArrow()
+    monkeypatch.setattr("kerbline.operators.sequences.TASK_ROWS", 500)
+    whole = silver.silver_rows(bronze, whole=True).select(*columns)
+    assert whole.rdd.getNumPartitions() >= bronze.count() / 500
+    assert_same_rows(whole.toArrow(), expected)
+
+
 def test_verdicts_read_the_lap_records_once(spark, small_data, plan_of):
     plan = plan_of(judge_runs(read_runs(spark, small_data), read_records(spark, small_data)))
     assert len(re.findall(r"Location: .*run_laps", plan)) == 1 and "Window" not in plan
