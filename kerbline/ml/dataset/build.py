@@ -21,7 +21,7 @@ def build_dataset(features: DataFrame, folder: str, shares: Shares = DEFAULT_SHA
 
     def store() -> dict[str, DataFrame]:
         rows = with_split(table, TIME_ORDER, shares).select(*IDENTIFIERS, "split", *FEATURES)
-        stored = publish(rows, folder, "features", partition_by=["split"])
+        stored = publish(rows, folder, "features", partition_by=["split"], plain=True)
         return {"features": stored, "splits": publish(split_summary(stored), folder, "splits")}
 
     steps = {"store": store, "check": lambda: publish_all(check_dataset(table).tables(), folder)}

@@ -1,3 +1,6 @@
+from functools import partial
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from kerbline.ml.scaling import fit_median_scalers
 from kerbline.ml.split import Shares, with_split
 from kerbline.ml.wear.features import horizon_pairs, pairing_report
 from kerbline.operators.reshape import small_table
+from kerbline.session import concurrently
 from kerbline.sources.folders import materialize
 from tests.support.compare import rows_of
 from tests.support.samples import INF, NAN, bronze_rows, event, frame
@@ -89,3 +93,12 @@ def test_a_causal_history_never_uses_a_laps_own_time(spark):
     columns = "session_id string, car_id string, lap_number int, lap_time_sec double"
     laps = small_table(spark, [("S", "K", 1, 60.0), ("S", "K", 5, 70.0)], columns)
     assert rows_of(lap_history(laps, causal=True), "lap_number", "previous_lap_time_sec") == [(1, None), (5, 60.0)]
+
+
+def test_computed_features_are_written_without_dictionaries(silver, tmp_path, monkeypatch):
+    # Parquet's writers share their encoding within a JVM, so the reports must not be written at the same moment.
+    monkeypatch.setattr("kerbline.ml.dataset.build.concurrently", partial(concurrently, at_once=1))
+    build_dataset(feature_table(silver), str(tmp_path))
+    groups = [pq.read_metadata(file).row_group(0).to_dict() for file in tmp_path.glob("features/*/*.parquet")]
+    assert sum(group["num_rows"] for group in groups) == 20
+    assert not any(column["has_dictionary_page"] for group in groups for column in group["columns"])
