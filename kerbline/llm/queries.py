@@ -87,7 +87,8 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document once the passages of 50 words that earlier ones have are cut out."""
     cut = remove_repeats(read_corpus_table(spark, data_dir, "documents"))
-    kept = F.array_join(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN), 0), " ")
+    # Split just as for `n_words`, so that Spark splits an uncut text once for both.
+    kept = F.concat_ws(" ", F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 

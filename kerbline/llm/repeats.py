@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 
 from kerbline.llm.arrays import offsets_of, owners, pieces, ranges, runs
 from kerbline.llm.storage import stored, unused_name
-from kerbline.llm.words import Words, run_hashes
+from kerbline.llm.words import WORD_PATTERN, Words, run_hashes, word_count
 from kerbline.operators.membership import might_be_among
 from kerbline.operators.reshape import union_all
 
 # The hash tells apart the texts of rows that share an id.
 _TEXT = ["doc_id", "text_hash"]
 _OCCURRENCE = "doc_id long, text_hash int, anchor long, position int, before int"
+_SPACES = r"[\x20\x09-\x0D]*"
 
 
 @dataclass(frozen=True)
@@ -67,16 +68,21 @@ def remove_repeats(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataF
 
     Adds or replaces `n_words`, counted before the cut, and `n_removed`. A null text stays null.
     """
-    found, cut = unused_name(docs, "repeats"), unused_name(docs, "cut")
-    bounds = F.flatten(F.sort_array(F.collect_list(F.array("start", "end")))).alias("bounds")
-    repeats = stored(_repeats(docs, winnowing).groupBy(_TEXT).agg(bounds).select(F.struct("*").alias(found)))
-    same_text = [own == F.col(found)[name] for own, name in zip(_identity(), _TEXT)]
-    cutting = F.arrow_udf(_cut, "text string, n_words long, n_removed long")
+    found = unused_name(docs, "repeats")
+    bounds = [F.sort_array(F.collect_list(name)).alias(f"{name}s") for name in ("start", "end")]
+    per_text = _repeats(docs, winnowing).groupBy(_TEXT).agg(*bounds, F.expr("sum(end - start) AS n_removed"))
+    repeats = stored(per_text.select(F.struct("*").alias(found)))
+    own = F.col(found)
+    same_text = [key == own[name] for key, name in zip(_identity(), _TEXT)]
     # Only the texts that may have a repeat are shuffled to meet it.
     affected = might_be_among(repeats.select(f"{found}.doc_id"))
     rows = union_all([docs.where(affected).join(repeats, same_text, "left"), docs.where(~affected)])
-    rows = rows.withColumn(cut, cutting("text", f"{found}.bounds"))
-    return rows.withColumns({name: F.col(cut)[name] for name in ("text", "n_words", "n_removed")}).drop(found, cut)
+    results = {
+        "text": F.when(own.isNull(), F.col("text")).otherwise(_cut(F.col("text"), own["starts"], own["ends"])),
+        "n_words": word_count("text"),
+        "n_removed": F.coalesce(own["n_removed"], F.lit(0)),
+    }
+    return rows.withColumns(results).drop(found)
 
 
 def _identity() -> list[Column]:
@@ -219,22 +225,22 @@ def _extend(
     return matched
 
 
-def _cut(texts: pa.Array, bounds: pa.Array) -> pa.Array:
-    """Remove from each text the words between its alternating start and end bounds."""
-    results = []
-    for piece in pieces([pa.record_batch({"text": texts, "bounds": bounds})], "text"):
-        words, kept = Words.of(piece["text"]), piece["text"].cast(pa.binary()).to_pylist()
-        origins = offsets_of([len(text or b"") + 1 for text in kept])
-        removed = np.zeros(len(piece), np.int64)
-        for row in np.flatnonzero(piece["bounds"].is_valid()):
-            own = piece["bounds"][row].values.to_numpy()
-            starts = np.append(words.starts[words.offsets[row] : words.offsets[row + 1]] - origins[row], len(kept[row]))
-            edges = [0, *starts[own], len(kept[row])]
-            kept[row] = b"".join(kept[row][start:end] for start, end in zip(edges[::2], edges[1::2]))
-            removed[row] = (own[1::2] - own[::2]).sum()
-        columns = [pa.array(kept, pa.binary()).view(pa.string()), pa.array(words.counts), pa.array(removed)]
-        results.append(pa.StructArray.from_arrays(columns, ["text", "n_words", "n_removed"]))
-    return pa.concat_arrays(results)
+def _cut(text: Column, starts: Column, ends: Column) -> Column:
+    """A text without the words from each of the ascending `starts` up to its end.
+
+    This runs when the caller reads the result, where `stored` no longer keeps Arrow batches small. In Python
+    it would hold several copies of thousands of whole texts outside the heap; an expression holds one text.
+    """
+    # Latin-1 has a character for every byte, so bytes that are not valid UTF-8 come through unchanged.
+    raw = F.decode(text.cast("binary"), "ISO-8859-1")
+
+    def kept(words: Column) -> Column:
+        gaps = F.array_prepend(ends, 0), F.array_append(starts, F.size(words))
+        return F.array_join(F.flatten(F.zip_with(*gaps, lambda start, end: F.slice(words, start + 1, end - start))), "")
+
+    # As the argument of a function, the words are split once and not for every gap.
+    rest = F.transform(F.array(F.regexp_extract_all(raw, F.lit(WORD_PATTERN + _SPACES), 0)), kept)[0]
+    return F.encode(F.concat(F.regexp_extract(raw, f"^{_SPACES}", 0), rest), "ISO-8859-1").cast("string")
 
 
 def _ints(values: np.ndarray) -> pa.Array:

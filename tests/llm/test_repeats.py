@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 
@@ -57,6 +58,25 @@ def test_the_rest_of_a_text_and_all_columns_stay_as_they_are(spark):
     assert_clashing_columns_kept(cut)
 
 
+def test_reading_the_result_copies_no_texts_to_python(spark, capsys):
+    passage = prose("passage", 50)
+    cut = remove_repeats(documents(spark, [(1, passage), (2, f"a {passage} b"), (3, None)]))
+    cut.explain()
+    assert not re.search("EvalPython|InArrow|InPandas", capsys.readouterr().out)
+    assert rows_of(cut) == [(1, passage, 50, 0), (2, "a b", 52, 50), (3, None, 0, 0)]
+    assert cut.dtypes[1:] == [("text", "string"), ("n_words", "bigint"), ("n_removed", "bigint")]
+
+
+def test_the_bytes_between_several_cuts_stay_as_they_are(spark):
+    # Made up for the test: broken UTF-8, and spaces and line ends outside ASCII, which end no word.
+    odd = b"\xff\xc3 \x00\xe2\x82\x0b" + "a\u00a0b\u0085c\u2028d\r\n".encode()
+    passage = prose("passage", 50).encode() + b"\t "
+    rows = [(1, passage + odd), (2, b"\n " + passage + b"x " + odd + passage + b"y " + odd + passage), (3, passage)]
+    docs = documents(spark, rows, "doc_id long, text binary").selectExpr("doc_id", "string(text) AS text")
+    cut = remove_repeats(docs).selectExpr("doc_id", "binary(text)", "n_words", "n_removed")
+    assert rows_of(cut) == [(*rows[0], 53, 0), (2, b"\n x " + odd + b"y " + odd, 158, 150), (3, b"", 50, 50)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
